@@ -1,0 +1,17 @@
+"""Changing the shape of a table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def stack_columns(rows: DataFrame, values: Mapping[str, Column], *keep: Column | str) -> DataFrame:
+    """One row per input row and entry of `values`: the `keep` columns, `column_name` and `value`.
+
+    Grouping the result by `column_name` treats any number of columns in a single scan.
+    """
+    wide = rows.select(*keep, *[value.alias(name) for name, value in values.items()])
+    return wide.unpivot(wide.columns[: len(keep)], list(values), "column_name", "value")

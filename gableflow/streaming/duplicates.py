@@ -1,0 +1,28 @@
+"""Removing redelivered rows from a stream."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from datetime import timedelta
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from gableflow.streaming.windows import with_lateness
+
+
+def drop_copies(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
+    """Pass on each distinct row that has a time once, with null equal to null.
+
+    A row is remembered until the watermark passes it, or for good if `lateness` is None. Spark's streaming
+    deduplication has no map-side step, so copies are first thinned out within each Arrow batch; otherwise a
+    row repeated millions of times would send all of its copies to one task.
+    """
+    thinned = rows.mapInArrow(_distinct_within_batches, rows.schema)
+    return with_lateness(thinned, time, lateness).dropDuplicates()
+
+
+def _distinct_within_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
