@@ -1,9 +1,9 @@
-"""Constant arrays and MLlib vectors."""
+"""Constant arrays and maps, and MLlib vectors."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
@@ -18,6 +18,12 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def constant_map(entries: Mapping, key_type: str, value_type: str) -> Column:
+    """A map literal. Spark searches it from the front, so it suits few keys, with the likeliest first."""
+    pairs = [{"key": key, "value": value} for key, value in entries.items()]
+    return F.map_from_entries(constant_array(pairs, f"struct<key:{key_type},value:{value_type}>"))
+
+
 def sparse_vector(width: int, positions: Column, values: Column) -> Column:
     """Build an MLlib sparse vector without leaving the JVM, by way of the vector type's JSON form."""
     fields = F.struct(

@@ -12,11 +12,13 @@ from gableflow.functions.numbers import lenient_integer
 
 def cast_integers(rows: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Replace each of `columns` by its leniently read integer, named with `suffix`. No row is dropped."""
-    numbers = F.struct(*[lenient_integer(F.col(name).cast("string")).alias(name + suffix) for name in columns])
-    others = [name for name in rows.columns if name not in columns]
-    # Expanding a one-element array stops a later null filter from parsing every number a second time.
-    typed = rows.select(*others, F.inline(F.array(numbers)))
-    return typed.select(*[name + suffix if name in columns else name for name in rows.columns])
+    # One loop over an array: a cast per column would generate a method too long for the JVM to compile.
+    texts = F.array(*[F.col(name).cast("string") for name in columns]).cast("array<string>")
+    numbers = F.transform(texts, lambda text: lenient_integer(text))
+    # Expanding a one-element array stops later filters from each parsing all numbers again.
+    parsed = rows.withColumn("_numbers", F.explode(F.array(numbers)))
+    typed = {name: F.get("_numbers", index).alias(name + suffix) for index, name in enumerate(columns)}
+    return parsed.select(*[typed.get(name, name) for name in rows.columns])
 
 
 def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow import storage
-from gableflow.functions.arrays import constant_array
+from gableflow.functions.arrays import constant_array, constant_map
 from gableflow.operators.counting import count_by
 from gableflow.operators.joins import lookup
 from gableflow.operators.ranking import number_within
-from gableflow.operators.reshaping import stack_columns
 
 MISSING_LEVEL = "NA"
 INLINE_LEVELS = 256
+UNSEEN = -1
 
-_NO_SLOT = -1
-_UNSEEN = -2
+_SPAN_TYPE = "struct<start:int,slots:int>"
 
 
 def level_of(column: str) -> Column:
@@ -28,10 +28,10 @@ def level_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(MISSING_LEVEL))
 
 
-def level_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `row_count` of every `column_name` and `level`, from one scan."""
-    stacked = stack_columns(rows, {name: level_of(name) for name in columns})
-    return count_by(stacked, ["column_name", F.col("value").alias("level")], "row_count")
+def level_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The `row_count` of every `column_name` and `level` of some text columns, from one scan."""
+    stacked = rows.unpivot(list(by), list(columns), "column_name", "text")
+    return count_by(stacked, ["column_name", level_of("text").alias("level"), *by], "row_count")
 
 
 @dataclass(frozen=True)
@@ -39,8 +39,8 @@ class Vocabulary:
     """The levels of some columns, numbered from 0 by falling frequency, with ties in code point order.
 
     `levels` is a distributed table of `column_name`, `level`, `level_index` and `row_count`. Only each
-    column's size and its most frequent levels are held in memory. Those are encoded by an expression, and
-    rarer levels by a join to the table.
+    column's size and its most frequent levels are held in memory. A column that has no other levels is
+    indexed by an expression, and one with a longer tail by a join to the table.
 
     In the one-hot encoding a column with n levels has n - 1 slots, and its last level sets none.
     """
@@ -77,57 +77,62 @@ class Vocabulary:
     def columns(self) -> list[str]:
         return list(self.sizes)
 
+    @property
+    def slot_counts(self) -> list[int]:
+        """The number of one-hot slots of each column."""
+        return [max(size - 1, 0) for size in self.sizes.values()]
+
     @property
     def width(self) -> int:
-        """The number of one-hot slots of all columns together."""
-        return sum(self._slot_counts())
+        return sum(self.slot_counts)
+
+    def index(self, rows: DataFrame) -> DataFrame:
+        """Add `level_indices`: the index of the row's level in each column, or `UNSEEN`."""
+        frequent = [
+            constant_map({level: index for index, level in enumerate(head)}, "string", "int")
+            for head in self.frequent.values()
+        ]
+        indices = F.zip_with(
+            F.array(*frequent),
+            F.array(*self.columns),
+            lambda known, text: F.coalesce(known[F.coalesce(text, F.lit(MISSING_LEVEL))], F.lit(UNSEEN)),
+        )
+        long_tailed = [name for name, size in self.sizes.items() if size > len(self.frequent[name])]
+        if not long_tailed:
+            return rows.withColumn("level_indices", indices)
+
+        joined = reduce(self._join_level_index, long_tailed, rows)
+        from_joins = F.array(*[F.col(f"_{name}_index") if name in long_tailed else F.lit(None) for name in self.columns])
+        indices = F.zip_with(from_joins, indices, lambda found, inline: F.coalesce(found, inline))
+        return joined.select(*rows.columns, indices.alias("level_indices"))
+
+    def hot_positions(self, first_position: int = 0) -> Column:
+        """The slots that an indexed row sets, in rising order. The columns' slots lie end to end."""
+
+        def slot(index: Column, span: Column) -> Column:
+            return F.when((index != UNSEEN) & (index < span["slots"]), span["start"] + index)
+
+        spans = constant_array(self._spans(first_position).values(), _SPAN_TYPE)
+        return F.array_compact(F.zip_with("level_indices", spans, slot))
 
     def slots(self, first_position: int = 0) -> DataFrame:
         """The `position`, `column_name` and `level` of every one-hot slot."""
-        return self._positions(first_position).where(F.col("position") != _NO_SLOT)
-
-    def one_hot(self, rows: DataFrame, first_position: int = 0) -> DataFrame:
-        """Add `hot_positions`, a row's set slots in rising order, and `has_unseen_level`.
-
-        The columns' slots lie end to end from `first_position`. An unseen level sets no slot.
-        """
-        joined, slots = rows, []
-        for (name, size), offset in zip(self.sizes.items(), self._offsets(first_position)):
-            head = self.frequent[name]
-            positions = [offset + index if index < size - 1 else _NO_SLOT for index in range(len(head))]
-            found_at = F.array_position(constant_array(head, "string"), level_of(name)).cast("int")
-            slot = F.get(constant_array([_UNSEEN, *positions], "int"), found_at)
-            if len(head) < size:
-                joined = self._join_rare_levels(joined, name, first_position)
-                slot = F.coalesce(F.col(f"_{name}_position"), slot)
-            slots.append(slot)
-        return joined.withColumn("_slots", F.array(*slots)).select(
-            *rows.columns,
-            F.array_remove(F.array_remove("_slots", _NO_SLOT), _UNSEEN).alias("hot_positions"),
-            F.array_contains("_slots", _UNSEEN).alias("has_unseen_level"),
-        )
+        index = F.col("level_index")
+        span = constant_map(self._spans(first_position), "string", _SPAN_TYPE)[F.col("column_name")]
+        with_slot = self.levels.where(index < span["slots"])
+        return with_slot.select((span["start"] + index).alias("position"), "column_name", "level")
 
     def unseen_levels(self, rows: DataFrame) -> DataFrame:
         """The `column_name`, `level` and `row_count` of each level of `rows` that the vocabulary lacks."""
         return level_counts(rows, self.columns).join(self.levels, ["column_name", "level"], "left_anti")
 
-    def _slot_counts(self) -> list[int]:
-        return [max(size - 1, 0) for size in self.sizes.values()]
-
-    def _offsets(self, first_position: int) -> list[int]:
-        return list(accumulate(self._slot_counts(), initial=first_position))[:-1]
+    def _spans(self, first_position: int) -> dict[str, dict[str, int]]:
+        starts = accumulate(self.slot_counts, initial=first_position)
+        return {name: {"start": start, "slots": slots} for name, start, slots in zip(self.sizes, starts, self.slot_counts)}
 
-    def _positions(self, first_position: int) -> DataFrame:
-        def of_column(values: Sequence[int]) -> Column:
-            by_name = F.map_from_arrays(constant_array(self.columns, "string"), constant_array(values, "int"))
-            return by_name[F.col("column_name")]
-
-        index = F.col("level_index")
-        position = F.when(index < of_column(self._slot_counts()), of_column(self._offsets(first_position)) + index)
-        return self.levels.select(position.otherwise(_NO_SLOT).alias("position"), "column_name", "level")
-
-    def _join_rare_levels(self, rows: DataFrame, name: str, first_position: int) -> DataFrame:
-        known = self._positions(first_position).where(F.col("column_name") == name)
-        known = known.select(F.col("level").alias("_known_level"), F.col("position").alias(f"_{name}_position"))
+    def _join_level_index(self, rows: DataFrame, name: str) -> DataFrame:
+        known = self.levels.where(F.col("column_name") == name).select(
+            F.col("level").alias("_known_level"), F.col("level_index").alias(f"_{name}_index")
+        )
         joined = lookup(rows.withColumn("_level", level_of(name)), known, {"_level": "_known_level"}, "left")
         return joined.drop("_level", "_known_level")

@@ -13,7 +13,7 @@ from gableflow import storage
 from gableflow.functions.arrays import constant_array, sparse_vector
 from gableflow.functions.numbers import bucket_number
 from gableflow.operators.cleaning import complete_rows
-from gableflow.operators.encoding import Vocabulary
+from gableflow.operators.encoding import UNSEEN, Vocabulary
 from gableflow.operators.scaling import Ranges
 from gableflow.session import small_frame
 
@@ -78,10 +78,16 @@ class FeatureSpace:
         return {position: value.cast("double") for position, value in zip(positions, [*numbers, *buckets])}
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `hot_positions`, the positions of a row's set slots, and `has_unseen_level`."""
-        if self.vocabulary:
-            return self.vocabulary.one_hot(rows, self.slot_positions.start)
-        return rows.withColumns({"hot_positions": constant_array([], "int"), "has_unseen_level": F.lit(False)})
+        """Add `level_indices`, the `hot_positions` of the slots that they set, and `has_unseen_level`."""
+        if self.vocabulary is None:
+            nothing = constant_array([], "int")
+            return rows.withColumns({"level_indices": nothing, "hot_positions": nothing, "has_unseen_level": F.lit(False)})
+        return self.vocabulary.index(rows).withColumns(
+            {
+                "hot_positions": self.vocabulary.hot_positions(self.slot_positions.start),
+                "has_unseen_level": F.array_contains("level_indices", UNSEEN),
+            }
+        )
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the non-zero entries of each encoded row as `feature_positions` and `feature_values`.

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gableflow.functions.arrays import constant_array
+from gableflow.functions.arrays import constant_map
 from gableflow.operators.counting import heavy_keys
 from gableflow.session import parallelism, parse_size
 
@@ -39,8 +39,7 @@ class Salting:
     def slices(self, keys: Sequence[str]) -> Column:
         if not self.hot:
             return F.lit(self.base)
-        hashes, counts = zip(*self.hot)
-        by_hash = F.map_from_arrays(constant_array(hashes, "bigint"), constant_array(counts, "int"))
+        by_hash = constant_map(dict(self.hot), "bigint", "int")
         return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(self.base))
 
     def scatter(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:

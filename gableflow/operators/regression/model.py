@@ -39,17 +39,8 @@ class LinearModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `has_unseen_level` and `prediction`, which is null for a missing number or an unseen level."""
-        encoded = self.space.encode(rows)
-        if self.weights is None:
-            return encoded.withColumn("prediction", F.lit(None).cast("double")).drop("hot_positions")
-
-        coefficients = self.weights.coefficients
-        terms = [value * float(coefficients[position]) for position, value in self.space.dense_values().items()]
-        if self.space.vocabulary:
-            by_position = constant_array(coefficients, "double")
-            terms.append(F.aggregate("hot_positions", F.lit(0.0), lambda total, at: total + F.get(by_position, at)))
-        prediction = F.when(~F.col("has_unseen_level"), sum(terms, F.lit(self.weights.intercept)))
-        return encoded.withColumn("prediction", prediction).drop("hot_positions")
+        prediction = F.when(~F.col("has_unseen_level"), self._weighted_sum())
+        return self.space.encode(rows).select(*rows.columns, "has_unseen_level", prediction.alias("prediction"))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """The `coefficient` of each `term`: `intercept`, a column's name, or `column=level` for a slot."""
@@ -59,6 +50,16 @@ class LinearModel:
         intercept = small_frame(spark, [("intercept", self.weights.intercept)], _TERMS_SCHEMA)
         return intercept.union(self.space.layout(spark).select("term", coefficient))
 
+    def _weighted_sum(self) -> Column:
+        if self.weights is None:
+            return F.lit(None).cast("double")
+        coefficients = self.weights.coefficients
+        terms = [value * float(coefficients[position]) for position, value in self.space.dense_values().items()]
+        if self.space.vocabulary:
+            by_position = constant_array(coefficients, "double")
+            terms.append(F.aggregate("hot_positions", F.lit(0.0), lambda total, at: total + F.get(by_position, at)))
+        return sum(terms, F.lit(self.weights.intercept))
+
 
 def error_aggregates(label: str, prediction: str) -> list[Column]:
     """Aggregates of label minus prediction: `mean_error`, `mean_abs_error` and `rmse`."""

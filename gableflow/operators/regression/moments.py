@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations_with_replacement
 from typing import Any
 
@@ -14,15 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from gableflow.operators.features import FeatureSpace
 from gableflow.session import parallelism
 
 # Up to this many features, one built-in aggregate per pair of columns beats a matrix product in Python.
 _MAX_BUILT_IN_WIDTH = 5
-_MATRIX_CELLS_PER_CHUNK = 2_000_000
 _TASKS_PER_CORE = 4
 _MERGE_FAN_IN = 64
+_MAX_CELLS_COLLECTED_PER_PART = 100_000
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,31 @@ class Moments:
         return cls(0, np.zeros(columns), np.zeros((columns, columns)))
 
     @classmethod
-    def of_matrix(cls, matrix: np.ndarray) -> Moments:
-        centred = matrix - matrix[0]
-        shift = centred.mean(axis=0)
-        centred -= shift
-        return cls(len(matrix), matrix[0] + shift, centred.T @ centred)
+    def of_rows(cls, numbers: np.ndarray, level_indices: np.ndarray, slot_counts: Sequence[int]) -> Moments:
+        """Summarise a matrix of numbers followed by the one-hot slots of a matrix of level indices.
+
+        The slots are never expanded. Their products with each other are counts of level pairs, and those with
+        the numbers are sums per level, so a row costs the same however many levels there are.
+        """
+        count, width = numbers.shape
+        shift = (numbers - numbers[0]).mean(axis=0)
+        centred = numbers - numbers[0] - shift
+
+        slots = sum(slot_counts)
+        starts = np.cumsum([0, *slot_counts])[:-1, np.newaxis]
+        sizes = np.array(slot_counts, dtype=int)[:, np.newaxis]
+        # A level without a slot is tallied in a spare cell past the end, which is then cut off.
+        own = np.where(level_indices.T < 0, sizes, level_indices.T).astype(int, order="C")
+        overall = np.where(own == sizes, slots, own + starts)
+        pairs, sums = np.zeros((slots, slots)), np.zeros((slots, width))
+        for column, (start, size) in enumerate(zip(starts.flat, slot_counts)):
+            pairs[start : start + size] = _tally(own[column], overall[column:], (size + 1, slots + 1))[:-1, :-1]
+            sums[start : start + size] = _tally(own[column, :, np.newaxis], np.arange(width), (size + 1, width), centred)[:-1]
+
+        shares = np.diag(pairs) / count
+        between_slots = pairs + np.triu(pairs, 1).T - count * np.outer(shares, shares)
+        scatter = np.block([[centred.T @ centred, sums.T], [sums, between_slots]])
+        return cls(count, np.concatenate([numbers[0] + shift, shares]), scatter)
 
     @classmethod
     def unpack(cls, row_count: int, mean: Sequence[float], scatter: Sequence[float]) -> Moments:
@@ -64,6 +84,9 @@ class Moments:
         between = np.outer(shift, shift * (self.count * other.count / count))
         return Moments(count, self.mean + shift * (other.count / count), self.scatter + other.scatter + between)
 
+    def reordered(self, columns: Sequence[int]) -> Moments:
+        return Moments(self.count, self.mean[columns], self.scatter[np.ix_(columns, columns)])
+
     @property
     def deviation(self) -> np.ndarray:
         """The population standard deviation of each column."""
@@ -83,77 +106,68 @@ def moment_aggregates(values: Sequence[Column]) -> list[Column]:
     return [count.alias("row_count"), F.array(*means).alias("mean"), F.array(*products).alias("scatter")]
 
 
-def moments_table(encoded: DataFrame, space: FeatureSpace, label: str, part: Column) -> DataFrame:
-    """One row of `part`, `row_count`, `mean` and `scatter` per value of `part`, from one scan.
+def collect_moments(encoded: DataFrame, space: FeatureSpace, label: str, part: Column) -> dict[Any, Moments]:
+    """The moments of each value of `part`, from one scan. It should have few values, like a split or a fold.
 
     Features, label and part must not be null. Each task keeps one summary per part, and the summaries are
     merged in a tree, so it does not matter how unevenly the rows are divided into parts.
     """
     dense = {**space.dense_values(), space.width: F.col(label).cast("double")}
     if space.vocabulary is None and space.width <= _MAX_BUILT_IN_WIDTH:
-        return encoded.groupBy(part.alias("part")).agg(*moment_aggregates(list(dense.values())))
+        summaries = encoded.groupBy(part.alias("part")).agg(*moment_aggregates(list(dense.values())))
+        return _add_by_part(_unpack(summaries.toArrow().to_batches()))
 
     tasks = _TASKS_PER_CORE * parallelism(encoded.sparkSession)
-    inputs = encoded.select(part.alias("part"), F.array(*dense.values()).alias("dense"), "hot_positions")
+    inputs = encoded.select(part.alias("part"), F.array(*dense.values()).alias("numbers"), "level_indices")
     schema = f"part {inputs.dtypes[0][1]}, row_count bigint, mean array<double>, scatter array<double>"
-    summarise = partial(_summarise_rows, dense_positions=list(dense), columns=space.width + 1)
-    summaries = inputs.coalesce(tasks).mapInArrow(summarise, schema)
-    while tasks > 1:
-        tasks = math.ceil(tasks / _MERGE_FAN_IN)
-        gathered = summaries.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
-        summaries = gathered.mapInArrow(_merge_summaries, schema)
-    return summaries
+    part_type = to_arrow_type(inputs.schema["part"].dataType)
+    slot_counts = space.vocabulary.slot_counts if space.vocabulary else []
+    by_position = np.argsort([*dense, *space.slot_positions])
 
+    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _add_by_part(_summarise_batches(batches, slot_counts))
+        return _pack({name: moments.reordered(by_position) for name, moments in totals.items()}, part_type)
 
-def collect_moments(encoded: DataFrame, space: FeatureSpace, label: str, part: Column) -> dict[Any, Moments]:
-    """The moments of each part, for a `part` with few values such as a split or a fold."""
-    return dict(unpack_batches(moments_table(encoded, space, label, part).toArrow().to_batches()))
-
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pack(_add_by_part(_unpack(batches)), part_type)
 
-def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Any, Moments]]:
-    """The (part, moments) pairs in Arrow batches of a moments table."""
-    for batch in batches:
-        for part, count, mean, scatter in zip(batch["part"], batch["row_count"], batch["mean"], batch["scatter"]):
-            yield part.as_py(), Moments.unpack(count.as_py(), mean.values.to_numpy(), scatter.values.to_numpy())
+    summaries = inputs.coalesce(tasks).mapInArrow(summarise, schema)
+    while tasks > 1 and tasks * space.width**2 > _MAX_CELLS_COLLECTED_PER_PART:
+        tasks = math.ceil(tasks / _MERGE_FAN_IN)
+        summaries = summaries.withColumn("task", F.spark_partition_id()).repartition(tasks, "task").mapInArrow(merge, schema)
+    return _add_by_part(_unpack(summaries.toArrow().to_batches()))
 
 
-def _summarise_rows(
-    batches: Iterable[pa.RecordBatch], dense_positions: Sequence[int], columns: int
-) -> Iterator[pa.RecordBatch]:
-    totals, part_type = {}, None
-    chunk_rows = max(_MATRIX_CELLS_PER_CHUNK // columns, columns)
+def _summarise_batches(batches: Iterable[pa.RecordBatch], slot_counts: Sequence[int]) -> Iterator[tuple[Any, Moments]]:
     for batch in batches:
-        part_type = batch["part"].type
         for part in pc.unique(batch["part"]):
             rows = batch.filter(pc.equal(batch["part"], part))
-            for start in range(0, len(rows), chunk_rows):
-                matrix = _as_matrix(rows.slice(start, chunk_rows), dense_positions, columns)
-                _accumulate(totals, part.as_py(), Moments.of_matrix(matrix))
-    yield from _pack(totals, part_type)
+            numbers, level_indices = (
+                rows[name].flatten().to_numpy().reshape(len(rows), -1) for name in ("numbers", "level_indices")
+            )
+            yield part.as_py(), Moments.of_rows(numbers, level_indices, slot_counts)
 
 
-def _as_matrix(rows: pa.RecordBatch, dense_positions: Sequence[int], columns: int) -> np.ndarray:
-    matrix = np.zeros((len(rows), columns))
-    matrix[:, dense_positions] = rows["dense"].flatten().to_numpy().reshape(len(rows), -1)
-    hot = rows["hot_positions"]
-    matrix[np.repeat(np.arange(len(rows)), hot.value_lengths().to_numpy()), hot.flatten().to_numpy()] = 1
-    return matrix
+def _tally(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int], weights: np.ndarray | None = None) -> np.ndarray:
+    """A matrix of how often each (row, column) pair occurs, or of the sum of its weights."""
+    cells = (rows * shape[1] + columns).ravel()
+    return np.bincount(cells, None if weights is None else weights.ravel(), math.prod(shape)).reshape(shape)
 
 
-def _merge_summaries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals, part_type = {}, None
-    for batch in batches:
-        part_type = batch["part"].type
-        for part, moments in unpack_batches([batch]):
-            _accumulate(totals, part, moments)
-    yield from _pack(totals, part_type)
+def _add_by_part(summaries: Iterable[tuple[Any, Moments]]) -> dict[Any, Moments]:
+    totals = {}
+    for part, moments in summaries:
+        totals[part] = totals[part] + moments if part in totals else moments
+    return totals
 
 
-def _accumulate(totals: dict[Any, Moments], part: Any, moments: Moments) -> None:
-    totals[part] = totals[part] + moments if part in totals else moments
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Any, Moments]]:
+    for batch in batches:
+        for part, count, mean, scatter in zip(batch["part"], batch["row_count"], batch["mean"], batch["scatter"]):
+            yield part.as_py(), Moments.unpack(count.as_py(), mean.values.to_numpy(), scatter.values.to_numpy())
 
 
-def _pack(totals: Mapping[Any, Moments], part_type: pa.DataType | None) -> Iterator[pa.RecordBatch]:
+def _pack(totals: Mapping[Any, Moments], part_type: pa.DataType) -> Iterator[pa.RecordBatch]:
     for part, moments in totals.items():
         triangle = moments.scatter[np.triu_indices(len(moments.mean))]
         yield pa.record_batch(

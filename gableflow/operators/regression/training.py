@@ -116,9 +116,11 @@ class StoredVectors:
 
     def fit(self, parts: Collection, ridge: float = 0.0, positions: Sequence[int] | None = None) -> Weights | None:
         rows = self._select(parts)
-        deviation = self._label_deviation(rows)
-        if deviation is None or (ridge and not deviation):
+        count, deviation = self._label_spread(rows)
+        if not count or (ridge and not deviation):
             return None
+        # L-BFGS standardises with sample deviations, whereas the penalty is defined with population ones.
+        ridge *= math.sqrt(1 - 1 / count)
         if positions is not None:
             slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=list(positions))
             rows = slicer.transform(rows.withColumnRenamed("features", "all_features"))
@@ -126,8 +128,8 @@ class StoredVectors:
 
     def fit_iteratively(self, parts: Collection, max_iterations: int) -> tuple[Weights | None, list[float]]:
         rows = self._select(parts)
-        deviation = self._label_deviation(rows)
-        if deviation is None:
+        count, deviation = self._label_spread(rows)
+        if not count:
             return None, []
         model = self._train(rows, 0.0, max_iterations)
         # The objective is proportional to the squared error, and it starts at the label's variance.
@@ -151,8 +153,8 @@ class StoredVectors:
         return Weights(model.intercept, coefficients)
 
     @staticmethod
-    def _label_deviation(rows: DataFrame) -> float | None:
-        return rows.agg(F.stddev_pop("label")).first()[0]
+    def _label_spread(rows: DataFrame) -> tuple[int, float | None]:
+        return tuple(rows.agg(F.count("*"), F.stddev_pop("label")).first())
 
     @staticmethod
     def _train(rows: DataFrame, ridge: float, max_iterations: int) -> LinearRegressionModel:

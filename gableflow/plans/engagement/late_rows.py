@@ -40,7 +40,8 @@ def separate_late_rows(spark: SparkSession, interactions: str, output: str) -> D
     """Write the on-time hourly counts to `output/hourly` and the late rows to `output/late`; return the latter."""
     flagged = flag_late_rows(read_parquet(spark, interactions))
     on_time = hourly_counts(flagged.where(~F.col("is_late"))).drop("window_end")
-    _hourly_table(spark, output).upsert(on_time.withColumn("late_rows", F.lit(0).cast("bigint")), 0)
+    table = UpsertTable(spark, f"{output}/hourly", HOURLY_KEYS)
+    table.upsert(on_time.withColumn("late_rows", F.lit(0).cast("bigint")), batch_id=0)
     return storage.write_table(flagged.where("is_late").drop("is_late"), f"{output}/late")
 
 
@@ -50,23 +51,13 @@ def merge_late_rows(spark: SparkSession, output: str) -> DataFrame:
     Each group records in `late_rows` how many late rows it already includes, and only the difference is
     applied. Merging again therefore changes nothing.
     """
-    table = _hourly_table(spark, output)
-    stored = table.read().alias("stored")
-    late = hourly_counts(spark.read.parquet(f"{output}/late")).alias("late")
-    same_group = [F.col(f"late.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in HOURLY_KEYS]
-    missing = F.col("late.event_count") - F.coalesce("stored.late_rows", F.lit(0))
-    repaired = (
-        late.join(stored, same_group, "left")
-        .where(missing != 0)
-        .select(
-            *[f"late.{key}" for key in HOURLY_KEYS],
-            (F.coalesce("stored.event_count", F.lit(0)) + missing).alias("event_count"),
-            F.col("late.event_count").alias("late_rows"),
-        )
+    table = UpsertTable.open(spark, f"{output}/hourly")
+    late = hourly_counts(spark.read.parquet(f"{output}/late")).select(*HOURLY_KEYS, F.col("event_count").alias("due"))
+    groups = table.read().unionByName(late, allowMissingColumns=True).groupBy(*HOURLY_KEYS)
+    totals = groups.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("event_count", "late_rows", "due")])
+    missing = F.col("due") - F.col("late_rows")
+    repaired = totals.where(missing != 0).select(
+        *HOURLY_KEYS, (F.col("event_count") + missing).alias("event_count"), F.col("due").alias("late_rows")
     )
     table.upsert(repaired, table.changes.batch_ids()[-1] + 1)
     return table.read()
-
-
-def _hourly_table(spark: SparkSession, output: str) -> UpsertTable:
-    return UpsertTable(spark, f"{output}/hourly", HOURLY_KEYS)

@@ -104,7 +104,7 @@ def watermark_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change log of the hourly counts: the groups that each delivery changed, with their new totals."""
     replayed = replay(spark, hourly.start_hourly_updates, _paths(data_dir, "interactions"), DELIVERY)
-    log = UpsertTable(spark, replayed.output, hourly.HOURLY_KEYS).changes.read()
+    log = UpsertTable.open(spark, replayed.output).changes.read()
     delivery = F.get(constant_array(replayed.deliveries, "int"), F.col(BATCH_ID).cast("int"))
     return log.select(delivery.alias(DELIVERY), *hourly.HOURLY_KEYS, "event_count")
 

@@ -20,7 +20,6 @@ from gableflow.operators.features import FeatureSpace
 from gableflow.operators.joins import lookup
 from gableflow.operators.regression.model import LinearModel
 from gableflow.operators.regression.training import training_set
-from gableflow.operators.reshaping import stack_columns
 from gableflow.operators.splitting import TEST, TRAIN, keyed_split
 from gableflow.plans.engagement.feeds import HOUR, REACTIONS
 from gableflow.plans.engagement.profiles import plausible_age, profile_user, with_profiles
@@ -93,8 +92,9 @@ def join_losses(interactions: DataFrame, posts: DataFrame, profiles: DataFrame)
 def reaction_dependence(interactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Test whether the kind of reaction is independent of the user's gender, and of the user's age."""
     reactions = count_by(interactions.where(F.col("event").isin(*REACTIONS)), ["user_id", "event"], "reactions")
-    attributes = {"gender": F.col("gender"), "age": lenient_integer(F.col("age")).cast("string")}
-    stacked = stack_columns(profiles, attributes, profile_user(profiles).alias("user_id"))
+    age = lenient_integer(F.col("age")).cast("string")
+    attributes = profiles.select(profile_user(profiles).alias("user_id"), "gender", age.alias("age"))
+    stacked = attributes.unpivot("user_id", ["gender", "age"], "column_name", "value")
     traits = count_by(stacked.where(F.col("value").isNotNull()), ["user_id", "column_name", "value"], "profiles")
     cells = (
         reactions.join(traits, "user_id")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from gableflow.functions.numbers import lenient_integer
 from gableflow.operators.chi_square import independence_tests
-from gableflow.operators.counting import count_by, quantiles
-from gableflow.operators.encoding import level_of
+from gableflow.operators.counting import quantiles
+from gableflow.operators.encoding import level_counts
 from gableflow.operators.features import FeatureSpace
 from gableflow.operators.regression.training import SummarisedRows
-from gableflow.operators.reshaping import stack_columns
-from gableflow.plans.housing.sales import CATEGORICAL, NUMERIC, PRICE, usable
+from gableflow.plans.housing.sales import CATEGORICAL, ID, NUMERIC, PRICE, usable
 from gableflow.session import small_frame
+from gableflow.sources.partitioning import spread
 
 QUANTILE_FRACTIONS = (0.01, 0.25, 0.5, 0.75, 0.99)
 QUANTILE_RANK_ERROR = 0.001
@@ -26,7 +26,7 @@ _NUMBERS = (*NUMERIC, PRICE)
 
 def profile_numbers(sales: DataFrame) -> DataFrame:
     """Per numeric column and the price: how many values typing loses and why, and the spread of the rest."""
-    text, number = F.col("value"), F.col("number")
+    text, number = F.col("text"), F.col("number")
     return (
         _stacked_numbers(sales)
         .groupBy("column_name")
@@ -64,14 +64,12 @@ def correlations(sales: DataFrame) -> DataFrame:
 def category_tests(sales: DataFrame) -> DataFrame:
     """Test each categorical column for independence from the price band, to see which are worth encoding."""
     banded = usable(sales, features=(), levels=CATEGORICAL).withColumn("band", F.floor(F.col(PRICE) / PRICE_BAND))
-    stacked = stack_columns(banded, {name: level_of(name) for name in CATEGORICAL}, "band")
-    cells = count_by(stacked, ["column_name", "value", "band"], "sales")
-    tests = independence_tests(cells, "column_name", "value", "band", "sales")
+    tests = independence_tests(level_counts(banded, CATEGORICAL, by=["band"]), "column_name", "level", "band", "row_count")
     rows = [(name, test.statistic, test.degrees_of_freedom, test.p_value) for name, test in tests.items()]
     schema = "column_name string, statistic double, degrees_of_freedom bigint, p_value double"
     return small_frame(sales.sparkSession, rows, schema)
 
 
 def _stacked_numbers(sales: DataFrame) -> DataFrame:
-    stacked = stack_columns(sales, {name: F.col(name).cast("string") for name in _NUMBERS})
-    return stacked.withColumn("number", lenient_integer(F.col("value")))
+    stacked = spread(sales.select(ID, *_NUMBERS), ID).unpivot([], list(_NUMBERS), "column_name", "text")
+    return stacked.withColumn("number", lenient_integer(F.col("text")))

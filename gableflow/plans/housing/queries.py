@@ -29,6 +29,7 @@ from gableflow.plans.housing.sales import (
 )
 from gableflow.session import small_frame
 from gableflow.sources.parquet import table_path
+from gableflow.sources.partitioning import spread
 from gableflow.streaming.backfill import backfill
 
 SALES_TABLE = "house_sales"
@@ -140,8 +141,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's categories as the set positions of one sparse indicator vector."""
     sales = _sales(spark, data_dir)
     vocabulary = Vocabulary.fit(sales, CATEGORICAL)
-    encoded = vocabulary.one_hot(sales.select(ID, *CATEGORICAL))
-    return encoded.select(ID, F.lit(vocabulary.width).alias("width"), "hot_positions")
+    return vocabulary.index(spread(sales, ID)).select(
+        ID, F.lit(vocabulary.width).alias("width"), vocabulary.hot_positions().alias("hot_positions")
+    )
 
 
 def bucketize(spark: SparkSession, data_dir: str) -> DataFrame:

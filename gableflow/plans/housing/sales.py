@@ -11,6 +11,7 @@ from gableflow.functions.numbers import lenient_integer
 from gableflow.operators.cleaning import cast_integers, complete_rows
 from gableflow.sources.csv import read_csv, stream_csv
 from gableflow.sources.parquet import is_parquet, stream_parquet
+from gableflow.sources.partitioning import spread
 
 ID = "id"
 PRICE = "sale_price"
@@ -62,7 +63,7 @@ def stream_houses(spark: SparkSession, path: str) -> DataFrame:
 
 def typed(houses: DataFrame, numbers: Sequence[str], levels: Sequence[str] = ()) -> DataFrame:
     """The `id`, the `numbers` read as integers and the categorical columns `levels` of every house."""
-    return cast_integers(houses.select(ID, *numbers, *levels), numbers)
+    return cast_integers(spread(houses.select(ID, *numbers, *levels), ID), numbers)
 
 
 def usable(sales: DataFrame, features: Sequence[str] = NUMERIC, levels: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,6 @@ from gableflow.operators.features import FeatureSpace
 from gableflow.operators.regression import solvers
 from gableflow.operators.regression.model import LinearModel
 from gableflow.operators.regression.training import SummarisedRows
-from gableflow.operators.reshaping import stack_columns
 from gableflow.operators.splitting import TEST, TRAIN, keyed_split
 from gableflow.plans.housing.sales import ID, NUMERIC, PRICE, typed, usable
 from gableflow.session import small_frame
@@ -24,7 +23,7 @@ LASSO_PENALTY = 1000.0
 def price_dependence(sales: DataFrame) -> dict[str, ChiSquare]:
     """Test each numeric column against the price on the usable training rows, every value being a category."""
     training = usable(sales.where(keyed_split(ID) == TRAIN))
-    stacked = stack_columns(training, {name: F.col(name) for name in NUMERIC}, PRICE)
+    stacked = training.unpivot(PRICE, list(NUMERIC), "column_name", "value")
     cells = count_by(stacked, ["column_name", PRICE, "value"], "sales")
     return independence_tests(cells, "column_name", PRICE, "value", "sales")
 

@@ -29,7 +29,8 @@ FROM neighbours WHERE silent_seconds > 10
 
 OVERLOAD_SPELLS = """
 WITH peaks AS (
-    SELECT client_id, sample_time, max(cpu_load) AS peak FROM host_samples WHERE cpu_load BETWEEN 0 AND 1 GROUP BY ALL
+    SELECT client_id, sample_time, max(cpu_load) AS peak
+    FROM host_samples WHERE cpu_load BETWEEN 0 AND 1 AND NOT isnan(cpu_load) GROUP BY ALL
 ), marked AS (
     SELECT *, (lag(peak) OVER host >= 0.9 AND sample_time <= lag(sample_time) OVER host + INTERVAL 10 SECOND) AS continues
     FROM peaks WINDOW host AS (PARTITION BY client_id ORDER BY sample_time)

@@ -9,6 +9,7 @@ from gableflow.functions.text import line_tokens
 from gableflow.plans.text import words
 from gableflow.sources.archives import unpack_text
 from gableflow.sources.parquet import read_table, table_path
+from gableflow.sources.partitioning import spread
 from gableflow.sources.text import read_lines
 from gableflow.streaming.backfill import backfill
 
@@ -44,9 +45,13 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each language in the documents."""
-    return words.commonest_words_by(read_table(spark, data_dir, DOCUMENTS_TABLE), "lang")
+    return words.commonest_words_by(_documents(spark, data_dir), "lang")
 
 
 def distinct_words_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of words and the estimated vocabulary size of each document source."""
-    return words.vocabulary_sizes(read_table(spark, data_dir, DOCUMENTS_TABLE), "source")
+    return words.vocabulary_sizes(_documents(spark, data_dir), "source")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, DOCUMENTS_TABLE), "doc_id")

@@ -66,6 +66,13 @@ class UpsertTable:
         self._snapshots = BatchLog(spark, f"{path}/snapshots")
         self._keys = list(keys)
         self._batches_per_snapshot = batches_per_snapshot
+        if not storage.exists(spark, f"{path}/keys.json"):
+            storage.write_json(spark, f"{path}/keys.json", self._keys)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> UpsertTable:
+        """An existing table, with the keys that it was created with."""
+        return cls(spark, path, storage.read_json(spark, f"{path}/keys.json"))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the stored rows of the keys in `rows`. Repeating a batch changes nothing."""
