@@ -12,6 +12,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gableflow.streaming.running import RunningJob, StreamRun
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def at(clock: str, day: int = 15) -> datetime:
     """A UTC time on a day in April 2024, such as `at("10:30")`."""
@@ -26,6 +30,18 @@ def land(folder: Path, header: str, *lines: str) -> None:
     draft.rename(folder / f"{uuid.uuid4().hex}.csv")
 
 
+def forget_last_commit(run: StreamRun) -> None:
+    """Leave a checkpoint as after a crash between writing the last batch and recording it as done."""
+    commits = Path(run.checkpoint) / "query" / "commits"
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def state_rows(job: RunningJob) -> int:
+    return sum(operator.numRowsTotal for operator in job.queries[0].lastProgress.stateOperators)
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows, with times in UTC whatever the machine's zone is."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -34,7 +50,8 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def bag(result: DataFrame) -> Counter:
-    return Counter(tuples(result))
+    """How often each row occurs."""
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in tuples(result))
 
 
 def plan_of(result: DataFrame) -> str:
