@@ -88,6 +88,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         if hints[name] is StreamRun:
             command.add_argument("--checkpoint", required=True, help="shared folder; reuse it to resume the job")
             command.add_argument("--follow", action="store_true", help="keep watching instead of ending when caught up")
+            command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
             command.add_argument("--state-partitions", type=int, help="fixed at the first start")
         elif hints[name] is not SparkSession:
             flag, parsing = f"--{name.replace('_', '-')}", _parsing(hints[name])
@@ -117,7 +118,7 @@ def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str
         if hint is SparkSession:
             return spark
         if hint is StreamRun:
-            return StreamRun(options.checkpoint, follow=options.follow, state_partitions=options.state_partitions)
+            return StreamRun(options.checkpoint, options.follow, options.files_per_batch, options.state_partitions)
         value = getattr(options, name)
         return _READERS[name](spark, value) if hint is DataFrame else value
 

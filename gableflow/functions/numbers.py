@@ -8,22 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"\A[0-9]+\z"
 _SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
-_PADDED_FRACTION = r"\A[\x00-\x20]*([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?[\x00-\x20]*\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
-def lenient_integer(text: Column, data_type: str = "int") -> Column:
-    """Read padded, signed or fractional decimal text as an integer, cutting the fraction toward zero.
-
-    Anything else (`NA`, `1e3`, `1,200`, non-ASCII digits) and numbers outside `data_type` give null.
-    """
-    # The replacement is the sign, a zero and the whole digits; the zero makes `.5` readable.
-    whole_part = F.regexp_replace(text, _PADDED_FRACTION, r"$1\0$2")
-    return F.when(text.rlike(_DIGITS), text).when(text.rlike(_PADDED_FRACTION), whole_part).try_cast(data_type)
-
-
 def strict_long(text: Column) -> Column:
     """Read an optional sign and ASCII digits within 64 bits; anything else, padding included, gives null."""
     return F.when(text.rlike(_SIGNED_DIGITS), text).try_cast("bigint")

@@ -7,23 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gableflow.functions.numbers import lenient_integer
+from gableflow.session import session_settings
 
+# The one character above U+0020 that Spark's cast would trim.
+_DELETE = "\x7f"
+# Many more casts side by side would generate a method too long for the JVM to compile.
+_MAX_SEPARATE_CASTS = 8
 
-def cast_integers(rows: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
-    """Replace each of `columns` by its leniently read integer, named with `suffix`. No row is dropped."""
-    # One loop over an array: a cast per column would generate a method too long for the JVM to compile.
-    texts = F.array(*[F.col(name).cast("string") for name in columns]).cast("array<string>")
-    numbers = F.transform(texts, lambda text: lenient_integer(text))
-    # Expanding a one-element array stops later filters from each parsing all numbers again.
-    parsed = rows.withColumn("_numbers", F.explode(F.array(numbers)))
-    typed = {name: F.get("_numbers", index).alias(name + suffix) for index, name in enumerate(columns)}
-    return parsed.select(*[typed.get(name, name) for name in rows.columns])
+
+def cast_integers(rows: DataFrame, columns: Sequence[str], suffix: str = "", data_type: str = "int") -> DataFrame:
+    """Replace each of `columns` by its leniently read integer, named with `suffix`. No row is dropped.
+
+    Padded, signed and fractional decimal text is read, with the fraction cut toward zero. Anything else (`NA`,
+    `1e3`, `1,200`, non-ASCII digits) and numbers outside `data_type` give null.
+    """
+
+    def read(text: Column) -> Column:
+        return F.when(~text.contains(_DELETE), text.cast(data_type))
+
+    # Spark's non-ANSI cast is this very rule, and a cast keeps the mode under which it was resolved.
+    with session_settings(rows.sparkSession, {"spark.sql.ansi.enabled": False}):
+        if len(columns) <= _MAX_SEPARATE_CASTS:
+            parsed, numbers = rows, [read(F.col(name).cast("string")) for name in columns]
+        else:
+            # Expanding a one-element array stops later filters from each running the whole loop again.
+            in_one_loop = F.transform(F.array(*columns).cast("array<string>"), read)
+            parsed = rows.withColumn("_numbers", F.explode(F.array(in_one_loop)))
+            numbers = [F.get("_numbers", index) for index in range(len(columns))]
+        typed = {name: number.alias(name + suffix) for name, number in zip(columns, numbers)}
+        return parsed.select(*[typed.get(name, name) for name in rows.columns])
 
 
 def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of `columns` is null or NaN."""
-    return rows.na.drop(subset=list(columns))
+    # Not `na.drop`: from its one predicate on n aliased columns, Catalyst can derive 2^n constraints.
+    floats = {name for name, data_type in rows.dtypes if data_type in ("float", "double")}
+    present = [f"`{name}` IS NOT NULL" for name in columns]
+    not_nan = [f"NOT isnan(`{name}`)" for name in columns if name in floats]
+    return rows.where(" AND ".join(present + not_nan) or "true")
 
 
 def missing_columns(columns: Sequence[str]) -> Column:

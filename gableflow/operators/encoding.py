@@ -53,7 +53,8 @@ class Vocabulary:
     def fit(cls, rows: DataFrame, columns: Sequence[str], inline_levels: int = INLINE_LEVELS) -> Vocabulary:
         counts = storage.materialize(level_counts(rows, columns))
         numbered = number_within(counts, "column_name", [F.desc("row_count"), F.asc("level")], "level_index")
-        return cls._from_levels(numbered.select("column_name", "level", "level_index", "row_count"), columns, inline_levels)
+        levels = numbered.select("column_name", "level", "level_index", "row_count")
+        return cls._from_levels(levels, columns, inline_levels)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Vocabulary:
@@ -102,7 +103,7 @@ class Vocabulary:
             return rows.withColumn("level_indices", indices)
 
         joined = reduce(self._join_level_index, long_tailed, rows)
-        from_joins = F.array(*[F.col(f"_{name}_index") if name in long_tailed else F.lit(None) for name in self.columns])
+        from_joins = F.array(*[f"_{name}_index" if name in long_tailed else F.lit(None) for name in self.columns])
         indices = F.zip_with(from_joins, indices, lambda found, inline: F.coalesce(found, inline))
         return joined.select(*rows.columns, indices.alias("level_indices"))
 
@@ -128,7 +129,8 @@ class Vocabulary:
 
     def _spans(self, first_position: int) -> dict[str, dict[str, int]]:
         starts = accumulate(self.slot_counts, initial=first_position)
-        return {name: {"start": start, "slots": slots} for name, start, slots in zip(self.sizes, starts, self.slot_counts)}
+        spans = ({"start": start, "slots": slots} for start, slots in zip(starts, self.slot_counts))
+        return dict(zip(self.columns, spans))
 
     def _join_level_index(self, rows: DataFrame, name: str) -> DataFrame:
         known = self.levels.where(F.col("column_name") == name).select(

@@ -79,15 +79,12 @@ class FeatureSpace:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add `level_indices`, the `hot_positions` of the slots that they set, and `has_unseen_level`."""
-        if self.vocabulary is None:
-            nothing = constant_array([], "int")
-            return rows.withColumns({"level_indices": nothing, "hot_positions": nothing, "has_unseen_level": F.lit(False)})
-        return self.vocabulary.index(rows).withColumns(
-            {
-                "hot_positions": self.vocabulary.hot_positions(self.slot_positions.start),
-                "has_unseen_level": F.array_contains("level_indices", UNSEEN),
-            }
-        )
+        if self.vocabulary:
+            indexed, hot = self.vocabulary.index(rows), self.vocabulary.hot_positions(self.slot_positions.start)
+        else:
+            indexed, hot = rows.withColumn("level_indices", constant_array([], "int")), constant_array([], "int")
+        unseen = F.array_contains("level_indices", UNSEEN)
+        return indexed.withColumns({"hot_positions": hot, "has_unseen_level": unseen})
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
         """Add the non-zero entries of each encoded row as `feature_positions` and `feature_values`.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gableflow import storage
 from gableflow.functions.arrays import constant_array
+from gableflow.operators.cleaning import complete_rows
 from gableflow.operators.features import FeatureSpace
 from gableflow.operators.regression.solvers import Weights
 from gableflow.session import small_frame
@@ -42,6 +43,11 @@ class LinearModel:
         prediction = F.when(~F.col("has_unseen_level"), self._weighted_sum())
         return self.space.encode(rows).select(*rows.columns, "has_unseen_level", prediction.alias("prediction"))
 
+    def predict_where_possible(self, rows: DataFrame) -> DataFrame:
+        """Add `prediction`, and keep only the rows that get one."""
+        scored = self.predict(complete_rows(rows, self.space.numeric))
+        return scored.where(~F.col("has_unseen_level") & F.lit(self.weights is not None)).drop("has_unseen_level")
+
     def terms(self, spark: SparkSession) -> DataFrame:
         """The `coefficient` of each `term`: `intercept`, a column's name, or `column=level` for a slot."""
         if self.weights is None:

@@ -24,6 +24,8 @@ _TASKS_PER_CORE = 4
 _MERGE_FAN_IN = 64
 _MAX_CELLS_COLLECTED_PER_PART = 100_000
 
+Batches = Iterable[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -43,30 +45,14 @@ class Moments:
 
     @classmethod
     def of_rows(cls, numbers: np.ndarray, level_indices: np.ndarray, slot_counts: Sequence[int]) -> Moments:
-        """Summarise a matrix of numbers followed by the one-hot slots of a matrix of level indices.
-
-        The slots are never expanded. Their products with each other are counts of level pairs, and those with
-        the numbers are sums per level, so a row costs the same however many levels there are.
-        """
-        count, width = numbers.shape
-        shift = (numbers - numbers[0]).mean(axis=0)
-        centred = numbers - numbers[0] - shift
-
-        slots = sum(slot_counts)
-        starts = np.cumsum([0, *slot_counts])[:-1, np.newaxis]
-        sizes = np.array(slot_counts, dtype=int)[:, np.newaxis]
-        # A level without a slot is tallied in a spare cell past the end, which is then cut off.
-        own = np.where(level_indices.T < 0, sizes, level_indices.T).astype(int, order="C")
-        overall = np.where(own == sizes, slots, own + starts)
-        pairs, sums = np.zeros((slots, slots)), np.zeros((slots, width))
-        for column, (start, size) in enumerate(zip(starts.flat, slot_counts)):
-            pairs[start : start + size] = _tally(own[column], overall[column:], (size + 1, slots + 1))[:-1, :-1]
-            sums[start : start + size] = _tally(own[column, :, np.newaxis], np.arange(width), (size + 1, width), centred)[:-1]
-
-        shares = np.diag(pairs) / count
-        between_slots = pairs + np.triu(pairs, 1).T - count * np.outer(shares, shares)
-        scatter = np.block([[centred.T @ centred, sums.T], [sums, between_slots]])
-        return cls(count, np.concatenate([numbers[0] + shift, shares]), scatter)
+        """Summarise a matrix of numbers followed by the one-hot slots of a matrix of level indices."""
+        count, origin = len(numbers), numbers[0]
+        shift = (numbers - origin).mean(axis=0)
+        centred = numbers - origin - shift
+        together, sums = _slot_products(level_indices, slot_counts, centred)
+        shares = np.diag(together) / count
+        scatter = np.block([[centred.T @ centred, sums.T], [sums, together - count * np.outer(shares, shares)]])
+        return cls(count, np.concatenate([origin + shift, shares]), scatter)
 
     @classmethod
     def unpack(cls, row_count: int, mean: Sequence[float], scatter: Sequence[float]) -> Moments:
@@ -84,9 +70,6 @@ class Moments:
         between = np.outer(shift, shift * (self.count * other.count / count))
         return Moments(count, self.mean + shift * (other.count / count), self.scatter + other.scatter + between)
 
-    def reordered(self, columns: Sequence[int]) -> Moments:
-        return Moments(self.count, self.mean[columns], self.scatter[np.ix_(columns, columns)])
-
     @property
     def deviation(self) -> np.ndarray:
         """The population standard deviation of each column."""
@@ -97,6 +80,9 @@ class Moments:
         scale = math.sqrt(self.scatter[first, first] * self.scatter[second, second])
         return float(np.clip(self.scatter[first, second] / scale, -1, 1)) if scale else None
 
+    def reordered(self, columns: Sequence[int]) -> Moments:
+        return Moments(self.count, self.mean[columns], self.scatter[np.ix_(columns, columns)])
+
 
 def moment_aggregates(values: Sequence[Column]) -> list[Column]:
     """Built-in aggregates for the stored form of a few columns' moments. They also work on streams."""
@@ -115,40 +101,67 @@ def collect_moments(encoded: DataFrame, space: FeatureSpace, label: str, part: C
     dense = {**space.dense_values(), space.width: F.col(label).cast("double")}
     if space.vocabulary is None and space.width <= _MAX_BUILT_IN_WIDTH:
         summaries = encoded.groupBy(part.alias("part")).agg(*moment_aggregates(list(dense.values())))
-        return _add_by_part(_unpack(summaries.toArrow().to_batches()))
+    else:
+        rows = encoded.select(part.alias("part"), F.array(*dense.values()).alias("numbers"), "level_indices")
+        slot_counts = space.vocabulary.slot_counts if space.vocabulary else []
+        summaries = _summarise_in_tasks(rows, slot_counts, positions=[*dense, *space.slot_positions])
+    return _add_by_part(_unpack(summaries.toArrow().to_batches()))
+
 
-    tasks = _TASKS_PER_CORE * parallelism(encoded.sparkSession)
-    inputs = encoded.select(part.alias("part"), F.array(*dense.values()).alias("numbers"), "level_indices")
-    schema = f"part {inputs.dtypes[0][1]}, row_count bigint, mean array<double>, scatter array<double>"
-    part_type = to_arrow_type(inputs.schema["part"].dataType)
-    slot_counts = space.vocabulary.slot_counts if space.vocabulary else []
-    by_position = np.argsort([*dense, *space.slot_positions])
+def _summarise_in_tasks(rows: DataFrame, slot_counts: Sequence[int], positions: Sequence[int]) -> DataFrame:
+    """A few stored summaries per part. `positions` says where the numbers, and then the slots, belong."""
+    schema = f"part {dict(rows.dtypes)['part']}, row_count bigint, mean array<double>, scatter array<double>"
+    part_type = to_arrow_type(rows.schema["part"].dataType)
 
-    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: Batches) -> Batches:
         totals = _add_by_part(_summarise_batches(batches, slot_counts))
-        return _pack({name: moments.reordered(by_position) for name, moments in totals.items()}, part_type)
+        return _pack({part: moments.reordered(np.argsort(positions)) for part, moments in totals.items()}, part_type)
 
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Batches) -> Batches:
         return _pack(_add_by_part(_unpack(batches)), part_type)
 
-    summaries = inputs.coalesce(tasks).mapInArrow(summarise, schema)
-    while tasks > 1 and tasks * space.width**2 > _MAX_CELLS_COLLECTED_PER_PART:
+    tasks = _TASKS_PER_CORE * parallelism(rows.sparkSession)
+    summaries = rows.coalesce(tasks).mapInArrow(summarise, schema)
+    while tasks > 1 and tasks * len(positions) ** 2 > _MAX_CELLS_COLLECTED_PER_PART:
         tasks = math.ceil(tasks / _MERGE_FAN_IN)
-        summaries = summaries.withColumn("task", F.spark_partition_id()).repartition(tasks, "task").mapInArrow(merge, schema)
-    return _add_by_part(_unpack(summaries.toArrow().to_batches()))
+        gathered = summaries.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
+        summaries = gathered.mapInArrow(merge, schema)
+    return summaries
 
 
-def _summarise_batches(batches: Iterable[pa.RecordBatch], slot_counts: Sequence[int]) -> Iterator[tuple[Any, Moments]]:
+def _summarise_batches(batches: Batches, slot_counts: Sequence[int]) -> Iterator[tuple[Any, Moments]]:
     for batch in batches:
         for part in pc.unique(batch["part"]):
             rows = batch.filter(pc.equal(batch["part"], part))
-            numbers, level_indices = (
-                rows[name].flatten().to_numpy().reshape(len(rows), -1) for name in ("numbers", "level_indices")
-            )
-            yield part.as_py(), Moments.of_rows(numbers, level_indices, slot_counts)
+            yield part.as_py(), Moments.of_rows(_matrix(rows["numbers"]), _matrix(rows["level_indices"]), slot_counts)
+
+
+def _matrix(equal_lists: pa.ListArray) -> np.ndarray:
+    return equal_lists.flatten().to_numpy().reshape(len(equal_lists), -1)
+
 
+def _slot_products(
+    level_indices: np.ndarray, slot_counts: Sequence[int], numbers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How often each two slots are set together, and each slot's sums of `numbers`.
 
-def _tally(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int], weights: np.ndarray | None = None) -> np.ndarray:
+    The slots are never expanded into zeros and ones, so a row costs the same however many levels there are.
+    A level without a slot is tallied in a spare cell past the end, which is then cut off.
+    """
+    slots, width = sum(slot_counts), numbers.shape[1]
+    sizes = np.array(slot_counts, dtype=int).reshape(-1, 1)
+    starts = sizes.cumsum(axis=0) - sizes
+    within_column = np.ascontiguousarray(np.where(level_indices.T < 0, sizes, level_indices.T))
+    overall = np.where(within_column == sizes, slots, starts + within_column)
+
+    together, sums = np.zeros((slots, slots)), np.zeros((slots, width))
+    for column, (own, start, size) in enumerate(zip(within_column, starts.flat, slot_counts)):
+        together[start : start + size] = _tally(own, overall[column:], (size + 1, slots + 1))[:-1, :-1]
+        sums[start : start + size] = _tally(own.reshape(-1, 1), np.arange(width), (size + 1, width), numbers)[:-1]
+    return together + np.triu(together, 1).T, sums
+
+
+def _tally(rows: np.ndarray, columns: np.ndarray, shape: tuple, weights: np.ndarray | None = None) -> np.ndarray:
     """A matrix of how often each (row, column) pair occurs, or of the sum of its weights."""
     cells = (rows * shape[1] + columns).ravel()
     return np.bincount(cells, None if weights is None else weights.ravel(), math.prod(shape)).reshape(shape)
@@ -161,20 +174,14 @@ def _add_by_part(summaries: Iterable[tuple[Any, Moments]]) -> dict[Any, Moments]
     return totals
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Any, Moments]]:
+def _pack(totals: Mapping[Any, Moments], part_type: pa.DataType) -> Batches:
+    for part, moments in totals.items():
+        triangle = moments.scatter[np.triu_indices(len(moments.mean))]
+        columns = [pa.array([part], part_type), [moments.count], [moments.mean], [triangle]]
+        yield pa.record_batch(columns, names=["part", "row_count", "mean", "scatter"])
+
+
+def _unpack(batches: Batches) -> Iterator[tuple[Any, Moments]]:
     for batch in batches:
         for part, count, mean, scatter in zip(batch["part"], batch["row_count"], batch["mean"], batch["scatter"]):
             yield part.as_py(), Moments.unpack(count.as_py(), mean.values.to_numpy(), scatter.values.to_numpy())
-
-
-def _pack(totals: Mapping[Any, Moments], part_type: pa.DataType) -> Iterator[pa.RecordBatch]:
-    for part, moments in totals.items():
-        triangle = moments.scatter[np.triu_indices(len(moments.mean))]
-        yield pa.record_batch(
-            {
-                "part": pa.array([part], part_type),
-                "row_count": [moments.count],
-                "mean": [moments.mean],
-                "scatter": [triangle],
-            }
-        )

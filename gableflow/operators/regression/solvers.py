@@ -35,8 +35,9 @@ class Weights:
         if not rows.count:
             return None
         residual = np.append(-self.coefficients, 1.0)
-        variance = max(residual @ rows.scatter @ residual / rows.count, 0.0)
-        return math.sqrt(variance + self.mean_error(rows) ** 2)
+        variance = residual @ rows.scatter @ residual / rows.count
+        rounding_error = np.finfo(float).eps * (np.abs(residual) @ rows.deviation) ** 2
+        return math.sqrt((variance if variance > rounding_error else 0.0) + self.mean_error(rows) ** 2)
 
 
 class _Standardised:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow import storage
+from gableflow.functions.arrays import constant_array
 
 _CONSTANT_COLUMN_VALUE = 0.5
 
@@ -46,5 +47,6 @@ class Ranges:
 
     def outside_count(self) -> Column:
         """How many of a row's columns lie outside their range."""
-        outside = [~F.col(name).between(low, high) for name, (low, high) in self.bounds.items()]
-        return sum(F.when(flag, 1).otherwise(0) for flag in outside)
+        values, bounds = F.array(*self.bounds), constant_array(self.bounds.values(), "array<double>")
+        outside = F.zip_with(values, bounds, lambda value, ends: ~value.between(ends[0], ends[1]))
+        return F.size(F.filter(outside, lambda flag: flag))

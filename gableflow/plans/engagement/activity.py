@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gableflow.operators.ranking import top_k_per_group
 from gableflow.plans.engagement.feeds import COUNT_LATENESS, HOUR, INTERACTIONS, reaction_counts
-from gableflow.streaming.duplicates import drop_copies
 from gableflow.streaming.running import RunningJob, StreamRun
+from gableflow.streaming.thinning import drop_copies
 from gableflow.streaming.windows import aggregate_sessions, aggregate_windows, with_lateness
 
 TRENDING_EVERY = timedelta(minutes=15)
@@ -26,16 +26,14 @@ def start_deduplication(
     By default a copy is recognised however late it comes. A `lateness` bounds the state instead, and drops
     every row that is later than that.
     """
-    return run.append(drop_copies(INTERACTIONS.stream(spark, interactions), "event_time", lateness), output)
+    stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch)
+    return run.append(drop_copies(stream, "event_time", lateness), output)
 
 
 def start_video_totals(spark: SparkSession, interactions: str, output: str, run: StreamRun) -> RunningJob:
     """Keep each video's all-time reactions by kind and the time of its latest one."""
-    totals = (
-        _with_value(spark, interactions, "video_id")
-        .groupBy("video_id")
-        .agg(*reaction_counts(), F.max("event_time").alias("last_event_time"))
-    )
+    stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch).na.drop(subset=["video_id"])
+    totals = stream.groupBy("video_id").agg(*reaction_counts(), F.max("event_time").alias("last_event_time"))
     return run.upsert(totals, output, ["video_id"])
 
 
@@ -54,7 +52,8 @@ def start_trending(
         ranked = top_k_per_group(current, "window_start", order, videos, "video_rank")
         return ranked.select("window_start", "video_rank", "video_id", "event_count")
 
-    timed = with_lateness(_with_value(spark, interactions, "video_id"), "event_time", COUNT_LATENESS)
+    stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch).na.drop(subset=["video_id"])
+    timed = with_lateness(stream, "event_time", COUNT_LATENESS)
     count = F.count("*").alias("event_count")
     counts = aggregate_windows(timed, "event_time", HOUR, ["video_id"], [count], slide=TRENDING_EVERY)
     return run.upsert(counts.drop("window_end"), output, ["window_start"], combine=rerank)
@@ -64,10 +63,7 @@ def start_sessions(
     spark: SparkSession, interactions: str, output: str, run: StreamRun, idle: timedelta = SESSION_IDLE
 ) -> RunningJob:
     """Append each user's visits, once they have closed. A visit ends when the user has been `idle`."""
-    timed = with_lateness(_with_value(spark, interactions, "user_id"), "event_time", COUNT_LATENESS)
+    stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch).na.drop(subset=["user_id"])
+    timed = with_lateness(stream, "event_time", COUNT_LATENESS)
     visits = aggregate_sessions(timed, "event_time", idle, ["user_id"], [F.count("*").alias("event_count")])
     return run.append(visits, output)
-
-
-def _with_value(spark: SparkSession, interactions: str, column: str) -> DataFrame:
-    return INTERACTIONS.stream(spark, interactions).where(F.col(column).isNotNull())

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from gableflow.functions.times import seconds_between
 from gableflow.operators.joins import Salting
 from gableflow.plans.engagement.feeds import HOUR, INTERACTIONS, JOIN_LATENESS, POSTS, REACTIONS, reaction_counts
-from gableflow.streaming.duplicates import drop_copies
 from gableflow.streaming.interval_join import IntervalJoin, Side
 from gableflow.streaming.running import RunningJob, StreamRun
+from gableflow.streaming.thinning import drop_copies, period_extremes
 from gableflow.streaming.windows import with_lateness
 
 # Any video may go viral after the stream has started, so every video is spread at least this wide.
@@ -33,17 +33,21 @@ def start_first_hour_pairs(
     Every video's interactions are spread over `slices` tasks, and those of videos that are already hot at the
     first start over more.
     """
-    timed_posts = with_lateness(_identified_posts(spark, posts), "post_time", JOIN_LATENESS)
-    return run.append(_join(spark, interactions, timed_posts, run, slices).pairs(), output)
+    timed_posts = with_lateness(_posts(spark, posts, run), "post_time", JOIN_LATENESS)
+    join = _join(_reactions(spark, interactions, run), timed_posts, _salting(spark, interactions, run, slices))
+    return run.append(join.pairs(), output)
 
 
-def start_quiet_posts(
-    spark: SparkSession, interactions: str, posts: str, output: str, run: StreamRun, slices: int = SLICES_PER_VIDEO
-) -> RunningJob:
-    """Append each post whose first hour has passed without any interaction."""
-    timed_posts = with_lateness(_identified_posts(spark, posts), "post_time", JOIN_LATENESS)
-    quiet = _join(spark, interactions, timed_posts, run, slices).unmatched_anchors()
-    return replace(run, chained_state=True).append(quiet, output)
+def start_quiet_posts(spark: SparkSession, interactions: str, posts: str, output: str, run: StreamRun) -> RunningJob:
+    """Append each post whose first hour has passed without any interaction.
+
+    Any span of an hour that holds one of a video's interactions also holds its first or last one of some clock
+    hour, so most interactions can be left out before they are shuffled and held.
+    """
+    reactions = period_extremes(_reactions(spark, interactions, run), "video_id", "event_time", HOUR)
+    timed_posts = with_lateness(_posts(spark, posts, run), "post_time", JOIN_LATENESS)
+    join = _join(reactions, timed_posts, Salting())
+    return replace(run, chained_state=True).append(join.unmatched_anchors(), output)
 
 
 def start_first_hour_totals(
@@ -54,25 +58,33 @@ def start_first_hour_totals(
     A join of two streams can only append, so each batch of pairs is summed and merged into the stored totals.
     They are thus current while the hour is still running. A redelivered post counts once.
     """
-    distinct_posts = drop_copies(_identified_posts(spark, posts).select(*_POST_KEYS), "post_time", JOIN_LATENESS)
-    pairs = _join(spark, interactions, distinct_posts, run, slices).pairs()
-    return run.upsert(pairs, output, _POST_KEYS, prepare=_total_pairs, combine=_add_totals, mode="append")
+    distinct_posts = drop_copies(_posts(spark, posts, run).select(*_POST_KEYS), "post_time", JOIN_LATENESS)
+    salting = _salting(spark, interactions, run, slices)
+    pairs = _join(_reactions(spark, interactions, run), distinct_posts, salting).pairs()
+    return run.upsert(pairs, output, ["post_time", "id"], prepare=_total_pairs, combine=_add_totals, mode="append")
+
+
+def _posts(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:
+    return POSTS.stream(spark, path, run.files_per_batch).na.drop(subset=["id"])
+
+
+def _reactions(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:
+    return INTERACTIONS.stream(spark, path, run.files_per_batch).na.drop(subset=["video_id"])
 
 
-def _identified_posts(spark: SparkSession, posts: str) -> DataFrame:
-    return POSTS.stream(spark, posts).where(F.col("id").isNotNull())
+def _salting(spark: SparkSession, interactions: str, run: StreamRun, slices: int) -> Salting:
+    """Held rows are filed under their salt, so every restart salts as measured on the first start's backlog."""
 
+    def measure() -> dict:
+        backlog = INTERACTIONS.read(spark, interactions).na.drop(subset=["video_id"])
+        return asdict(Salting.measure(backlog, ["video_id"], slices))
 
-def _join(spark: SparkSession, interactions: str, posts: DataFrame, run: StreamRun, slices: int) -> IntervalJoin:
-    has_video = F.col("video_id").isNotNull()
+    return Salting(**run.pinned(spark, "salting", measure))
 
-    def measure_backlog() -> dict:
-        return asdict(Salting.measure(INTERACTIONS.read(spark, interactions).where(has_video), ["video_id"], slices))
 
-    # Held rows are filed under their salt, so a restart must salt exactly as the first start did.
-    salting = Salting(**run.pinned(spark, "salting", measure_backlog))
-    events = with_lateness(INTERACTIONS.stream(spark, interactions).where(has_video), "event_time", JOIN_LATENESS)
-    return IntervalJoin(Side(events, "video_id", "event_time"), Side(posts, "id", "post_time"), HOUR, salting)
+def _join(reactions: DataFrame, timed_posts: DataFrame, salting: Salting) -> IntervalJoin:
+    events = Side(with_lateness(reactions, "event_time", JOIN_LATENESS), "video_id", "event_time")
+    return IntervalJoin(events, Side(timed_posts, "id", "post_time"), HOUR, salting)
 
 
 def _total_pairs(pairs: DataFrame) -> DataFrame:

@@ -26,13 +26,14 @@ def hourly_counts(interactions: DataFrame, keys: Sequence[str] = USER_EVENT) ->
 
 def start_hourly_updates(spark: SparkSession, interactions: str, output: str, run: StreamRun) -> RunningJob:
     """Keep a table of counts per hour, user and event; each batch writes only the groups that it changes."""
-    counts = hourly_counts(INTERACTIONS.stream(spark, interactions))
+    counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
     return run.upsert(counts.drop("window_end"), output, HOURLY_KEYS)
 
 
 def start_closed_hours(spark: SparkSession, interactions: str, output: str, run: StreamRun) -> RunningJob:
     """Append the counts per hour, user and event once each, when the hour has closed."""
-    return run.append(hourly_counts(INTERACTIONS.stream(spark, interactions)).drop("window_end"), output)
+    counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
+    return run.append(counts.drop("window_end"), output)
 
 
 def start_counts_by_profile(
@@ -42,7 +43,7 @@ def start_counts_by_profile(
 
     Counting comes first, so even the busiest user brings only a few rows per hour to the join.
     """
-    counts = hourly_counts(INTERACTIONS.stream(spark, interactions))
+    counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
     return run.upsert(with_profiles(counts, read_profiles(spark, profiles)), output, HOURLY_KEYS)
 
 
@@ -61,7 +62,7 @@ def start_counts_by_latest_profile(
         joined = with_profiles(changed, read_profiles(changed.sparkSession, export))
         return joined.withColumn("profile_export", F.lit(posixpath.basename(export)))
 
-    counts = hourly_counts(INTERACTIONS.stream(spark, interactions))
+    counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
     return run.upsert(counts, output, HOURLY_KEYS, prepare=with_latest_profiles)
 
 
@@ -71,8 +72,8 @@ def start_counts_by_demographic(
     """Keep hourly counts per gender, age decade and event."""
     keys = ["gender", "age_decade", "event"]
     groups = demographics(read_profiles(spark, profiles))
-    history = INTERACTIONS.read(spark, interactions)
-    counts = hourly_counts(with_profiles(INTERACTIONS.stream(spark, interactions), groups, history), keys)
+    stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch)
+    counts = hourly_counts(with_profiles(stream, groups, history=INTERACTIONS.read(spark, interactions)), keys)
     return run.upsert(counts.drop("window_end"), output, ["window_start", *keys])
 
 
@@ -81,7 +82,7 @@ def start_active_users(spark: SparkSession, interactions: str, output: str, run:
 
     An hour's state is a count and two sketches of bounded size, however many users there are.
     """
-    timed = with_lateness(INTERACTIONS.stream(spark, interactions), "event_time", COUNT_LATENESS)
+    timed = with_lateness(INTERACTIONS.stream(spark, interactions, run.files_per_batch), "event_time", COUNT_LATENESS)
     measures = [
         F.count("*").alias("event_count"),
         distinct_estimate("user_id").alias("active_users"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gableflow import storage
 from gableflow.plans.engagement.feeds import INTERACTIONS, POSTS
 from gableflow.sources.csv import parse_lines, stream_csv_lines
 from gableflow.streaming.running import RunningJob, StreamRun
@@ -13,7 +14,8 @@ from gableflow.streaming.tables import BATCH_ID, BatchLog
 
 def start_interaction_ingest(spark: SparkSession, interactions: str, output: str, run: StreamRun) -> RunningJob:
     """Append every line of the interaction files as a typed row, flagging those that are `malformed`."""
-    return run.append(parse_lines(stream_csv_lines(spark, interactions), INTERACTIONS.schema).drop("line"), output)
+    lines = stream_csv_lines(spark, interactions, run.files_per_batch)
+    return run.append(parse_lines(lines, INTERACTIONS.schema).drop("line"), output)
 
 
 def start_post_ingest(spark: SparkSession, posts: str, output: str, run: StreamRun) -> RunningJob:
@@ -22,17 +24,15 @@ def start_post_ingest(spark: SparkSession, posts: str, output: str, run: StreamR
     A line is accepted if it has exactly the declared fields, with a readable id and time. Quarantined lines
     are stored unchanged, so that they can be mended and landed again.
     """
+    run.claim(spark, output)
     accepted, quarantine = BatchLog(spark, f"{output}/accepted"), BatchLog(spark, f"{output}/quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         joinable = ~F.col("malformed") & F.col("id").isNotNull() & F.col("post_time").isNotNull()
-        batch.persist()
-        try:
+        with storage.cached(batch):
             accepted.commit(batch.where(joinable).drop("malformed", "line"), batch_id)
             quarantine.commit(batch.where(~joinable).select("line"), batch_id)
-        finally:
-            batch.unpersist()
 
-    parsed = parse_lines(stream_csv_lines(spark, posts), POSTS.schema)
+    parsed = parse_lines(stream_csv_lines(spark, posts, run.files_per_batch), POSTS.schema)
     query = run.start(spark, parsed.writeStream.foreachBatch(write))
     return RunningJob([query], lambda: accepted.read().drop(BATCH_ID))

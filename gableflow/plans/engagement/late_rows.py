@@ -54,7 +54,8 @@ def merge_late_rows(spark: SparkSession, output: str) -> DataFrame:
     table = UpsertTable.open(spark, f"{output}/hourly")
     late = hourly_counts(spark.read.parquet(f"{output}/late")).select(*HOURLY_KEYS, F.col("event_count").alias("due"))
     groups = table.read().unionByName(late, allowMissingColumns=True).groupBy(*HOURLY_KEYS)
-    totals = groups.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("event_count", "late_rows", "due")])
+    counts = ["event_count", "late_rows", "due"]
+    totals = groups.agg(*[F.sum(name).alias(name) for name in counts]).na.fill(0, counts)
     missing = F.col("due") - F.col("late_rows")
     repaired = totals.where(missing != 0).select(
         *HOURLY_KEYS, (F.col("event_count") + missing).alias("event_count"), F.col("due").alias("late_rows")

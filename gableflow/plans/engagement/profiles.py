@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow import storage
-from gableflow.functions.numbers import lenient_integer
+from gableflow.operators.cleaning import cast_integers
 from gableflow.operators.joins import lookup
 from gableflow.plans.engagement.feeds import INTERACTIONS
 from gableflow.sources.csv import read_csv
@@ -34,30 +34,27 @@ def latest_export(spark: SparkSession, exports: str) -> str:
     return posixpath.dirname(markers[-1]) if markers else exports
 
 
-def profile_user(profiles: DataFrame) -> Column:
-    """The user that a profile belongs to. Text ids such as ` 7`, `+7` and `007` all mean user 7."""
-    if dict(profiles.dtypes)["id"] == "string":
-        return lenient_integer(F.col("id"), "bigint")
-    return F.col("id").cast("bigint")
+def typed_profiles(profiles: DataFrame) -> DataFrame:
+    """Each profile's `gender`, with its `id` and `age` as numbers."""
+    return cast_integers(_with_user(profiles).select(F.col(_USER).alias("id"), "age", "gender"), ["age"])
 
 
-def plausible_age() -> Column:
-    """A profile's age as a number; null unless it is from 0 to 120."""
-    age = lenient_integer(F.col("age"))
-    return F.when(age.between(0, MAX_AGE), age)
+def plausible_age(age: str = "age") -> Column:
+    """A typed age if it is from 0 to 120, otherwise null."""
+    return F.when(F.col(age).between(0, MAX_AGE), F.col(age))
 
 
 def demographics(profiles: DataFrame) -> DataFrame:
     """The distinct combinations of `id`, `gender` and `age_decade`."""
     decade = (F.floor(plausible_age() / 10) * 10).cast("int")
-    return profiles.select(profile_user(profiles).alias("id"), "gender", decade.alias("age_decade")).distinct()
+    return typed_profiles(profiles).select("id", "gender", decade.alias("age_decade")).distinct()
 
 
 def with_profiles(
     rows: DataFrame, profiles: DataFrame, history: DataFrame | None = None, broadcast_bytes: int | None = None
 ) -> DataFrame:
     """Pair each row with every profile row of its `user_id`. Rows of unknown users drop out."""
-    keyed = profiles.withColumn(_USER, profile_user(profiles))
+    keyed = _with_user(profiles)
     return lookup(rows, keyed, {"user_id": _USER}, history=history, broadcast_bytes=broadcast_bytes).drop(_USER)
 
 
@@ -74,5 +71,11 @@ def start_enrichment(
     The profiles are broadcast if they measure at most `broadcast_bytes`, by default the session's threshold.
     """
     history = INTERACTIONS.read(spark, interactions)
-    stream = INTERACTIONS.stream(spark, interactions)
+    stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch)
     return run.append(with_profiles(stream, read_profiles(spark, profiles), history, broadcast_bytes), output)
+
+
+def _with_user(profiles: DataFrame) -> DataFrame:
+    """Add the user that each profile belongs to. Text ids such as ` 7`, `+7` and `007` all mean user 7."""
+    keyed = profiles.withColumn(_USER, F.col("id"))
+    return keyed if dict(profiles.dtypes)["id"] == "bigint" else cast_integers(keyed, [_USER], data_type="bigint")

@@ -138,8 +138,7 @@ def join_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quiet_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts whose first hour has closed without an interaction."""
-    inputs = _paths(data_dir, "interactions", "posts")
-    return backfill(spark, first_hour.start_quiet_posts, inputs, flush=True, slices=1)
+    return backfill(spark, first_hour.start_quiet_posts, _paths(data_dir, "interactions", "posts"), flush=True)
 
 
 def first_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gableflow import storage
-from gableflow.functions.numbers import lenient_integer
 from gableflow.functions.times import period_number, seconds_between, utc_date, within
 from gableflow.operators.chi_square import independence_tests
 from gableflow.operators.counting import count_by, heavy_keys, quantiles
@@ -22,7 +21,7 @@ from gableflow.operators.regression.model import LinearModel
 from gableflow.operators.regression.training import training_set
 from gableflow.operators.splitting import TEST, TRAIN, keyed_split
 from gableflow.plans.engagement.feeds import HOUR, REACTIONS
-from gableflow.plans.engagement.profiles import plausible_age, profile_user, with_profiles
+from gableflow.plans.engagement.profiles import plausible_age, typed_profiles, with_profiles
 from gableflow.session import small_frame
 
 HEAVY_SHARE = 0.001
@@ -56,7 +55,7 @@ def early_audience(interactions: DataFrame, posts: DataFrame, profiles: DataFram
     """Per video and gender: how many users reacted within an hour of its first posting, and their mean age."""
     early = _since_posting(interactions.drop("event"), posts).where(within(F.col("event_time"), F.col("posted"), HOUR))
     early_users = early.select("video_id", "user_id").distinct()
-    people = profiles.groupBy(profile_user(profiles).alias("id"), "gender").agg(F.max(plausible_age()).alias("age"))
+    people = typed_profiles(profiles).groupBy("id", "gender").agg(F.max(plausible_age()).alias("age"))
     audience = with_profiles(early_users, people, history=interactions)
     return audience.groupBy("video_id", "gender").agg(F.count("*").alias("user_count"), F.avg("age").alias("mean_age"))
 
@@ -64,7 +63,7 @@ def early_audience(interactions: DataFrame, posts: DataFrame, profiles: DataFram
 def join_losses(interactions: DataFrame, posts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per day, how many interactions the profile join and the first-hour join keep or lose, and why."""
     time = F.col("event_time")
-    users = profiles.select(profile_user(profiles).alias("known_user")).distinct()
+    users = typed_profiles(profiles).select(F.col("id").alias("known_user")).distinct()
     rows = facts = interactions.select("user_id", "video_id", time, period_number(time, HOUR).alias("hour"))
     for table, keys in (
         (users, {"user_id": "known_user"}),
@@ -92,8 +91,7 @@ def join_losses(interactions: DataFrame, posts: DataFrame, profiles: DataFrame)
 def reaction_dependence(interactions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Test whether the kind of reaction is independent of the user's gender, and of the user's age."""
     reactions = count_by(interactions.where(F.col("event").isin(*REACTIONS)), ["user_id", "event"], "reactions")
-    age = lenient_integer(F.col("age")).cast("string")
-    attributes = profiles.select(profile_user(profiles).alias("user_id"), "gender", age.alias("age"))
+    attributes = typed_profiles(profiles).select(F.col("id").alias("user_id"), "gender", F.col("age").cast("string"))
     stacked = attributes.unpivot("user_id", ["gender", "age"], "column_name", "value")
     traits = count_by(stacked.where(F.col("value").isNotNull()), ["user_id", "column_name", "value"], "profiles")
     cells = (
@@ -114,8 +112,7 @@ def predict_reach(interactions: DataFrame, posts: DataFrame) -> DataFrame:
     space = FeatureSpace(list(REACTIONS.values()))
     videos = storage.materialize(_reach_features(interactions, posts))
     model = LinearModel(space, training_set(space.encode(videos), space, "label", keyed_split("id")).fit([TRAIN]))
-    scored = model.predict(videos.where(keyed_split("id") == TEST))
-    return scored.where(F.col("prediction").isNotNull()).select("id", "label", "prediction")
+    return model.predict_where_possible(videos.where(keyed_split("id") == TEST)).select("id", "label", "prediction")
 
 
 def _reach_features(interactions: DataFrame, posts: DataFrame) -> DataFrame:

@@ -129,7 +129,8 @@ FIRST_HOUR_PAIRS = f"SELECT {_INTERACTION}, id, name, post_time FROM interaction
 
 ON_TIME_FIRST_HOUR_PAIRS = f"""
 WITH {_JOINABLE_SIDES}, latest AS (
-    SELECT batch_no, {_latest_before("reactions", "event_time")} AS reaction, {_latest_before("posts", "post_time")} AS post
+    SELECT batch_no, {_latest_before("reactions", "event_time")} AS reaction,
+           {_latest_before("posts", "post_time")} AS post
     FROM (SELECT batch_no FROM reactions UNION SELECT batch_no FROM posts) AS delivered
 ), watermarks AS (
     SELECT batch_no, CASE WHEN reaction IS NULL OR post IS NULL THEN '-infinity'::TIMESTAMP
@@ -166,7 +167,8 @@ WITH windowed AS (
     SELECT video_id, time_bucket(INTERVAL 15 MINUTE, event_time) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM interactions WHERE video_id IS NOT NULL AND event_time IS NOT NULL
 )
-SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, video_id)::INTEGER AS video_rank,
+SELECT window_start,
+       row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, video_id)::INTEGER AS video_rank,
        video_id, count(*) AS event_count
 FROM windowed GROUP BY window_start, video_id QUALIFY video_rank <= 10
 """
@@ -174,7 +176,8 @@ FROM windowed GROUP BY window_start, video_id QUALIFY video_rank <= 10
 CLOSED_SESSIONS = """
 WITH times AS (
     SELECT user_id, event_time, count(*) AS repeats,
-           event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE AS after_pause
+           event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTE
+               AS after_pause
     FROM interactions WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY user_id, event_time
 ), numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM times

@@ -24,8 +24,8 @@ MIN_TRAIN_ROWS_PER_NEIGHBORHOOD = 10
 def holdout_predictions(sales: DataFrame, model: LinearModel) -> DataFrame:
     """The `id`, `neighborhood`, true price (`label`) and `prediction` of each test sale that `model` can score."""
     levels = list(dict.fromkeys([NEIGHBORHOOD, *model.space.categorical]))
-    scored = model.predict(usable(sales.where(keyed_split(ID) == TEST), model.space.numeric, levels))
-    return scored.where(F.col("prediction").isNotNull()).select(
+    held_out = usable(sales.where(keyed_split(ID) == TEST), model.space.numeric, levels)
+    return model.predict_where_possible(held_out).select(
         ID, level_of(NEIGHBORHOOD).alias(NEIGHBORHOOD), F.col(PRICE).alias("label"), "prediction"
     )
 

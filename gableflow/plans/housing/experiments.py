@@ -8,7 +8,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gableflow.operators.cleaning import any_missing, complete_rows
+from gableflow.operators.cleaning import complete_rows
 from gableflow.operators.encoding import Vocabulary
 from gableflow.operators.features import FeatureSpace
 from gableflow.operators.regression.model import LinearModel
@@ -66,20 +66,22 @@ def compare_feature_sets(sales: DataFrame) -> DataFrame:
 def sweep_selection_size(sales: DataFrame, sizes: Sequence[int] = SELECTION_SIZES) -> DataFrame:
     """How the ridge model's usable rows and errors change with the number of chi-square-selected features.
 
-    The feature sets are nested, so each sale is filed under the largest set that it is complete for and then
-    serves that set and all smaller ones.
+    The feature sets are nested, so each sale is filed under the number of top-ranked columns that it has
+    without a gap, and then serves every set up to that size.
     """
-    sizes = sorted(sizes)
+    if not all(0 < size <= len(NUMERIC) for size in sizes):
+        raise ValueError(f"sizes must be from 1 to {len(NUMERIC)}, got {list(sizes)}")
     space = FeatureSpace(rank_features(sales) or NUMERIC)
-    largest = F.coalesce(*[F.when(~any_missing(space.numeric[:size]), size) for size in reversed(sizes)])
-    filed = complete_rows(typed(sales, [*NUMERIC, PRICE]).withColumn("largest", largest), [PRICE, "largest"])
+    is_missing = F.transform(F.array(*space.numeric, F.lit(None)), lambda number: number.isNull())
+    priced = complete_rows(typed(sales, [*NUMERIC, PRICE]), [PRICE])
+    filed = priced.withColumn("leading_numbers", F.array_position(is_missing, True) - 1)
     # The zeros stand only in columns that no fit involving the row uses.
     encoded = space.encode(filed.na.fill(0, list(NUMERIC)))
-    data = training_set(encoded, space, PRICE, F.concat_ws(":", keyed_split(ID), "largest"))
+    data = training_set(encoded, space, PRICE, F.concat_ws(":", keyed_split(ID), "leading_numbers"))
 
     rows = []
     for size in sizes:
-        train, test = ([f"{side}:{other}" for other in sizes if other >= size] for side in (TRAIN, TEST))
+        train, test = ([f"{side}:{known}" for known in range(size, space.width + 1)] for side in (TRAIN, TEST))
         rows.append((size, *evaluate(data, data.fit(train, RIDGE_PENALTY, range(size)), train, test)))
     return small_frame(sales.sparkSession, rows, f"n_features int, {Holdout.SCHEMA}")
 
@@ -102,7 +104,7 @@ def evaluate_without_leakage(sales: DataFrame) -> DataFrame:
 def trace_training(sales: DataFrame, model: str, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Train the one-hot model iteratively, report the training error of each iteration and save the result."""
     space = RECIPES["one_hot"].fit_features(sales)
-    data = prepare_training(sales.where(keyed_split(ID) == TRAIN), space, keyed_split(ID))
+    data = prepare_training(sales, space, keyed_split(ID))
     weights, errors = data.fit_iteratively([TRAIN], max_iterations)
     LinearModel(space, weights).save(sales.sparkSession, model)
     rows = [(iteration, error, iteration == len(errors) - 1) for iteration, error in enumerate(errors)]

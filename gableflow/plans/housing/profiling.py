@@ -7,8 +7,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gableflow.functions.numbers import lenient_integer
 from gableflow.operators.chi_square import independence_tests
+from gableflow.operators.cleaning import cast_integers
 from gableflow.operators.counting import quantiles
 from gableflow.operators.encoding import level_counts
 from gableflow.operators.features import FeatureSpace
@@ -64,7 +64,8 @@ def correlations(sales: DataFrame) -> DataFrame:
 def category_tests(sales: DataFrame) -> DataFrame:
     """Test each categorical column for independence from the price band, to see which are worth encoding."""
     banded = usable(sales, features=(), levels=CATEGORICAL).withColumn("band", F.floor(F.col(PRICE) / PRICE_BAND))
-    tests = independence_tests(level_counts(banded, CATEGORICAL, by=["band"]), "column_name", "level", "band", "row_count")
+    cells = level_counts(banded, CATEGORICAL, by=["band"])
+    tests = independence_tests(cells, "column_name", "level", "band", "row_count")
     rows = [(name, test.statistic, test.degrees_of_freedom, test.p_value) for name, test in tests.items()]
     schema = "column_name string, statistic double, degrees_of_freedom bigint, p_value double"
     return small_frame(sales.sparkSession, rows, schema)
@@ -72,4 +73,4 @@ def category_tests(sales: DataFrame) -> DataFrame:
 
 def _stacked_numbers(sales: DataFrame) -> DataFrame:
     stacked = spread(sales.select(ID, *_NUMBERS), ID).unpivot([], list(_NUMBERS), "column_name", "text")
-    return stacked.withColumn("number", lenient_integer(F.col("text")))
+    return cast_integers(stacked.withColumn("number", F.col("text")), ["number"])

@@ -61,10 +61,8 @@ class Recipe:
         )
 
     def fit(self, sales: DataFrame) -> LinearModel:
-        """Fit the features and then the model, without evaluating it."""
-        space = self.fit_features(sales)
-        data = prepare_training(sales.where(keyed_split(ID) == TRAIN), space, keyed_split(ID))
-        return LinearModel(space, data.fit([TRAIN], self.ridge))
+        model, _ = self.fit_and_evaluate(sales)
+        return model
 
     def fit_and_evaluate(self, sales: DataFrame) -> tuple[LinearModel, Holdout]:
         """Fit the model and measure its training and test error, all from the same scan."""

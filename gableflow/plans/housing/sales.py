@@ -5,9 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gableflow.functions.numbers import lenient_integer
 from gableflow.operators.cleaning import cast_integers, complete_rows
 from gableflow.sources.csv import read_csv, stream_csv
 from gableflow.sources.parquet import is_parquet, stream_parquet
@@ -54,11 +52,11 @@ def read_houses(spark: SparkSession, path: str) -> DataFrame:
     return _standard_columns(spark.read.parquet(path) if is_parquet(spark, path) else read_csv(spark, path))
 
 
-def stream_houses(spark: SparkSession, path: str) -> DataFrame:
+def stream_houses(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Watch `path` for houses. The files that are already there determine the format and the columns."""
     if is_parquet(spark, path):
-        return _standard_columns(stream_parquet(spark, path, spark.read.parquet(path).schema))
-    return _standard_columns(stream_csv(spark, path, read_csv(spark, path).schema))
+        return _standard_columns(stream_parquet(spark, path, spark.read.parquet(path).schema, files_per_batch))
+    return _standard_columns(stream_csv(spark, path, read_csv(spark, path).schema, files_per_batch))
 
 
 def typed(houses: DataFrame, numbers: Sequence[str], levels: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +75,7 @@ def _standard_columns(houses: DataFrame) -> DataFrame:
     known = {_spelling_key(name): name for name in (ID, *NUMERIC, *CATEGORICAL, PRICE)}
     renamed = houses.toDF(*[known.get(_spelling_key(name), name) for name in houses.columns])
     if dict(renamed.dtypes).get(ID) == "string":
-        return renamed.withColumn(ID, lenient_integer(F.col(ID), "bigint"))
+        return cast_integers(renamed, [ID], data_type="bigint")
     return renamed
 
 

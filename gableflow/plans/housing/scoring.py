@@ -38,8 +38,9 @@ def start_pricing(spark: SparkSession, houses: str, model: str, output: str, run
     first_model = run.pinned(spark, "model", lambda: model)
     if first_model != model:
         raise ValueError(f"this checkpoint belongs to the model {first_model}; use a new one for {model}")
-    priced = price_houses(stream_houses(spark, houses), model)
-    return run.append(priced.where(F.col("prediction").isNotNull()).select(ID, "prediction"), output)
+    fitted = LinearModel.load(spark, model)
+    stream = typed(stream_houses(spark, houses, run.files_per_batch), fitted.space.numeric, fitted.space.categorical)
+    return run.append(fitted.predict_where_possible(stream).select(ID, "prediction"), output)
 
 
 def start_refitting(spark: SparkSession, sales: str, output: str, run: StreamRun) -> RunningJob:
@@ -48,7 +49,7 @@ def start_refitting(spark: SparkSession, sales: str, output: str, run: StreamRun
     The stream's only state is the running means and covariances, so earlier sales are never read again.
     """
     values = [F.col(name).cast("double") for name in (*AREAS, PRICE)]
-    running_moments = usable(stream_houses(spark, sales), AREAS).agg(*moment_aggregates(values))
+    running_moments = usable(stream_houses(spark, sales, run.files_per_batch), AREAS).agg(*moment_aggregates(values))
     return run.upsert(running_moments, output, ["term"], prepare=_current_terms, mode="complete")
 
 

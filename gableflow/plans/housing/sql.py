@@ -8,6 +8,7 @@ from gableflow.plans.sql_fragments import chi_square_tests, lenient_integer
 
 
 def _each(template: str, names=NUMERIC, separator: str = ", ") -> str:
+    """The template once per column, with the column's name in place of `@`."""
     return separator.join(template.replace("@", name) for name in names)
 
 
@@ -29,7 +30,7 @@ _SALES = _typed("house_sales")
 _HAS_NUMBERS = _each("@ IS NOT NULL", separator=" AND ")
 _HAS_AREAS = _each("@ IS NOT NULL", AREAS, " AND ")
 _TRAINS = "('0x' || substr(md5('42:' || id::VARCHAR), 1, 8))::BIGINT % 100 < 70"
-_BEDROOM_BUCKET = "CASE WHEN bedroom_abv_gr < 3 THEN 0 WHEN bedroom_abv_gr < 5 THEN 1 WHEN bedroom_abv_gr >= 5 THEN 2 END"
+_BEDROOM_BUCKET = _each("CASE WHEN @ < 3 THEN 0 WHEN @ < 5 THEN 1 WHEN @ >= 5 THEN 2 END", ["bedroom_abv_gr"])
 _RANGES = f"""(SELECT {_each("min(@)::DOUBLE AS @_min, max(@)::DOUBLE AS @_max")}
                FROM {_SALES} WHERE {_HAS_NUMBERS} HAVING count(*) > 0)"""
 _SCALED = _each("CASE WHEN @_min = @_max THEN 0.5 ELSE (@ - @_min) / (@_max - @_min) END AS @_scaled")
@@ -38,7 +39,9 @@ BASELINE_COLUMNS = f"SELECT id, {_each('@', AREAS)}, sale_price FROM house_sales
 
 INTEGER_COLUMNS = f"SELECT id, {_each('@ AS @_int', (*NUMERIC, PRICE))} FROM {_SALES}"
 
-BASELINE_FEATURES = f"SELECT id, sale_price, [{_each('@', AREAS)}]::DOUBLE[] AS features FROM {_SALES} WHERE {_HAS_AREAS}"
+BASELINE_FEATURES = f"""
+SELECT id, sale_price, [{_each("@", AREAS)}]::DOUBLE[] AS features FROM {_SALES} WHERE {_HAS_AREAS}
+"""
 
 AREA_VECTORS = f"SELECT id, {_each('[@::DOUBLE] AS @_vector', AREAS)} FROM {_SALES} WHERE {_HAS_AREAS}"
 

@@ -15,9 +15,9 @@ from gableflow.functions.numbers import decimal_number
 from gableflow.operators.counting import quantiles
 from gableflow.plans.telemetry.samples import CPU_TOPIC, MEMORY_TOPIC
 from gableflow.sources.feeds import Feed
-from gableflow.streaming.duplicates import drop_copies
 from gableflow.streaming.interval_join import IntervalJoin, Side
 from gableflow.streaming.running import RunningJob, StreamRun
+from gableflow.streaming.thinning import drop_copies
 from gableflow.streaming.windows import aggregate_windows
 
 MESSAGES = Feed("message_id bigint, topic string, client_id string, reading string, sent_time timestamp")
@@ -43,7 +43,8 @@ def valid_readings(messages: DataFrame) -> DataFrame:
 
 def host_quantiles(messages: DataFrame) -> DataFrame:
     """Each host's estimated median and near-peak usage per topic, for capacity planning."""
-    estimates = quantiles(valid_readings(messages).distinct(), _HOST_TOPIC, "percent", USAGE_FRACTIONS, USAGE_RANK_ERROR)
+    readings = valid_readings(messages).distinct()
+    estimates = quantiles(readings, _HOST_TOPIC, "percent", USAGE_FRACTIONS, USAGE_RANK_ERROR)
     return estimates.select(
         *_HOST_TOPIC, "fraction", F.col("row_count").alias("readings"), F.col("estimate").alias("percent")
     )
@@ -56,7 +57,7 @@ def start_minute_stats(
 
     Invalid messages are set aside, unchanged, in `output/invalid`.
     """
-    stream = MESSAGES.stream(spark, messages)
+    stream = MESSAGES.stream(spark, messages, run.files_per_batch)
     measures = [
         F.count("*").alias("readings"),
         F.avg("percent").alias("mean_pct"),
@@ -73,7 +74,7 @@ def start_minute_stats(
 def start_fleet_status(spark: SparkSession, messages: str, output: str, run: StreamRun) -> RunningJob:
     """Keep each host's newest valid reading per topic. Older and repeated messages change nothing."""
     newest = F.max(F.struct("sent_time", "message_id", "percent")).alias("newest")
-    status = valid_readings(MESSAGES.stream(spark, messages)).groupBy(*_HOST_TOPIC).agg(newest)
+    status = valid_readings(MESSAGES.stream(spark, messages, run.files_per_batch)).groupBy(*_HOST_TOPIC).agg(newest)
     rows = status.select(*_HOST_TOPIC, "newest.message_id", "newest.sent_time", "newest.percent")
     return run.upsert(rows, output, _HOST_TOPIC)
 
@@ -85,7 +86,7 @@ def start_pairing(
 
     Messages are held for `lateness`, which must cover how far out of order the log can be across batches.
     """
-    readings = valid_readings(MESSAGES.stream(spark, messages))
+    readings = valid_readings(MESSAGES.stream(spark, messages, run.files_per_batch))
 
     def side(topic: str, prefix: str) -> Side:
         rows = readings.where(F.col("topic") == topic).select(

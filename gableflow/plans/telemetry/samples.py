@@ -66,8 +66,9 @@ def start_publishing(spark: SparkSession, samples: str, output: str, run: Stream
     `output` is `kafka://host:port` or a folder, which gets one subfolder per topic. Failed readings send
     nothing; each batch's number of them is logged, as is any failure to write.
     """
-    stream = SAMPLES.stream(spark, samples).observe("readings", F.count_if(failed_reading()).alias("failed_readings"))
-    return publish(usage_records(stream), output, run)
+    stream = SAMPLES.stream(spark, samples, run.files_per_batch)
+    counted = stream.observe("readings", F.count_if(failed_reading()).alias("failed_readings"))
+    return publish(usage_records(counted), output, run)
 
 
 def find_silences(samples: DataFrame, max_pause: timedelta = MAX_PAUSE) -> DataFrame:

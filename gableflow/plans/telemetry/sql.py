@@ -10,7 +10,8 @@ _READINGS = r"""(
 USAGE_PERCENTAGES = """
 SELECT client_id, sample_time, CASE WHEN isfinite(cpu) THEN cpu END AS cpu_pct,
        CASE WHEN isfinite(memory) THEN memory END AS mem_pct
-FROM (SELECT *, cpu_load * 100 AS cpu, (total_bytes - free_bytes::DOUBLE) / total_bytes * 100 AS memory FROM host_samples)
+FROM (SELECT *, cpu_load * 100 AS cpu, (total_bytes - free_bytes::DOUBLE) / total_bytes * 100 AS memory
+      FROM host_samples)
 """
 
 CPU_PERCENTAGES = f"SELECT client_id, sample_time, cpu_pct FROM ({USAGE_PERCENTAGES}) WHERE cpu_pct IS NOT NULL"
@@ -23,7 +24,8 @@ WITH neighbours AS (
            lead(sample_time) OVER (PARTITION BY client_id ORDER BY sample_time) AS resumed
     FROM (SELECT DISTINCT client_id, sample_time FROM host_samples)
 )
-SELECT client_id, last_seen, resumed, (epoch_us(coalesce(resumed, latest)) - epoch_us(last_seen)) / 1e6 AS silent_seconds
+SELECT client_id, last_seen, resumed,
+       (epoch_us(coalesce(resumed, latest)) - epoch_us(last_seen)) / 1e6 AS silent_seconds
 FROM neighbours WHERE silent_seconds > 10
 """
 
@@ -32,7 +34,7 @@ WITH peaks AS (
     SELECT client_id, sample_time, max(cpu_load) AS peak
     FROM host_samples WHERE cpu_load BETWEEN 0 AND 1 AND NOT isnan(cpu_load) GROUP BY ALL
 ), marked AS (
-    SELECT *, (lag(peak) OVER host >= 0.9 AND sample_time <= lag(sample_time) OVER host + INTERVAL 10 SECOND) AS continues
+    SELECT *, lag(peak) OVER host >= 0.9 AND sample_time <= lag(sample_time) OVER host + INTERVAL 10 SECOND AS continues
     FROM peaks WINDOW host AS (PARTITION BY client_id ORDER BY sample_time)
 ), numbered AS (
     SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY client_id ORDER BY sample_time) AS spell

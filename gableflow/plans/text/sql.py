@@ -6,7 +6,8 @@ ARTICLE_LINES = "SELECT line FROM article_lines"
 
 LINE_TOKENS = """
 SELECT file_id, line_no, (generate_subscripts(tokens, 1) - 1)::INTEGER AS token_no, unnest(tokens) AS token
-FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS tokens FROM article_lines WHERE NOT regexp_full_match(line, ' +'))
+FROM (SELECT *, string_split(rtrim(line, ' '), ' ') AS tokens
+      FROM article_lines WHERE NOT regexp_full_match(line, ' +'))
 """
 
 TOKEN_COUNTS = f"SELECT token AS word, count(*) AS occurrences FROM ({LINE_TOKENS}) GROUP BY token"

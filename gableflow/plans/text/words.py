@@ -42,8 +42,8 @@ def vocabulary_sizes(documents: DataFrame, group: str = "source") -> DataFrame:
 
 def start_word_counts(spark: SparkSession, documents: str, output: str, run: StreamRun) -> RunningJob:
     """Keep a table of word frequencies current as Parquet files of documents with a `text` column arrive."""
-    counts = count_by(_words(stream_parquet(spark, documents, "text string")), ["word"], "occurrences")
-    return run.upsert(counts, output, ["word"])
+    stream = stream_parquet(spark, documents, "text string", run.files_per_batch)
+    return run.upsert(count_by(_words(stream), ["word"], "occurrences"), output, ["word"])
 
 
 def _words(documents: DataFrame, *keep: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from gableflow.functions.numbers import strict_long
 from gableflow.functions.times import strict_timestamp
+from gableflow.sources.partitioning import file_stream
 
 # A CSV dialect whose special characters cannot occur within a line, so each line is one unchanged field.
 # Unlike the text format, it knows that the first line of every file is a header.
@@ -30,9 +31,9 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return spark.read.csv(path, schema=schema, header=True, inferSchema=False)
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Watch a folder and read each new file once, with Spark's own conversion of fields."""
-    return spark.readStream.csv(folder, schema=schema, header=True)
+def stream_csv(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
+    """Watch a folder and read each new file once. A file whose header differs from the schema is an error."""
+    return file_stream(spark, schema, files_per_batch).csv(folder, header=True, enforceSchema=False)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -40,9 +41,9 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**WHOLE_LINES).csv(path, schema="line string")
 
 
-def stream_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_csv_lines(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
     """Watch a folder and stream the unparsed `line`s of each new file, without headers and blank lines."""
-    return spark.readStream.options(**WHOLE_LINES).csv(folder, schema="line string")
+    return file_stream(spark, "line string", files_per_batch).options(**WHOLE_LINES).csv(folder)
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:

@@ -16,11 +16,11 @@ class Feed:
 
     schema: str
 
-    def stream(self, spark: SparkSession, path: str) -> DataFrame:
+    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Watch `path` and read each file once."""
         if is_parquet(spark, path):
-            return stream_parquet(spark, path, self.schema)
-        return self._typed(stream_csv_lines(spark, path))
+            return stream_parquet(spark, path, self.schema, files_per_batch)
+        return self._typed(stream_csv_lines(spark, path, files_per_batch))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the files that are in `path` now."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from gableflow import storage
+from gableflow.sources.partitioning import file_stream
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,10 +34,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
     """Stream the files of a folder or glob pattern, or a single file."""
     if storage.is_file(spark, path):
         # A file stream refuses a plain file, but accepts a pattern that matches only that file.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
-    return spark.readStream.schema(schema).parquet(path)
+    return file_stream(spark, schema, files_per_batch).parquet(path)

@@ -1,8 +1,10 @@
-"""Keeping all cores busy on tables that are stored in very few files."""
+"""Dividing input into tasks and micro-batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 _MIN_BYTES = 768 * 2**10
 _MAX_BYTES_PER_CORE = 128 * 2**20
@@ -22,3 +24,9 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     if _MIN_BYTES <= size <= cores * _MAX_BYTES_PER_CORE and len(table.inputFiles()) < cores:
         return table.repartition(cores, key)
     return table
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes `files_per_batch` new files per micro-batch, or all of them if that is None."""
+    reader = spark.readStream.schema(schema)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)

@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +93,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def remembered(spark: SparkSession, path: str, choose: Callable[[], Any]) -> Any:
+    """The document at `path`, which is first written from `choose` if there is none."""
+    if not exists(spark, path):
+        write_json(spark, path, choose())
+    return read_json(spark, path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
@@ -124,3 +133,12 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, so that reuse survives the loss of any executor."""
     return write_table(rows, f"{work_folder(rows.sparkSession, 'table')}/rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors inside the block. Lost parts are recomputed from their lineage."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -17,6 +17,7 @@ from gableflow.streaming.running import RunningJob, StreamRun
 _STATE_EXPANSION = 50
 _HEAP_SHARE = 0.1
 _INPUT_BYTES_PER_PARTITION = 32 * 2**20
+_MAX_PARTITIONS_PER_CORE = 16
 
 StreamingJob = Callable[..., RunningJob]
 
@@ -77,11 +78,12 @@ def replay(
 def _sized_run(spark: SparkSession, folder: str, paths: Collection[str]) -> StreamRun:
     """The whole input is known, so the number of state partitions and the state store can follow its size."""
     size = sum(storage.size_in_bytes(spark, path) for path in paths)
-    context = spark.sparkContext
-    in_one_process = context.master.partition("[")[0] == "local"
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(size / _INPUT_BYTES_PER_PARTITION / cores)
+    in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
     heap = parse_size(spark.conf.get("spark.driver.memory" if in_one_process else "spark.executor.memory", "1g"))
     return StreamRun(
         f"{folder}/checkpoint",
-        state_partitions=max(context.defaultParallelism, math.ceil(size / _INPUT_BYTES_PER_PARTITION)),
+        state_partitions=cores * min(max(waves, 1), _MAX_PARTITIONS_PER_CORE),
         state_on_heap=size * _STATE_EXPANSION <= heap * _HEAP_SHARE,
     )

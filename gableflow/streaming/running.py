@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -21,9 +22,10 @@ _ALL_ROWS = 2**31 - 1
 _REPORT_EVERY_SECONDS = 5
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 _ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
 }
+# Change logs make commits cheap but are compacted in the background, which only a long-lived query gets to.
+_CHANGE_LOGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True}
 # On a mounted file system a plain rename is atomic, and the default manager starts a process for each one.
 _PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -83,16 +85,19 @@ class StreamRun:
     Attributes:
         checkpoint: Shared folder for the job's progress and state.
         follow: Keep watching for new files. Otherwise process what has arrived and end.
+        files_per_batch: Work off a backlog in batches of this many files per input, oldest first, so that
+            state is freed on the way. By default a batch takes every new file.
         state_partitions: Number of state partitions, fixed at the first start. Defaults to the session's
             shuffle partitions.
         state_on_heap: Leave state in executor memory. By default it goes to RocksDB, which can outgrow memory.
         idle_batches: Run a batch without input when the watermark moves, to close windows at once.
         chained_state: The job feeds a stateful operator that delays rows into another one. Spark then has to
-            judge late rows by the previous batch's watermark instead of the current one.
+            drop late rows by the previous batch's watermark instead of the current one.
     """
 
     checkpoint: str
     follow: bool = False
+    files_per_batch: int | None = None
     state_partitions: int | None = None
     state_on_heap: bool = False
     idle_batches: bool = True
@@ -104,16 +109,23 @@ class StreamRun:
 
     def pinned(self, spark: SparkSession, name: str, choose: Callable[[], Any]) -> Any:
         """A JSON value that `choose` picks at the first start and that every restart must share."""
-        path = f"{self.checkpoint}/{name}.json"
-        if not storage.exists(spark, path):
-            storage.write_json(spark, path, choose())
-        return storage.read_json(spark, path)
+        return storage.remembered(spark, f"{self.checkpoint}/{name}.json", choose)
+
+    def claim(self, spark: SparkSession, output: str) -> None:
+        """Tie a table to this checkpoint.
+
+        Sinks recognise replayed batches by number, so they would silently skip those of another checkpoint.
+        """
+        identity = self.pinned(spark, "identity", lambda: uuid.uuid4().hex)
+        if storage.remembered(spark, f"{output}/_writer.json", lambda: identity) != identity:
+            raise ValueError(f"{output} was written under another checkpoint; use that one or a new output")
 
     def append(self, rows: DataFrame, output: str, partition_by: Sequence[str] = ()) -> RunningJob:
         """Append each row exactly once to the Parquet table `output`, or print it if that is `console`."""
         if output == CONSOLE:
             return self._print(rows, "append")
         spark = rows.sparkSession
+        self.claim(spark, output)
         writer = rows.writeStream.format("parquet").option("path", output).partitionBy(*partition_by)
         query = self.start(spark, writer.outputMode("append"))
         return RunningJob([query], lambda: spark.read.schema(rows.schema).parquet(output).select(*rows.columns))
@@ -136,6 +148,7 @@ class StreamRun:
             if prepare or combine:
                 raise ValueError("this job needs a table as its output")
             return self._print(rows, mode)
+        self.claim(rows.sparkSession, output)
         table = UpsertTable(rows.sparkSession, output, keys)
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -161,6 +174,8 @@ class StreamRun:
 
     def _settings(self, spark: SparkSession) -> dict[str, str | int | bool]:
         defaults = {} if self.state_on_heap else dict(_ON_DISK_STATE)
+        if self.follow:
+            defaults.update(_CHANGE_LOGS)
         if storage.is_mounted(spark, self.checkpoint):
             defaults.update(_PLAIN_RENAMES)
         settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

@@ -10,6 +10,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,25 +30,29 @@ class BatchLog:
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it was stored before the stream stopped."""
-        if self._committed(str(batch_id)):
+        if self.has(batch_id):
             # A stateful stream saves its state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
         attempt = f"{self._path}/{BATCH_ID}={batch_id}/attempt=a{uuid.uuid4().hex}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(attempt)
 
+    def has(self, batch_id: int) -> bool:
+        return bool(self._committed([batch_id]))
+
     def batch_ids(self) -> list[int]:
-        return sorted(self._committed("*"))
+        return sorted(self._committed())
 
     def read(self, batch_ids: Collection[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all, with their `batch_id`."""
-        folders = [path for number, path in self._committed("*").items() if batch_ids is None or number in batch_ids]
+        folders = self._committed(batch_ids).values()
         if not folders:
             raise FileNotFoundError(f"no batch has been written to {self._path}")
         return self._spark.read.option("basePath", self._path).parquet(*folders).drop("attempt")
 
-    def _committed(self, batch_pattern: str) -> dict[int, str]:
-        markers = storage.matching_paths(self._spark, f"{self._path}/{BATCH_ID}={batch_pattern}/attempt=*/_SUCCESS")
+    def _committed(self, batch_ids: Collection[int] | None = None) -> dict[int, str]:
+        wanted = "*" if batch_ids is None else "{" + ",".join(map(str, batch_ids)) + "}"
+        markers = storage.matching_paths(self._spark, f"{self._path}/{BATCH_ID}={wanted}/attempt=*/_SUCCESS")
         folders = [posixpath.dirname(marker) for marker in markers]
         return {int(re.search(r"=(\d+)/attempt=\w+$", folder)[1]): folder for folder in folders}
 
@@ -55,8 +60,9 @@ class BatchLog:
 class UpsertTable:
     """A keyed table in which the rows that a batch writes for a key replace that key's earlier rows.
 
-    A batch writes only the keys it changes, to the log `changes`. Every so often the whole table is written
-    as a snapshot, so that readers merge one snapshot with a few batches and never the whole history.
+    Batches are numbered from 0 without gaps, and each writes only the keys it changes to the log `changes`.
+    Every so often the whole table is written to `snapshots`. Readers merge the last snapshot with the few
+    batches after it, so everything older is only history and may be expired.
     """
 
     def __init__(
@@ -64,10 +70,10 @@ class UpsertTable:
     ):
         self.changes = BatchLog(spark, f"{path}/changes")
         self._snapshots = BatchLog(spark, f"{path}/snapshots")
-        self._keys = list(keys)
+        self._keys = storage.remembered(spark, f"{path}/keys.json", lambda: keys)
         self._batches_per_snapshot = batches_per_snapshot
-        if not storage.exists(spark, f"{path}/keys.json"):
-            storage.write_json(spark, f"{path}/keys.json", self._keys)
+        if self._keys != list(keys):
+            raise ValueError(f"the table {path} has the keys {self._keys}, not {list(keys)}")
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> UpsertTable:
@@ -81,31 +87,37 @@ class UpsertTable:
             self._snapshots.commit(self.read(as_of=batch_id), batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what `combine` makes of `rows` together with the stored rows of the same keys."""
-        if not any(number < batch_id for number in self.changes.batch_ids()):
+        """Upsert what `combine` makes of `rows` together with the stored rows of the same keys.
+
+        Put a time first among the keys: stored files that end before the batch's earliest one are skipped.
+        """
+        if batch_id == 0:
             self.upsert(combine(rows), batch_id)
             return
-        rows.persist()
-        try:
-            stored = self.read(as_of=batch_id - 1).select(*rows.columns)
+        with storage.cached(rows):
+            first_key = F.col(self._keys[0])
+            (earliest,) = rows.agg(F.min(first_key)).toArrow()[0].to_pylist()
+            stored = self.read(as_of=batch_id - 1).where(first_key.isNull() | (first_key >= earliest))
             touched = rows.select(*self._keys).distinct()
             affected = stored.join(touched, [stored[key].eqNullSafe(touched[key]) for key in self._keys], "left_semi")
-            self.upsert(combine(affected.unionByName(rows)), batch_id)
-        finally:
-            rows.unpersist()
+            self.upsert(combine(affected.select(*rows.columns).union(rows)), batch_id)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the batch `as_of`."""
 
-        def visible(log: BatchLog) -> list[int]:
-            return [number for number in log.batch_ids() if as_of is None or number <= as_of]
-
-        snapshot = visible(self._snapshots)[-1:]
-        recent = [number for number in visible(self.changes) if not snapshot or number > snapshot[0]]
-        versions = self._snapshots.read(snapshot) if snapshot else self.changes.read(recent)
-        if snapshot and recent:
-            versions = versions.unionByName(self.changes.read(recent))
-        if len(snapshot) + len(recent) > 1:
-            age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(BATCH_ID)))
-            versions = versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return versions.drop(BATCH_ID)
+        def is_past(batch_id: int) -> bool:
+            return as_of is None or batch_id <= as_of
+
+        snapshot = max(filter(is_past, self._snapshots.batch_ids()), default=None)
+        following = count(0 if snapshot is None else snapshot + 1)
+        recent = list(takewhile(lambda batch_id: is_past(batch_id) and self.changes.has(batch_id), following))
+        if snapshot is None:
+            versions = self.changes.read(recent)
+            return self._newest(versions) if len(recent) > 1 else versions.drop(BATCH_ID)
+        versions = self._snapshots.read([snapshot])
+        return self._newest(versions.unionByName(self.changes.read(recent))) if recent else versions.drop(BATCH_ID)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        last_written = F.max(BATCH_ID).over(Window.partitionBy(*self._keys))
+        marked = versions.withColumn("_is_newest", F.col(BATCH_ID) == last_written)
+        return marked.where("_is_newest").drop("_is_newest", BATCH_ID)

@@ -45,7 +45,8 @@ def state_rows(job: RunningJob) -> int:
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows, with times in UTC whatever the machine's zone is."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    in_utc = [column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table]
+    utc = pa.timestamp("us", "UTC")
+    in_utc = [column.cast(utc) if pa.types.is_timestamp(column.type) else column for column in table]
     return list(zip(*[column.to_pylist() for column in in_utc]))
 
 

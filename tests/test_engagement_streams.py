@@ -60,6 +60,21 @@ def test_hourly_counts_take_late_rows_until_the_hour_closes(spark, feeds, output
     assert UpsertTable.open(spark, output).changes.read().count() == 5
 
 
+def test_a_backlog_can_be_worked_off_in_small_batches(spark, feeds, output, prompt_run):
+    for _ in range(3):
+        feeds.like("10:00")
+    job = activity.start_video_totals(spark, feeds.interactions, output, replace(prompt_run, files_per_batch=2))
+    assert tuples(job.result().select("total")) == [(3,)]
+    assert UpsertTable.open(spark, output).changes.batch_ids() == [0, 1]
+
+
+@pytest.mark.parametrize("job", [hourly.start_hourly_updates, hourly.start_closed_hours])
+def test_an_output_refuses_a_second_checkpoint(spark, feeds, output, run, job):
+    job(spark, feeds.interactions, output, run).wait()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job(spark, feeds.interactions, output, replace(run, checkpoint=f"{run.checkpoint}-new"))
+
+
 def test_closed_hours_are_appended_once(spark, feeds, output, run):
     def catch_up():
         return tuples(hourly.start_closed_hours(spark, feeds.interactions, output, run).result())
@@ -157,7 +172,8 @@ def test_a_post_is_quiet_only_once_the_watermark_is_past_its_hour(spark, feeds,
 
 def test_first_hour_totals_are_current_and_count_nothing_twice(spark, feeds, output, prompt_run):
     def catch_up():
-        return tuples(first_hour.start_first_hour_totals(spark, feeds.interactions, feeds.posts, output, prompt_run).result())
+        job = first_hour.start_first_hour_totals(spark, feeds.interactions, feeds.posts, output, prompt_run)
+        return tuples(job.result())
 
     feeds.post((1, "10:00"))
     feeds.like("10:02", "10:02")
@@ -251,7 +267,8 @@ def test_each_interaction_file_is_ingested_once(spark, feeds, output, run):
 
 
 def test_late_rows_are_those_the_stream_drops_and_merge_only_once(spark, tmp_path, output):
-    arrivals = [(-3, 1, "10:00"), (-3, 1, "11:30"), (2, 1, None), (9, 1, "09:00"), (10, 1, "10:59"), (10, None, "11:00")]
+    arrivals = [(-3, 1, "10:00"), (-3, 1, "11:30"), (2, 1, None), (9, 1, "09:00")]
+    arrivals += [(10, 1, "10:59"), (10, None, "11:00")]
     rows = [(user, 1, "Like", clock and at(clock), delivery) for delivery, user, clock in arrivals]
     history = str(tmp_path / "history.parquet")
     schema = "user_id bigint, video_id bigint, event string, event_time timestamp, batch_no int"
@@ -260,7 +277,8 @@ def test_late_rows_are_those_the_stream_drops_and_merge_only_once(spark, tmp_pat
     assert late_rows.separate_late_rows(spark, history, output).count() == 2
     streamed = replay(spark, hourly.start_hourly_updates, {"interactions": history}, "batch_no")
     assert streamed.deliveries == [-3, 2, 9, 10]
-    assert_same_rows(tuples(UpsertTable.open(spark, f"{output}/hourly").read().drop("late_rows")), tuples(streamed.result))
+    on_time = UpsertTable.open(spark, f"{output}/hourly").read().drop("late_rows")
+    assert_same_rows(tuples(on_time), tuples(streamed.result))
 
     repaired = [
         (at("09:00"), 1, "Like", 1, 1),

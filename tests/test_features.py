@@ -2,7 +2,9 @@
 
 import math
 
+import hypothesis
 import pytest
+from hypothesis import strategies as st
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from gableflow.operators.features import FeatureSpace
 from gableflow.operators.scaling import Ranges
 from gableflow.operators.splitting import keyed_split, write_random_split
 from gableflow.session import session_settings, small_frame
-from tests.brute_force import id_hash
+from tests.brute_force import id_hash, read_integer
 from tests.helpers import NO_BROADCAST, bag, tuples
 
 
@@ -27,6 +29,29 @@ def mixed(spark):
     )
 
 
+def as_integers(spark, texts) -> list:
+    rows = small_frame(spark, [(text,) for text in texts], "value string")
+    return [number for (number,) in tuples(cast_integers(rows, ["value"]))]
+
+
+def test_lenient_integers_cut_fractions_and_padding(spark):
+    cases = {"65.9": 65, "-1.9": -1, " 7\t": 7, "+4": 4, "007": 7, ".5": 0, "5.": 5, ".": 0, "-.5": 0, "8\n": 8}
+    cases |= {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
+    assert as_integers(spark, cases) == list(cases.values())
+
+
+def test_lenient_integers_give_null_for_junk_and_leave_the_session_strict(spark):
+    junk = [None, "NA", "", " ", "-", "1e3", "1,200", "80 sf", "１２", "1.2.3", "- 1", "\xa07", "\x7f7", "7\x85"]
+    assert set(as_integers(spark, [*junk, "2147483648", "9" * 40])) == {None}
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+@hypothesis.settings(max_examples=10, deadline=None, database=None)
+@hypothesis.given(st.lists(st.text("0123456789+-. \t\x00eE,", max_size=12), min_size=100, max_size=200))
+def test_lenient_integers_follow_the_written_rule(spark, texts):
+    assert as_integers(spark, texts) == [read_integer(text) for text in texts]
+
+
 def test_casting_keeps_rows_and_column_order(spark):
     rows = small_frame(spark, [("1.5", "x", 3), ("NA", None, None)], "a string, note string, b int")
     typed = cast_integers(rows, ["b", "a"], suffix="_int")
@@ -34,12 +59,24 @@ def test_casting_keeps_rows_and_column_order(spark):
     assert tuples(typed) == [(1, "x", 3), (None, None, None)]
 
 
+def test_many_columns_of_mixed_types_are_cast_alike(spark):
+    rows = spark.range(1).select("id", *[F.lit("NA" if n else " 2.5").alias(f"c{n}") for n in range(20)])
+    assert tuples(cast_integers(rows, rows.columns)) == [(0, 2, *[None] * 19)]
+
+
 def test_rows_with_null_or_nan_are_skipped_and_blamed(spark):
     rows = small_frame(spark, [(1.0, 0.0), (None, None), (math.nan, 3.0)], "a double, b double")
     assert tuples(complete_rows(rows, ["a", "b"])) == [(1.0, 0.0)]
     assert tuples(rows.limit(2).select(missing_columns(["a", "b"]))) == [("",), ("a,b",)]
 
 
+def test_skipping_on_many_columns_keeps_planning_cheap(spark):
+    names = [f"c{number}" for number in range(12)]
+    rows = small_frame(spark, [["1"] * 12], ", ".join(f"{name} string" for name in names)).repartition(2)
+    kept = complete_rows(rows, names).toDF(*[f"renamed_{name}" for name in names])
+    assert kept._jdf.queryExecution().analyzed().constraints().size() < 100
+
+
 def test_a_keyed_split_depends_on_the_key_alone(spark):
     sides = tuples(spark.range(-100, 100).repartition(5).select("id", keyed_split("id")))
     assert all((side == "train") == (id_hash(key) % 100 < 70) for key, side in sides)

@@ -65,7 +65,8 @@ def test_baseline_recipe(expect, sales):
     weights, report = holdout(rows, matrix(rows, AREAS))
     expect(queries.recipe_baseline, [(4, *report)])
     sides = np.where(rows["trains"], "train", "test")
-    expect(queries.predict, zip(rows["id"], sides, rows[PRICE].astype(int), brute_force.predict(weights, matrix(rows, AREAS))))
+    prices = brute_force.predict(weights, matrix(rows, AREAS))
+    expect(queries.predict, zip(rows["id"], sides, rows[PRICE].astype(int), prices))
 
 
 def test_numeric_recipe_with_its_coefficients_and_summary(expect, usable):
@@ -201,7 +202,8 @@ def test_train_only_vocabularies_leave_unseen_rows_unscored(expect, usable):
 def test_forward_selection(expect, usable):
     chosen, expected = [], []
     for step in range(1, 21):
-        errors = {name: holdout(usable, matrix(usable, [*chosen, name]))[1][2:] for name in NUMERIC if name not in chosen}
+        unused = [name for name in NUMERIC if name not in chosen]
+        errors = {name: holdout(usable, matrix(usable, [*chosen, name]))[1][2:] for name in unused}
         lowest = min(train for train, _ in errors.values())
         chosen.append(next(name for name, (train, _) in errors.items() if train <= lowest * (1 + 1e-10)))
         expected.append((step, chosen[-1], *errors[chosen[-1]]))
@@ -243,11 +245,13 @@ def test_quantile_estimates_are_within_their_rank_error(spark, folder, sales):
 def test_random_split_is_complete_fair_and_stable(spark, folder, sales):
     split = queries.random_split(spark, folder)
     rows = tuples(split)
-    expected = sales.dropna(subset=AREAS)[[*AREAS, PRICE]].itertuples(index=False)
+    complete = sales.dropna(subset=AREAS)[[*AREAS, PRICE]].itertuples(index=False)
+    expected = [tuple(None if np.isnan(number) else int(number) for number in row) for row in complete]
+    read_again = tuples(split.where("split = 'train'")) + tuples(split.repartition(3).where("split = 'test'"))
 
-    assert_same_rows([row[:-1] for row in rows], [tuple(None if np.isnan(x) else int(x) for x in row) for row in expected])
+    assert_same_rows([row[:-1] for row in rows], expected)
     assert abs(sum(row[-1] == "train" for row in rows) - 0.7 * len(rows)) <= 2.5 * np.sqrt(len(rows))
-    assert_same_rows(tuples(split.where("split = 'train'")) + tuples(split.repartition(3).where("split = 'test'")), rows)
+    assert_same_rows(read_again, rows)
 
 
 WITHOUT_SALES = {

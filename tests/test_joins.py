@@ -52,9 +52,8 @@ def test_lookups_that_salting_would_get_wrong_are_refused(skewed, table):
 def test_interval_join_equals_a_plain_range_join(spark, skewed, base):
     events = skewed.selectExpr("user", "timestamp_seconds(payload % 97 * 10 - 300) at").where("payload % 7 = 0")
     anchors = spark.range(900).selectExpr("nullif(id % 300, 5) owner", "timestamp_seconds(id % 600 - 360) since")
-    join = IntervalJoin(
-        Side(events, "user", "at"), Side(anchors, "owner", "since"), timedelta(minutes=1), Salting.measure(events, ["user"], base)
-    )
+    salting = Salting.measure(events, ["user"], base)
+    join = IntervalJoin(Side(events, "user", "at"), Side(anchors, "owner", "since"), timedelta(minutes=1), salting)
     matches = F.expr("user = owner AND at BETWEEN since AND since + INTERVAL 1 MINUTE")
     assert bag(join.pairs()) == bag(events.join(anchors, matches))
     assert bag(join.unmatched_anchors()) == bag(anchors.join(events, matches, "left_anti"))

@@ -52,9 +52,10 @@ def test_level_tallies_equal_the_products_of_expanded_slots(random):
     slots = [indices[:, column] == level for column, count in enumerate(slot_counts) for level in range(count)]
     expanded = np.column_stack([numbers, *slots])
 
-    halves = Moments.of_rows(numbers[:7], indices[:7], slot_counts) + Moments.of_rows(numbers[7:], indices[7:], slot_counts)
-    assert halves.mean == pytest.approx(expanded.mean(axis=0))
-    assert halves.scatter == pytest.approx(np.cov(expanded.T, ddof=0) * 200)
+    merged = Moments.of_rows(numbers[:7], indices[:7], slot_counts)
+    merged += Moments.of_rows(numbers[7:], indices[7:], slot_counts)
+    assert merged.mean == pytest.approx(expanded.mean(axis=0))
+    assert merged.scatter == pytest.approx(np.cov(expanded.T, ddof=0) * 200)
 
 
 def test_a_huge_offset_costs_no_precision_and_a_constant_weighs_nothing(random):
@@ -64,6 +65,11 @@ def test_a_huge_offset_costs_no_precision_and_a_constant_weighs_nothing(random):
     assert weights.coefficients[0] == pytest.approx(2) and weights.coefficients[1] == 0
 
 
+def test_more_features_than_rows_fit_without_error(random):
+    few_rows = moments_of(random.integers(1000, size=(20, 50)), random.integers(10**6, size=20))
+    assert solvers.least_squares(few_rows).rmse(few_rows) == pytest.approx(0, abs=1e-8)
+
+
 def test_identical_features_share_their_weight(random):
     x = random.normal(size=50)
     assert solvers.least_squares(moments_of(x, x, 4 * x + 1)).coefficients == pytest.approx([2, 2])
@@ -96,7 +102,8 @@ def test_descent_stops_at_the_iteration_limit(summarised):
 
 @pytest.mark.parametrize("penalty, l1_share", [(0.0, 0.0), (0.3, 0.0), (0.3, 1.0)], ids=["plain", "ridge", "lasso"])
 def test_fits_equal_mllibs(rows, space, summarised, penalty, l1_share):
-    vectors = space.assemble(space.encode(rows.where(keyed_split("id") == TRAIN))).withColumn("features", space.vector())
+    training = space.encode(rows.where(keyed_split("id") == TRAIN))
+    vectors = space.assemble(training).withColumn("features", space.vector())
     expected = LinearRegression(regParam=penalty, elasticNetParam=l1_share, tol=1e-14, maxIter=500).fit(vectors)
     weights = solvers.lasso(summarised.moments([TRAIN]), penalty) if l1_share else summarised.fit([TRAIN], penalty)
 
@@ -131,7 +138,8 @@ def test_a_reloaded_model_scores_rows_with_the_error_that_the_moments_foretold(s
     LinearModel(space, weights).save(spark, output)
 
     scored = LinearModel.load(spark, output).predict(rows.where(keyed_split("id") == TEST))
-    assert scored.agg(*error_aggregates("label", "prediction")).first().rmse == pytest.approx(data.rmse(weights, [TEST]))
+    measured = scored.agg(*error_aggregates("label", "prediction")).first()
+    assert measured.rmse == pytest.approx(data.rmse(weights, [TEST]))
 
 
 def test_a_model_without_weights_predicts_null(spark, rows, output):

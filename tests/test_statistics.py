@@ -68,7 +68,8 @@ def test_numbering_in_ranges_equals_numbering_in_one_sort(spark):
 
 
 def test_heavy_keys_are_exact_and_include_null(spark):
-    rows = spark.range(1000).selectExpr("CASE WHEN id < 300 THEN NULL WHEN id < 400 THEN 1 WHEN id < 501 THEN 2 ELSE id END k")
+    key = "CASE WHEN id < 300 THEN NULL WHEN id < 400 THEN 1 WHEN id < 501 THEN 2 ELSE id END"
+    rows = spark.range(1000).selectExpr(f"{key} k")
     assert set(tuples(heavy_keys(rows, "k", 0.1))) == {(None, 300, 1000), (2, 101, 1000)}
 
 

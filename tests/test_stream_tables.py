@@ -54,3 +54,10 @@ def test_merging_survives_replays_and_snapshots(spark, output, batch):
     assert_same_rows(tuples(table.read()), [(None, 5), *[(f"key {number}", 1) for number in range(5)]])
     assert table.changes.read([4]).count() == 2
     assert all("snapshots/batch_id=3" in file or "changes/batch_id=4" in file for file in table.read().inputFiles())
+
+
+def test_a_table_keeps_the_keys_it_was_created_with(spark, output):
+    with pytest.raises(FileNotFoundError):
+        UpsertTable(spark, output, ["key"]).read()
+    with pytest.raises(ValueError, match="has the keys"):
+        UpsertTable(spark, output, ["total"])

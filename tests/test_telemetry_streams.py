@@ -18,7 +18,7 @@ def log(tmp_path):
 
 
 def send(log, *rows):
-    lines = [f"{number},{topic}-monitor,{host},{reading},{at(clock):%F %T}" for number, topic, host, reading, clock in rows]
+    lines = [f"{key},{topic}-monitor,{host},{text},{at(clock):%F %T}" for key, topic, host, text, clock in rows]
     land(log, "message_id,topic,client_id,reading,sent_time", *lines)
 
 
@@ -61,7 +61,8 @@ def test_minute_stats_count_each_message_once_and_set_invalid_ones_aside(spark,
 
     stats = messages.start_minute_stats(spark, str(log), output, run).result()
     assert sorted(row[2:] for row in tuples(stats)) == [(at("09:00"), 2, 20, 10, 30), (at("23:00"), 1, 0, 0, 0)]
-    assert sorted(tuples(spark.read.parquet(f"{output}/invalid").select("message_id", "reading"))) == [(2, "100.1"), (4, "5")]
+    invalid = spark.read.parquet(f"{output}/invalid").select("message_id", "reading")
+    assert sorted(tuples(invalid)) == [(2, "100.1"), (4, "5")]
 
 
 def test_fleet_status_never_goes_back_in_time(spark, log, output, run):

@@ -21,7 +21,8 @@ def timelines():
     result = {}
     for host, high_share in enumerate([0.0, 0.5, 0.98, 1.0]):
         pauses = chance.choices([0.001, 2, 10, 10.001, 300], weights=[20, 200, 40, 1, 1], k=1500)
-        result[host] = [(at("09:00") + timedelta(seconds=t), int(chance.random() < high_share)) for t in accumulate(pauses)]
+        times = [at("09:00") + timedelta(seconds=elapsed) for elapsed in accumulate(pauses)]
+        result[host] = [(time, int(chance.random() < high_share)) for time in times]
     return result
 
 

@@ -14,7 +14,8 @@ def test_ties_go_to_the_word_that_sorts_last(spark, tmp_path):
 
 def test_streamed_counts_resume_and_write_only_what_changed(spark, tmp_path, output, run):
     def counts_after(*texts):
-        small_frame(spark, [(text,) for text in texts], "text string").write.parquet(str(tmp_path / "in"), mode="append")
+        documents = small_frame(spark, [(text,) for text in texts], "text string")
+        documents.write.parquet(str(tmp_path / "in"), mode="append")
         return dict(tuples(words.start_word_counts(spark, str(tmp_path / "in"), output, run).result()))
 
     assert counts_after("a b\na", None) == {"a": 2, "b": 1}
