@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gableflow.operators.ranking import top_k_per_group
 from gableflow.plans.engagement.feeds import COUNT_LATENESS, HOUR, INTERACTIONS, reaction_counts
+from gableflow.sources.feeds import FeedSource
 from gableflow.streaming.running import RunningJob, StreamRun
 from gableflow.streaming.thinning import drop_copies
 from gableflow.streaming.windows import aggregate_sessions, aggregate_windows, with_lateness
@@ -19,7 +20,7 @@ SESSION_IDLE = timedelta(minutes=30)
 
 
 def start_deduplication(
-    spark: SparkSession, interactions: str, output: str, run: StreamRun, lateness: timedelta | None = None
+    spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun, lateness: timedelta | None = None
 ) -> RunningJob:
     """Append each distinct interaction once, so that redeliveries do not inflate later counts and joins.
 
@@ -30,7 +31,7 @@ def start_deduplication(
     return run.append(drop_copies(stream, "event_time", lateness), output)
 
 
-def start_video_totals(spark: SparkSession, interactions: str, output: str, run: StreamRun) -> RunningJob:
+def start_video_totals(spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun) -> RunningJob:
     """Keep each video's all-time reactions by kind and the time of its latest one."""
     stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch).na.drop(subset=["video_id"])
     totals = stream.groupBy("video_id").agg(*reaction_counts(), F.max("event_time").alias("last_event_time"))
@@ -38,7 +39,7 @@ def start_video_totals(spark: SparkSession, interactions: str, output: str, run:
 
 
 def start_trending(
-    spark: SparkSession, interactions: str, output: str, run: StreamRun, videos: int = TRENDING_VIDEOS
+    spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun, videos: int = TRENDING_VIDEOS
 ) -> RunningJob:
     """Keep a ranking of the most engaged videos for each one-hour window, with a new window every 15 minutes.
 
@@ -60,7 +61,7 @@ def start_trending(
 
 
 def start_sessions(
-    spark: SparkSession, interactions: str, output: str, run: StreamRun, idle: timedelta = SESSION_IDLE
+    spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun, idle: timedelta = SESSION_IDLE
 ) -> RunningJob:
     """Append each user's visits, once they have closed. A visit ends when the user has been `idle`."""
     stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch).na.drop(subset=["user_id"])

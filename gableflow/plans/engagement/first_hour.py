@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gableflow.functions.times import seconds_between
 from gableflow.operators.joins import Salting
 from gableflow.plans.engagement.feeds import HOUR, INTERACTIONS, JOIN_LATENESS, POSTS, REACTIONS, reaction_counts
+from gableflow.sources.feeds import FeedSource
 from gableflow.streaming.interval_join import IntervalJoin, Side
 from gableflow.streaming.running import RunningJob, StreamRun
 from gableflow.streaming.thinning import drop_copies, period_extremes
@@ -26,7 +27,12 @@ _POST_KEYS = ("id", "post_time")
 
 
 def start_first_hour_pairs(
-    spark: SparkSession, interactions: str, posts: str, output: str, run: StreamRun, slices: int = SLICES_PER_VIDEO
+    spark: SparkSession,
+    interactions: FeedSource,
+    posts: FeedSource,
+    output: str,
+    run: StreamRun,
+    slices: int = SLICES_PER_VIDEO,
 ) -> RunningJob:
     """Append each interaction that comes within an hour of its video's posting, together with the post.
 
@@ -38,7 +44,9 @@ def start_first_hour_pairs(
     return run.append(join.pairs(), output)
 
 
-def start_quiet_posts(spark: SparkSession, interactions: str, posts: str, output: str, run: StreamRun) -> RunningJob:
+def start_quiet_posts(
+    spark: SparkSession, interactions: FeedSource, posts: FeedSource, output: str, run: StreamRun
+) -> RunningJob:
     """Append each post whose first hour has passed without any interaction.
 
     Any span of an hour that holds one of a video's interactions also holds its first or last one of some clock
@@ -51,7 +59,12 @@ def start_quiet_posts(spark: SparkSession, interactions: str, posts: str, output
 
 
 def start_first_hour_totals(
-    spark: SparkSession, interactions: str, posts: str, output: str, run: StreamRun, slices: int = SLICES_PER_VIDEO
+    spark: SparkSession,
+    interactions: FeedSource,
+    posts: FeedSource,
+    output: str,
+    run: StreamRun,
+    slices: int = SLICES_PER_VIDEO,
 ) -> RunningJob:
     """Keep one row per post with its first hour's reactions by kind and the seconds until the first one.
 
@@ -64,15 +77,15 @@ def start_first_hour_totals(
     return run.upsert(pairs, output, ["post_time", "id"], prepare=_total_pairs, combine=_add_totals, mode="append")
 
 
-def _posts(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:
-    return POSTS.stream(spark, path, run.files_per_batch).na.drop(subset=["id"])
+def _posts(spark: SparkSession, source: FeedSource, run: StreamRun) -> DataFrame:
+    return POSTS.stream(spark, source, run.files_per_batch).na.drop(subset=["id"])
 
 
-def _reactions(spark: SparkSession, path: str, run: StreamRun) -> DataFrame:
-    return INTERACTIONS.stream(spark, path, run.files_per_batch).na.drop(subset=["video_id"])
+def _reactions(spark: SparkSession, source: FeedSource, run: StreamRun) -> DataFrame:
+    return INTERACTIONS.stream(spark, source, run.files_per_batch).na.drop(subset=["video_id"])
 
 
-def _salting(spark: SparkSession, interactions: str, run: StreamRun, slices: int) -> Salting:
+def _salting(spark: SparkSession, interactions: FeedSource, run: StreamRun, slices: int) -> Salting:
     """Held rows are filed under their salt, so every restart salts as measured on the first start's backlog."""
 
     def measure() -> dict:

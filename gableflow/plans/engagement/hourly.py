@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gableflow.operators.counting import distinct_estimate
 from gableflow.plans.engagement.feeds import COUNT_LATENESS, HOUR, INTERACTIONS
 from gableflow.plans.engagement.profiles import demographics, latest_export, read_profiles, with_profiles
+from gableflow.sources.feeds import FeedSource
 from gableflow.streaming.running import RunningJob, StreamRun
 from gableflow.streaming.windows import aggregate_windows, with_lateness
 
@@ -24,20 +25,20 @@ def hourly_counts(interactions: DataFrame, keys: Sequence[str] = USER_EVENT) ->
     return aggregate_windows(timed, "event_time", HOUR, keys, [F.count("*").alias("event_count")])
 
 
-def start_hourly_updates(spark: SparkSession, interactions: str, output: str, run: StreamRun) -> RunningJob:
+def start_hourly_updates(spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun) -> RunningJob:
     """Keep a table of counts per hour, user and event; each batch writes only the groups that it changes."""
     counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
     return run.upsert(counts.drop("window_end"), output, HOURLY_KEYS)
 
 
-def start_closed_hours(spark: SparkSession, interactions: str, output: str, run: StreamRun) -> RunningJob:
+def start_closed_hours(spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun) -> RunningJob:
     """Append the counts per hour, user and event once each, when the hour has closed."""
     counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
     return run.append(counts.drop("window_end"), output)
 
 
 def start_counts_by_profile(
-    spark: SparkSession, interactions: str, profiles: str, output: str, run: StreamRun
+    spark: SparkSession, interactions: FeedSource, profiles: str, output: str, run: StreamRun
 ) -> RunningJob:
     """Keep each user's hourly likes, comments and forwards, joined to the user's profile.
 
@@ -48,7 +49,7 @@ def start_counts_by_profile(
 
 
 def start_counts_by_latest_profile(
-    spark: SparkSession, interactions: str, exports: str, output: str, run: StreamRun
+    spark: SparkSession, interactions: FeedSource, exports: str, output: str, run: StreamRun
 ) -> RunningJob:
     """Keep hourly counts joined to profiles, picking up each new profile export without a restart.
 
@@ -67,7 +68,7 @@ def start_counts_by_latest_profile(
 
 
 def start_counts_by_demographic(
-    spark: SparkSession, interactions: str, profiles: str, output: str, run: StreamRun
+    spark: SparkSession, interactions: FeedSource, profiles: str, output: str, run: StreamRun
 ) -> RunningJob:
     """Keep hourly counts per gender, age decade and event."""
     keys = ["gender", "age_decade", "event"]
@@ -77,7 +78,7 @@ def start_counts_by_demographic(
     return run.upsert(counts.drop("window_end"), output, ["window_start", *keys])
 
 
-def start_active_users(spark: SparkSession, interactions: str, output: str, run: StreamRun) -> RunningJob:
+def start_active_users(spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun) -> RunningJob:
     """Keep each hour's number of interactions and estimates of its distinct users and videos.
 
     An hour's state is a count and two sketches of bounded size, however many users there are.

@@ -12,6 +12,7 @@ from gableflow.operators.cleaning import cast_integers
 from gableflow.operators.joins import lookup
 from gableflow.plans.engagement.feeds import INTERACTIONS
 from gableflow.sources.csv import read_csv
+from gableflow.sources.feeds import FeedSource
 from gableflow.sources.parquet import is_parquet
 from gableflow.streaming.running import RunningJob, StreamRun
 
@@ -60,7 +61,7 @@ def with_profiles(
 
 def start_enrichment(
     spark: SparkSession,
-    interactions: str,
+    interactions: FeedSource,
     profiles: str,
     output: str,
     run: StreamRun,

@@ -133,7 +133,8 @@ def first_hour_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-hour pairs when both streams come delivery by delivery and late rows are dropped."""
-    return replay(spark, first_hour.start_first_hour_pairs, _paths(data_dir, "interactions", "posts"), DELIVERY).result
+    inputs = _paths(data_dir, "interactions", "posts")
+    return replay(spark, first_hour.start_first_hour_pairs, inputs, DELIVERY, slices=1).result
 
 
 def quiet_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gableflow.functions.numbers import decimal_number
 from gableflow.operators.counting import quantiles
 from gableflow.plans.telemetry.samples import CPU_TOPIC, MEMORY_TOPIC
-from gableflow.sources.feeds import Feed
+from gableflow.sources.feeds import Feed, FeedSource
 from gableflow.streaming.interval_join import IntervalJoin, Side
 from gableflow.streaming.running import RunningJob, StreamRun
 from gableflow.streaming.thinning import drop_copies
@@ -51,7 +51,7 @@ def host_quantiles(messages: DataFrame) -> DataFrame:
 
 
 def start_minute_stats(
-    spark: SparkSession, messages: str, output: str, run: StreamRun, lateness: timedelta | None = None
+    spark: SparkSession, messages: FeedSource, output: str, run: StreamRun, lateness: timedelta | None = None
 ) -> RunningJob:
     """Keep each host's mean, lowest and peak usage per minute in `output/minutes`.
 
@@ -71,7 +71,7 @@ def start_minute_stats(
     return stats.alongside(run.side_output("invalid").append(stream.where(~is_valid()), f"{output}/invalid"))
 
 
-def start_fleet_status(spark: SparkSession, messages: str, output: str, run: StreamRun) -> RunningJob:
+def start_fleet_status(spark: SparkSession, messages: FeedSource, output: str, run: StreamRun) -> RunningJob:
     """Keep each host's newest valid reading per topic. Older and repeated messages change nothing."""
     newest = F.max(F.struct("sent_time", "message_id", "percent")).alias("newest")
     status = valid_readings(MESSAGES.stream(spark, messages, run.files_per_batch)).groupBy(*_HOST_TOPIC).agg(newest)
@@ -80,7 +80,7 @@ def start_fleet_status(spark: SparkSession, messages: str, output: str, run: Str
 
 
 def start_pairing(
-    spark: SparkSession, messages: str, output: str, run: StreamRun, lateness: timedelta = PAIRING_LATENESS
+    spark: SparkSession, messages: FeedSource, output: str, run: StreamRun, lateness: timedelta = PAIRING_LATENESS
 ) -> RunningJob:
     """Append each CPU message paired with the memory messages that its host sent within the next second.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gableflow.functions.numbers import finite_or_null, ieee_divide
 from gableflow.functions.times import seconds_between
 from gableflow.operators.timelines import gaps, runs
-from gableflow.sources.feeds import Feed
+from gableflow.sources.feeds import Feed, FeedSource
 from gableflow.streaming.running import RunningJob, StreamRun
 from gableflow.streaming.topics import publish
 
@@ -60,7 +60,7 @@ def usage_records(samples: DataFrame) -> DataFrame:
     return wide.unpivot("key", [CPU_TOPIC, MEMORY_TOPIC], "topic", "value").select("topic", "key", "value")
 
 
-def start_publishing(spark: SparkSession, samples: str, output: str, run: StreamRun) -> RunningJob:
+def start_publishing(spark: SparkSession, samples: FeedSource, output: str, run: StreamRun) -> RunningJob:
     """Publish each streamed sample's CPU and memory percentage to its topic, keyed by the host.
 
     `output` is `kafka://host:port` or a folder, which gets one subfolder per topic. Failed readings send

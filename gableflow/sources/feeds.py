@@ -1,32 +1,49 @@
-"""Event feeds: folders of CSV or Parquet files that follow a declared schema."""
+"""Event feeds: streams of rows that follow a declared schema."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gableflow.sources.csv import parse_lines, read_csv_lines, stream_csv_lines
 from gableflow.sources.parquet import is_parquet, stream_parquet
 
 
+@dataclass(frozen=True)
+class OpenFeed:
+    """A stream that the caller has opened from any source, and a table of past rows that shows its hot keys."""
+
+    stream: DataFrame
+    history: DataFrame
+
+
+# A folder of CSV or Parquet files, or a stream that is already open.
+FeedSource = str | OpenFeed
+
+
 @dataclass(frozen=True)
 class Feed:
-    """A declared schema. CSV fields are matched to it by position, Parquet columns by name."""
+    """A declared schema. CSV fields are matched to it by position, all other columns by name."""
 
     schema: str
 
-    def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-        """Watch `path` and read each file once."""
-        if is_parquet(spark, path):
-            return stream_parquet(spark, path, self.schema, files_per_batch)
-        return self._typed(stream_csv_lines(spark, path, files_per_batch))
-
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the files that are in `path` now."""
-        if is_parquet(spark, path):
-            return spark.read.schema(self.schema).parquet(path)
-        return self._typed(read_csv_lines(spark, path))
+    def stream(self, spark: SparkSession, source: FeedSource, files_per_batch: int | None = None) -> DataFrame:
+        """Stream the source. A folder is watched, and each of its files is read once."""
+        if isinstance(source, OpenFeed):
+            return source.stream.to(StructType.fromDDL(self.schema))
+        if is_parquet(spark, source):
+            return stream_parquet(spark, source, self.schema, files_per_batch)
+        return self._typed(stream_csv_lines(spark, source, files_per_batch))
+
+    def read(self, spark: SparkSession, source: FeedSource) -> DataFrame:
+        """The rows that are known now, as a table."""
+        if isinstance(source, OpenFeed):
+            return source.history.to(StructType.fromDDL(self.schema))
+        if is_parquet(spark, source):
+            return spark.read.schema(self.schema).parquet(source)
+        return self._typed(read_csv_lines(spark, source))
 
     def _typed(self, lines: DataFrame) -> DataFrame:
         return parse_lines(lines, self.schema).drop("malformed", "line")

@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gableflow import storage
 from gableflow.session import parse_size
+from gableflow.sources.feeds import OpenFeed
 from gableflow.sources.parquet import read_parquet
 from gableflow.streaming.running import RunningJob, StreamRun
 
@@ -45,34 +48,44 @@ class Replay:
 
 
 def replay(
-    spark: SparkSession, job: StreamingJob, inputs: Mapping[str, str], delivery: str, flush: bool = False
+    spark: SparkSession, job: StreamingJob, inputs: Mapping[str, str], delivery: str, flush: bool = False, **options
 ) -> Replay:
     """Feed Parquet tables to `job` as they once arrived: one micro-batch per value of the `delivery` column.
 
-    The tables are divided in one parallel pass. Each delivery is then moved into the watched folders while
-    the job is stopped, so the job sees all of it at once, however many files and inputs it spans.
+    The tables are divided in one parallel pass, and each delivery's folder is then renamed into a watched
+    folder. All inputs share that one source, so a delivery is seen at once however many files and inputs it
+    spans. That takes a file system that renames folders atomically.
     """
     folder = storage.work_folder(spark, "replay")
-    waiting: dict[int, dict[str, str]] = {}
-    for name, path in inputs.items():
-        read_parquet(spark, path).write.partitionBy(delivery).parquet(f"{folder}/waiting/{name}")
-        storage.make_folder(spark, f"{folder}/arrived/{name}")
-        for part in storage.matching_paths(spark, f"{folder}/waiting/{name}/{delivery}=*"):
-            waiting.setdefault(int(part.rpartition("=")[2]), {})[name] = part
-
-    deliveries, output = sorted(waiting), f"{folder}/output"
-    run = _sized_run(spark, folder, inputs.values())
-    if not deliveries:
-        return Replay(job(spark, **inputs, output=output, run=run).result(), output, deliveries)
-
-    watched = {name: f"{folder}/arrived/{name}/*.parquet" for name in inputs}
-    for number in deliveries:
-        for name, part in waiting[number].items():
-            storage.move(spark, part, f"{folder}/arrived/{name}/{number}.parquet")
-        closing = flush and number == deliveries[-1]
-        running = job(spark, **watched, output=output, run=replace(run, idle_batches=closing))
-        running.wait()
-    return Replay(running.read(), output, deliveries)
+    tables = {name: read_parquet(spark, path) for name, path in inputs.items()}
+    # Every input travels in a struct column of its own, which is null in the rows of the others.
+    wrapped = [table.select(delivery, F.struct("*").alias(name)) for name, table in tables.items()]
+    together = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), wrapped)
+    together.write.partitionBy(delivery).parquet(f"{folder}/waiting")
+
+    parts = storage.matching_paths(spark, f"{folder}/waiting/{delivery}=*")
+    deliveries = sorted(int(part.rpartition("=")[2]) for part in parts)
+    queue = [f"{folder}/waiting/{delivery}={number}" for number in deliveries]
+    if flush or not queue:
+        queue.append(f"{folder}/closing")
+        together.drop(delivery).where(F.lit(False)).write.parquet(queue[-1])
+
+    storage.make_folder(spark, f"{folder}/arrived")
+    arrivals = spark.readStream.schema(together.drop(delivery).schema).parquet(f"{folder}/arrived/*")
+    feeds = {
+        name: OpenFeed(arrivals.where(F.col(name).isNotNull()).select(f"{name}.*"), table)
+        for name, table in tables.items()
+    }
+    run = replace(_sized_run(spark, folder, inputs.values()), follow=True, idle_batches=False)
+    running = job(spark, **feeds, output=f"{folder}/output", run=run, **options)
+    try:
+        for batches, part in enumerate(queue, start=1):
+            storage.move(spark, part, f"{folder}/arrived/{batches}")
+            if running.wait_for_batches(batches) != batches:
+                raise OSError(f"{part} arrived in pieces; a replay needs atomic renames in {folder}")
+    finally:
+        running.stop()
+    return Replay(running.read(), f"{folder}/output", deliveries)
 
 
 def _sized_run(spark: SparkSession, folder: str, paths: Collection[str]) -> StreamRun:

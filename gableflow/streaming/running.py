@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from gableflow import storage
 from gableflow.session import session_settings
@@ -65,6 +66,18 @@ class RunningJob:
         finally:
             self.stop()
 
+    def wait_for_batches(self, count: int) -> int:
+        """Block until a following job has finished at least `count` batches, and return how many it has."""
+        query, finished = self.queries[0], 0
+        while finished < count:
+            # This alone is not enough: it can return on a listing made just before the newest files landed.
+            query.processAllAvailable()
+            if not query.isActive:
+                raise RuntimeError(f"the job was stopped before it had finished {count} batches")
+            if progress := query.lastProgress:
+                finished = progress.batchId + 1 if _is_batch(progress) else progress.batchId
+        return finished
+
     def stop(self) -> None:
         for query in self.queries:
             if query.isActive:
@@ -190,10 +203,15 @@ class StreamRun:
         }
 
 
+def _is_batch(progress: StreamingQueryProgress) -> bool:
+    """An idle query reports progress too, under the number of the batch to come."""
+    return "addBatch" in progress.durationMs
+
+
 def _log_batches(query: StreamingQuery, last_logged: int) -> int:
     """Log the batches after `last_logged`, with a warning for each problem that the job observed."""
     for progress in query.recentProgress:
-        if progress.batchId <= last_logged or "addBatch" not in progress.durationMs:
+        if progress.batchId <= last_logged or not _is_batch(progress):
             continue
         last_logged = progress.batchId
         late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)

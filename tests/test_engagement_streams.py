@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from gableflow.plans.engagement import activity, first_hour, hourly, ingest, late_rows
+from gableflow.plans.engagement.feeds import INTERACTIONS, POSTS
 from gableflow.plans.engagement.profiles import start_enrichment
 from gableflow.session import session_settings, small_frame
 from gableflow.streaming.backfill import replay
@@ -94,21 +95,20 @@ def test_a_running_stream_picks_up_each_complete_profile_export(spark, feeds, tm
         if complete:
             (tmp_path / "exports" / name / "_SUCCESS").touch()
 
-    def counts_after(rows_read):
-        while sum(progress.numInputRows for progress in job.queries[0].recentProgress) < rows_read:
-            job.queries[0].processAllAvailable()
+    def counts_after(batches):
+        job.wait_for_batches(batches)
         return sorted(tuples(job.read().select("name", "age", "event_count", "profile_export")))
 
     export("day-1", "1,Ana,34,Female")
     feeds.react((1, 1, "Like", "10:00"), (2, 1, "Like", "10:00"))
-    live = replace(run, follow=True)
+    live = replace(run, follow=True, idle_batches=False)
     job = hourly.start_counts_by_latest_profile(spark, feeds.interactions, str(tmp_path / "exports"), output, live)
     try:
-        assert counts_after(2) == [("Ana", "34", 1, "day-1")]
+        assert counts_after(1) == [("Ana", "34", 1, "day-1")]
         export("day-2", "1,Ana,35,Female", "2,Bo,50,Male")
         export("day-3", "1,Ana,36,Female", complete=False)
         feeds.react((1, 1, "Like", "10:01"), (2, 1, "Like", "10:01"))
-        assert counts_after(4) == [("Ana", "35", 2, "day-2"), ("Bo", "50", 2, "day-2")]
+        assert counts_after(2) == [("Ana", "35", 2, "day-2"), ("Bo", "50", 2, "day-2")]
     finally:
         job.stop()
 
@@ -155,6 +155,16 @@ def test_a_row_exactly_on_the_join_watermark_is_late(spark, feeds, output, run):
     ]
 
 
+def test_a_replay_remembers_each_sides_latest_time_through_one_sided_deliveries(spark, tmp_path):
+    inputs = {name: str(tmp_path / f"{name}.parquet") for name in ("interactions", "posts")}
+    posts = [(1, "early", at("10:00"), 0), (2, "much later", at("20:00"), 0)]
+    small_frame(spark, posts, f"{POSTS.schema}, batch_no int").write.parquet(inputs["posts"])
+    likes = [(7, 1, "Like", at("10:30"), 5), (8, 1, "Like", at("10:25"), 6), (9, 1, "Like", at("10:26"), 6)]
+    small_frame(spark, likes, f"{INTERACTIONS.schema}, batch_no int").write.parquet(inputs["interactions"])
+    pairs = replay(spark, first_hour.start_first_hour_pairs, inputs, "batch_no").result
+    assert sorted(tuples(pairs.select("user_id", "name"))) == [(7, "early"), (9, "early")]
+
+
 def test_a_post_is_quiet_only_once_the_watermark_is_past_its_hour(spark, feeds, output, run):
     def catch_up(latest):
         feeds.like(latest, video=99)
