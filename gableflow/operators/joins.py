@@ -1,61 +1,19 @@
-"""Equi-joins that stay balanced when a few keys hold most of the rows."""
+"""Joining a large table or stream to a table of any size."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from gableflow.functions.arrays import constant_map
-from gableflow.operators.counting import heavy_keys
-from gableflow.session import parallelism, parse_size
+from gableflow.operators.salting import Slicing, salted_join
+from gableflow.session import parse_size
 
 _FIELD_BYTES = 8
 
 
-@dataclass(frozen=True)
-class Salting:
-    """Into how many slices each join key is cut: `base`, or more for the keys listed in `hot`.
-
-    One side of the join is scattered over a key's slices and the other is copied to all of them, so the
-    result is that of the plain join. `hot` holds (hash of the key, slices) pairs, which is why the key
-    columns must have the same types on both sides.
-    """
-
-    base: int = 1
-    hot: Sequence[Sequence[int]] = ()
-
-    @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], base: int = 1) -> Salting:
-        """Cut every key of `rows` into slices of at most a quarter of a task's fair share."""
-        slices = 4 * parallelism(rows.sparkSession)
-        heavy = heavy_keys(rows, F.xxhash64(*keys).alias("key_hash"), base / slices).collect()
-        return cls(base, [(key.key_hash, math.ceil(slices * key.row_count / key.total_rows)) for key in heavy])
-
-    def slices(self, keys: Sequence[str]) -> Column:
-        if not self.hot:
-            return F.lit(self.base)
-        by_hash = constant_map(dict(self.hot), "bigint", "int")
-        return F.coalesce(F.try_element_at(by_hash, F.xxhash64(*keys)), F.lit(self.base))
-
-    def scatter(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-        """Give each row one slice of its key.
-
-        The choice depends on the row's content and input partition, not on row order: a retried task
-        chooses alike, and identical rows from different files still part.
-        """
-        choice = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.withColumn(salt, F.pmod(choice, self.slices(keys)).cast("int"))
-
-    def replicate(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
-        """Copy each row to every slice of its key."""
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.slices(keys) - 1)))
-
-
 def measured_bytes(table: DataFrame) -> int:
     """The decoded size of a table of scalar columns. File sizes can understate it many times over."""
     texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
@@ -76,26 +34,24 @@ def lookup(
 
     `on` maps key columns of `rows` to those of `table`; the two sides must not share column names. The table
     is broadcast only if it measures at most `broadcast_bytes`, by default the session's threshold. Otherwise
-    both sides are shuffled, with the hot keys salted. They are measured on `history` if it is given: a table
-    with keys like those of `rows`, for when `rows` is a stream or costly to compute twice.
+    both sides are shuffled, with their hot keys salted. Those of `rows` are measured on `history` if it is
+    given: a table with similar keys, for when `rows` is a stream or costly to compute twice.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or left join, not {how!r}")
-    if broadcast_bytes is None:
-        broadcast_bytes = parse_size(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    keys, table_keys = list(on), list(on.values())
-    if any(rows.schema[key].dataType != table.schema[on[key]].dataType for key in keys):
+    if any(rows.schema[key].dataType != table.schema[table_key].dataType for key, table_key in on.items()):
         raise TypeError(f"the key columns {dict(on)} must have the same types on both sides")
 
-    same_key = [F.col(key) == F.col(on[key]) for key in keys]
+    if broadcast_bytes is None:
+        broadcast_bytes = parse_size(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if broadcast_bytes > 0 and measured_bytes(table) <= broadcast_bytes:
-        return rows.join(F.broadcast(table), same_key, how)
+        return rows.join(F.broadcast(table), [F.col(key) == F.col(table_key) for key, table_key in on.items()], how)
 
-    known = rows if history is None and not rows.isStreaming else history
-    salting = Salting() if known is None else Salting.measure(known, keys)
-    if not salting.hot:
-        return rows.join(table.hint("merge"), same_key, how)
-    scattered = salting.scatter(rows, keys, "_salt")
-    replicated = salting.replicate(table, table_keys, "_table_salt").hint("merge")
-    same_slice = F.col("_salt") == F.col("_table_salt")
-    return scattered.join(replicated, [*same_key, same_slice], how).drop("_salt", "_table_salt")
+    keys, table_keys = list(on), list(on.values())
+    if history is None and not rows.isStreaming:
+        history = rows
+    row_slicing = Slicing() if history is None else Slicing.measure(history, keys)
+    # Slicing the table copies the rows, and a left join would keep the copies that find no match.
+    table_slicing = Slicing.measure(table, table_keys) if how == "inner" else Slicing()
+    joined = salted_join(row_slicing.cut(rows, keys), table_slicing.cut(table, table_keys), how, hint="merge")
+    return joined.select(*rows.columns, *table.columns)

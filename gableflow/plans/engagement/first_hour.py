@@ -6,15 +6,15 @@ match, and it makes no difference which side arrives first.
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow.functions.times import seconds_between
-from gableflow.operators.joins import Salting
+from gableflow.operators.salting import Slicing
 from gableflow.plans.engagement.feeds import HOUR, INTERACTIONS, JOIN_LATENESS, POSTS, REACTIONS, reaction_counts
-from gableflow.sources.feeds import FeedSource
+from gableflow.sources.feeds import Feed, FeedSource
 from gableflow.streaming.interval_join import IntervalJoin, Side
 from gableflow.streaming.running import RunningJob, StreamRun
 from gableflow.streaming.thinning import drop_copies, period_extremes
@@ -26,6 +26,32 @@ SLICES_PER_VIDEO = 4
 _POST_KEYS = ("id", "post_time")
 
 
+@dataclass(frozen=True)
+class _JoinInput:
+    """A feed with the columns that the join uses. Rows without a video take no part, not even in the watermark."""
+
+    feed: Feed
+    video: str
+    time: str
+
+    def stream(self, spark: SparkSession, source: FeedSource, run: StreamRun) -> DataFrame:
+        return self.feed.stream(spark, source, run.files_per_batch).na.drop(subset=[self.video])
+
+    def sliced_side(self, spark: SparkSession, source: FeedSource, run: StreamRun, slices: int = 1) -> Side:
+        """The stream, with the videos that are hot in the backlog of the job's first start cut into slices."""
+
+        def measure() -> dict:
+            backlog = self.feed.read(spark, source).na.drop(subset=[self.video])
+            return asdict(Slicing.measure(backlog, [self.video], slices))
+
+        timed = with_lateness(self.stream(spark, source, run), self.time, JOIN_LATENESS)
+        return Side(timed, self.video, self.time, Slicing(**run.pinned(spark, f"{self.video}_slicing", measure)))
+
+
+_INTERACTION_INPUT = _JoinInput(INTERACTIONS, "video_id", "event_time")
+_POST_INPUT = _JoinInput(POSTS, "id", "post_time")
+
+
 def start_first_hour_pairs(
     spark: SparkSession,
     interactions: FeedSource,
@@ -39,9 +65,8 @@ def start_first_hour_pairs(
     Every video's interactions are spread over `slices` tasks, and those of videos that are already hot at the
     first start over more.
     """
-    timed_posts = with_lateness(_posts(spark, posts, run), "post_time", JOIN_LATENESS)
-    join = _join(_reactions(spark, interactions, run), timed_posts, _salting(spark, interactions, run, slices))
-    return run.append(join.pairs(), output)
+    reactions = _INTERACTION_INPUT.sliced_side(spark, interactions, run, slices)
+    return run.append(IntervalJoin(reactions, _POST_INPUT.sliced_side(spark, posts, run), HOUR).pairs(), output)
 
 
 def start_quiet_posts(
@@ -52,9 +77,9 @@ def start_quiet_posts(
     Any span of an hour that holds one of a video's interactions also holds its first or last one of some clock
     hour, so most interactions can be left out before they are shuffled and held.
     """
-    reactions = period_extremes(_reactions(spark, interactions, run), "video_id", "event_time", HOUR)
-    timed_posts = with_lateness(_posts(spark, posts, run), "post_time", JOIN_LATENESS)
-    join = _join(reactions, timed_posts, Salting())
+    extremes = period_extremes(_INTERACTION_INPUT.stream(spark, interactions, run), "video_id", "event_time", HOUR)
+    reactions = Side(with_lateness(extremes, "event_time", JOIN_LATENESS), "video_id", "event_time")
+    join = IntervalJoin(reactions, _POST_INPUT.sliced_side(spark, posts, run), HOUR)
     return replace(run, chained_state=True).append(join.unmatched_anchors(), output)
 
 
@@ -71,35 +96,13 @@ def start_first_hour_totals(
     A join of two streams can only append, so each batch of pairs is summed and merged into the stored totals.
     They are thus current while the hour is still running. A redelivered post counts once.
     """
-    distinct_posts = drop_copies(_posts(spark, posts, run).select(*_POST_KEYS), "post_time", JOIN_LATENESS)
-    salting = _salting(spark, interactions, run, slices)
-    pairs = _join(_reactions(spark, interactions, run), distinct_posts, salting).pairs()
+    postings = _POST_INPUT.stream(spark, posts, run).select(*_POST_KEYS)
+    distinct_posts = Side(drop_copies(postings, "post_time", JOIN_LATENESS), "id", "post_time")
+    reactions = _INTERACTION_INPUT.sliced_side(spark, interactions, run, slices)
+    pairs = IntervalJoin(reactions, distinct_posts, HOUR).pairs()
     return run.upsert(pairs, output, ["post_time", "id"], prepare=_total_pairs, combine=_add_totals, mode="append")
 
 
-def _posts(spark: SparkSession, source: FeedSource, run: StreamRun) -> DataFrame:
-    return POSTS.stream(spark, source, run.files_per_batch).na.drop(subset=["id"])
-
-
-def _reactions(spark: SparkSession, source: FeedSource, run: StreamRun) -> DataFrame:
-    return INTERACTIONS.stream(spark, source, run.files_per_batch).na.drop(subset=["video_id"])
-
-
-def _salting(spark: SparkSession, interactions: FeedSource, run: StreamRun, slices: int) -> Salting:
-    """Held rows are filed under their salt, so every restart salts as measured on the first start's backlog."""
-
-    def measure() -> dict:
-        backlog = INTERACTIONS.read(spark, interactions).na.drop(subset=["video_id"])
-        return asdict(Salting.measure(backlog, ["video_id"], slices))
-
-    return Salting(**run.pinned(spark, "salting", measure))
-
-
-def _join(reactions: DataFrame, timed_posts: DataFrame, salting: Salting) -> IntervalJoin:
-    events = Side(with_lateness(reactions, "event_time", JOIN_LATENESS), "video_id", "event_time")
-    return IntervalJoin(events, Side(timed_posts, "id", "post_time"), HOUR, salting)
-
-
 def _total_pairs(pairs: DataFrame) -> DataFrame:
     delay = F.floor(seconds_between(F.col("post_time"), F.col("event_time")))
     return pairs.groupBy(*_POST_KEYS).agg(*reaction_counts(), F.min(delay).alias("first_delay_seconds"))

@@ -63,20 +63,9 @@ def early_audience(interactions: DataFrame, posts: DataFrame, profiles: DataFram
 def join_losses(interactions: DataFrame, posts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per day, how many interactions the profile join and the first-hour join keep or lose, and why."""
     time = F.col("event_time")
-    users = typed_profiles(profiles).select(F.col("id").alias("known_user")).distinct()
-    rows = facts = interactions.select("user_id", "video_id", time, period_number(time, HOUR).alias("hour"))
-    for table, keys in (
-        (users, {"user_id": "known_user"}),
-        (_first_postings(posts), {"video_id": "id"}),
-        (_open_hours(posts), {"video_id": "open_video", "hour": "open_hour"}),
-    ):
-        rows = lookup(rows, table, keys, "left", history=facts)
-
-    profile_status = (
-        F.when(F.col("user_id").isNull(), "no_user")
-        .when(F.col("known_user").isNull(), "no_profile")
-        .otherwise("matched")
-    )
+    facts = interactions.select("user_id", "video_id", time, period_number(time, HOUR).alias("hour"))
+    posted = lookup(facts, _first_postings(posts), {"video_id": "id"}, "left")
+    spanned = lookup(posted, _open_hours(posts), {"video_id": "open_video", "hour": "open_hour"}, "left", history=facts)
     post_status = (
         F.when(F.col("video_id").isNull() | time.isNull(), "incomplete")
         .when(F.col("posted").isNull(), "no_post")
@@ -84,8 +73,17 @@ def join_losses(interactions: DataFrame, posts: DataFrame, profiles: DataFrame)
         .when(time < F.col("posted"), "before_post")
         .otherwise("after_first_hour")
     )
-    day = utc_date(time).alias("event_day")
-    return count_by(rows, [day, profile_status.alias("profile_status"), post_status.alias("post_status")], "row_count")
+    by_user = spanned.groupBy("user_id", utc_date(time).alias("event_day"), post_status.alias("post_status")).count()
+
+    known_users = typed_profiles(profiles).select("id").distinct()
+    profile_status = (
+        F.when(F.col("user_id").isNull(), "no_user").when(F.col("id").isNull(), "no_profile").otherwise("matched")
+    )
+    return (
+        by_user.join(known_users, F.col("user_id") == F.col("id"), "left")
+        .groupBy("event_day", profile_status.alias("profile_status"), "post_status")
+        .agg(F.sum("count").alias("row_count"))
+    )
 
 
 def reaction_dependence(interactions: DataFrame, profiles: DataFrame) -> DataFrame:

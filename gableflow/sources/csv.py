@@ -27,8 +27,11 @@ _WRONG_FIELD_COUNT = "_wrong_field_count"
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read files without inferring types. Without a schema, the header names the columns and all are text."""
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=False)
+    """Read files without inferring types.
+
+    Without a schema all columns are text and named by the header, which must be the same in every file.
+    """
+    return spark.read.csv(path, schema=schema, header=True, inferSchema=False, enforceSchema=schema is not None)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:

@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gableflow.functions.times import period_number, within
-from gableflow.operators.joins import Salting
+from gableflow.operators.salting import Slicing, salted_join
 
 _PERIODS_PER_SPAN = 2
 
 
 class Side(NamedTuple):
-    """One input of the join. A stream needs a watermark on `time`, or its rows are held for good."""
+    """One input of the join. A stream needs a watermark on `time`, or its rows are held for good.
+
+    Held rows are filed under their slice, so `slicing` must stay the same for as long as a checkpoint is used.
+    """
 
     rows: DataFrame
     key: str
     time: str
+    slicing: Slicing = Slicing()
 
 
 @dataclass(frozen=True)
@@ -28,14 +32,13 @@ class IntervalJoin:
     """Matches each event with the anchors of its key that lie at most `length` before it, ends included.
 
     The sides must not share column names. Besides the key, rows are matched on a period of time as long as
-    the span and on a salt. The period limits how many held rows of a busy key each new row is compared with,
-    and the salt spreads the events of a hot key over several tasks. Only the anchors are copied.
+    the span, which limits how many held rows of a busy key each new row is compared with. A span touches two
+    such periods, so every anchor is copied to both.
     """
 
     events: Side
     anchors: Side
     length: timedelta
-    salting: Salting = Salting()
 
     def pairs(self) -> DataFrame:
         """One row per matching pair: the event's columns, then the anchor's."""
@@ -48,24 +51,24 @@ class IntervalJoin:
         """
         columns = self.anchors.rows.columns
         missed = self._join("left").where(F.col(self.events.key).isNull())
-        first_copy = (F.col("_periods_later") == 0) & (F.col("_anchor_salt") == 0)
-        tally = missed.groupBy(*columns).agg(F.count("*").alias("_misses"), F.count_if(first_copy).alias("_repeats"))
-        copies = F.col("_repeats") * _PERIODS_PER_SPAN * self.salting.slices([self.anchors.key])
+        first_copy = (F.col("_periods_later") == 0) & (F.col("_right_slice") == 0)
+        tally = missed.groupBy(*columns, "_left_slice").agg(
+            F.count("*").alias("_misses"), F.count_if(first_copy).alias("_repeats")
+        )
+        copies = F.col("_repeats") * _PERIODS_PER_SPAN * self.events.slicing.slices([self.anchors.key])
         missed_everywhere = tally.where(F.col("_misses") == copies)
         return missed_everywhere.withColumn("_repeat", F.explode(F.sequence(F.lit(1), "_repeats"))).select(*columns)
 
     def _join(self, how: str) -> DataFrame:
-        events, anchors = self.events, self.anchors
-        scattered = self.salting.scatter(events.rows, [events.key], "_salt")
-        copied = self.salting.replicate(anchors.rows, [anchors.key], "_anchor_salt")
-        copied = copied.withColumn("_periods_later", F.explode(F.lit(list(range(_PERIODS_PER_SPAN)))))
-        event_time, anchor_time = F.col(events.time), F.col(anchors.time)
-        scattered = scattered.withColumn("_period", period_number(event_time, self.length))
-        copied = copied.withColumn("_anchor_period", period_number(anchor_time, self.length) + F.col("_periods_later"))
-        condition = [
-            F.col(events.key) == F.col(anchors.key),
-            F.col("_salt") == F.col("_anchor_salt"),
-            F.col("_period") == F.col("_anchor_period"),
+        events, anchors = (side.slicing.cut(side.rows, [side.key]) for side in (self.events, self.anchors))
+        event_time, anchor_time = F.col(self.events.time), F.col(self.anchors.time)
+        event_rows = events.rows.withColumn("_period", period_number(event_time, self.length))
+        anchor_rows = anchors.rows.withColumn("_periods_later", F.explode(F.lit(list(range(_PERIODS_PER_SPAN)))))
+        anchor_period = period_number(anchor_time, self.length) + F.col("_periods_later")
+        return salted_join(
+            anchors._replace(rows=anchor_rows.withColumn("_anchor_period", anchor_period)),
+            events._replace(rows=event_rows),
+            how,
+            F.col("_anchor_period") == F.col("_period"),
             within(event_time, anchor_time, self.length),
-        ]
-        return copied.join(scattered, condition, how)
+        )

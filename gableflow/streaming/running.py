@@ -129,6 +129,8 @@ class StreamRun:
 
         Sinks recognise replayed batches by number, so they would silently skip those of another checkpoint.
         """
+        if output == CONSOLE:
+            raise ValueError("this job needs a table as its output")
         identity = self.pinned(spark, "identity", lambda: uuid.uuid4().hex)
         if storage.remembered(spark, f"{output}/_writer.json", lambda: identity) != identity:
             raise ValueError(f"{output} was written under another checkpoint; use that one or a new output")
@@ -157,9 +159,7 @@ class StreamRun:
         `prepare` is applied to each batch first. With `combine`, the batch is merged with the stored rows of
         its keys instead of replacing them.
         """
-        if output == CONSOLE:
-            if prepare or combine:
-                raise ValueError("this job needs a table as its output")
+        if output == CONSOLE and not (prepare or combine):
             return self._print(rows, mode)
         self.claim(rows.sparkSession, output)
         table = UpsertTable(rows.sparkSession, output, keys)

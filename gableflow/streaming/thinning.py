@@ -1,7 +1,7 @@
 """Removing redundant rows from a stream.
 
-Spark's streaming deduplication and joins have no map-side step. These operators add one, working on each
-Arrow batch by itself, so that a row or key with millions of copies does not send them all to one task.
+Spark's streaming deduplication and joins have no map-side step. These operators add one, working on large
+chunks of each task's rows, so that a row or key with countless copies does not send them all to one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from gableflow.functions.times import period_number
 from gableflow.streaming.windows import with_lateness
 
+_CHUNK_BYTES = 32 * 2**20
+
 
 def drop_copies(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
     """Pass on each distinct row that has a time once, with null equal to null.
@@ -24,8 +26,8 @@ def drop_copies(rows: DataFrame, time: str, lateness: timedelta | None) -> DataF
     """
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _distinct(pa.Table.from_batches([batch])).to_batches()
+        for chunk in _chunks(batches):
+            yield from _distinct(chunk).to_batches()
 
     return with_lateness(rows.mapInArrow(thin, rows.schema), time, lateness).dropDuplicates()
 
@@ -34,9 +36,8 @@ def period_extremes(rows: DataFrame, key: str, time: str, length: timedelta) ->
     """Some of the (`key`, `time`) pairs, among them each key's first and last in every period of that length."""
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            periods = pa.Table.from_batches([batch]).group_by([key, "_period"], use_threads=False)
-            spans = periods.aggregate([(time, "min"), (time, "max")])
+        for chunk in _chunks(batches):
+            spans = chunk.group_by([key, "_period"], use_threads=False).aggregate([(time, "min"), (time, "max")])
             ends = [pa.table({key: spans[key], time: spans[f"{time}_{end}"]}) for end in ("min", "max")]
             yield from _distinct(pa.concat_tables(ends)).to_batches()
 
@@ -44,5 +45,17 @@ def period_extremes(rows: DataFrame, key: str, time: str, length: timedelta) ->
     return pairs.withColumn("_period", period_number(F.col(time), length)).mapInArrow(thin, pairs.schema)
 
 
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _distinct(table: pa.Table) -> pa.Table:
     return table.group_by(table.column_names, use_threads=False).aggregate([])

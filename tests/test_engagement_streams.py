@@ -116,12 +116,12 @@ def test_a_running_stream_picks_up_each_complete_profile_export(spark, feeds, tm
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "salted"])
 def test_enrichment_appends_each_pair_once(spark, feeds, output, run, settings):
     with session_settings(spark, settings):
-        feeds.like(*["10:00"] * 20)
+        feeds.like(*["10:00"] * 3000)
         start_enrichment(spark, feeds.interactions, feeds.profiles, output, run).wait()
         forget_last_commit(run)
         feeds.react((2, 1, "Like", "10:00"), (3, 1, "Like", "10:00"), ("", 1, "Like", "10:00"))
         enriched = start_enrichment(spark, feeds.interactions, feeds.profiles, output, run).result()
-    assert_same_rows(tuples(enriched.select("user_id", "id")), [(1, "1")] * 20 + [(2, " 002")])
+    assert_same_rows(tuples(enriched.select("user_id", "id")), [(1, "1")] * 3000 + [(2, " 002")])
 
 
 def test_first_hour_join_waits_for_either_side_and_frees_what_cannot_match(spark, feeds, output, run):

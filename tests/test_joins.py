@@ -5,7 +5,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gableflow.operators.joins import Salting, lookup, measured_bytes
+from gableflow.operators.joins import lookup, measured_bytes
+from gableflow.operators.salting import Slicing
 from gableflow.streaming.interval_join import IntervalJoin, Side
 from tests.helpers import bag, plan_of
 
@@ -35,10 +36,24 @@ def test_size_is_measured_on_decoded_text(spark, output):
     assert measured_bytes(spark.read.parquet(output)) > 10_000_000
 
 
-def test_salting_evens_out_identical_hot_rows(skewed):
-    salting = Salting.measure(skewed, ["user"])
-    largest = salting.scatter(skewed, ["user"], "salt").groupBy("user", "salt").count().agg(F.max("count")).first()[0]
-    assert len(salting.hot) == 2 and largest < 30_000 / 8
+def test_slicing_evens_out_identical_hot_rows(skewed):
+    slicing = Slicing.measure(skewed, ["user"])
+    largest = slicing.cut(skewed, ["user"]).rows.groupBy("user", "_slice").count().agg(F.max("count")).first()[0]
+    assert len(slicing.hot) == 2 and largest < 30_000 / 8
+
+
+def test_a_large_share_of_few_rows_is_not_hot(spark):
+    assert not Slicing.measure(spark.range(3), ["id"]).hot
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_may_be_hot_on_both_sides(spark, how):
+    rows = spark.range(2100).selectExpr("IF(id < 2000, 0, id) user", "id a")
+    table = spark.range(3050).selectExpr("IF(id < 3000, 0, id - 1000) known", "id b")
+    fingerprint = [F.count("*").alias("rows"), F.bit_xor(F.xxhash64("a", "b")).alias("pairs")]
+    salted = lookup(rows, table, {"user": "known"}, how, broadcast_bytes=0)
+    plain = rows.join(table, F.col("user") == F.col("known"), how)
+    assert bag(salted.agg(*fingerprint)) == bag(plain.agg(*fingerprint))
 
 
 def test_lookups_that_salting_would_get_wrong_are_refused(skewed, table):
@@ -52,8 +67,11 @@ def test_lookups_that_salting_would_get_wrong_are_refused(skewed, table):
 def test_interval_join_equals_a_plain_range_join(spark, skewed, base):
     events = skewed.selectExpr("user", "timestamp_seconds(payload % 97 * 10 - 300) at").where("payload % 7 = 0")
     anchors = spark.range(900).selectExpr("nullif(id % 300, 5) owner", "timestamp_seconds(id % 600 - 360) since")
-    salting = Salting.measure(events, ["user"], base)
-    join = IntervalJoin(Side(events, "user", "at"), Side(anchors, "owner", "since"), timedelta(minutes=1), salting)
+    join = IntervalJoin(
+        Side(events, "user", "at", Slicing.measure(events, ["user"], base)),
+        Side(anchors, "owner", "since", Slicing(base)),
+        timedelta(minutes=1),
+    )
     matches = F.expr("user = owner AND at BETWEEN since AND since + INTERVAL 1 MINUTE")
     assert bag(join.pairs()) == bag(events.join(anchors, matches))
     assert bag(join.unmatched_anchors()) == bag(anchors.join(events, matches, "left_anti"))
