@@ -86,10 +86,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():
         if hints[name] is StreamRun:
-            command.add_argument("--checkpoint", required=True, help="shared folder; reuse it to resume the job")
-            command.add_argument("--follow", action="store_true", help="keep watching instead of ending when caught up")
-            command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
-            command.add_argument("--state-partitions", type=int, help="fixed at the first start")
+            _add_stream_options(command)
         elif hints[name] is not SparkSession:
             flag, parsing = f"--{name.replace('_', '-')}", _parsing(hints[name])
             if parameter.default is parameter.empty:
@@ -101,6 +98,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--show", type=int, default=50, metavar="ROWS", help="otherwise print this many rows")
 
 
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--checkpoint", required=True, help="shared folder; reuse it to resume the job")
+    command.add_argument("--follow", action="store_true", help="keep watching instead of ending when caught up")
+    command.add_argument("--every", default="1", help="when following, how often to look", **_parsing(timedelta))
+    command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
+    command.add_argument("--state-partitions", type=int, help="fixed at the first start")
+
+
 def _parsing(hint: Any) -> dict[str, Any]:
     if typing.get_origin(hint) in (types.UnionType, typing.Union):
         return _parsing(typing.get_args(hint)[0])
@@ -118,7 +123,9 @@ def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str
         if hint is SparkSession:
             return spark
         if hint is StreamRun:
-            return StreamRun(options.checkpoint, options.follow, options.files_per_batch, options.state_partitions)
+            return StreamRun(
+                options.checkpoint, options.follow, options.every, options.files_per_batch, options.state_partitions
+            )
         value = getattr(options, name)
         return _READERS[name](spark, value) if hint is DataFrame else value
 

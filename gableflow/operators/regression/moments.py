@@ -46,13 +46,14 @@ class Moments:
     @classmethod
     def of_rows(cls, numbers: np.ndarray, level_indices: np.ndarray, slot_counts: Sequence[int]) -> Moments:
         """Summarise a matrix of numbers followed by the one-hot slots of a matrix of level indices."""
-        count, origin = len(numbers), numbers[0]
-        shift = (numbers - origin).mean(axis=0)
-        centred = numbers - origin - shift
-        together, sums = _slot_products(level_indices, slot_counts, centred)
-        shares = np.diag(together) / count
-        scatter = np.block([[centred.T @ centred, sums.T], [sums, together - count * np.outer(shares, shares)]])
-        return cls(count, np.concatenate([origin + shift, shares]), scatter)
+        # Measured from a typical value rather than from the mean, whole numbers stay whole and their sums exact.
+        origin = np.median(numbers, axis=0)
+        count, shifted = len(numbers), numbers - origin
+        together, sums = _slot_products(level_indices, slot_counts, shifted)
+        products = np.block([[shifted.T @ shifted, sums.T], [sums, together]])
+        totals = np.concatenate([shifted.sum(axis=0), np.diag(together)])
+        mean = totals / count + np.pad(origin, (0, len(together)))
+        return cls(count, mean, (count * products - np.outer(totals, totals)) / count)
 
     @classmethod
     def unpack(cls, row_count: int, mean: Sequence[float], scatter: Sequence[float]) -> Moments:

@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from typing import Any
 
 from pyspark.errors import StreamingQueryException
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from gableflow import storage
+from gableflow.functions.times import duration_text
 from gableflow.session import session_settings
 from gableflow.streaming.tables import UpsertTable
 
@@ -98,6 +100,7 @@ class StreamRun:
     Attributes:
         checkpoint: Shared folder for the job's progress and state.
         follow: Keep watching for new files. Otherwise process what has arrived and end.
+        every: When following, the least time from the start of one batch to that of the next.
         files_per_batch: Work off a backlog in batches of this many files per input, oldest first, so that
             state is freed on the way. By default a batch takes every new file.
         state_partitions: Number of state partitions, fixed at the first start. Defaults to the session's
@@ -110,6 +113,7 @@ class StreamRun:
 
     checkpoint: str
     follow: bool = False
+    every: timedelta = timedelta(0)
     files_per_batch: int | None = None
     state_partitions: int | None = None
     state_on_heap: bool = False
@@ -176,10 +180,9 @@ class StreamRun:
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start any writer under this run. The query copies the settings, so the session keeps its own."""
-        if not self.follow:
-            writer = writer.trigger(availableNow=True)
+        trigger = {"processingTime": duration_text(self.every)} if self.follow else {"availableNow": True}
         with session_settings(spark, self._settings(spark)):
-            return writer.option("checkpointLocation", f"{self.checkpoint}/query").start()
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
 
     def _print(self, rows: DataFrame, mode: str) -> RunningJob:
         writer = rows.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)

@@ -61,7 +61,10 @@ def odd_dir(tmp_path_factory) -> str:
     source, folder = Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", tmp_path_factory.mktemp("odd")
     random = np.random.default_rng(7)
     for name, filled in ALWAYS_FILLED.items():
-        table = pq.read_table(source / f"{name}.parquet")
+        table = pq.read_table(source / f"{name}.parquet").combine_chunks()
+        if name == "usage_messages":
+            # Copies of a message must stay equal, so they are made only after the nulls have been scattered.
+            table = table.take(np.unique(table["message_id"], return_index=True)[1])
         columns = dict(zip(table.column_names, table.columns))
         for key in HOT_KEYS.get(name, []):
             columns[key] = pc.if_else(random.random(len(table)) < 1 / 3, pc.min(columns[key]), columns[key])

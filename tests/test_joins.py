@@ -42,6 +42,13 @@ def test_slicing_evens_out_identical_hot_rows(skewed):
     assert len(slicing.hot) == 2 and largest < 30_000 / 8
 
 
+def test_a_retried_task_slices_alike_whatever_order_its_rows_come_in(skewed):
+    def sliced(order):
+        return bag(Slicing(5).cut(skewed.sortWithinPartitions(order), ["user"]).rows)
+
+    assert sliced(F.asc("payload")) == sliced(F.desc("payload"))
+
+
 def test_a_large_share_of_few_rows_is_not_hot(spark):
     assert not Slicing.measure(spark.range(3), ["id"]).hot
 

@@ -58,6 +58,12 @@ def test_level_tallies_equal_the_products_of_expanded_slots(random):
     assert merged.scatter == pytest.approx(np.cov(expanded.T, ddof=0) * 200)
 
 
+def test_a_nearly_constant_slot_mirrors_its_complement_exactly(random):
+    indices = (np.arange(9973) < 3).astype(int).reshape(-1, 1)
+    scatter = Moments.of_rows(random.integers(10**5, size=(9973, 1)).astype(float), indices, [2]).scatter
+    assert (scatter[1] == -scatter[2]).all()
+
+
 def test_a_huge_offset_costs_no_precision_and_a_constant_weighs_nothing(random):
     x = random.integers(10, size=100)
     parts = [moments_of(1e9 + part, np.full(len(part), 0.1), 2 * part) for part in np.array_split(x, 7)]
