@@ -51,6 +51,7 @@ JOBS: dict[str, Callable] = {
     "counts-by-latest-profile": hourly.start_counts_by_latest_profile,
     "counts-by-demographic": hourly.start_counts_by_demographic,
     "active-users": hourly.start_active_users,
+    "lateness-losses": late_rows.lateness_losses,
     "separate-late-rows": late_rows.separate_late_rows,
     "merge-late-rows": late_rows.merge_late_rows,
     "first-hour-pairs": first_hour.start_first_hour_pairs,

@@ -34,6 +34,7 @@ _READERS = {
     "sales": read_houses,
     "houses": read_houses,
     "interactions": INTERACTIONS.read,
+    "history": read_parquet,
     "posts": POSTS.read,
     "profiles": read_profiles,
     "samples": SAMPLES.read,

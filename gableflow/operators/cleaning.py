@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gableflow.functions.arrays import constant_array
 from gableflow.session import session_settings
 
-# The one character above U+0020 that Spark's cast would trim.
+# Spark's non-ANSI cast is the lenient rule, and a cast keeps the mode under which it was resolved.
+_LENIENT_CASTS = {"spark.sql.ansi.enabled": False}
+# The one character above U+0020 that the cast would trim as padding.
 _DELETE = "\x7f"
 # Many more casts side by side would generate a method too long for the JVM to compile.
 _MAX_SEPARATE_CASTS = 8
@@ -21,23 +24,26 @@ def cast_integers(rows: DataFrame, columns: Sequence[str], suffix: str = "", dat
     Padded, signed and fractional decimal text is read, with the fraction cut toward zero. Anything else (`NA`,
     `1e3`, `1,200`, non-ASCII digits) and numbers outside `data_type` give null.
     """
-
-    def read(text: Column) -> Column:
-        return F.when(~text.contains(_DELETE), text.cast(data_type))
-
-    # Spark's non-ANSI cast is this very rule, and a cast keeps the mode under which it was resolved.
-    with session_settings(rows.sparkSession, {"spark.sql.ansi.enabled": False}):
+    with session_settings(rows.sparkSession, _LENIENT_CASTS):
         if len(columns) <= _MAX_SEPARATE_CASTS:
-            parsed, numbers = rows, [read(F.col(name).cast("string")) for name in columns]
+            parsed, numbers = rows, [_integer(F.col(name).cast("string"), data_type) for name in columns]
         else:
+            in_one_loop = F.transform(_texts(columns), lambda text: _integer(text, data_type))
             # Expanding a one-element array stops later filters from each running the whole loop again.
-            in_one_loop = F.transform(F.array(*columns).cast("array<string>"), read)
             parsed = rows.withColumn("_numbers", F.explode(F.array(in_one_loop)))
             numbers = [F.get("_numbers", index) for index in range(len(columns))]
         typed = {name: number.alias(name + suffix) for name, number in zip(columns, numbers)}
         return parsed.select(*[typed.get(name, name) for name in rows.columns])
 
 
+def name_bad_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `bad_columns`: those of `columns` that `cast_integers` would make null, joined by commas."""
+    names = constant_array(columns, "string")
+    bad = F.zip_with(_texts(columns), names, lambda text, name: F.when(_integer(text, "int").isNull(), name))
+    with session_settings(rows.sparkSession, _LENIENT_CASTS):
+        return rows.withColumn("bad_columns", F.concat_ws(",", bad))
+
+
 def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of `columns` is null or NaN."""
     # Not `na.drop`: from its one predicate on n aliased columns, Catalyst can derive 2^n constraints.
@@ -47,10 +53,14 @@ def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(present + not_nan) or "true")
 
 
-def missing_columns(columns: Sequence[str]) -> Column:
-    """The names of those of `columns` that are null in a row, joined by commas; empty if there are none."""
-    return F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in columns])
+def any_missing(columns: Sequence[str]) -> Column:
+    """Whether any of some numeric columns is null."""
+    return F.exists(F.array(*columns), lambda number: number.isNull())
 
 
-def any_missing(columns: Sequence[str]) -> Column:
-    return missing_columns(columns) != ""
+def _texts(columns: Sequence[str]) -> Column:
+    return F.array(*columns).cast("array<string>")
+
+
+def _integer(text: Column, data_type: str) -> Column:
+    return F.when(~text.contains(_DELETE), text.cast(data_type))

@@ -12,6 +12,9 @@ from gableflow.sources.feeds import Feed
 INTERACTIONS = Feed("user_id bigint, video_id bigint, event string, event_time timestamp")
 POSTS = Feed("id bigint, name string, post_time timestamp")
 
+# In stored history, the number of the delivery that brought a row. Deliveries arrive in rising order.
+DELIVERY = "batch_no"
+
 # The kinds of reaction, exactly as the feed spells them, and the columns that count them.
 REACTIONS = {"Like": "likes", "Comment": "comments", "Forward": "forwards"}
 

@@ -1,4 +1,4 @@
-"""Repairing the hourly counts with the rows that arrived after their hour had closed.
+"""The rows that arrive after their hour has closed: how many there are, and repairing the counts with them.
 
 A stream drops late rows without a trace, so they are found again in the delivery history by the stream's own
 rule: a row is late if its hour ended at least 30 minutes before the latest time in any earlier delivery.
@@ -6,43 +6,52 @@ rule: a row is late if its hour ended at least 30 minutes before the latest time
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow import storage
 from gableflow.functions.times import microseconds, period_start
 from gableflow.operators.joins import lookup
-from gableflow.plans.engagement.feeds import COUNT_LATENESS, HOUR
+from gableflow.plans.engagement.feeds import COUNT_LATENESS, DELIVERY, HOUR
 from gableflow.plans.engagement.hourly import HOURLY_KEYS, hourly_counts
 from gableflow.session import small_frame
-from gableflow.sources.parquet import read_parquet
 from gableflow.streaming.tables import UpsertTable
 
-DELIVERY = "batch_no"
+CANDIDATE_LATENESS_MINUTES = (0, 5, 30, 120, 720, 1440)
 
 
-def flag_late_rows(history: DataFrame) -> DataFrame:
-    """Add `is_late` to the interactions that have a time. `history` numbers its deliveries in `batch_no`."""
-    timed = history.where(F.col("event_time").isNotNull())
-    latest = sorted(timed.groupBy(DELIVERY).agg(F.max(F.unix_micros("event_time"))).collect())
-    latest_before = zip([number for number, _ in latest[1:]], accumulate((time for _, time in latest), max))
-    schema = f"delivery {dict(history.dtypes)[DELIVERY]}, latest_before bigint"
-    deliveries = small_frame(history.sparkSession, latest_before, schema)
+def lateness_losses(history: DataFrame, minutes: Sequence[int] = CANDIDATE_LATENESS_MINUTES) -> DataFrame:
+    """How many rows the hourly counts would have dropped under each allowed lateness, to help choose one."""
+    losses = [
+        F.struct(
+            F.lit(allowed).alias("lateness_minutes"),
+            F.count_if(_is_late(timedelta(minutes=allowed))).alias("late_rows"),
+        )
+        for allowed in minutes
+    ]
+    totals = _with_overdue(history).agg(F.array(*losses).alias("losses"), F.count("*").alias("total_rows"))
+    report = totals.select(F.inline("losses"), "total_rows")
+    return report.withColumn("late_share", F.try_divide("late_rows", "total_rows"))
 
-    closes_at = F.unix_micros(period_start(F.col("event_time"), HOUR)) + microseconds(HOUR + COUNT_LATENESS)
-    is_late = F.coalesce(closes_at <= F.col("latest_before"), F.lit(False))
-    return lookup(timed, deliveries, {DELIVERY: "delivery"}, "left").select(*history.columns, is_late.alias("is_late"))
 
+def separate_late_rows(history: DataFrame, output: str, streamed: str | None = None) -> DataFrame:
+    """Write the on-time hourly counts to `output/hourly` and the late rows to `output/late`; return the latter.
 
-def separate_late_rows(spark: SparkSession, interactions: str, output: str) -> DataFrame:
-    """Write the on-time hourly counts to `output/hourly` and the late rows to `output/late`; return the latter."""
-    flagged = flag_late_rows(read_parquet(spark, interactions))
-    on_time = hourly_counts(flagged.where(~F.col("is_late"))).drop("window_end")
+    If a stream has already counted this history into the table `streamed`, its counts are taken over. They are
+    repaired in a copy, because the stream owns its table.
+    """
+    spark, rows = history.sparkSession, _with_overdue(history)
+    if streamed:
+        on_time = UpsertTable.open(spark, streamed).read()
+    else:
+        on_time = hourly_counts(rows.where(~_is_late(COUNT_LATENESS))).drop("window_end")
     table = UpsertTable(spark, f"{output}/hourly", HOURLY_KEYS)
     table.upsert(on_time.withColumn("late_rows", F.lit(0).cast("bigint")), batch_id=0)
-    return storage.write_table(flagged.where("is_late").drop("is_late"), f"{output}/late")
+    return storage.write_table(rows.where(_is_late(COUNT_LATENESS)).drop("overdue"), f"{output}/late")
 
 
 def merge_late_rows(spark: SparkSession, output: str) -> DataFrame:
@@ -62,3 +71,19 @@ def merge_late_rows(spark: SparkSession, output: str) -> DataFrame:
     )
     table.upsert(repaired, table.changes.batch_ids()[-1] + 1)
     return table.read()
+
+
+def _with_overdue(history: DataFrame) -> DataFrame:
+    """Add to each timed row by how many microseconds earlier deliveries had already passed the end of its hour."""
+    timed = history.where(F.col("event_time").isNotNull())
+    # One number per delivery, however many rows it brought.
+    latest = sorted(timed.groupBy(DELIVERY).agg(F.max(F.unix_micros("event_time"))).collect())
+    latest_before = zip([number for number, _ in latest[1:]], accumulate((time for _, time in latest), max))
+    schema = f"delivery {dict(history.dtypes)[DELIVERY]}, latest_before bigint"
+    joined = lookup(timed, small_frame(history.sparkSession, latest_before, schema), {DELIVERY: "delivery"}, "left")
+    hour_end = F.unix_micros(period_start(F.col("event_time"), HOUR) + F.lit(HOUR))
+    return joined.select(*history.columns, (F.col("latest_before") - hour_end).alias("overdue"))
+
+
+def _is_late(lateness: timedelta) -> Column:
+    return F.coalesce(F.col("overdue") >= microseconds(lateness), F.lit(False))

@@ -13,8 +13,7 @@ from gableflow import storage
 from gableflow.functions.arrays import constant_array
 from gableflow.functions.times import period_start
 from gableflow.plans.engagement import activity, first_hour, hourly, ingest, late_rows, reports
-from gableflow.plans.engagement.feeds import HOUR, INTERACTIONS, POSTS
-from gableflow.plans.engagement.late_rows import DELIVERY
+from gableflow.plans.engagement.feeds import DELIVERY, HOUR, INTERACTIONS, POSTS
 from gableflow.plans.engagement.profiles import read_profiles, start_enrichment
 from gableflow.sources.archives import unpack_csv
 from gableflow.sources.parquet import read_table, table_path
@@ -117,10 +116,15 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_rows_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly counts after the late rows have been merged back in."""
     output = storage.work_folder(spark, "late-rows")
-    late_rows.separate_late_rows(spark, **_paths(data_dir, "interactions"), output=output)
+    late_rows.separate_late_rows(read_table(spark, data_dir, _TABLES["interactions"]), output)
     return late_rows.merge_late_rows(spark, output)
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the hourly counts lose when hours stay open for anything from no time to a day."""
+    return late_rows.lateness_losses(read_table(spark, data_dir, _TABLES["interactions"]))
+
+
 def time_range_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interaction with a posted video, and whether it came within an hour of the first posting."""
     return reports.flag_first_hour(_interactions(spark, data_dir), _posts(spark, data_dir))

@@ -120,6 +120,19 @@ FROM ({HOURLY_COUNTS}) AS whole LEFT JOIN ({ON_TIME_COUNTS}) AS on_time
  AND whole.event IS NOT DISTINCT FROM on_time.event
 """
 
+LOSSES_BY_LATENESS = f"""
+WITH timed AS (
+    SELECT {_HOUR} + INTERVAL 1 HOUR AS hour_end, {_latest_before("interactions", "event_time")} AS latest
+    FROM interactions AS delivered WHERE event_time IS NOT NULL
+)
+SELECT *, late_rows / nullif(total_rows, 0) AS late_share FROM (
+    SELECT lateness_minutes,
+           (SELECT count(*) FROM timed WHERE hour_end <= latest - to_minutes(lateness_minutes)) AS late_rows,
+           (SELECT count(*) FROM timed) AS total_rows
+    FROM unnest([0, 5, 30, 120, 720, 1440]) AS candidates(lateness_minutes)
+)
+"""
+
 FIRST_HOUR_FLAGS = f"""
 SELECT {_INTERACTION}, post_time AS posted, ({_IN_FIRST_HOUR}) IS TRUE AS in_first_hour
 FROM interactions JOIN {_FIRST_POSTS} ON video_id = id

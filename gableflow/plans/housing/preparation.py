@@ -6,20 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gableflow import storage
-from gableflow.operators.cleaning import cast_integers, complete_rows, missing_columns
+from gableflow.operators.cleaning import cast_integers, complete_rows, name_bad_columns
 from gableflow.operators.encoding import Vocabulary
 from gableflow.operators.scaling import Ranges
 from gableflow.operators.splitting import write_random_split
 from gableflow.plans.housing.recipes import RECIPES
 from gableflow.plans.housing.sales import AREAS, CATEGORICAL, ID, NUMERIC, PRICE, typed
+from gableflow.sources.partitioning import spread
 
 
 def validate_sales(sales: DataFrame, output: str) -> DataFrame:
     """Write sales that have every number to `output/kept=true`, and the others to `output/kept=false`.
 
-    Both hold the typed numbers and price; `bad_columns` names the columns for which a row was skipped.
+    The rows stay as they came, so kept ones can feed any other job and skipped ones can be mended.
+    `bad_columns` names the columns for which a row was skipped.
     """
-    checked = typed(sales, [*NUMERIC, PRICE]).withColumn("bad_columns", missing_columns(NUMERIC))
+    checked = name_bad_columns(spread(sales, ID), NUMERIC)
     return storage.write_table(checked.withColumn("kept", F.col("bad_columns") == ""), output, "kept")
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from gableflow.functions.text import document_words, line_tokens
 from gableflow.operators.counting import count_by, distinct_estimate
 from gableflow.operators.ranking import top_k, top_k_per_group
-from gableflow.sources.parquet import stream_parquet
+from gableflow.sources.feeds import Feed, FeedSource
+from gableflow.sources.partitioning import spread
 from gableflow.streaming.running import RunningJob, StreamRun
 
+DOCUMENTS = Feed("doc_id bigint, text string")
 TOP_WORDS = 10
 
 
@@ -40,9 +42,10 @@ def vocabulary_sizes(documents: DataFrame, group: str = "source") -> DataFrame:
     )
 
 
-def start_word_counts(spark: SparkSession, documents: str, output: str, run: StreamRun) -> RunningJob:
-    """Keep a table of word frequencies current as Parquet files of documents with a `text` column arrive."""
-    stream = stream_parquet(spark, documents, "text string", run.files_per_batch)
+def start_word_counts(spark: SparkSession, documents: FeedSource, output: str, run: StreamRun) -> RunningJob:
+    """Keep a table of word frequencies current as documents arrive; a batch writes only the words it holds."""
+    stream = DOCUMENTS.stream(spark, documents, run.files_per_batch)
+    stream = spread(stream, "doc_id", backlog=DOCUMENTS.read(spark, documents))
     return run.upsert(count_by(_words(stream), ["word"], "occurrences"), output, ["word"])
 
 

@@ -10,20 +10,21 @@ _MIN_BYTES = 768 * 2**10
 _MAX_BYTES_PER_CORE = 128 * 2**20
 
 
-def spread(table: DataFrame, key: str) -> DataFrame:
-    """Deal a freshly read table out to all cores by its unique `key`, if the scan alone would not use them.
+def spread(rows: DataFrame, key: str, backlog: DataFrame | None = None) -> DataFrame:
+    """Deal freshly read rows out to all cores by their unique `key`, if the scan alone would not use them.
 
     A Parquet row group cannot be split, so a mid-sized table in one file runs in one task. That is worth a
-    shuffle before costly row-by-row work. Streams, tiny tables and those with enough files or bytes stay as
-    they are.
+    shuffle before costly row-by-row work. Tiny tables and those with enough files or bytes stay as they are.
+    A stream is spread only if its `backlog` is given and would be.
     """
+    table = rows if backlog is None else backlog
     if table.isStreaming:
-        return table
+        return rows
     cores = table.sparkSession.sparkContext.defaultParallelism
     size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
     if _MIN_BYTES <= size <= cores * _MAX_BYTES_PER_CORE and len(table.inputFiles()) < cores:
-        return table.repartition(cores, key)
-    return table
+        return rows.repartition(cores, key)
+    return rows
 
 
 def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:

@@ -99,4 +99,6 @@ def _sized_run(spark: SparkSession, folder: str, paths: Collection[str]) -> Stre
         f"{folder}/checkpoint",
         state_partitions=cores * min(max(waves, 1), _MAX_PARTITIONS_PER_CORE),
         state_on_heap=size * _STATE_EXPANSION <= heap * _HEAP_SHARE,
+        # Counting state rows costs a lookup per write, and nobody monitors a one-off run.
+        settings={"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False},
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import Any
 
@@ -109,6 +109,7 @@ class StreamRun:
         idle_batches: Run a batch without input when the watermark moves, to close windows at once.
         chained_state: The job feeds a stateful operator that delays rows into another one. Spark then has to
             drop late rows by the previous batch's watermark instead of the current one.
+        settings: Further Spark SQL settings for this job alone.
     """
 
     checkpoint: str
@@ -119,6 +120,7 @@ class StreamRun:
     state_on_heap: bool = False
     idle_batches: bool = True
     chained_state: bool = False
+    settings: Mapping[str, str | int | bool] = field(default_factory=dict)
 
     def side_output(self, name: str) -> StreamRun:
         """The run for a further query of the same job."""
@@ -181,14 +183,14 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start any writer under this run. The query copies the settings, so the session keeps its own."""
         trigger = {"processingTime": duration_text(self.every)} if self.follow else {"availableNow": True}
-        with session_settings(spark, self._settings(spark)):
+        with session_settings(spark, self._all_settings(spark)):
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
 
     def _print(self, rows: DataFrame, mode: str) -> RunningJob:
         writer = rows.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
         return RunningJob([self.start(rows.sparkSession, writer.outputMode(mode))])
 
-    def _settings(self, spark: SparkSession) -> dict[str, str | int | bool]:
+    def _all_settings(self, spark: SparkSession) -> dict[str, str | int | bool]:
         defaults = {} if self.state_on_heap else dict(_ON_DISK_STATE)
         if self.follow:
             defaults.update(_CHANGE_LOGS)
@@ -203,6 +205,7 @@ class StreamRun:
             "spark.sql.streaming.statefulOperator.allowMultiple": self.chained_state,
             # Merges a busy key's events into sessions before they are shuffled.
             "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
+            **self.settings,
         }
 
 

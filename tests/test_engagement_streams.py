@@ -276,7 +276,8 @@ def test_each_interaction_file_is_ingested_once(spark, feeds, output, run):
     assert_same_rows(tuples(rows), [(None, 1, "Like", at("10:00"), True), (1, 1, "Like", at("10:01"), False)])
 
 
-def test_late_rows_are_those_the_stream_drops_and_merge_only_once(spark, tmp_path, output):
+@pytest.mark.parametrize("reuse_stream", [False, True])
+def test_late_rows_are_those_the_stream_drops_and_merge_only_once(spark, tmp_path, output, reuse_stream):
     arrivals = [(-3, 1, "10:00"), (-3, 1, "11:30"), (2, 1, None), (9, 1, "09:00")]
     arrivals += [(10, 1, "10:59"), (10, None, "11:00")]
     rows = [(user, 1, "Like", clock and at(clock), delivery) for delivery, user, clock in arrivals]
@@ -284,9 +285,10 @@ def test_late_rows_are_those_the_stream_drops_and_merge_only_once(spark, tmp_pat
     schema = "user_id bigint, video_id bigint, event string, event_time timestamp, batch_no int"
     small_frame(spark, rows, schema).write.parquet(history)
 
-    assert late_rows.separate_late_rows(spark, history, output).count() == 2
     streamed = replay(spark, hourly.start_hourly_updates, {"interactions": history}, "batch_no")
     assert streamed.deliveries == [-3, 2, 9, 10]
+    late = late_rows.separate_late_rows(spark.read.parquet(history), output, streamed.output if reuse_stream else None)
+    assert late.count() == 2
     on_time = UpsertTable.open(spark, f"{output}/hourly").read().drop("late_rows")
     assert_same_rows(tuples(on_time), tuples(streamed.result))
 

@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
 
-from gableflow.operators.cleaning import cast_integers, complete_rows, missing_columns
+from gableflow.operators.cleaning import cast_integers, complete_rows, name_bad_columns
 from gableflow.operators.encoding import UNSEEN, Vocabulary
 from gableflow.operators.features import FeatureSpace
 from gableflow.operators.scaling import Ranges
@@ -64,10 +64,14 @@ def test_many_columns_of_mixed_types_are_cast_alike(spark):
     assert tuples(cast_integers(rows, rows.columns)) == [(0, 2, *[None] * 19)]
 
 
-def test_rows_with_null_or_nan_are_skipped_and_blamed(spark):
+def test_rows_with_null_or_nan_are_skipped(spark):
     rows = small_frame(spark, [(1.0, 0.0), (None, None), (math.nan, 3.0)], "a double, b double")
     assert tuples(complete_rows(rows, ["a", "b"])) == [(1.0, 0.0)]
-    assert tuples(rows.limit(2).select(missing_columns(["a", "b"]))) == [("",), ("a,b",)]
+
+
+def test_bad_columns_are_named_beside_the_raw_text(spark):
+    rows = small_frame(spark, [("-1.5", "0"), ("NA", None), ("1", "1e3")], "a string, b string")
+    assert tuples(name_bad_columns(rows, ["a", "b"])) == [("-1.5", "0", ""), ("NA", None, "a,b"), ("1", "1e3", "b")]
 
 
 def test_skipping_on_many_columns_keeps_planning_cheap(spark):

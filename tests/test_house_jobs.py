@@ -39,6 +39,7 @@ def test_kept_and_skipped_sales_are_separate_outputs(spark, sales, output):
     preparation.validate_sales(sales, output)
     kept, skipped = (spark.read.parquet(f"{output}/kept={side}") for side in ("true", "false"))
     assert kept.where("bad_columns = ''").count() + skipped.where("bad_columns <> ''").count() == sales.count()
+    assert_same_rows(tuples(read_houses(spark, output).select(*sales.columns)), tuples(sales))
 
 
 def test_the_feature_table_records_what_each_position_means(spark, sales, odd_dir, output):
