@@ -1,4 +1,8 @@
-"""Gaps and runs in each key's timeline, found without sorting all rows of a busy key in one task."""
+"""Gaps and runs in each key's timeline, found without sorting all rows of a busy key in one task.
+
+Both are found within blocks of time first. Only what touches the edge of a block, at most two rows per block,
+is then brought together per key.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,9 @@ from pyspark.sql import functions as F
 
 from gableflow.functions.times import period_number
 
-_GAPS_PER_BLOCK = 12
+# Block lengths, as multiples of the gap threshold.
+_GAP_BLOCK = 360
+_RUN_BLOCK = 12
 
 
 def gaps(rows: DataFrame, key: str, time: str, longer_than: timedelta) -> DataFrame:
@@ -21,7 +27,15 @@ def gaps(rows: DataFrame, key: str, time: str, longer_than: timedelta) -> DataFr
     periods = rows.groupBy(key, period_number(F.col(time), longer_than).alias("period")).agg(
         F.min(time).alias("first_time"), F.max(time).alias("gap_start")
     )
-    resumed = periods.withColumn("resumed", F.lead("first_time").over(Window.partitionBy(key).orderBy("period")))
+    in_block = Window.partitionBy(key, F.floor(F.col("period") / _GAP_BLOCK)).orderBy("period")
+    neighbours = periods.withColumns(
+        {"next_time": F.lead("first_time").over(in_block), "block_start": F.first("first_time").over(in_block)}
+    )
+    closes_block = F.col("next_time").isNull()
+    kept = neighbours.where(closes_block | (F.col("next_time") > F.col("gap_start") + F.lit(longer_than)))
+    across_blocks = Window.partitionBy(key, F.when(~closes_block, F.col("period"))).orderBy("period")
+    resumed = kept.withColumn("resumed", F.coalesce("next_time", F.lead("block_start").over(across_blocks)))
+
     latest = rows.agg(F.max(time)).scalar()
     candidates = resumed.select(
         key, "gap_start", F.coalesce("resumed", latest).alias("gap_end"), F.col("resumed").isNull().alias("is_open")
@@ -33,8 +47,7 @@ def runs(rows: DataFrame, key: str, time: str, value: str, condition: Column, ma
     """Each maximal run of a key's consecutive rows that meet `condition` and are at most `max_gap` apart.
 
     Times must be distinct within a key. The result has `key`, `run_start`, `run_end`, `row_count` and
-    `value_sum`. Runs are found within short blocks of time first; only those that touch the edge of a block,
-    at most two per block, are then brought together per key.
+    `value_sum`.
     """
     pieces = _runs_within_blocks(rows, key, time, value, condition, max_gap)
     own_group = F.when(~(F.col("opens_block") | F.col("closes_block")), F.col("run_start"))
@@ -62,7 +75,7 @@ def runs(rows: DataFrame, key: str, time: str, value: str, condition: Column, ma
 def _runs_within_blocks(
     rows: DataFrame, key: str, time: str, value: str, condition: Column, max_gap: timedelta
 ) -> DataFrame:
-    block = period_number(F.col(time), max_gap * _GAPS_PER_BLOCK)
+    block = period_number(F.col(time), max_gap * _RUN_BLOCK)
     in_order = Window.partitionBy(key, "block").orderBy(time)
     previous = F.lag(time).over(in_order)
     continues = F.lag("qualifies").over(in_order) & (F.col(time) <= previous + F.lit(max_gap))
