@@ -24,7 +24,7 @@ class ChiSquare(NamedTuple):
 def independence_tests(cells: DataFrame, test: str, first: str, second: str, count: str) -> dict[str, ChiSquare]:
     """Test `first` against `second` in each contingency table named by `test`.
 
-    `cells` has one row per non-empty cell. Empty cells are never built, because the statistic equals
+    `cells` has one row per non-empty cell and no nulls. Empty cells are never built, because the statistic equals
     n * (sum(count^2 / (total of first * total of second)) - 1). The cells that share a value of `first` meet
     in one task, so `second` should be the variable with fewer distinct values. One row per test is collected.
     """
