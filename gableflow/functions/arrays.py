@@ -1,9 +1,9 @@
-"""Constant arrays and maps, and MLlib vectors."""
+"""Constant and computed arrays, constant maps, and MLlib vectors."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
@@ -24,6 +24,15 @@ def constant_map(entries: Mapping, key_type: str, value_type: str) -> Column:
     return F.map_from_entries(constant_array(pairs, f"struct<key:{key_type},value:{value_type}>"))
 
 
+def wide_array(values: Sequence[Column]) -> Column:
+    """An array of dozens of computed values, in a form that the JVM still compiles.
+
+    Whole-stage code generation would put them all into one method, and the JVM only interprets a method that
+    long, several times slower. One idle lambda makes Spark generate this projection apart, in short methods.
+    """
+    return F.concat(F.transform(F.array(*values[:1]), lambda value: value), F.array(*values[1:]))
+
+
 def sparse_vector(width: int, positions: Column, values: Column) -> Column:
     """Build an MLlib sparse vector without leaving the JVM, by way of the vector type's JSON form."""
     fields = F.struct(

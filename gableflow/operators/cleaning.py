@@ -7,14 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gableflow.functions.arrays import constant_array
+from gableflow.functions.arrays import wide_array
 from gableflow.session import session_settings
 
 # Spark's non-ANSI cast is the lenient rule, and a cast keeps the mode under which it was resolved.
 _LENIENT_CASTS = {"spark.sql.ansi.enabled": False}
-# The one character above U+0020 that the cast would trim as padding.
-_DELETE = "\x7f"
-# Many more casts side by side would generate a method too long for the JVM to compile.
 _MAX_SEPARATE_CASTS = 8
 
 
@@ -24,13 +21,11 @@ def cast_integers(rows: DataFrame, columns: Sequence[str], suffix: str = "", dat
     Padded, signed and fractional decimal text is read, with the fraction cut toward zero. Anything else (`NA`,
     `1e3`, `1,200`, non-ASCII digits) and numbers outside `data_type` give null.
     """
+    parsed, numbers = rows, [_integer(name, data_type) for name in columns]
     with session_settings(rows.sparkSession, _LENIENT_CASTS):
-        if len(columns) <= _MAX_SEPARATE_CASTS:
-            parsed, numbers = rows, [_integer(F.col(name).cast("string"), data_type) for name in columns]
-        else:
-            in_one_loop = F.transform(_texts(columns), lambda text: _integer(text, data_type))
-            # Expanding a one-element array stops later filters from each running the whole loop again.
-            parsed = rows.withColumn("_numbers", F.explode(F.array(in_one_loop)))
+        if len(columns) > _MAX_SEPARATE_CASTS:
+            # Expanding a one-element array stops later filters from each computing all numbers again.
+            parsed = rows.withColumn("_all", wide_array(numbers)).withColumn("_numbers", F.explode(F.array("_all")))
             numbers = [F.get("_numbers", index) for index in range(len(columns))]
         typed = {name: number.alias(name + suffix) for name, number in zip(columns, numbers)}
         return parsed.select(*[typed.get(name, name) for name in rows.columns])
@@ -38,8 +33,7 @@ def cast_integers(rows: DataFrame, columns: Sequence[str], suffix: str = "", dat
 
 def name_bad_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `bad_columns`: those of `columns` that `cast_integers` would make null, joined by commas."""
-    names = constant_array(columns, "string")
-    bad = F.zip_with(_texts(columns), names, lambda text, name: F.when(_integer(text, "int").isNull(), name))
+    bad = wide_array([F.when(F.isnull(_integer(name, "int")), name) for name in columns])
     with session_settings(rows.sparkSession, _LENIENT_CASTS):
         return rows.withColumn("bad_columns", F.concat_ws(",", bad))
 
@@ -58,9 +52,7 @@ def any_missing(columns: Sequence[str]) -> Column:
     return F.exists(F.array(*columns), lambda number: number.isNull())
 
 
-def _texts(columns: Sequence[str]) -> Column:
-    return F.array(*columns).cast("array<string>")
-
-
-def _integer(text: Column, data_type: str) -> Column:
-    return F.when(~text.contains(_DELETE), text.cast(data_type))
+def _integer(column: str, data_type: str) -> Column:
+    """The lenient cast, except that it would also trim the control character U+007F as padding."""
+    text = f"string(`{column}`)"
+    return F.expr(f"if(contains({text}, chr(127)), NULL, CAST({text} AS {data_type}))")

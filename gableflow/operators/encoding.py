@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow import storage
-from gableflow.functions.arrays import constant_array, constant_map
+from gableflow.functions.arrays import constant_array, constant_map, wide_array
 from gableflow.operators.counting import count_by
 from gableflow.operators.joins import lookup
 from gableflow.operators.ranking import number_within
@@ -20,12 +19,10 @@ MISSING_LEVEL = "NA"
 INLINE_LEVELS = 256
 UNSEEN = -1
 
-_SPAN_TYPE = "struct<start:int,slots:int>"
-
 
 def level_of(column: str) -> Column:
-    """A column's level: its exact text, with null counting as `NA`."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(MISSING_LEVEL))
+    """A text column's level: its exact text, with null counting as `NA`."""
+    return F.coalesce(column, F.lit(MISSING_LEVEL))
 
 
 def level_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -89,48 +86,38 @@ class Vocabulary:
 
     def index(self, rows: DataFrame) -> DataFrame:
         """Add `level_indices`: the index of the row's level in each column, or `UNSEEN`."""
-        frequent = [
-            constant_map({level: index for index, level in enumerate(head)}, "string", "int")
-            for head in self.frequent.values()
-        ]
-        indices = F.zip_with(
-            F.array(*frequent),
-            F.array(*self.columns),
-            lambda known, text: F.coalesce(known[F.coalesce(text, F.lit(MISSING_LEVEL))], F.lit(UNSEEN)),
-        )
-        long_tailed = [name for name, size in self.sizes.items() if size > len(self.frequent[name])]
-        if not long_tailed:
-            return rows.withColumn("level_indices", indices)
-
-        joined = reduce(self._join_level_index, long_tailed, rows)
-        from_joins = F.array(*[f"_{name}_index" if name in long_tailed else F.lit(None) for name in self.columns])
-        indices = F.zip_with(from_joins, indices, lambda found, inline: F.coalesce(found, inline))
-        return joined.select(*rows.columns, indices.alias("level_indices"))
+        joined, indices = rows, []
+        for name, head in self.frequent.items():
+            if len(head) == self.sizes[name]:
+                indices.append(F.array_position(constant_array(head, "string"), level_of(name)) - 1)
+            else:
+                joined = self._join_level_index(joined, name)
+                indices.append(F.coalesce(f"_{name}_index", F.lit(UNSEEN)))
+        return joined.select(*rows.columns, wide_array(indices).cast("array<int>").alias("level_indices"))
 
     def hot_positions(self, first_position: int = 0) -> Column:
         """The slots that an indexed row sets, in rising order. The columns' slots lie end to end."""
-
-        def slot(index: Column, span: Column) -> Column:
-            return F.when((index != UNSEEN) & (index < span["slots"]), span["start"] + index)
-
-        spans = constant_array(self._spans(first_position).values(), _SPAN_TYPE)
-        return F.array_compact(F.zip_with("level_indices", spans, slot))
+        slots = []
+        for column, (start, count) in enumerate(zip(self._starts(first_position), self.slot_counts)):
+            index = f"level_indices[{column}]"
+            slots.append(F.expr(f"if({index} != {UNSEEN} AND {index} < {count}, {start} + {index}, -1)"))
+        return F.array_remove(wide_array(slots), -1)
 
     def slots(self, first_position: int = 0) -> DataFrame:
         """The `position`, `column_name` and `level` of every one-hot slot."""
+        start, count = (
+            constant_map(dict(zip(self.columns, numbers)), "string", "int")[F.col("column_name")]
+            for numbers in (self._starts(first_position), self.slot_counts)
+        )
         index = F.col("level_index")
-        span = constant_map(self._spans(first_position), "string", _SPAN_TYPE)[F.col("column_name")]
-        with_slot = self.levels.where(index < span["slots"])
-        return with_slot.select((span["start"] + index).alias("position"), "column_name", "level")
+        return self.levels.where(index < count).select((start + index).alias("position"), "column_name", "level")
 
     def unseen_levels(self, rows: DataFrame) -> DataFrame:
         """The `column_name`, `level` and `row_count` of each level of `rows` that the vocabulary lacks."""
         return level_counts(rows, self.columns).join(self.levels, ["column_name", "level"], "left_anti")
 
-    def _spans(self, first_position: int) -> dict[str, dict[str, int]]:
-        starts = accumulate(self.slot_counts, initial=first_position)
-        spans = ({"start": start, "slots": slots} for start, slots in zip(starts, self.slot_counts))
-        return dict(zip(self.columns, spans))
+    def _starts(self, first_position: int) -> list[int]:
+        return list(accumulate(self.slot_counts[:-1], initial=first_position))
 
     def _join_level_index(self, rows: DataFrame, name: str) -> DataFrame:
         known = self.levels.where(F.col("column_name") == name).select(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow import storage
-from gableflow.functions.arrays import constant_array, sparse_vector
+from gableflow.functions.arrays import constant_array, sparse_vector, wide_array
 from gableflow.functions.numbers import bucket_number
 from gableflow.operators.cleaning import complete_rows
 from gableflow.operators.encoding import UNSEEN, Vocabulary
@@ -92,18 +92,18 @@ class FeatureSpace:
         Rows that lack a number are skipped.
         """
         dense = self.dense_values()
-        positions = F.concat(
-            constant_array(self.numeric_positions, "int"), "hot_positions", constant_array(self.bucket_positions, "int")
-        )
+
+        def non_zero(positions: range) -> Column:
+            return wide_array([F.when(dense[position] != 0, position).otherwise(-1) for position in positions])
+
+        positions = F.concat(non_zero(self.numeric_positions), "hot_positions", non_zero(self.bucket_positions))
         values = F.concat(
             F.array(*[dense[position] for position in self.numeric_positions]),
             F.array_repeat(F.lit(1.0), F.size("hot_positions")),
             F.array(*[dense[position] for position in self.bucket_positions]),
         )
-        return complete_rows(encoded, self.numeric).withColumn("_values", values).select(
-            *encoded.columns,
-            F.filter(positions, lambda _, index: F.get("_values", index) != 0).alias("feature_positions"),
-            F.array_remove("_values", 0.0).alias("feature_values"),
+        return complete_rows(encoded, self.numeric).withColumns(
+            {"feature_positions": F.array_remove(positions, -1), "feature_values": F.array_remove(values, 0.0)}
         )
 
     def vector(self) -> Column:

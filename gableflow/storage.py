@@ -86,6 +86,8 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     files, location = _locate(spark, path)
+    if not files.exists(location):
+        raise FileNotFoundError(path)
     stream = files.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -56,7 +56,10 @@ def test_the_feature_table_records_what_each_position_means(spark, sales, odd_di
 def test_streamed_houses_are_priced_once_and_by_one_model(spark, tmp_path, output, run):
     land(tmp_path / "sales", HEADER, *sale_lines(range(40)))
     model, houses = str(tmp_path / "model"), str(tmp_path / "houses")
-    train_price_model(read_houses(spark, str(tmp_path / "sales")), "baseline", model)
+    for folder in (model, f"{model}-2"):
+        train_price_model(read_houses(spark, str(tmp_path / "sales")), "baseline", folder)
+    with pytest.raises(FileNotFoundError):
+        scoring.start_pricing(spark, houses, f"{model}-mistyped", output, run)
 
     land(tmp_path / "houses", HEADER, "1,1,100,1,1,", "2,NA,100,1,1,")
     scoring.start_pricing(spark, houses, model, output, run).wait()
