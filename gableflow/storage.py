@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root, so that it means the same on every machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     files, location = _locate(spark, path)
     return files.isFile(location)
