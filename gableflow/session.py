@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -13,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-_settings_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,18 +25,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply SQL settings inside the block and put the caller's values back afterwards."""
-    with _settings_lock:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
                 spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
 
 
 def parse_size(text: str) -> int:

@@ -15,6 +15,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gableflow.session import session_settings
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -139,8 +141,13 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, so that reuse survives the loss of any executor."""
-    return write_table(rows, f"{work_folder(rows.sparkSession, 'table')}/rows")
+    """Compute `rows` once into shared storage, so that reuse survives the loss of any executor.
+
+    The shuffle files that led to the table are freed at once instead of at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
+        return write_table(rows, f"{work_folder(spark, 'table')}/rows")
 
 
 @contextmanager
