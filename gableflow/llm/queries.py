@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow.llm.byte_bpe import ByteBpe
+from gableflow.llm.embedding_dedup import EmbeddingDedup
+from gableflow.llm.line_dedup import LineDedup
 from gableflow.llm.packing import cut_pieces, pack_pieces
+from gableflow.llm.simhash import simhash_groups
 from gableflow.llm.token_store import read_token_store, write_token_store
 from gableflow.llm.tokenizing import id_bytes, tokenizer_file
+from gableflow.llm.toxicity import score_documents, train_toxicity
 from gableflow.sources.parquet import read_table
 from gableflow.sources.partitioning import spread
 from gableflow.storage import work_folder
@@ -22,6 +26,27 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that are within two edits of an earlier line, and what it lost."""
+    return LineDedup().report(read_documents(spark, data_dir))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and its group when fingerprints link within two bits."""
+    return simhash_groups(read_documents(spark, data_dir), shingle_words=3, radius=2)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group among the vectors of its label, at a cosine of 0.93 or more."""
+    return EmbeddingDedup(min_cosine=0.93).groups(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the toxicity network on labels that are not held out, then score every document."""
+    model = train_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return score_documents(read_documents(spark, data_dir), model)
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of both and the characters that its tokens cover."""
     codec = ByteBpe(spark, tokenizer_file(BYTE_RANKS))
