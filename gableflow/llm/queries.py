@@ -9,6 +9,8 @@ from gableflow.llm.byte_bpe import ByteBpe
 from gableflow.llm.embedding_dedup import EmbeddingDedup
 from gableflow.llm.line_dedup import LineDedup
 from gableflow.llm.packing import cut_pieces, pack_pieces
+from gableflow.llm.pii import RULES, find_personal_data, format_spans
+from gableflow.llm.quality import QualityRules
 from gableflow.llm.simhash import simhash_groups
 from gableflow.llm.token_store import read_token_store, write_token_store
 from gableflow.llm.tokenizing import id_bytes, tokenizer_file
@@ -47,6 +49,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(read_documents(spark, data_dir), model)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the rules' matches counted by kind and digested, and all spans, the tagger's included."""
+    ruled = F.filter("spans", lambda span: span.by_rule)
+    counts = [(F.size(ruled) - F.size(F.array_remove(ruled.kind, kind))).cast("long") for kind in RULES]
+    return find_personal_data(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count.alias(f"n_{kind}") for kind, count in zip(RULES, counts)),
+        F.sha2(format_spans(ruled), 256).alias("base_sha256"),
+        format_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, and whether it passes the base rules and its language's and source's thresholds."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    report = QualityRules().report(read_documents(spark, data_dir))
+    return report.select("doc_id", *counts, "base_failed", "kept", "failed_signals")
+
+
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with digests of both and the characters that its tokens cover."""
     codec = ByteBpe(spark, tokenizer_file(BYTE_RANKS))
