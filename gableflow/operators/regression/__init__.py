@@ -2,5 +2,5 @@
 
 One scan reduces the rows to their means and covariances (`moments`). Any number of exact fits and their
 errors then follow from that summary (`solvers`), which is what makes cross-validation, feature selection and
-backtests cost one scan each. Feature sets too wide for a covariance matrix go to MLlib (`training`).
+backtests cost one scan each. Feature sets too wide for a covariance matrix keep only its non-zero cells (`sparse`).
 """

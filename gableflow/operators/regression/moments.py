@@ -20,7 +20,6 @@ from gableflow.session import parallelism
 
 # Up to this many features, one built-in aggregate per pair of columns beats a matrix product in Python.
 _MAX_BUILT_IN_WIDTH = 5
-_TASKS_PER_CORE = 4
 _MERGE_FAN_IN = 64
 _MAX_CELLS_COLLECTED_PER_PART = 100_000
 
@@ -74,7 +73,7 @@ class Moments:
     @property
     def deviation(self) -> np.ndarray:
         """The population standard deviation of each column."""
-        return np.sqrt(np.diag(self.scatter) / max(self.count, 1))
+        return np.sqrt(self.scatter.diagonal() / max(self.count, 1))
 
     def correlation(self, first: int, second: int) -> float | None:
         """Pearson's coefficient of two columns; None if either is constant."""
@@ -121,8 +120,9 @@ def _summarise_in_tasks(rows: DataFrame, slot_counts: Sequence[int], positions:
     def merge(batches: Batches) -> Batches:
         return _pack(_add_by_part(_unpack(batches)), part_type)
 
-    tasks = _TASKS_PER_CORE * parallelism(rows.sparkSession)
-    summaries = rows.coalesce(tasks).mapInArrow(summarise, schema)
+    # Merges stream their input, so the tree needs only the scan's rough number of tasks.
+    tasks = max(parallelism(rows.sparkSession), len(rows.inputFiles()))
+    summaries = rows.mapInArrow(summarise, schema)
     while tasks > 1 and tasks * len(positions) ** 2 > _MAX_CELLS_COLLECTED_PER_PART:
         tasks = math.ceil(tasks / _MERGE_FAN_IN)
         gathered = summaries.withColumn("task", F.spark_partition_id()).repartition(tasks, "task")
@@ -134,10 +134,11 @@ def _summarise_batches(batches: Batches, slot_counts: Sequence[int]) -> Iterator
     for batch in batches:
         for part in pc.unique(batch["part"]):
             rows = batch.filter(pc.equal(batch["part"], part))
-            yield part.as_py(), Moments.of_rows(_matrix(rows["numbers"]), _matrix(rows["level_indices"]), slot_counts)
+            numbers, level_indices = as_matrix(rows["numbers"]), as_matrix(rows["level_indices"])
+            yield part.as_py(), Moments.of_rows(numbers, level_indices, slot_counts)
 
 
-def _matrix(equal_lists: pa.ListArray) -> np.ndarray:
+def as_matrix(equal_lists: pa.ListArray) -> np.ndarray:
     return equal_lists.flatten().to_numpy().reshape(len(equal_lists), -1)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -17,6 +18,8 @@ from gableflow.operators.regression.moments import Moments
 # Directions in which standardised features vary less than this are rounding noise of exact collinearity.
 _NOISE = 1e-13
 _TIE = 1e-10
+_SOLVED_EXACTLY = 1024
+_RESIDUAL_TOLERANCE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,7 @@ class Weights:
         if not rows.count:
             return None
         residual = np.append(-self.coefficients, 1.0)
-        variance = residual @ rows.scatter @ residual / rows.count
+        variance = residual @ (rows.scatter @ residual) / rows.count
         rounding_error = np.finfo(float).eps * (np.abs(residual) @ rows.deviation) ** 2
         return math.sqrt((variance if variance > rounding_error else 0.0) + self.mean_error(rows) ** 2)
 
@@ -49,9 +52,25 @@ class _Standardised:
         self._rows = rows
         self._positions = chosen[deviation[chosen] > 0]
         self._scale = deviation[self._positions]
-        covariance = rows.scatter[np.ix_(self._positions, self._positions)] / rows.count
-        self.correlations = covariance / np.outer(self._scale, self._scale)
-        self.target = rows.scatter[self._positions, -1] / rows.count / self._scale
+        with_label = rows.scatter @ np.append(np.zeros(len(deviation)), 1.0)
+        self.target = with_label[self._positions] / rows.count / self._scale
+
+    @cached_property
+    def correlations(self) -> np.ndarray:
+        return self.block(np.arange(len(self.target)))
+
+    def block(self, chosen: np.ndarray) -> np.ndarray:
+        positions, scale = self._positions[chosen], self._scale[chosen]
+        return self._rows.scatter[np.ix_(positions, positions)] / self._rows.count / np.outer(scale, scale)
+
+    def multiply(self, vector: np.ndarray) -> np.ndarray:
+        """`correlations @ vector`, without forming the matrix."""
+        product = self._rows.scatter @ np.append(self.weights(vector).coefficients, 0.0)
+        return product[self._positions] / self._rows.count / self._scale
+
+    def most_varying(self, count: int) -> np.ndarray:
+        """The numbers and the commonest levels, among which nearly all collinearity lies."""
+        return np.argsort(-self._scale, kind="stable")[:count]
 
     def weights(self, solution: np.ndarray) -> Weights:
         coefficients = np.zeros(len(self._rows.mean) - 1)
@@ -82,6 +101,42 @@ def ridge(rows: Moments, penalty: float, positions: Sequence[int] | None = None)
     return problem.weights(np.linalg.solve(problem.correlations + shrinkage, problem.target))
 
 
+def solve_by_products(
+    rows: Moments, penalty: float, positions: Sequence[int] | None = None, max_iterations: int = 100_000
+) -> Weights | None:
+    """The minimum of `ridge`, or without a penalty a best fit, from products with the moments alone.
+
+    Conjugate gradients, preconditioned by an exact solve for the most varying features, run until the normal
+    equations hold to about rounding. Raises ArithmeticError if they do not, rather than return another model.
+    """
+    if not rows.count or (penalty and not rows.deviation[-1]):
+        return None
+    problem = _Standardised(rows, positions)
+    shrinkage = penalty / rows.deviation[-1] if penalty else 0.0
+    head = problem.most_varying(_SOLVED_EXACTLY)
+    variances, directions = np.linalg.eigh(problem.block(head))
+    # Without a penalty, exactly collinear directions hold nothing but noise, which must not be magnified.
+    variances = np.where(variances + shrinkage > _NOISE * variances.max(initial=0), variances + shrinkage, 1.0)
+
+    enough = (np.finfo(float).eps if penalty else _NOISE) * np.linalg.norm(problem.target)
+    solution, direction, residual, size = np.zeros(len(problem.target)), 0.0, problem.target, 1.0
+    for _ in range(max_iterations):
+        if np.linalg.norm(residual) <= enough:
+            break
+        guess = residual.copy()
+        guess[head] = directions @ (residual[head] @ directions / variances)
+        previous, size = size, residual @ guess
+        direction = guess + size / previous * direction
+        response = problem.multiply(direction) + shrinkage * direction
+        step = size / (direction @ response)
+        solution, residual = solution + step * direction, residual - step * response
+    # The running residual drifts from the true one by rounding, so the result is checked afresh.
+    error = np.linalg.norm(problem.target - problem.multiply(solution) - shrinkage * solution)
+    if not error <= _RESIDUAL_TOLERANCE * np.linalg.norm(problem.target):
+        raise ArithmeticError(f"the fit did not converge: its equations are still off by {error:.3g}")
+    return problem.weights(solution)
+
+
 def lasso(rows: Moments, penalty: float) -> Weights | None:
     """Minimise half the mean squared error + penalty * sum(|coefficient| * sd(feature)). None without rows.
 
@@ -132,7 +187,7 @@ def descend(rows: Moments, max_iterations: int, tolerance: float) -> Iterator[We
     error = weights.rmse(rows)
     yield weights
     for _ in range(max_iterations):
-        response = problem.correlations @ direction
+        response = problem.multiply(direction)
         size, curvature = residual @ residual, direction @ response
         if size <= tolerance**2 * (problem.target @ problem.target) or curvature <= 0:
             return

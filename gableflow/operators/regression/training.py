@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import math
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from gableflow import storage
-from gableflow.functions.arrays import constant_array
 from gableflow.operators.features import FeatureSpace
 from gableflow.operators.regression import solvers
 from gableflow.operators.regression.moments import Moments, collect_moments
 from gableflow.operators.regression.solvers import Weights
+from gableflow.operators.regression.sparse import CrossProducts
 from gableflow.operators.splitting import TEST, TRAIN
 
 # A covariance matrix of this width takes 32 MB, and every task holds one for each part.
@@ -26,30 +21,42 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-7
 
 
-class TrainingSet(Protocol):
-    def count(self, parts: Collection) -> int:
-        """The number of rows in `parts`."""
+class TrainingSet(ABC):
+    """Each part's summary from one scan. No fit or evaluation reads the rows again."""
+
+    @abstractmethod
+    def moments(self, parts: Collection) -> Moments:
+        """The summary of all rows in `parts`."""
 
+    @abstractmethod
     def fit(self, parts: Collection, ridge: float = 0.0, positions: Sequence[int] | None = None) -> Weights | None:
         """Least squares on `parts`, optionally with a ridge penalty or on some features only.
 
         None if there are no rows or, under a penalty, if the label does not vary.
         """
 
+    def count(self, parts: Collection) -> int:
+        return self.moments(parts).count
+
     def fit_iteratively(self, parts: Collection, max_iterations: int) -> tuple[Weights | None, list[float]]:
         """Descend from the mean label; return the final weights and the RMSE before and after each step."""
+        rows, weights, errors = self.moments(parts), None, []
+        for weights in solvers.descend(rows, max_iterations, TOLERANCE) if rows.count else []:
+            errors.append(weights.rmse(rows))
+        return weights, errors
 
     def rmse(self, weights: Weights | None, parts: Collection) -> float | None:
         """The root mean squared error on `parts`; None without rows or weights."""
+        return weights.rmse(self.moments(parts)) if weights else None
 
 
 def training_set(
     encoded: DataFrame, space: FeatureSpace, label: str, part: Column, max_summary_width: int = MAX_SUMMARY_WIDTH
 ) -> TrainingSet:
-    """Prepare encoded rows that have all features and a label, in the way that suits their width."""
+    """Prepare encoded rows that have all features and a label, with the summary that suits their width."""
     if space.width <= max_summary_width:
         return SummarisedRows(encoded, space, label, part)
-    return StoredVectors(encoded, space, label, part)
+    return SparseRows(encoded, space, label, part)
 
 
 class Holdout(NamedTuple):
@@ -69,8 +76,8 @@ def evaluate(
     return Holdout(data.count(train), data.count(test), data.rmse(weights, train), data.rmse(weights, test))
 
 
-class SummarisedRows:
-    """A training set held as each part's moments. Fits are exact and never read the rows again."""
+class SummarisedRows(TrainingSet):
+    """A training set held as each part's full covariance matrix."""
 
     def __init__(self, encoded: DataFrame, space: FeatureSpace, label: str, part: Column):
         self._by_part = collect_moments(encoded, space, label, part)
@@ -83,79 +90,19 @@ class SummarisedRows:
     def moments(self, parts: Collection) -> Moments:
         return sum((self._by_part[part] for part in parts if part in self._by_part), self._nothing)
 
-    def count(self, parts: Collection) -> int:
-        return sum(self._by_part[part].count for part in parts if part in self._by_part)
-
     def fit(self, parts: Collection, ridge: float = 0.0, positions: Sequence[int] | None = None) -> Weights | None:
         rows = self.moments(parts)
         return solvers.ridge(rows, ridge, positions) if ridge else solvers.least_squares(rows, positions)
 
-    def fit_iteratively(self, parts: Collection, max_iterations: int) -> tuple[Weights | None, list[float]]:
-        rows = self.moments(parts)
-        if not rows.count:
-            return None, []
-        path = list(solvers.descend(rows, max_iterations, TOLERANCE))
-        return path[-1], [weights.rmse(rows) for weights in path]
-
-    def rmse(self, weights: Weights | None, parts: Collection) -> float | None:
-        return weights.rmse(self.moments(parts)) if weights else None
 
-
-class StoredVectors:
-    """A training set held as a table of sparse vectors and fitted by MLlib's L-BFGS, for any width."""
+class SparseRows(TrainingSet):
+    """A training set held as each part's non-zero cross products. It solves the same equations."""
 
     def __init__(self, encoded: DataFrame, space: FeatureSpace, label: str, part: Column):
-        vectors = space.assemble(encoded).select(
-            part.alias("part"), F.col(label).cast("double").alias("label"), "feature_positions", "feature_values"
-        )
-        self._space = space
-        self._rows = storage.materialize(vectors.withColumn("features", space.vector()))
+        self._products = CrossProducts.collect(encoded, space, label, part)
 
-    def count(self, parts: Collection) -> int:
-        return self._select(parts).count()
+    def moments(self, parts: Collection) -> Moments:
+        return self._products.moments(parts)
 
     def fit(self, parts: Collection, ridge: float = 0.0, positions: Sequence[int] | None = None) -> Weights | None:
-        rows = self._select(parts)
-        count, deviation = self._label_spread(rows)
-        if not count or (ridge and not deviation):
-            return None
-        # L-BFGS standardises with sample deviations, whereas the penalty is defined with population ones.
-        ridge *= math.sqrt(1 - 1 / count)
-        if positions is not None:
-            slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=list(positions))
-            rows = slicer.transform(rows.withColumnRenamed("features", "all_features"))
-        return self._weights(self._train(rows, ridge, MAX_ITERATIONS), positions)
-
-    def fit_iteratively(self, parts: Collection, max_iterations: int) -> tuple[Weights | None, list[float]]:
-        rows = self._select(parts)
-        count, deviation = self._label_spread(rows)
-        if not count:
-            return None, []
-        model = self._train(rows, 0.0, max_iterations)
-        # The objective is proportional to the squared error, and it starts at the label's variance.
-        first, *later = model.summary.objectiveHistory
-        return self._weights(model), [deviation, *[deviation * math.sqrt(loss / first) for loss in later]]
-
-    def rmse(self, weights: Weights | None, parts: Collection) -> float | None:
-        if weights is None:
-            return None
-        coefficients = constant_array(weights.coefficients, "double")
-        terms = F.zip_with("feature_positions", "feature_values", lambda at, value: F.get(coefficients, at) * value)
-        error = F.col("label") - F.aggregate(terms, F.lit(weights.intercept), lambda total, term: total + term)
-        return self._select(parts).agg(F.sqrt(F.avg(F.pow(error, 2)))).first()[0]
-
-    def _select(self, parts: Collection) -> DataFrame:
-        return self._rows.where(F.col("part").isin(list(parts)))
-
-    def _weights(self, model: LinearRegressionModel, positions: Sequence[int] | None = None) -> Weights:
-        coefficients = np.zeros(self._space.width)
-        coefficients[slice(None) if positions is None else list(positions)] = model.coefficients.toArray()
-        return Weights(model.intercept, coefficients)
-
-    @staticmethod
-    def _label_spread(rows: DataFrame) -> tuple[int, float | None]:
-        return tuple(rows.agg(F.count("*"), F.stddev_pop("label")).first())
-
-    @staticmethod
-    def _train(rows: DataFrame, ridge: float, max_iterations: int) -> LinearRegressionModel:
-        return LinearRegression(solver="l-bfgs", regParam=ridge, maxIter=max_iterations, tol=TOLERANCE**2).fit(rows)
+        return solvers.solve_by_products(self.moments(parts), ridge, positions)

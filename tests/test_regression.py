@@ -11,7 +11,7 @@ from gableflow.operators.features import FeatureSpace
 from gableflow.operators.regression import solvers
 from gableflow.operators.regression.model import LinearModel, error_aggregates
 from gableflow.operators.regression.moments import Moments
-from gableflow.operators.regression.training import StoredVectors, SummarisedRows, evaluate, training_set
+from gableflow.operators.regression.training import SparseRows, SummarisedRows, evaluate, training_set
 from gableflow.operators.scaling import Ranges
 from gableflow.operators.splitting import TEST, TRAIN, keyed_split
 
@@ -119,7 +119,7 @@ def test_fits_equal_mllibs(rows, space, summarised, penalty, l1_share):
 
 def test_feature_sets_too_wide_to_summarise_get_the_same_fits(rows, space, summarised):
     stored = training_set(space.encode(rows), space, "label", keyed_split("id"), max_summary_width=3)
-    assert isinstance(stored, StoredVectors)
+    assert isinstance(stored, SparseRows)
     for options in ({}, {"ridge": 0.3, "positions": [4, 0, 1]}):
         weights, expected = stored.fit([TRAIN], **options), summarised.fit([TRAIN], **options)
         assert weights.coefficients == pytest.approx(expected.coefficients, abs=1e-5)
@@ -130,6 +130,33 @@ def test_feature_sets_too_wide_to_summarise_get_the_same_fits(rows, space, summa
     assert stored.fit(["no such part"]) is None
 
 
+def test_thousands_of_collinear_features_get_the_exact_fit_from_one_scan(spark, random):
+    street, agent, rooms = random.integers(1900, size=7000), random.integers(250, size=7000), random.integers(9, size=7000)
+    levels = {"street": street, "district": street // 50, "agent": agent}
+    numbers = {"lower": 90 * rooms, "upper": random.integers(900, size=7000)}
+    numbers["both"] = numbers["lower"] + numbers["upper"]
+    price = 80 * numbers["both"] + 40 * street + 9000 * random.normal(size=7000)
+    frame = pd.DataFrame({**numbers, **levels, "price": price}).astype(dict.fromkeys(levels, str))
+    houses = spark.createDataFrame(frame)
+    space = FeatureSpace(list(numbers), Vocabulary.fit(houses, list(levels)))
+    data = training_set(space.encode(houses), space, "price", F.col("upper") % 3)
+    assert space.width > 2048
+
+    terms = [row.term for row in space.layout(spark).orderBy("position").collect()]
+    features = pd.get_dummies(frame, prefix_sep="=")[terms].to_numpy(float)
+    standard = (features - features.mean(axis=0)) / features.std(axis=0)
+    system = standard.T @ standard / 7000 + 0.3 / price.std() * np.eye(space.width)
+    expected = np.linalg.solve(system, standard.T @ (price - price.mean()) / 7000) / features.std(axis=0)
+
+    jobs_before = max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    assert data.fit([0, 1, 2], ridge=0.3).coefficients == pytest.approx(expected, rel=1e-6)
+    plain = data.fit([0, 1, 2])
+    assert np.abs((price - plain.intercept - features @ plain.coefficients) @ standard / 7000).max() < 1e-6
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup()) == jobs_before
+    with pytest.raises(ArithmeticError):
+        solvers.solve_by_products(data.moments([0, 1]), 0.3, max_iterations=2)
+
+
 def test_a_deep_merge_tree_gives_the_same_moments(rows, space, summarised, monkeypatch):
     monkeypatch.setattr("gableflow.operators.regression.moments._MERGE_FAN_IN", 3)
     monkeypatch.setattr("gableflow.operators.regression.moments._MAX_CELLS_COLLECTED_PER_PART", 0)
