@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gableflow.functions.arrays import wide_array
-from gableflow.session import session_settings
 
-# Spark's non-ANSI cast is the lenient rule, and a cast keeps the mode under which it was resolved.
-_LENIENT_CASTS = {"spark.sql.ansi.enabled": False}
+_WITH_FRACTION = r"\A[\x00-\x20]*([+-]?)([0-9]*)\.[0-9]*[\x00-\x20]*\z"
 _MAX_SEPARATE_CASTS = 8
 
 
@@ -22,20 +20,18 @@ def cast_integers(rows: DataFrame, columns: Sequence[str], suffix: str = "", dat
     `1e3`, `1,200`, non-ASCII digits) and numbers outside `data_type` give null.
     """
     parsed, numbers = rows, [_integer(name, data_type) for name in columns]
-    with session_settings(rows.sparkSession, _LENIENT_CASTS):
-        if len(columns) > _MAX_SEPARATE_CASTS:
-            # Expanding a one-element array stops later filters from each computing all numbers again.
-            parsed = rows.withColumn("_all", wide_array(numbers)).withColumn("_numbers", F.explode(F.array("_all")))
-            numbers = [F.get("_numbers", index) for index in range(len(columns))]
-        typed = {name: number.alias(name + suffix) for name, number in zip(columns, numbers)}
-        return parsed.select(*[typed.get(name, name) for name in rows.columns])
+    if len(columns) > _MAX_SEPARATE_CASTS:
+        # Expanding a one-element array stops later filters from each computing all numbers again.
+        parsed = rows.withColumn("_all", wide_array(numbers)).withColumn("_numbers", F.explode(F.array("_all")))
+        numbers = [F.get("_numbers", index) for index in range(len(columns))]
+    typed = {name: number.alias(name + suffix) for name, number in zip(columns, numbers)}
+    return parsed.select(*[typed.get(name, name) for name in rows.columns])
 
 
 def name_bad_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `bad_columns`: those of `columns` that `cast_integers` would make null, joined by commas."""
     bad = wide_array([F.when(F.isnull(_integer(name, "int")), name) for name in columns])
-    with session_settings(rows.sparkSession, _LENIENT_CASTS):
-        return rows.withColumn("bad_columns", F.concat_ws(",", bad))
+    return rows.withColumn("bad_columns", F.concat_ws(",", bad))
 
 
 def complete_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,6 +49,11 @@ def any_missing(columns: Sequence[str]) -> Column:
 
 
 def _integer(column: str, data_type: str) -> Column:
-    """The lenient cast, except that it would also trim the control character U+007F as padding."""
+    """`try_cast` after cutting any fraction.
+
+    A cast that fails is slow, so text such as `NA` never reaches it. Nor does U+007F, which it would trim.
+    """
     text = f"string(`{column}`)"
-    return F.expr(f"if(contains({text}, chr(127)), NULL, CAST({text} AS {data_type}))")
+    whole = f"if(contains({text}, '.'), regexp_replace({text}, r'{_WITH_FRACTION}', r'$1\\0$2'), {text})"
+    hopeless = f"{text} > ':' OR contains({text}, chr(127))"
+    return F.expr(f"if({hopeless}, NULL, try_cast({whole} AS {data_type}))")
