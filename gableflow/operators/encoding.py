@@ -37,7 +37,7 @@ class Vocabulary:
 
     `levels` is a distributed table of `column_name`, `level`, `level_index` and `row_count`. Only each
     column's size and its most frequent levels are held in memory. A column that has no other levels is
-    indexed by an expression, and one with a longer tail by a join to the table.
+    indexed by an expression, and all those with a longer tail by one join to the table.
 
     In the one-hot encoding a column with n levels has n - 1 slots, and its last level sets none.
     """
@@ -50,7 +50,7 @@ class Vocabulary:
     def fit(cls, rows: DataFrame, columns: Sequence[str], inline_levels: int = INLINE_LEVELS) -> Vocabulary:
         counts = storage.materialize(level_counts(rows, columns))
         numbered = number_within(counts, "column_name", [F.desc("row_count"), F.asc("level")], "level_index")
-        levels = numbered.select("column_name", "level", "level_index", "row_count")
+        levels = storage.materialize(numbered.select("column_name", "level", "level_index", "row_count"))
         return cls._from_levels(levels, columns, inline_levels)
 
     @classmethod
@@ -86,13 +86,16 @@ class Vocabulary:
 
     def index(self, rows: DataFrame) -> DataFrame:
         """Add `level_indices`: the index of the row's level in each column, or `UNSEEN`."""
-        joined, indices = rows, []
-        for name, head in self.frequent.items():
-            if len(head) == self.sizes[name]:
-                indices.append(F.array_position(constant_array(head, "string"), level_of(name)) - 1)
-            else:
-                joined = self._join_level_index(joined, name)
-                indices.append(F.coalesce(f"_{name}_index", F.lit(UNSEEN)))
+        long = [name for name, head in self.frequent.items() if len(head) < self.sizes[name]]
+        joined = rows
+        if long:
+            joined = self._join_in_turn(rows, long) if rows.isStreaming else self._join_at_once(rows, long)
+        indices = [
+            F.coalesce(f"_{name}_index", F.lit(UNSEEN))
+            if name in long
+            else F.array_position(constant_array(head, "string"), level_of(name)) - 1
+            for name, head in self.frequent.items()
+        ]
         return joined.select(*rows.columns, wide_array(indices).cast("array<int>").alias("level_indices"))
 
     def hot_positions(self, first_position: int = 0) -> Column:
@@ -119,9 +122,22 @@ class Vocabulary:
     def _starts(self, first_position: int) -> list[int]:
         return list(accumulate(self.slot_counts[:-1], initial=first_position))
 
-    def _join_level_index(self, rows: DataFrame, name: str) -> DataFrame:
-        known = self.levels.where(F.col("column_name") == name).select(
-            F.col("level").alias("_known_level"), F.col("level_index").alias(f"_{name}_index")
+    def _join_at_once(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Stack the columns, look all levels up together and regroup. Row numbers are stored to outlast retries."""
+        numbered = storage.materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        stacked = numbered.unpivot("_row", list(names), "_column", "_text").withColumn("_level", level_of("_text"))
+        found = lookup(stacked, self.levels.drop("row_count"), {"_column": "column_name", "_level": "level"}, "left")
+        indices = found.groupBy("_row").agg(
+            *(F.max(F.when(F.col("_column") == name, F.col("level_index"))).alias(f"_{name}_index") for name in names)
         )
-        joined = lookup(rows.withColumn("_level", level_of(name)), known, {"_level": "_known_level"}, "left")
-        return joined.drop("_level", "_known_level")
+        return numbered.join(indices, "_row")
+
+    def _join_in_turn(self, stream: DataFrame, names: Sequence[str]) -> DataFrame:
+        """A stream cannot be regrouped without state, so it takes one join per column."""
+        for name in names:
+            known = self.levels.where(F.col("column_name") == name).select(
+                F.col("level").alias("_known_level"), F.col("level_index").alias(f"_{name}_index")
+            )
+            stream = lookup(stream.withColumn("_level", level_of(name)), known, {"_level": "_known_level"}, "left")
+            stream = stream.drop("_level", "_known_level")
+        return stream

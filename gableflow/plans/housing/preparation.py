@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gableflow import storage
 from gableflow.operators.cleaning import cast_integers, complete_rows, name_bad_columns
 from gableflow.operators.encoding import Vocabulary
+from gableflow.operators.imputing import Medians
 from gableflow.operators.scaling import Ranges
-from gableflow.operators.splitting import write_random_split
+from gableflow.operators.splitting import TRAIN, keyed_split, write_random_split
 from gableflow.plans.housing.recipes import RECIPES
 from gableflow.plans.housing.sales import AREAS, CATEGORICAL, ID, NUMERIC, PRICE, typed
 from gableflow.sources.partitioning import spread
@@ -46,6 +47,19 @@ def scale_houses(houses: DataFrame, ranges: str) -> DataFrame:
     return complete.select(ID, *_scaled_columns(fitted), fitted.outside_count().alias("out_of_range"))
 
 
+def fill_sales(sales: DataFrame, medians: str) -> DataFrame:
+    """Fill the sales' unknown numbers with medians of the training sales, and save those in the folder `medians`."""
+    Medians.fit(typed(sales.where(keyed_split(ID) == TRAIN), NUMERIC), NUMERIC).save(sales.sparkSession, medians)
+    return fill_houses(sales, medians)
+
+
+def fill_houses(houses: DataFrame, medians: str) -> DataFrame:
+    """Give every house its numeric `features` with saved medians in place of unknown ones, and count those."""
+    fitted = Medians.load(houses.sparkSession, medians)
+    numbers = typed(houses, list(fitted.values))
+    return numbers.select(ID, fitted.filled().alias("features"), fitted.filled_count().alias("filled_count"))
+
+
 def index_levels(sales: DataFrame, vocabulary: str) -> DataFrame:
     """Number each categorical column's levels by falling frequency, and save them in the folder `vocabulary`."""
     fitted = Vocabulary.fit(sales, CATEGORICAL)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from gableflow.operators.cleaning import cast_integers, complete_rows, name_bad_columns
 from gableflow.operators.encoding import UNSEEN, Vocabulary
 from gableflow.operators.features import FeatureSpace
+from gableflow.operators.imputing import Medians
 from gableflow.operators.scaling import Ranges
 from gableflow.operators.splitting import keyed_split, write_random_split
 from gableflow.session import session_settings, small_frame
 from tests.brute_force import id_hash, read_integer
-from tests.helpers import NO_BROADCAST, bag, tuples
+from tests.helpers import NO_BROADCAST, bag, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +124,28 @@ def test_a_long_tail_of_levels_is_indexed_like_a_short_one(spark, mixed, setting
     assert expected[-1, 0, "unknown", "1", (UNSEEN, 1)] == 300
 
 
+def test_shuffles_and_jobs_do_not_grow_with_the_number_of_long_columns(spark):
+    def cost(count):
+        rows = spark.range(200).selectExpr(*(f"string(id % {9 + at}) c{at}" for at in range(count)))
+        vocabulary, tracker = Vocabulary.fit(rows, rows.columns, inline_levels=4), spark.sparkContext.statusTracker()
+        jobs_before = max(tracker.getJobIdsForGroup())
+        plan = plan_of(vocabulary.index(rows))
+        return plan.count("Exchange"), plan.count("Window"), max(tracker.getJobIdsForGroup()) - jobs_before
+
+    with session_settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": False}):
+        assert cost(2) == cost(6)
+
+
+def test_medians_are_exact_across_ranges_and_a_column_without_values_stays_null(spark, output):
+    rows = [(-(2**31), 7, None), (1, 7, None), (2**31 - 2, 900_000, None), (2**31 - 1, None, None), (None, None, None)]
+    numbers = small_frame(spark, rows, "a int, b int, c int")
+    Medians.fit(numbers, numbers.columns).save(spark, output)
+    medians = Medians.load(spark, output)
+    assert medians.values == {"a": 2**30 - 0.5, "b": 7, "c": None}
+    filled = tuples(numbers.select(medians.filled(), medians.filled_count()))
+    assert filled[-2:] == [([2**31 - 1, 7, None], 1), ([2**30 - 0.5, 7, None], 2)]
+
+
 def test_assembled_vectors_equal_those_of_an_mllib_pipeline(spark, mixed, output):
     FeatureSpace(["rooms"], Vocabulary.fit(mixed, ["street", "roof"]), {"rooms": [3, 5]}).save(spark, output)
     space = FeatureSpace.load(spark, output)
