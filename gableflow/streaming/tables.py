@@ -10,15 +10,19 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import timedelta
+from functools import reduce
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gableflow import storage
+from gableflow.functions.times import period_number
 
 BATCH_ID = "batch_id"
 BATCHES_PER_SNAPSHOT = 32
+SEGMENT_LENGTH = timedelta(hours=1)
 
 
 class BatchLog:
@@ -28,14 +32,18 @@ class BatchLog:
         self._spark = spark
         self._path = path
 
-    def commit(self, rows: DataFrame, batch_id: int) -> None:
+    def commit(self, rows: DataFrame, batch_id: int, *partition_by: str) -> None:
         """Store a batch, unless it was stored before the stream stopped."""
         if self.has(batch_id):
             # A stateful stream saves its state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
             return
         attempt = f"{self._path}/{BATCH_ID}={batch_id}/attempt=a{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(attempt)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*partition_by).parquet(attempt)
+
+    def folder(self, batch_id: int) -> str:
+        return self._committed([batch_id])[batch_id]
 
     def has(self, batch_id: int) -> bool:
         return bool(self._committed([batch_id]))
@@ -57,20 +65,26 @@ class BatchLog:
         return {int(re.search(r"=(\d+)/attempt=\w+$", folder)[1]): folder for folder in folders}
 
 
+def segment_of(time: Column) -> Column:
+    """The number of the segment of an `UpsertTable` that holds the rows with this time."""
+    return F.zeroifnull(period_number(time, SEGMENT_LENGTH))
+
+
 class UpsertTable:
     """A keyed table in which the rows that a batch writes for a key replace that key's earlier rows.
 
-    Batches are numbered from 0 without gaps, and each writes only the keys it changes to the log `changes`.
-    Every so often the whole table is written to `snapshots`. Readers merge the last snapshot with the few
-    batches after it, so everything older is only history and may be expired.
+    Batches are numbered from 0 without gaps, and each writes only the keys it changes to the log `changes`. The
+    table is divided into segments by the hour of its first time key; without one it is a single segment. Every so
+    often the segments that have changed are written to `snapshots`, and all others stay where they are.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
     ):
         self.changes = BatchLog(spark, f"{path}/changes")
+        self._spark, self._path = spark, storage.qualified(spark, path)
         self._snapshots = BatchLog(spark, f"{path}/snapshots")
-        self._keys = storage.remembered(spark, f"{path}/keys.json", lambda: keys)
+        self._keys = list(storage.remembered(spark, f"{path}/keys.json", lambda: keys))
         self._batches_per_snapshot = batches_per_snapshot
         if self._keys != list(keys):
             raise ValueError(f"the table {path} has the keys {self._keys}, not {list(keys)}")
@@ -84,38 +98,91 @@ class UpsertTable:
         """Replace the stored rows of the keys in `rows`. Repeating a batch changes nothing."""
         self.changes.commit(rows, batch_id)
         if (batch_id + 1) % self._batches_per_snapshot == 0:
-            self._snapshots.commit(self.read(as_of=batch_id), batch_id)
+            storage.remembered(self._spark, f"{self._path}/manifests/{batch_id}.json", lambda: self._compact(batch_id))
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what `combine` makes of `rows` together with the stored rows of the same keys.
-
-        Put a time first among the keys: stored files that end before the batch's earliest one are skipped.
-        """
+        """Upsert what `combine` makes of `rows` and the stored rows of the same keys, reading only their segments."""
         if batch_id == 0:
             self.upsert(combine(rows), batch_id)
             return
         with storage.cached(rows):
-            first_key = F.col(self._keys[0])
-            (earliest,) = rows.agg(F.min(first_key)).toArrow()[0].to_pylist()
-            stored = self.read(as_of=batch_id - 1).where(first_key.isNull() | (first_key >= earliest))
-            touched = rows.select(*self._keys).distinct()
-            affected = stored.join(touched, [stored[key].eqNullSafe(touched[key]) for key in self._keys], "left_semi")
+            stored = self.read(batch_id - 1, self._segments_of(rows))
+            affected = self._join_keys(stored, rows, "left_semi")
             self.upsert(combine(affected.select(*rows.columns).union(rows)), batch_id)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the batch `as_of`."""
+    def read(self, as_of: int | None = None, segments: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its `segments`, as it is now or as it was after the batch `as_of`."""
+        folders, recent = self._version(as_of)
+        folders = {number: folder for number, folder in folders.items() if segments is None or number in segments}
+        # The last batch gives the schema even if a snapshot already includes it; applying it again changes nothing.
+        changes = self.changes.read(recent or [recent.start - 1])
+        if segments is not None:
+            changes = changes.where(self._segment(changes).isin(list(segments)))
+        newest = self._newest(changes) if len(recent) > 1 else changes.drop(BATCH_ID)
+
+        def stored(numbers: Collection[int]) -> DataFrame:
+            return self._spark.read.schema(newest.schema).parquet(*(f"{self._path}/{folders[n]}" for n in numbers))
+
+        parts = [newest]
+        if changed := folders and folders.keys() & self._segments_of(changes):
+            parts.append(self._join_keys(stored(changed), changes, "left_anti"))
+        if unchanged := folders.keys() - changed:
+            parts.append(stored(unchanged))
+        return reduce(DataFrame.union, parts)
+
+    def superseded(self) -> list[str]:
+        """The folders and files that only `read(as_of=...)` of the past needs. They may be deleted at any time.
+
+        What the snapshot before the last one needs is not among them, since a restart may repeat the last batch.
+        """
+        manifests = self._manifests()
+        if len(manifests) < 2:
+            return []
+        *older, previous, last = sorted(manifests)
+        live = {f"{self._path}/{folder}" for batch in (previous, last) for folder in self._version(batch)[0].values()}
+        finished = [self._snapshots.folder(batch) for batch in self._snapshots.batch_ids() if batch < previous]
+        written = [part for folder in finished for part in storage.matching_paths(self._spark, f"{folder}/segment=*")]
+        return [
+            *(manifests[batch] for batch in older),
+            *(folder for folder in written if folder not in live),
+            *(posixpath.dirname(self.changes.folder(batch)) for batch in self.changes.batch_ids() if batch < previous),
+        ]
+
+    def _manifests(self) -> dict[int, str]:
+        paths = storage.matching_paths(self._spark, f"{self._path}/manifests/*.json")
+        return {int(posixpath.basename(path).removesuffix(".json")): path for path in paths}
+
+    def _version(self, as_of: int | None) -> tuple[dict[int, str], range]:
+        """The folder of each segment at the last snapshot, and the batches since."""
 
         def is_past(batch_id: int) -> bool:
             return as_of is None or batch_id <= as_of
 
-        snapshot = max(filter(is_past, self._snapshots.batch_ids()), default=None)
-        following = count(0 if snapshot is None else snapshot + 1)
-        recent = list(takewhile(lambda batch_id: is_past(batch_id) and self.changes.has(batch_id), following))
-        if snapshot is None:
-            versions = self.changes.read(recent)
-            return self._newest(versions) if len(recent) > 1 else versions.drop(BATCH_ID)
-        versions = self._snapshots.read([snapshot])
-        return self._newest(versions.unionByName(self.changes.read(recent))) if recent else versions.drop(BATCH_ID)
+        manifests = self._manifests()
+        snapshot = max(filter(is_past, manifests), default=-1)
+        listed = storage.read_json(self._spark, manifests[snapshot]) if snapshot >= 0 else {}
+        recent = list(takewhile(lambda batch_id: is_past(batch_id) and self.changes.has(batch_id), count(snapshot + 1)))
+        return {int(number): folder for number, folder in listed.items()}, range(snapshot + 1, snapshot + 1 + len(recent))
+
+    def _compact(self, batch_id: int) -> dict[int, str]:
+        folders, recent = self._version(batch_id)
+        rows = self.read(batch_id, self._segments_of(self.changes.read(recent)))
+        by_segment = rows.withColumn("segment", self._segment(rows)).hint("rebalance", "segment")
+        self._snapshots.commit(by_segment, batch_id, "segment")
+        written = storage.matching_paths(self._spark, f"{self._snapshots.folder(batch_id)}/segment=*")
+        return folders | {int(folder.rpartition("=")[2]): folder.removeprefix(f"{self._path}/") for folder in written}
+
+    def _segment(self, rows: DataFrame) -> Column:
+        times = [key for key in self._keys if dict(rows.dtypes)[key] == "timestamp"]
+        return segment_of(F.col(times[0])) if times else F.lit(0)
+
+    def _segments_of(self, rows: DataFrame) -> set[int]:
+        """One number per hour that the rows touch, however many rows there are."""
+        return {number for (number,) in rows.select(self._segment(rows)).distinct().collect()}
+
+    def _join_keys(self, stored: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        touched = rows.select(*self._keys).distinct()
+        return stored.join(touched, [stored[key].eqNullSafe(touched[key]) for key in self._keys], how)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         last_written = F.max(BATCH_ID).over(Window.partitionBy(*self._keys))

@@ -1,12 +1,15 @@
 """The tables that streams write stay right under replays and crashes."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gableflow.session import small_frame
 from gableflow.streaming.tables import BatchLog, UpsertTable
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, at, tuples
 
 
 @pytest.fixture
@@ -56,6 +59,21 @@ def test_merging_survives_replays_and_snapshots(spark, output, batch):
     assert all("snapshots/batch_id=3" in file or "changes/batch_id=4" in file for file in table.read().inputFiles())
 
 
+def test_snapshots_leave_closed_hours_alone_and_what_they_supersede_can_go(spark, output):
+    table = UpsertTable(spark, output, ["hour"], batches_per_snapshot=2)
+    for batch_id in range(7):
+        open_hours = [(at(f"{10 + batch_id}:00"), batch_id), (at(f"{11 + batch_id}:00"), batch_id)]
+        table.upsert(small_frame(spark, open_hours, "hour timestamp, total bigint"), batch_id)
+    assert [len(list(folder.glob("*/segment=*"))) for folder in Path(output).glob("snapshots/*")] == [3, 3, 3]
+
+    superseded = [Path(path.removeprefix("file:")) for path in table.superseded()]
+    assert sorted(path.relative_to(output).parts[0] for path in superseded) == ["changes"] * 3 + ["manifests", "snapshots"]
+    for path in superseded:
+        (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+    assert_same_rows(tuples(table.read()), [(at(f"{10 + hour}:00"), min(hour, 6)) for hour in range(8)])
+    assert_same_rows(tuples(table.read(as_of=3)), [(at(f"{10 + hour}:00"), min(hour, 3)) for hour in range(5)])
+
+
 def test_a_table_keeps_the_keys_it_was_created_with(spark, output):
     with pytest.raises(FileNotFoundError):
         UpsertTable(spark, output, ["key"]).read()
