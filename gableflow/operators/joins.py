@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from gableflow.functions.arrays import constant_array
 from gableflow.operators.salting import Slicing, salted_join
 from gableflow.session import parse_size
 
 _FIELD_BYTES = 8
+_FILTER_BITS_PER_ROW = 32
+_MAX_FILTER_WORDS = 2**18
+
+_log = logging.getLogger(__name__)
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -22,6 +30,79 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+class LookupTable:
+    """A fixed table, measured once, to which any number of tables or micro-batches can be joined on its `keys`.
+
+    It is broadcast only if it measures at most `broadcast_bytes`, by default the session's threshold. Otherwise
+    both sides are shuffled, with their hot keys salted. The two sides must not share column names.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None):
+        self._table, self._keys = table, list(keys)
+        limit = broadcast_bytes
+        if limit is None:
+            limit = parse_size(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+        self._is_small = limit > 0 and measured_bytes(table) <= limit
+        if broadcast_bytes and not self._is_small:
+            _log.warning("the table exceeds %d bytes, so it is shuffled instead of broadcast", limit)
+
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", history: DataFrame | None = None
+    ) -> DataFrame:
+        """Inner or left join of a large table or stream, keeping the columns of both sides.
+
+        Hot keys are measured on `history` if it is given: a table with similar keys, for when `rows` is a stream
+        or costly to compute twice.
+        """
+        return self._join(rows, keys, how, rows if history is None and not rows.isStreaming else history, self._table)
+
+    def join_batch(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Inner join of a micro-batch, which is read several times and should be cached.
+
+        A large table is cut down to about the batch's keys as it is scanned, so the shuffle follows the size of
+        the batch. Hot keys are those of this very batch.
+        """
+        table = self._table if self._is_small else self._table.where(self._may_match(batch, keys))
+        return self._join(batch, keys, "inner", batch, table)
+
+    def _join(
+        self, rows: DataFrame, keys: Sequence[str], how: str, history: DataFrame | None, table: DataFrame
+    ) -> DataFrame:
+        pairs = list(zip(keys, self._keys, strict=True))
+        if how not in ("inner", "left"):
+            raise ValueError(f"a lookup is an inner or left join, not {how!r}")
+        if any(rows.schema[key].dataType != table.schema[table_key].dataType for key, table_key in pairs):
+            raise TypeError(f"the key columns {dict(pairs)} must have the same types on both sides")
+        if self._is_small:
+            return rows.join(F.broadcast(table), [F.col(key) == F.col(table_key) for key, table_key in pairs], how)
+
+        row_slicing = Slicing() if history is None else Slicing.measure(history, keys)
+        # Slicing the table copies the rows, and a left join would keep the copies that find no match.
+        table_slicing = self._slicing if how == "inner" else Slicing()
+        joined = salted_join(row_slicing.cut(rows, keys), table_slicing.cut(table, self._keys), how, hint="merge")
+        return joined.select(*rows.columns, *table.columns)
+
+    @cached_property
+    def _slicing(self) -> Slicing:
+        return Slicing.measure(self._table, self._keys)
+
+    def _may_match(self, batch: DataFrame, keys: Sequence[str]) -> Column:
+        """A Bloom filter of the batch's keys, of at most 2 MB. More keys only make it let more rows through."""
+        words = np.zeros(min(_MAX_FILTER_WORDS, 1 + batch.count() * _FILTER_BITS_PER_ROW // 64), np.int64)
+
+        def word_and_bits(names: Sequence[str]) -> tuple[Column, Column]:
+            hashed, one = F.xxhash64(*names), F.lit(1).cast("long")
+            places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (52, 58)]
+            first, second = (F.call_function("shiftleft", one, place) for place in places)
+            return F.pmod(hashed, F.lit(len(words))).cast("int"), first.bitwiseOR(second)
+
+        word, bits = word_and_bits(keys)
+        filled = batch.groupBy(word).agg(F.bit_or(bits)).toArrow()
+        words[filled[0].to_numpy()] = filled[1].to_numpy()
+        word, bits = word_and_bits(self._keys)
+        return F.get(constant_array(words.tolist(), "bigint"), word).bitwiseAND(bits) == bits
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -30,28 +111,5 @@ def lookup(
     history: DataFrame | None = None,
     broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """Inner or left join of a large table or stream to a fixed `table`, keeping the columns of both.
-
-    `on` maps key columns of `rows` to those of `table`; the two sides must not share column names. The table
-    is broadcast only if it measures at most `broadcast_bytes`, by default the session's threshold. Otherwise
-    both sides are shuffled, with their hot keys salted. Those of `rows` are measured on `history` if it is
-    given: a table with similar keys, for when `rows` is a stream or costly to compute twice.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup is an inner or left join, not {how!r}")
-    if any(rows.schema[key].dataType != table.schema[table_key].dataType for key, table_key in on.items()):
-        raise TypeError(f"the key columns {dict(on)} must have the same types on both sides")
-
-    if broadcast_bytes is None:
-        broadcast_bytes = parse_size(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if broadcast_bytes > 0 and measured_bytes(table) <= broadcast_bytes:
-        return rows.join(F.broadcast(table), [F.col(key) == F.col(table_key) for key, table_key in on.items()], how)
-
-    keys, table_keys = list(on), list(on.values())
-    if history is None and not rows.isStreaming:
-        history = rows
-    row_slicing = Slicing() if history is None else Slicing.measure(history, keys)
-    # Slicing the table copies the rows, and a left join would keep the copies that find no match.
-    table_slicing = Slicing.measure(table, table_keys) if how == "inner" else Slicing()
-    joined = salted_join(row_slicing.cut(rows, keys), table_slicing.cut(table, table_keys), how, hint="merge")
-    return joined.select(*rows.columns, *table.columns)
+    """A single `LookupTable.join`, in which `on` maps key columns of `rows` to those of `table`."""
+    return LookupTable(table, list(on.values()), broadcast_bytes).join(rows, list(on), how, history)

@@ -5,8 +5,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gableflow.operators.joins import lookup, measured_bytes
+from gableflow.operators.joins import LookupTable, lookup, measured_bytes
 from gableflow.operators.salting import Slicing
+from gableflow.session import session_settings
 from gableflow.streaming.interval_join import IntervalJoin, Side
 from tests.helpers import bag, plan_of
 
@@ -31,6 +32,25 @@ def test_a_table_is_broadcast_only_within_the_limit(skewed, table, how, limit, s
     assert strategy in plan_of(joined)
 
 
+def test_a_batch_shuffles_only_its_own_part_of_a_table_that_is_measured_once(spark, skewed, caplog, monkeypatch):
+    large = spark.range(200_000).selectExpr("id known", "concat('row ', id) label")
+    table = LookupTable(large, ["known"], broadcast_bytes=1000)
+    assert "shuffled instead of broadcast" in caplog.text
+    monkeypatch.delattr("gableflow.operators.joins.measured_bytes")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        joined = table.join_batch(skewed, ["user"]).withColumn("task", F.spark_partition_id())
+        rows = joined.collect()
+
+    def shuffled_rows(node):
+        if node.nodeName() == "Exchange":
+            return [node.metrics().apply("shuffleRecordsWritten").value()]
+        return [count for at in range(node.children().size()) for count in shuffled_rows(node.children().apply(at))]
+
+    assert shuffled_rows(joined._jdf.queryExecution().executedPlan())[1] < 1000
+    assert len(rows) == skewed.dropna().count() and all(row.label == f"row {row.user}" for row in rows)
+    assert len({row.task for row in rows if row.user == 0}) >= 4
+
+
 def test_size_is_measured_on_decoded_text(spark, output):
     spark.range(1000).select(F.repeat(F.lit("é"), 5000).alias("name")).write.parquet(output)
     assert measured_bytes(spark.read.parquet(output)) > 10_000_000
