@@ -9,9 +9,10 @@ from gableflow.plans.engagement import activity, first_hour, hourly, ingest, lat
 from gableflow.plans.engagement import queries as engagement_queries
 from gableflow.plans.housing import evaluation, experiments, preparation, profiling, recipes, scoring, selection
 from gableflow.plans.housing import queries as housing_queries
+from gableflow.plans.housing.named_columns import train_on_columns
 from gableflow.plans.people import ages
 from gableflow.plans.people import queries as people_queries
-from gableflow.plans.telemetry import messages, samples
+from gableflow.plans.telemetry import messages, monitor, samples
 from gableflow.plans.telemetry import queries as telemetry_queries
 from gableflow.plans.text import queries as text_queries
 from gableflow.plans.text import words
@@ -25,6 +26,8 @@ JOBS: dict[str, Callable] = {
     "split-at-random": preparation.split_at_random,
     "scale-sales": preparation.scale_sales,
     "scale-houses": preparation.scale_houses,
+    "fill-sales": preparation.fill_sales,
+    "fill-houses": preparation.fill_houses,
     "index-levels": preparation.index_levels,
     "unseen-levels": preparation.find_unseen_levels,
     "feature-table": preparation.write_feature_table,
@@ -32,6 +35,7 @@ JOBS: dict[str, Callable] = {
     "select-forward": selection.select_forward,
     "lasso": selection.lasso_terms,
     "train": recipes.train_price_model,
+    "train-columns": train_on_columns,
     "train-iteratively": experiments.trace_training,
     "cross-validate": experiments.cross_validate_ridge,
     "compare-features": experiments.compare_feature_sets,
@@ -45,6 +49,7 @@ JOBS: dict[str, Callable] = {
     "ingest-interactions": ingest.start_interaction_ingest,
     "ingest-posts": ingest.start_post_ingest,
     "enrich": profiles.start_enrichment,
+    "profile-changes": profiles.export_changes,
     "hourly-counts": hourly.start_hourly_updates,
     "closed-hours": hourly.start_closed_hours,
     "counts-by-profile": hourly.start_counts_by_profile,
@@ -56,6 +61,7 @@ JOBS: dict[str, Callable] = {
     "merge-late-rows": late_rows.merge_late_rows,
     "first-hour-pairs": first_hour.start_first_hour_pairs,
     "first-hour-totals": first_hour.start_first_hour_totals,
+    "reaction-timeline": first_hour.start_reaction_timeline,
     "quiet-posts": first_hour.start_quiet_posts,
     "deduplicate": activity.start_deduplication,
     "video-totals": activity.start_video_totals,
@@ -69,6 +75,7 @@ JOBS: dict[str, Callable] = {
     "predict-reach": reports.predict_reach,
     "usage-percentages": samples.percentages,
     "publish-usage": samples.start_publishing,
+    "monitor-fleet": monitor.start_monitoring,
     "silences": samples.find_silences,
     "overloads": samples.find_overloads,
     "usage-by-minute": messages.start_minute_stats,

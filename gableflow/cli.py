@@ -10,7 +10,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from typing import Any
 
@@ -23,24 +23,25 @@ from gableflow.plans.engagement.profiles import read_profiles
 from gableflow.plans.housing.sales import read_houses
 from gableflow.plans.telemetry.messages import MESSAGES
 from gableflow.plans.telemetry.samples import SAMPLES
-from gableflow.session import build_session
+from gableflow.session import build_session, small_frame
+from gableflow.sources.csv import read_csv_or_parquet
 from gableflow.sources.parquet import read_parquet
 from gableflow.sources.text import read_lines
 from gableflow.streaming.running import RunningJob, StreamRun
-from gableflow.streaming.tables import UpsertTable
+from gableflow.streaming.tables import BATCH_ID, BatchLog, UpsertTable
 
-# How the path given for a DataFrame parameter of this name is read.
+# How the path given for a DataFrame parameter of this name is read. Any other is a Parquet table.
 _READERS = {
     "sales": read_houses,
     "houses": read_houses,
     "interactions": INTERACTIONS.read,
-    "history": read_parquet,
     "posts": POSTS.read,
     "profiles": read_profiles,
+    "new_profiles": read_profiles,
+    "table": read_csv_or_parquet,
     "samples": SAMPLES.read,
     "messages": MESSAGES.read,
     "lines": read_lines,
-    "documents": read_parquet,
 }
 
 
@@ -51,13 +52,23 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     return QUERIES[name](spark, data_dir)
 
 
-def read_upsert_table(spark: SparkSession, table: str) -> DataFrame:
-    """Read the current rows of a table that a streaming job keeps up to date."""
-    return UpsertTable.open(spark, table).read()
+def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read the current rows of a table that a streaming job writes batch by batch."""
+    if storage.exists(spark, f"{table}/keys.json"):
+        return UpsertTable.open(spark, table).read()
+    return BatchLog(spark, table).read().drop(BATCH_ID)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def list_superseded(spark: SparkSession, table: str) -> DataFrame:
+    """List the old batches and snapshots of an updated table that may be deleted."""
+    return small_frame(spark, [(path,) for path in UpsertTable.open(spark, table).superseded()], "path string")
+
+
+_COMMANDS = {**JOBS, "query": run_query, "read-table": read_stream_table, "superseded": list_superseded}
+
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = _COMMANDS) -> None:
+    options = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gableflow").setLevel(logging.INFO)
     spark = build_session(options.master)
@@ -71,11 +82,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         outcome.show(options.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = _COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gableflow", description="Batch and streaming analytics jobs on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in {**JOBS, "query": run_query, "read-table": read_upsert_table}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -103,7 +114,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--checkpoint", required=True, help="shared folder; reuse it to resume the job")
     command.add_argument("--follow", action="store_true", help="keep watching instead of ending when caught up")
     command.add_argument("--every", default="1", help="when following, how often to look", **_parsing(timedelta))
-    command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this size")
+    command.add_argument("--files-per-batch", type=int, help="batch size for a backlog; not for jobs with a lateness")
     command.add_argument("--state-partitions", type=int, help="fixed at the first start")
 
 
@@ -128,7 +139,7 @@ def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str
                 options.checkpoint, options.follow, options.every, options.files_per_batch, options.state_partitions
             )
         value = getattr(options, name)
-        return _READERS[name](spark, value) if hint is DataFrame else value
+        return _READERS.get(name, read_parquet)(spark, value) if hint is DataFrame else value
 
     hints = typing.get_type_hints(options.job)
     return {name: argument(name, hint) for name, hint in hints.items() if name != "return"}

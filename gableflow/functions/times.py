@@ -7,7 +7,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIMESTAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_TIMESTAMP_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_FRACTION = r"(?:\.[0-9]{1,6})?"
 
 
 def microseconds(length: timedelta) -> int:
@@ -19,9 +20,10 @@ def duration_text(length: timedelta) -> str:
     return f"{microseconds(length)} microseconds"
 
 
-def strict_timestamp(text: Column) -> Column:
-    """Read a real UTC time written exactly `yyyy-MM-dd HH:mm:ss`; anything else gives null."""
-    return F.when(text.rlike(_TIMESTAMP_SHAPE), F.concat(text, F.lit("Z"))).try_cast("timestamp")
+def strict_timestamp(text: Column, fractional: bool = False) -> Column:
+    """Read a real UTC time written `yyyy-MM-dd HH:mm:ss`, if `fractional` with up to six decimals; else null."""
+    shape = rf"{_TIMESTAMP_SHAPE}{_FRACTION if fractional else ''}\z"
+    return F.when(text.rlike(shape), F.concat(text, F.lit("Z"))).try_cast("timestamp")
 
 
 def within(time: Column, start: Column, length: timedelta) -> Column:

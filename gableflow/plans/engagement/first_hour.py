@@ -1,31 +1,43 @@
-"""Each post's first hour, from a join of the interaction stream to the post stream.
+"""What follows each post, from a join of the interaction stream to the post stream.
 
-Both streams may be five minutes late. Rows are held only until the watermark shows that they can no longer
-match, and it makes no difference which side arrives first.
+A reaction belongs to a post if it comes within `span` of it, by default an hour. Both streams may be `lateness`
+behind, by default five minutes. Rows are held only until the watermark shows that they can no longer match, and it
+makes no difference which side arrives first or when the job is restarted.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gableflow.functions.times import seconds_between
+from gableflow.functions.times import period_start, seconds_between
 from gableflow.operators.salting import Slicing
 from gableflow.plans.engagement.feeds import HOUR, INTERACTIONS, JOIN_LATENESS, POSTS, REACTIONS, reaction_counts
 from gableflow.sources.feeds import Feed, FeedSource
 from gableflow.streaming.interval_join import IntervalJoin, Side
-from gableflow.streaming.running import RunningJob, StreamRun
-from gableflow.streaming.thinning import drop_copies, period_extremes
-from gableflow.streaming.windows import with_lateness
-
-# Any video may go viral after the stream has started, so every video is spread at least this wide.
-SLICES_PER_VIDEO = 4
+from gableflow.streaming.running import RunningJob, StreamRun, Transform
+from gableflow.streaming.thinning import period_extremes, thin_copies
+from gableflow.streaming.watermarks import with_join_lateness
 
+_VIRAL_SHARE = 1 / 3
+_INTERACTIONS_PER_POST_COPY = 30
 _POST_KEYS = ("id", "post_time")
 
 
+def slices_per_video(partitions: int) -> int:
+    """Any video may go viral after the start, so every one is spread this wide.
+
+    Each slice lightens the tasks of a viral video but adds a copy of all posts. The busiest task has the least to
+    do where the two loads are equal.
+    """
+    return min(partitions, math.ceil(math.sqrt(partitions * _VIRAL_SHARE * _INTERACTIONS_PER_POST_COPY)))
+
+
 @dataclass(frozen=True)
 class _JoinInput:
     """A feed with the columns that the join uses. Rows without a video take no part, not even in the watermark."""
@@ -34,18 +46,19 @@ class _JoinInput:
     video: str
     time: str
 
-    def stream(self, spark: SparkSession, source: FeedSource, run: StreamRun) -> DataFrame:
-        return self.feed.stream(spark, source, run.files_per_batch).na.drop(subset=[self.video])
+    def side(self, spark: SparkSession, source: FeedSource, run: StreamRun) -> Side:
+        rows = self.feed.stream(spark, source, run.files_per_batch).na.drop(subset=[self.video])
+        return Side(rows, self.video, self.time)
 
-    def sliced_side(self, spark: SparkSession, source: FeedSource, run: StreamRun, slices: int = 1) -> Side:
-        """The stream, with the videos that are hot in the backlog of the job's first start cut into slices."""
+    def sliced_side(self, spark: SparkSession, source: FeedSource, run: StreamRun, slices: int | None) -> Side:
+        """The stream with every video cut into `slices`, and those hot in the first start's backlog into more."""
 
         def measure() -> dict:
             backlog = self.feed.read(spark, source).na.drop(subset=[self.video])
-            return asdict(Slicing.measure(backlog, [self.video], slices))
+            return asdict(Slicing.measure(backlog, [self.video], slices or slices_per_video(run.partitions(spark))))
 
-        timed = with_lateness(self.stream(spark, source, run), self.time, JOIN_LATENESS)
-        return Side(timed, self.video, self.time, Slicing(**run.pinned(spark, f"{self.video}_slicing", measure)))
+        slicing = Slicing(**run.pinned(spark, f"{self.video}_slicing", measure))
+        return self.side(spark, source, run)._replace(slicing=slicing)
 
 
 _INTERACTION_INPUT = _JoinInput(INTERACTIONS, "video_id", "event_time")
@@ -58,29 +71,38 @@ def start_first_hour_pairs(
     posts: FeedSource,
     output: str,
     run: StreamRun,
-    slices: int = SLICES_PER_VIDEO,
+    slices: int | None = None,
+    span: timedelta = HOUR,
+    lateness: timedelta = JOIN_LATENESS,
 ) -> RunningJob:
-    """Append each interaction that comes within an hour of its video's posting, together with the post.
+    """Append each interaction that comes within an hour, or `span`, of its video's posting, with the post.
 
-    Every video's interactions are spread over `slices` tasks, and those of videos that are already hot at the
-    first start over more.
+    Every video's interactions are spread over `slices` tasks, by default as many as suit the state partitions.
     """
     reactions = _INTERACTION_INPUT.sliced_side(spark, interactions, run, slices)
-    return run.append(IntervalJoin(reactions, _POST_INPUT.sliced_side(spark, posts, run), HOUR).pairs(), output)
+    postings = _POST_INPUT.sliced_side(spark, posts, run, slices=1)
+    return run.append_batches(_join(reactions, postings, run, span, lateness).pairs(), output)
 
 
 def start_quiet_posts(
-    spark: SparkSession, interactions: FeedSource, posts: FeedSource, output: str, run: StreamRun
+    spark: SparkSession,
+    interactions: FeedSource,
+    posts: FeedSource,
+    output: str,
+    run: StreamRun,
+    span: timedelta = HOUR,
+    lateness: timedelta = JOIN_LATENESS,
 ) -> RunningJob:
-    """Append each post whose first hour has passed without any interaction.
+    """Append each post whose first hour, or `span`, has passed without any interaction.
 
-    Any span of an hour that holds one of a video's interactions also holds its first or last one of some clock
-    hour, so most interactions can be left out before they are shuffled and held.
+    Any span that holds one of a video's interactions also holds its first or last one of some aligned period of
+    that length, so most interactions can be left out before they are shuffled and held.
     """
-    extremes = period_extremes(_INTERACTION_INPUT.stream(spark, interactions, run), "video_id", "event_time", HOUR)
-    reactions = Side(with_lateness(extremes, "event_time", JOIN_LATENESS), "video_id", "event_time")
-    join = IntervalJoin(reactions, _POST_INPUT.sliced_side(spark, posts, run), HOUR)
-    return replace(run, chained_state=True).append(join.unmatched_anchors(), output)
+    reactions = _INTERACTION_INPUT.side(spark, interactions, run)
+    postings = _POST_INPUT.sliced_side(spark, posts, run, slices=1)
+    extremes = partial(period_extremes, key=reactions.key, time=reactions.time, length=span)
+    join = _join(reactions, postings, run, span, lateness, thin_events=extremes)
+    return replace(run, chained_state=True).append_batches(join.unmatched_anchors(), output)
 
 
 def start_first_hour_totals(
@@ -89,20 +111,65 @@ def start_first_hour_totals(
     posts: FeedSource,
     output: str,
     run: StreamRun,
-    slices: int = SLICES_PER_VIDEO,
+    slices: int | None = None,
+    span: timedelta = HOUR,
+    lateness: timedelta = JOIN_LATENESS,
 ) -> RunningJob:
-    """Keep one row per post with its first hour's reactions by kind and the seconds until the first one.
+    """Keep one row per post with its early reactions by kind and the seconds until the first one.
 
     A join of two streams can only append, so each batch of pairs is summed and merged into the stored totals.
-    They are thus current while the hour is still running. A redelivered post counts once.
+    They are thus current while the span is still running. A redelivered post counts once.
     """
-    postings = _POST_INPUT.stream(spark, posts, run).select(*_POST_KEYS)
-    distinct_posts = Side(drop_copies(postings, "post_time", JOIN_LATENESS), "id", "post_time")
     reactions = _INTERACTION_INPUT.sliced_side(spark, interactions, run, slices)
-    pairs = IntervalJoin(reactions, distinct_posts, HOUR).pairs()
+    pairs = _pairs_with_distinct_posts(reactions, _POST_INPUT.side(spark, posts, run), run, span, lateness)
     return run.upsert(pairs, output, ["post_time", "id"], prepare=_total_pairs, combine=_add_totals, mode="append")
 
 
+def start_reaction_timeline(
+    spark: SparkSession,
+    interactions: FeedSource,
+    posts: FeedSource,
+    output: str,
+    run: StreamRun,
+    window: timedelta = HOUR,
+    lateness: timedelta = JOIN_LATENESS,
+    span: timedelta = HOUR,
+) -> RunningJob:
+    """Keep the number of each post's reactions per window of time and event, to show how interest rises and fades.
+
+    Windows are aligned to the epoch and are current while still open. A redelivered post counts once.
+    """
+    run.require_same(spark, window=window)
+    keys = [*_POST_KEYS, "window_start", "window_end", "event"]
+
+    def count_pairs(pairs: DataFrame) -> DataFrame:
+        start = period_start(F.col("event_time"), window)
+        windowed = pairs.withColumns({"window_start": start, "window_end": start + F.lit(window)})
+        return windowed.groupBy(*keys).agg(F.count("*").alias("event_count"))
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys).agg(F.sum("event_count").alias("event_count"))
+
+    reactions = _INTERACTION_INPUT.sliced_side(spark, interactions, run, slices=None)
+    pairs = _pairs_with_distinct_posts(reactions, _POST_INPUT.side(spark, posts, run), run, span, lateness)
+    return run.upsert(pairs, output, keys, prepare=count_pairs, combine=add_up, mode="append")
+
+
+def _join(
+    reactions: Side, postings: Side, run: StreamRun, span: timedelta, lateness: timedelta, **thinning: Transform
+) -> IntervalJoin:
+    run.require_same(reactions.rows.sparkSession, span=span)
+    return IntervalJoin(*with_join_lateness(reactions, postings, lateness, run, **thinning), span)
+
+
+def _pairs_with_distinct_posts(
+    reactions: Side, postings: Side, run: StreamRun, span: timedelta, lateness: timedelta
+) -> DataFrame:
+    untitled = postings._replace(rows=postings.rows.select(*_POST_KEYS))
+    join = _join(reactions, untitled, run, span, lateness, thin_anchors=thin_copies)
+    return replace(join, anchors=join.anchors._replace(rows=join.anchors.rows.dropDuplicates())).pairs()
+
+
 def _total_pairs(pairs: DataFrame) -> DataFrame:
     delay = F.floor(seconds_between(F.col("post_time"), F.col("event_time")))
     return pairs.groupBy(*_POST_KEYS).agg(*reaction_counts(), F.min(delay).alias("first_delay_seconds"))

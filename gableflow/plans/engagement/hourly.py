@@ -1,93 +1,162 @@
-"""Engagement per clock hour. An hour stays open until event time is 30 minutes past its end."""
+"""Engagement per window of time, by default the clock hour.
+
+A window stays open until event time is `lateness`, by default 30 minutes, past its end. A checkpoint is tied to the
+window that it was started with.
+"""
 
 from __future__ import annotations
 
+import functools
 import posixpath
-from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gableflow.functions.times import microseconds
 from gableflow.operators.counting import distinct_estimate
 from gableflow.plans.engagement.feeds import COUNT_LATENESS, HOUR, INTERACTIONS
-from gableflow.plans.engagement.profiles import demographics, latest_export, read_profiles, with_profiles
+from gableflow.plans.engagement.profiles import demographics, latest_export, profile_attacher, read_profiles
 from gableflow.sources.feeds import FeedSource
+from gableflow.storage import cached, materialize
 from gableflow.streaming.running import RunningJob, StreamRun
+from gableflow.streaming.tables import UpsertTable
 from gableflow.streaming.windows import aggregate_windows, with_lateness
 
 USER_EVENT = ("user_id", "event")
 HOURLY_KEYS = ("window_start", *USER_EVENT)
+_DEMOGRAPHIC_KEYS = ("window_start", "gender", "age_decade", "event")
 
 
-def hourly_counts(interactions: DataFrame, keys: Sequence[str] = USER_EVENT) -> DataFrame:
-    """The `event_count` per hour and key, of a stream or a table. Repeated rows count each time."""
-    timed = with_lateness(interactions, "event_time", COUNT_LATENESS)
-    return aggregate_windows(timed, "event_time", HOUR, keys, [F.count("*").alias("event_count")])
+def hourly_counts(interactions: DataFrame, window: timedelta = HOUR, lateness: timedelta = COUNT_LATENESS) -> DataFrame:
+    """The `event_count` per window, user and event, of a stream or a table. Repeated rows count each time."""
+    timed = with_lateness(interactions, "event_time", lateness)
+    return aggregate_windows(timed, "event_time", window, USER_EVENT, [F.count("*").alias("event_count")])
 
 
-def start_hourly_updates(spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun) -> RunningJob:
-    """Keep a table of counts per hour, user and event; each batch writes only the groups that it changes."""
-    counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
+def start_hourly_updates(
+    spark: SparkSession,
+    interactions: FeedSource,
+    output: str,
+    run: StreamRun,
+    window: timedelta = HOUR,
+    lateness: timedelta = COUNT_LATENESS,
+) -> RunningJob:
+    """Keep a table of counts per window, user and event; each batch writes only the groups that it changes."""
+    counts = hourly_counts(_stream(spark, interactions, run, window), window, lateness)
     return run.upsert(counts.drop("window_end"), output, HOURLY_KEYS)
 
 
-def start_closed_hours(spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun) -> RunningJob:
-    """Append the counts per hour, user and event once each, when the hour has closed."""
-    counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
+def start_closed_hours(
+    spark: SparkSession,
+    interactions: FeedSource,
+    output: str,
+    run: StreamRun,
+    window: timedelta = HOUR,
+    lateness: timedelta = COUNT_LATENESS,
+) -> RunningJob:
+    """Append the counts per window, user and event once each, when the window has closed."""
+    counts = hourly_counts(_stream(spark, interactions, run, window), window, lateness)
     return run.append(counts.drop("window_end"), output)
 
 
 def start_counts_by_profile(
-    spark: SparkSession, interactions: FeedSource, profiles: str, output: str, run: StreamRun
+    spark: SparkSession,
+    interactions: FeedSource,
+    profiles: str,
+    output: str,
+    run: StreamRun,
+    window: timedelta = HOUR,
+    lateness: timedelta = COUNT_LATENESS,
 ) -> RunningJob:
-    """Keep each user's hourly likes, comments and forwards, joined to the user's profile.
+    """Keep each user's likes, comments and forwards per window, joined to the user's profile.
 
-    Counting comes first, so even the busiest user brings only a few rows per hour to the join.
+    Counting comes first, so even the busiest user brings only a few rows per window to the join.
     """
-    counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
-    return run.upsert(with_profiles(counts, read_profiles(spark, profiles)), output, HOURLY_KEYS)
+    counts = hourly_counts(_stream(spark, interactions, run, window), window, lateness)
+    return run.upsert(counts, output, HOURLY_KEYS, prepare=profile_attacher(read_profiles(spark, profiles)))
 
 
 def start_counts_by_latest_profile(
-    spark: SparkSession, interactions: FeedSource, exports: str, output: str, run: StreamRun
+    spark: SparkSession,
+    interactions: FeedSource,
+    exports: str,
+    output: str,
+    run: StreamRun,
+    window: timedelta = HOUR,
+    lateness: timedelta = COUNT_LATENESS,
 ) -> RunningJob:
-    """Keep hourly counts joined to profiles, picking up each new profile export without a restart.
+    """Keep counts per window joined to profiles, picking up each new profile export without a restart.
 
     Exports are subfolders of `exports` whose names sort by age. Each batch uses the newest complete one and
     names it in `profile_export`. The stream's state holds only counts, so a user who gains a profile appears
     with the full count at the group's next change. Rows already written keep the profile they had.
     """
+    attacher_of = functools.lru_cache(maxsize=1)(lambda export: profile_attacher(read_profiles(spark, export)))
 
     def with_latest_profiles(changed: DataFrame) -> DataFrame:
         export = latest_export(spark, exports)
-        joined = with_profiles(changed, read_profiles(changed.sparkSession, export))
-        return joined.withColumn("profile_export", F.lit(posixpath.basename(export)))
+        return attacher_of(export)(changed).withColumn("profile_export", F.lit(posixpath.basename(export)))
 
-    counts = hourly_counts(INTERACTIONS.stream(spark, interactions, run.files_per_batch))
+    counts = hourly_counts(_stream(spark, interactions, run, window), window, lateness)
     return run.upsert(counts, output, HOURLY_KEYS, prepare=with_latest_profiles)
 
 
 def start_counts_by_demographic(
-    spark: SparkSession, interactions: FeedSource, profiles: str, output: str, run: StreamRun
+    spark: SparkSession,
+    interactions: FeedSource,
+    profiles: str,
+    output: str,
+    run: StreamRun,
+    window: timedelta = HOUR,
+    lateness: timedelta = COUNT_LATENESS,
 ) -> RunningJob:
-    """Keep hourly counts per gender, age decade and event."""
-    keys = ["gender", "age_decade", "event"]
-    groups = demographics(read_profiles(spark, profiles))
-    stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch)
-    counts = hourly_counts(with_profiles(stream, groups, history=INTERACTIONS.read(spark, interactions)), keys)
-    return run.upsert(counts.drop("window_end"), output, ["window_start", *keys])
-
+    """Keep counts per window, gender, age decade and event.
 
-def start_active_users(spark: SparkSession, interactions: FeedSource, output: str, run: StreamRun) -> RunningJob:
-    """Keep each hour's number of interactions and estimates of its distinct users and videos.
+    Each batch is counted by user before it meets the profiles, so that no user is hot in the join, and is then
+    added to the stored counts. All that the job remembers besides is the latest time after each batch.
+    """
+    run.require_whole_backlog()
+    run.claim(spark, output)
+    attach = profile_attacher(materialize(demographics(read_profiles(spark, profiles))))
+    table = UpsertTable(spark, output, _DEMOGRAPHIC_KEYS)
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*_DEMOGRAPHIC_KEYS).agg(F.sum("event_count").alias("event_count"))
+
+    def write(batch: DataFrame, number: int) -> None:
+        before = F.lit(run.pinned(spark, f"latest/{number - 1}", lambda: None)).cast("long")
+        latest = F.greatest(before, F.max(F.unix_micros("event_time")))
+        run.pinned(spark, f"latest/{number}", lambda: batch.agg(latest).first()[0])
+        is_open = before.isNull() | (F.unix_micros("window_end") > before - microseconds(lateness))
+        with cached(hourly_counts(batch, window).where(is_open)) as by_user:
+            table.merge(add_up(attach(by_user)), number, add_up)
+
+    return RunningJob([run.each_batch(_stream(spark, interactions, run, window), write, rereads=False)], table.read)
+
+
+def start_active_users(
+    spark: SparkSession,
+    interactions: FeedSource,
+    output: str,
+    run: StreamRun,
+    window: timedelta = HOUR,
+    lateness: timedelta = COUNT_LATENESS,
+) -> RunningJob:
+    """Keep each window's number of interactions and estimates of its distinct users and videos.
 
-    An hour's state is a count and two sketches of bounded size, however many users there are.
+    A window's state is a count and two sketches of bounded size, however many users there are.
     """
-    timed = with_lateness(INTERACTIONS.stream(spark, interactions, run.files_per_batch), "event_time", COUNT_LATENESS)
+    timed = with_lateness(_stream(spark, interactions, run, window), "event_time", lateness)
     measures = [
         F.count("*").alias("event_count"),
         distinct_estimate("user_id").alias("active_users"),
         distinct_estimate("video_id").alias("active_videos"),
     ]
-    activity = aggregate_windows(timed, "event_time", HOUR, [], measures)
+    activity = aggregate_windows(timed, "event_time", window, [], measures)
     return run.upsert(activity.drop("window_end"), output, ["window_start"])
+
+
+def _stream(spark: SparkSession, interactions: FeedSource, run: StreamRun, window: timedelta) -> DataFrame:
+    run.require_same(spark, window=window)
+    return INTERACTIONS.stream(spark, interactions, run.files_per_batch)

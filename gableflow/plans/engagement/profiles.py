@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from gableflow import storage
 from gableflow.operators.cleaning import cast_integers
-from gableflow.operators.joins import lookup
+from gableflow.operators.joins import LookupTable, lookup
 from gableflow.plans.engagement.feeds import INTERACTIONS
 from gableflow.sources.csv import read_csv
 from gableflow.sources.feeds import FeedSource
-from gableflow.sources.parquet import is_parquet
-from gableflow.streaming.running import RunningJob, StreamRun
+from gableflow.sources.formats import inspect_input
+from gableflow.streaming.running import RunningJob, StreamRun, Transform
 
 PROFILE_COLUMNS = ("id", "name", "age", "gender")
 MAX_AGE = 120
@@ -24,7 +24,8 @@ _USER = "_profile_user"
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     """Read a profile export from Parquet, or from CSV with a header, in which case even the id is text."""
-    if is_parquet(spark, path):
+    path, is_parquet, _ = inspect_input(spark, path)
+    if is_parquet:
         return spark.read.parquet(path).select(*PROFILE_COLUMNS)
     return read_csv(spark, path, ", ".join(f"{name} string" for name in PROFILE_COLUMNS))
 
@@ -51,12 +52,37 @@ def demographics(profiles: DataFrame) -> DataFrame:
     return typed_profiles(profiles).select("id", "gender", decade.alias("age_decade")).distinct()
 
 
-def with_profiles(
-    rows: DataFrame, profiles: DataFrame, history: DataFrame | None = None, broadcast_bytes: int | None = None
-) -> DataFrame:
+def with_profiles(rows: DataFrame, profiles: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Pair each row with every profile row of its `user_id`. Rows of unknown users drop out."""
-    keyed = _with_user(profiles)
-    return lookup(rows, keyed, {"user_id": _USER}, history=history, broadcast_bytes=broadcast_bytes).drop(_USER)
+    return lookup(rows, _with_user(profiles), {"user_id": _USER}, history=history).drop(_USER)
+
+
+def profile_attacher(profiles: DataFrame, broadcast_bytes: int | None = None) -> Transform:
+    """`with_profiles` for the batches of a stream. The profiles are measured now, and never again."""
+    table = LookupTable(_with_user(profiles), [_USER], broadcast_bytes)
+    return lambda batch: table.join_batch(batch, ["user_id"]).drop(_USER)
+
+
+def export_changes(profiles: DataFrame, new_profiles: DataFrame) -> DataFrame:
+    """List the users that a new profile export adds, removes or changes, to review it before it goes live.
+
+    Gives each distinct row that only one export has, with that `side`, old or new. Its `change` is added or
+    removed if the other export lacks the id altogether, and otherwise changed. Values are compared exactly, null
+    equals null, and rows without an id are ignored.
+    """
+    old, new = (
+        export.select(*PROFILE_COLUMNS, F.lit(side).alias("side")).where(F.col("id").isNotNull())
+        for side, export in (("old", profiles), ("new", new_profiles))
+    )
+
+    def only_side(side: Column) -> Column:
+        return F.when(F.min(side) == F.max(side), F.min(side)).otherwise("both")
+
+    rows = storage.materialize(old.union(new).groupBy(*PROFILE_COLUMNS).agg(only_side(F.col("side")).alias("side")))
+    users = rows.groupBy(F.col("id").alias(_USER)).agg(only_side(F.col("side")).alias("user_side"))
+    marked = lookup(rows.where("side != 'both'"), users.where("user_side != 'both'"), {"id": _USER}, "left")
+    change = F.when(F.col("user_side") == "new", "added").when(F.col("user_side") == "old", "removed")
+    return marked.select(*PROFILE_COLUMNS, "side", change.otherwise("changed").alias("change"))
 
 
 def start_enrichment(
@@ -70,10 +96,11 @@ def start_enrichment(
     """Append every interaction together with its user's profile.
 
     The profiles are broadcast if they measure at most `broadcast_bytes`, by default the session's threshold.
+    Otherwise each batch shuffles only the profiles of its own users.
     """
-    history = INTERACTIONS.read(spark, interactions)
+    attach = profile_attacher(read_profiles(spark, profiles), broadcast_bytes)
     stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch)
-    return run.append(with_profiles(stream, read_profiles(spark, profiles), history, broadcast_bytes), output)
+    return run.append_batches(stream, output, lambda batch, _: attach(batch))
 
 
 def _with_user(profiles: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ raw landed files. Streaming jobs run as backfills, or delivery by delivery where
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from gableflow.functions.arrays import constant_array
 from gableflow.functions.times import period_start
 from gableflow.plans.engagement import activity, first_hour, hourly, ingest, late_rows, reports
 from gableflow.plans.engagement.feeds import DELIVERY, HOUR, INTERACTIONS, POSTS
-from gableflow.plans.engagement.profiles import read_profiles, start_enrichment
+from gableflow.plans.engagement.profiles import export_changes, read_profiles, start_enrichment
 from gableflow.sources.archives import unpack_csv
 from gableflow.sources.parquet import read_table, table_path
 from gableflow.streaming.backfill import backfill, replay
@@ -132,13 +134,13 @@ def time_range_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_hour_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed interaction within an hour of a post of its video, with that post."""
-    return backfill(spark, first_hour.start_first_hour_pairs, _paths(data_dir, "interactions", "posts"), slices=1)
+    return backfill(spark, first_hour.start_first_hour_pairs, _paths(data_dir, "interactions", "posts"))
 
 
 def join_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-hour pairs when both streams come delivery by delivery and late rows are dropped."""
     inputs = _paths(data_dir, "interactions", "posts")
-    return replay(spark, first_hour.start_first_hour_pairs, inputs, DELIVERY, slices=1).result
+    return replay(spark, first_hour.start_first_hour_pairs, inputs, DELIVERY).result
 
 
 def quiet_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +150,19 @@ def quiet_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's first-hour reactions by kind, and the seconds until the first."""
-    return backfill(spark, first_hour.start_first_hour_totals, _paths(data_dir, "interactions", "posts"), slices=1)
+    return backfill(spark, first_hour.start_first_hour_totals, _paths(data_dir, "interactions", "posts"))
+
+
+def post_reaction_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's reactions per quarter of an hour over its first six hours, allowing two hours of lateness."""
+    times = {"window": timedelta(minutes=15), "lateness": timedelta(hours=2), "span": timedelta(hours=6)}
+    inputs = _paths(data_dir, "interactions", "posts")
+    return replay(spark, first_hour.start_reaction_timeline, inputs, DELIVERY, **times).result
+
+
+def profile_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in which the export `user_profiles_later` differs from the one that it replaces."""
+    return export_changes(_profiles(spark, data_dir), read_profiles(spark, table_path(data_dir, "user_profiles_later")))
 
 
 def distinct_interactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,22 @@ def _latest_before(table: str, time: str) -> str:
     return f"(SELECT max({time}) FROM {table} AS earlier WHERE earlier.batch_no < delivered.batch_no)"
 
 
+def _on_time_sides(lateness: str) -> str:
+    """A WITH clause for the reactions and posts that are ahead of their delivery's watermark."""
+    return f"""
+    WITH {_JOINABLE_SIDES}, latest AS (
+        SELECT batch_no, {_latest_before("reactions", "event_time")} AS reaction,
+               {_latest_before("posts", "post_time")} AS post
+        FROM (SELECT batch_no FROM reactions UNION SELECT batch_no FROM posts) AS delivered
+    ), watermarks AS (
+        SELECT batch_no, CASE WHEN reaction IS NULL OR post IS NULL THEN '-infinity'::TIMESTAMP
+                              ELSE least(reaction, post) - INTERVAL {lateness} END AS watermark
+        FROM latest
+    ), on_time_reactions AS (FROM reactions JOIN watermarks USING (batch_no) WHERE event_time > watermark),
+    on_time_posts AS (FROM posts JOIN watermarks USING (batch_no) WHERE post_time > watermark)
+    """
+
+
 _INTERACTION = "user_id, video_id, event, event_time"
 _HOUR = "date_trunc('hour', event_time)"
 _IN_FIRST_HOUR = "video_id = id AND event_time BETWEEN post_time AND post_time + INTERVAL 1 HOUR"
@@ -141,18 +157,27 @@ FROM interactions JOIN {_FIRST_POSTS} ON video_id = id
 FIRST_HOUR_PAIRS = f"SELECT {_INTERACTION}, id, name, post_time FROM interactions JOIN video_posts ON {_IN_FIRST_HOUR}"
 
 ON_TIME_FIRST_HOUR_PAIRS = f"""
-WITH {_JOINABLE_SIDES}, latest AS (
-    SELECT batch_no, {_latest_before("reactions", "event_time")} AS reaction,
-           {_latest_before("posts", "post_time")} AS post
-    FROM (SELECT batch_no FROM reactions UNION SELECT batch_no FROM posts) AS delivered
-), watermarks AS (
-    SELECT batch_no, CASE WHEN reaction IS NULL OR post IS NULL THEN '-infinity'::TIMESTAMP
-                          ELSE least(reaction, post) - INTERVAL 5 MINUTE END AS watermark
-    FROM latest
-)
-SELECT {_INTERACTION}, id, name, post_time
-FROM (SELECT * FROM reactions JOIN watermarks USING (batch_no) WHERE event_time > watermark)
-JOIN (SELECT * FROM posts JOIN watermarks USING (batch_no) WHERE post_time > watermark) ON {_IN_FIRST_HOUR}
+{_on_time_sides("5 MINUTE")}
+SELECT {_INTERACTION}, id, name, post_time FROM on_time_reactions JOIN on_time_posts ON {_IN_FIRST_HOUR}
+"""
+
+REACTION_TIMELINE = f"""
+{_on_time_sides("2 HOUR")}
+SELECT id, post_time, time_bucket(INTERVAL 15 MINUTE, event_time) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, event_time) + INTERVAL 15 MINUTE AS window_end, event, count(*) AS event_count
+FROM on_time_reactions JOIN (SELECT DISTINCT id, post_time FROM on_time_posts)
+  ON video_id = id AND event_time BETWEEN post_time AND post_time + INTERVAL 6 HOUR
+GROUP BY ALL
+"""
+
+PROFILE_CHANGES = """
+WITH earlier AS (SELECT id, name, age, gender FROM user_profiles WHERE id IS NOT NULL),
+     later AS (SELECT id, name, age, gender FROM user_profiles_later WHERE id IS NOT NULL)
+SELECT *, 'old' AS side, CASE WHEN id IN (SELECT id FROM later) THEN 'changed' ELSE 'removed' END AS change
+FROM (FROM earlier EXCEPT FROM later)
+UNION ALL
+SELECT *, 'new', CASE WHEN id IN (SELECT id FROM earlier) THEN 'changed' ELSE 'added' END
+FROM (FROM later EXCEPT FROM earlier)
 """
 
 QUIET_POSTS = f"""

@@ -14,6 +14,7 @@ from gableflow.operators.regression.model import error_aggregates
 from gableflow.operators.regression.training import Holdout
 from gableflow.operators.splitting import keyed_split
 from gableflow.plans.housing import evaluation, experiments, preparation, profiling, scoring, selection
+from gableflow.plans.housing.named_columns import ColumnRoles
 from gableflow.plans.housing.recipes import RECIPES, train_price_model
 from gableflow.plans.housing.sales import (
     AREAS,
@@ -295,6 +296,19 @@ def category_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.category_tests(_sales(spark, data_dir))
 
 
+def train_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each sale's street frontage from two areas and two categories, without using its id."""
+    roles = ColumnRoles("lot_frontage", ["lot_area", "first_flr_sf"], ["neighborhood", "ms_sub_class"])
+    return roles.predictions(_sales(spark, data_dir))
+
+
+def fill_missing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of all sold and unpriced houses, with the training sales' medians in place of unknown ones."""
+    medians = _new_path(spark, "medians")
+    sold = preparation.fill_sales(_sales(spark, data_dir), medians).select(F.lit(SALES_TABLE).alias("source"), "*")
+    return sold.union(preparation.fill_houses(_unpriced(spark, data_dir), medians).select(F.lit(UNPRICED_TABLE), "*"))
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_houses(spark, table_path(data_dir, SALES_TABLE))
 

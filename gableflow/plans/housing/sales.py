@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gableflow.operators.cleaning import cast_integers, complete_rows
-from gableflow.sources.csv import read_csv, stream_csv
-from gableflow.sources.parquet import is_parquet, stream_parquet
+from gableflow.sources.csv import read_csv, read_csv_or_parquet, stream_csv
+from gableflow.sources.formats import inspect_input
+from gableflow.sources.parquet import stream_parquet
 from gableflow.sources.partitioning import spread
 
 ID = "id"
@@ -49,12 +50,13 @@ _SPELLED_NUMERALS = {"1st": "first", "2nd": "second", "3": "three"}
 
 def read_houses(spark: SparkSession, path: str) -> DataFrame:
     """Read sold or unpriced houses from Parquet, or from CSV with a header. All but `id` stays text."""
-    return _standard_columns(spark.read.parquet(path) if is_parquet(spark, path) else read_csv(spark, path))
+    return _standard_columns(read_csv_or_parquet(spark, path))
 
 
 def stream_houses(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Watch `path` for houses. The files that are already there determine the format and the columns."""
-    if is_parquet(spark, path):
+    path, is_parquet, _ = inspect_input(spark, path)
+    if is_parquet:
         return _standard_columns(stream_parquet(spark, path, spark.read.parquet(path).schema, files_per_batch))
     return _standard_columns(stream_csv(spark, path, read_csv(spark, path).schema, files_per_batch))
 

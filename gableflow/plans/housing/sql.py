@@ -150,3 +150,12 @@ FROM {_levels("house_sales")} JOIN {_SALES} USING (id) WHERE sale_price IS NOT N
 PRICE_BAND_DEPENDENCE = f"""
 SELECT test AS column_name, statistic, degrees_of_freedom, p_value FROM ({chi_square_tests(_BANDED_LEVELS)})
 """
+
+FILLED_NUMBERS = f"""
+WITH sold AS {_stacked(_SALES, NUMERIC)}, unpriced AS {_stacked(_typed("unpriced_houses", NUMERIC), NUMERIC)},
+     medians AS (SELECT place, median(value::DOUBLE) AS fill FROM sold WHERE {_TRAINS} GROUP BY place)
+SELECT source, id, list(coalesce(value, fill) ORDER BY place) AS features,
+       (count(fill) FILTER (value IS NULL))::INTEGER AS filled_count
+FROM (SELECT 'house_sales' AS source, * FROM sold UNION ALL SELECT 'unpriced_houses', * FROM unpriced)
+LEFT JOIN medians USING (place) GROUP BY source, id
+"""

@@ -1,7 +1,7 @@
 """Consuming the log of the monitor topics, in which messages may be repeated, late or unreadable.
 
 Rows with the same `message_id` are copies of each other. By default no message counts as late; a `lateness`
-lets the streams free their state instead, and drop what comes after it.
+lets the minute statistics free their state instead, and drop what comes after it.
 """
 
 from __future__ import annotations
@@ -17,13 +17,15 @@ from gableflow.plans.telemetry.samples import CPU_TOPIC, MEMORY_TOPIC
 from gableflow.sources.feeds import Feed, FeedSource
 from gableflow.streaming.interval_join import IntervalJoin, Side
 from gableflow.streaming.running import RunningJob, StreamRun
+from gableflow.streaming.tables import BATCH_ID, UpsertTable, segment_of
 from gableflow.streaming.thinning import drop_copies
 from gableflow.streaming.windows import aggregate_windows
 
-MESSAGES = Feed("message_id bigint, topic string, client_id string, reading string, sent_time timestamp")
+MESSAGES = Feed(
+    "message_id bigint, topic string, client_id string, reading string, sent_time timestamp", fractional_times=True
+)
 
 PAIRING_SPAN = timedelta(seconds=1)
-PAIRING_LATENESS = timedelta(hours=1)
 USAGE_FRACTIONS = (0.5, 0.95, 0.99)
 USAGE_RANK_ERROR = 0.005
 
@@ -80,31 +82,44 @@ def start_fleet_status(spark: SparkSession, messages: FeedSource, output: str, r
     return run.upsert(rows, output, _HOST_TOPIC)
 
 
-def start_pairing(
-    spark: SparkSession, messages: FeedSource, output: str, run: StreamRun, lateness: timedelta = PAIRING_LATENESS
-) -> RunningJob:
+def start_pairing(spark: SparkSession, messages: FeedSource, output: str, run: StreamRun) -> RunningJob:
     """Append each CPU message paired with the memory messages that its host sent within the next second.
 
-    Messages are held for `lateness`, which must cover how far out of order the log can be across batches.
+    No message is ever too late, so none can be held in the stream's state until it is. Instead the valid messages
+    are filed by hour in a table beside the checkpoint, and a batch loads only the hours that it can match.
     """
+    filed = UpsertTable(spark, f"{run.checkpoint}/messages", ["sent_time", "message_id"])
+
+    def pair_new(batch: DataFrame, number: int) -> DataFrame:
+        reach = F.array(*(segment_of(F.col("sent_time") + F.lit(step)) for step in (-PAIRING_SPAN, PAIRING_SPAN)))
+        earlier = batch.where(F.lit(False))
+        if number:
+            earlier = filed.read(number - 1, {hour for (hour,) in batch.select(F.explode(reach)).distinct().collect()})
+        filed.upsert(batch.distinct().join(earlier, "message_id", "left_anti"), number)
+        new = filed.changes.read([number]).drop(BATCH_ID)
+        return _pairs(new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False))))
+
     readings = valid_readings(MESSAGES.stream(spark, messages, run.files_per_batch))
+    return run.append_batches(readings.where(F.col("sent_time").isNotNull()), output, pair_new)
+
+
+def _pairs(readings: DataFrame) -> DataFrame:
+    """The pairs of which at least one message `is_new`; the others were appended before."""
 
     def side(topic: str, prefix: str) -> Side:
-        rows = readings.where(F.col("topic") == topic).select(
-            F.col("message_id").alias(f"{prefix}_message_id"),
-            F.col("client_id").alias(f"{prefix}_client"),
-            F.col("sent_time").alias(f"{prefix}_time"),
-            F.col("percent").alias(f"{prefix}_pct"),
-        )
-        return Side(drop_copies(rows, f"{prefix}_time", lateness), f"{prefix}_client", f"{prefix}_time")
+        rows = readings.where(F.col("topic") == topic).toDF(*(f"{prefix}_{name}" for name in readings.columns))
+        return Side(rows, f"{prefix}_client_id", f"{prefix}_sent_time")
 
     join = IntervalJoin(events=side(MEMORY_TOPIC, "mem"), anchors=side(CPU_TOPIC, "cpu"), length=PAIRING_SPAN)
-    pairs = join.pairs().select(
-        "cpu_message_id",
-        "mem_message_id",
-        F.col("cpu_client").alias("client_id"),
-        F.col("cpu_time").alias("sent_time"),
-        "cpu_pct",
-        "mem_pct",
+    return (
+        join.pairs()
+        .where("cpu_is_new OR mem_is_new")
+        .select(
+            "cpu_message_id",
+            "mem_message_id",
+            F.col("cpu_client_id").alias("client_id"),
+            F.col("cpu_sent_time").alias("sent_time"),
+            F.col("cpu_percent").alias("cpu_pct"),
+            F.col("mem_percent").alias("mem_pct"),
+        )
     )
-    return run.append(pairs, output)

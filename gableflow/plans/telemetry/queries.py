@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gableflow import storage
 from gableflow.functions.numbers import finite_or_null
-from gableflow.plans.telemetry import messages, samples
+from gableflow.plans.telemetry import messages, monitor, samples
 from gableflow.sources.parquet import table_path
 from gableflow.streaming.backfill import backfill
+from gableflow.streaming.running import StreamRun
 
 SAMPLES_TABLE = "host_samples"
 MESSAGES_TABLE = "usage_messages"
@@ -39,6 +41,14 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_consumed(backfill(spark, samples.start_publishing, {"samples": table_path(data_dir, SAMPLES_TABLE)}))
 
 
+def fleet_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's usage summary, as a consumer builds it from what the sample stream published."""
+    folder = storage.work_folder(spark, "topics")
+    publisher = StreamRun(f"{folder}/checkpoint")
+    samples.start_publishing(spark, table_path(data_dir, SAMPLES_TABLE), f"{folder}/topics", publisher).wait()
+    return backfill(spark, monitor.start_monitoring, {"topics": f"{folder}/topics"})
+
+
 def host_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pause of more than ten seconds in a host's samples."""
     return samples.find_silences(_samples(spark, data_dir))

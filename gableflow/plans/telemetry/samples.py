@@ -14,7 +14,10 @@ from gableflow.sources.feeds import Feed, FeedSource
 from gableflow.streaming.running import RunningJob, StreamRun
 from gableflow.streaming.topics import publish
 
-SAMPLES = Feed("client_id string, sample_time timestamp, cpu_load double, free_bytes bigint, total_bytes bigint")
+SAMPLES = Feed(
+    "client_id string, sample_time timestamp, cpu_load double, free_bytes bigint, total_bytes bigint",
+    fractional_times=True,
+)
 
 # The topics that the two percentages are published to.
 CPU_TOPIC = "cpu-monitor"
@@ -51,13 +54,15 @@ def percentages(samples: DataFrame) -> DataFrame:
 
 
 def usage_records(samples: DataFrame) -> DataFrame:
-    """Two records of `topic`, `key` and `value` per successful reading, each holding a percentage as text."""
+    """Two records per successful reading: `topic`, the host as `key`, a percentage as text `value`, `timestamp`."""
     wide = samples.where(~failed_reading()).select(
         F.col("client_id").alias("key"),
+        F.col("sample_time").alias("timestamp"),
         cpu_percent().cast("string").alias(CPU_TOPIC),
         memory_percent().cast("string").alias(MEMORY_TOPIC),
     )
-    return wide.unpivot("key", [CPU_TOPIC, MEMORY_TOPIC], "topic", "value").select("topic", "key", "value")
+    records = wide.unpivot(["key", "timestamp"], [CPU_TOPIC, MEMORY_TOPIC], "topic", "value")
+    return records.select("topic", "key", "value", "timestamp")
 
 
 def start_publishing(spark: SparkSession, samples: FeedSource, output: str, run: StreamRun) -> RunningJob:

@@ -18,6 +18,19 @@ CPU_PERCENTAGES = f"SELECT client_id, sample_time, cpu_pct FROM ({USAGE_PERCENTA
 
 MEMORY_PERCENTAGES = f"SELECT client_id, sample_time, mem_pct FROM ({USAGE_PERCENTAGES}) WHERE mem_pct IS NOT NULL"
 
+FLEET_SUMMARY = """
+WITH records AS (
+    SELECT client_id, sample_time, unnest(['cpu-monitor', 'mem-monitor']) AS topic,
+           unnest([cpu_load * 100, (total_bytes::DOUBLE - free_bytes) / total_bytes * 100]) AS usage
+    FROM host_samples WHERE cpu_load IS NOT NULL AND free_bytes IS NOT NULL AND total_bytes IS NOT NULL
+), checked AS (SELECT *, (usage BETWEEN 0 AND 100) IS TRUE AS is_valid FROM records)
+SELECT topic, client_id, count(*) AS record_count, count(*) FILTER (NOT is_valid) AS invalid_count,
+       avg(usage) FILTER (is_valid) AS mean_pct, max(usage) FILTER (is_valid) AS max_pct,
+       max(sample_time) FILTER (is_valid) AS last_time,
+       last(usage ORDER BY sample_time, usage) FILTER (is_valid) AS last_pct
+FROM checked GROUP BY ALL
+"""
+
 SILENCES = """
 WITH neighbours AS (
     SELECT client_id, sample_time AS last_seen, max(sample_time) OVER () AS latest,

@@ -15,14 +15,14 @@ from gableflow.sources.csv import WHOLE_LINES
 
 def unpack_text(archive: DataFrame) -> str:
     """Write archived lines as text files into a new shared folder and return its path."""
-    folder = f"{storage.work_folder(archive.sparkSession, 'text')}/files"
+    folder = f"{storage.work_folder(archive.sparkSession, 'text')}/files.text"
     archive.select("line").write.text(folder)
     return folder
 
 
 def unpack_csv(archive: DataFrame, header: str) -> str:
     """Write archived CSV lines as files that each start with `header`, and return their folder."""
-    folder = f"{storage.work_folder(archive.sparkSession, 'csv')}/files"
+    folder = f"{storage.work_folder(archive.sparkSession, 'csv')}/files.csv"
     records = archive.where(F.col("line_no") > 1).select(F.col("line").alias(header))
     records.write.options(**WHOLE_LINES).csv(
         folder, escapeQuotes=False, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False

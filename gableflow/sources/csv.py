@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from gableflow.functions.numbers import strict_long
 from gableflow.functions.times import strict_timestamp
+from gableflow.sources.formats import inspect_input, refuse_parquet
 from gableflow.sources.partitioning import file_stream
 
 # A CSV dialect whose special characters cannot occur within a line, so each line is one unchanged field.
@@ -21,7 +22,6 @@ _FIELD_READERS = {
     StringType(): lambda text: text,
     LongType(): strict_long,
     DoubleType(): lambda text: text.try_cast("double"),
-    TimestampType(): strict_timestamp,
 }
 _WRONG_FIELD_COUNT = "_wrong_field_count"
 
@@ -31,25 +31,31 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
     Without a schema all columns are text and named by the header, which must be the same in every file.
     """
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=False, enforceSchema=schema is not None)
+    return refuse_parquet(spark.read.csv(path, schema=schema, header=True, enforceSchema=schema is not None))
+
+
+def read_csv_or_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Any table, with the columns that its files name. Those of CSV are all text."""
+    path, is_parquet, _ = inspect_input(spark, path)
+    return spark.read.parquet(path) if is_parquet else read_csv(spark, path)
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None) -> DataFrame:
     """Watch a folder and read each new file once. A file whose header differs from the schema is an error."""
-    return file_stream(spark, schema, files_per_batch).csv(folder, header=True, enforceSchema=False)
+    return refuse_parquet(file_stream(spark, schema, files_per_batch).csv(folder, header=True, enforceSchema=False))
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed `line`s of CSV files, without headers and blank lines."""
-    return spark.read.options(**WHOLE_LINES).csv(path, schema="line string")
+    return refuse_parquet(spark.read.options(**WHOLE_LINES).csv(path, schema="line string"))
 
 
 def stream_csv_lines(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
     """Watch a folder and stream the unparsed `line`s of each new file, without headers and blank lines."""
-    return file_stream(spark, "line string", files_per_batch).options(**WHOLE_LINES).csv(folder)
+    return refuse_parquet(file_stream(spark, "line string", files_per_batch).options(**WHOLE_LINES).csv(folder))
 
 
-def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: str, fractional_times: bool = False) -> DataFrame:
     """Parse each `line` into the declared columns, followed by `malformed` and the line itself.
 
     Nothing is trimmed. An unreadable field becomes null and leaves the others intact. A line is malformed if
@@ -60,7 +66,8 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
     record = F.from_csv("line", as_text.toDDL(), {"columnNameOfCorruptRecord": _WRONG_FIELD_COUNT})
     # Expanding a one-element array stops later filters from each parsing the line again.
     fields = lines.select("line", F.inline(F.array(record)))
-    typed = {field.name: _FIELD_READERS[field.dataType](F.col(field.name)) for field in declared}
+    readers = {**_FIELD_READERS, TimestampType(): lambda text: strict_timestamp(text, fractional_times)}
+    typed = {field.name: readers[field.dataType](F.col(field.name)) for field in declared}
     unreadable = [F.col(name).isNotNull() & value.isNull() for name, value in typed.items()]
     malformed = reduce(operator.or_, unreadable, F.col(_WRONG_FIELD_COUNT).isNotNull())
     return fields.select(*[value.alias(name) for name, value in typed.items()], malformed.alias("malformed"), "line")

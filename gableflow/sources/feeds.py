@@ -7,43 +7,72 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gableflow.sources.csv import parse_lines, read_csv_lines, stream_csv_lines
-from gableflow.sources.parquet import is_parquet, stream_parquet
+from gableflow.session import small_frame
+from gableflow.sources.csv import parse_lines, read_csv, read_csv_lines, stream_csv_lines
+from gableflow.sources.formats import Input, inspect_input
+from gableflow.sources.parquet import stream_parquet
 
 
 @dataclass(frozen=True)
 class OpenFeed:
-    """A stream that the caller has opened from any source, and a table of past rows that shows its hot keys."""
+    """A stream that the caller has opened from any source, and any past rows that show its hot keys."""
 
     stream: DataFrame
-    history: DataFrame
+    history: DataFrame | None = None
 
 
-# A folder of CSV or Parquet files, or a stream that is already open.
+# A folder of CSV or Parquet files, as `inspect_input` takes it, or a stream that is already open.
 FeedSource = str | OpenFeed
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A declared schema. CSV fields are matched to it by position, all other columns by name."""
+    """A declared schema. CSV fields are matched to it by position, all other columns by name.
+
+    A source that lacks a declared column when it is opened is refused. Times in CSV are whole seconds unless the
+    feed has `fractional_times`.
+    """
 
     schema: str
+    fractional_times: bool = False
 
     def stream(self, spark: SparkSession, source: FeedSource, files_per_batch: int | None = None) -> DataFrame:
         """Stream the source. A folder is watched, and each of its files is read once."""
         if isinstance(source, OpenFeed):
-            return source.stream.to(StructType.fromDDL(self.schema))
-        if is_parquet(spark, source):
-            return stream_parquet(spark, source, self.schema, files_per_batch)
-        return self._typed(stream_csv_lines(spark, source, files_per_batch))
+            return self._declared(source.stream, "the stream")
+        found = self._inspect(spark, source)
+        if found.is_parquet:
+            return self._declared(stream_parquet(spark, found.path, self.schema, files_per_batch), source)
+        return self._typed(stream_csv_lines(spark, found.path, files_per_batch))
 
     def read(self, spark: SparkSession, source: FeedSource) -> DataFrame:
         """The rows that are known now, as a table."""
         if isinstance(source, OpenFeed):
-            return source.history.to(StructType.fromDDL(self.schema))
-        if is_parquet(spark, source):
-            return spark.read.schema(self.schema).parquet(source)
-        return self._typed(read_csv_lines(spark, source))
+            history = small_frame(spark, [], self.schema) if source.history is None else source.history
+            return self._declared(history, "the history")
+        found = self._inspect(spark, source)
+        if found.is_parquet:
+            return self._declared(spark.read.schema(self.schema).parquet(found.path), source)
+        return self._typed(read_csv_lines(spark, found.path))
+
+    def _inspect(self, spark: SparkSession, source: str) -> Input:
+        found, names = inspect_input(spark, source), StructType.fromDDL(self.schema).names
+        if found.sample and found.is_parquet:
+            _require(names, spark.read.parquet(found.path), source)
+        elif found.sample and len(read_csv(spark, found.sample).columns) < len(names):
+            raise ValueError(f"{found.sample} lacks some of the columns {', '.join(names)}")
+        return found
+
+    def _declared(self, rows: DataFrame, source: str) -> DataFrame:
+        schema = StructType.fromDDL(self.schema)
+        _require(schema.names, rows, source)
+        return rows.to(schema)
 
     def _typed(self, lines: DataFrame) -> DataFrame:
-        return parse_lines(lines, self.schema).drop("malformed", "line")
+        return parse_lines(lines, self.schema, self.fractional_times).drop("malformed", "line")
+
+
+def _require(names: list[str], rows: DataFrame, source: str) -> None:
+    present = {name.lower() for name in rows.columns}
+    if missing := [name for name in names if name not in present]:
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")

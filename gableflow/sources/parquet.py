@@ -16,12 +16,6 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is named like a Parquet table or holds Parquet files, directly or in partitions."""
-    patterns = (f"{path}/*.parquet", f"{path}/*=*/*.parquet")
-    return path.rstrip("/").endswith(".parquet") or any(storage.any_match(spark, pattern) for pattern in patterns)
-
-
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a table, taking timestamps without a zone as UTC."""
     fields = [

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gableflow.sources.parquet import is_parquet
+from gableflow.sources.formats import inspect_input, refuse_parquet
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of a folder of UTF-8 text files, or of a Parquet archive that has such a column."""
-    if is_parquet(spark, path):
+    path, is_parquet, _ = inspect_input(spark, path)
+    if is_parquet:
         return spark.read.parquet(path).select("line")
-    return spark.read.text(path).toDF("line")
+    return refuse_parquet(spark.read.text(path)).toDF("line")

@@ -10,7 +10,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +57,41 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(files.globStatus(location))
 
 
+def first_data_file(spark: SparkSession, pattern: str) -> str | None:
+    """Some non-empty file that Spark would read for a path or glob pattern, found without listing them all.
+
+    Raises ValueError if files lie only in subfolders that are no partitions, which Spark would silently skip.
+    """
+    files, location = _locate(spark, pattern)
+
+    def search(statuses, any_folder: bool) -> str | None:
+        for status in statuses:
+            if status.isDirectory():
+                children = (child for child in files.listStatus(status.getPath()) if _is_read(child, any_folder))
+                if found := search(children, any_folder):
+                    return found
+            elif status.getLen():
+                return status.getPath().toString()
+        return None
+
+    matches = files.globStatus(location) or []
+    found = search(matches, any_folder=False)
+    if not found and search(matches, any_folder=True):
+        raise ValueError(f"{pattern} has files only in subfolders; name those with a pattern such as {pattern}/*")
+    return found
+
+
+def _is_read(status, any_folder: bool) -> bool:
+    name = status.getPath().getName()
+    return "=" in name and status.isDirectory() or name[0] not in "._" and (any_folder or status.isFile())
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    files, location = _locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of everything below a folder."""
     files, location = _locate(spark, path)

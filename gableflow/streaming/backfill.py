@@ -11,16 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow import storage
-from gableflow.session import parse_size
 from gableflow.sources.feeds import OpenFeed
 from gableflow.sources.parquet import read_parquet
 from gableflow.streaming.running import RunningJob, StreamRun
 
-# State can take this many times the size of the compressed input, and may use this share of one heap.
-_STATE_EXPANSION = 50
-_HEAP_SHARE = 0.1
 _INPUT_BYTES_PER_PARTITION = 32 * 2**20
-_MAX_PARTITIONS_PER_CORE = 16
 
 StreamingJob = Callable[..., RunningJob]
 
@@ -72,10 +67,7 @@ def replay(
 
     storage.make_folder(spark, f"{folder}/arrived")
     arrivals = spark.readStream.schema(together.drop(delivery).schema).parquet(f"{folder}/arrived/*")
-    feeds = {
-        name: OpenFeed(arrivals.where(F.col(name).isNotNull()).select(f"{name}.*"), table)
-        for name, table in tables.items()
-    }
+    feeds = {name: OpenFeed(arrivals.where(F.col(name).isNotNull()).select(f"{name}.*")) for name in tables}
     run = replace(_sized_run(spark, folder, inputs.values()), follow=True, idle_batches=False)
     running = job(spark, **feeds, output=f"{folder}/output", run=run, **options)
     try:
@@ -89,16 +81,13 @@ def replay(
 
 
 def _sized_run(spark: SparkSession, folder: str, paths: Collection[str]) -> StreamRun:
-    """The whole input is known, so the number of state partitions and the state store can follow its size."""
+    """The whole input is known, so the number of state partitions can follow its size."""
     size = sum(storage.size_in_bytes(spark, path) for path in paths)
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(size / _INPUT_BYTES_PER_PARTITION / cores)
-    in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
-    heap = parse_size(spark.conf.get("spark.driver.memory" if in_one_process else "spark.executor.memory", "1g"))
     return StreamRun(
         f"{folder}/checkpoint",
-        state_partitions=cores * min(max(waves, 1), _MAX_PARTITIONS_PER_CORE),
-        state_on_heap=size * _STATE_EXPANSION <= heap * _HEAP_SHARE,
+        state_partitions=cores * max(waves, 1),
         # Counting state rows costs a lookup per write, and nobody monitors a one-off run.
         settings={"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False},
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -17,7 +18,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from gableflow import storage
 from gableflow.functions.times import duration_text
 from gableflow.session import session_settings
-from gableflow.streaming.tables import UpsertTable
+from gableflow.streaming.tables import BATCH_ID, BatchLog, UpsertTable
 
 CONSOLE = "console"
 
@@ -37,8 +38,10 @@ _PLAIN_RENAMES = {
 }
 
 _log = logging.getLogger(__name__)
+_starting = threading.Lock()
 
 Transform = Callable[[DataFrame], DataFrame]
+BatchTransform = Callable[[DataFrame, int], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -101,11 +104,11 @@ class StreamRun:
         checkpoint: Shared folder for the job's progress and state.
         follow: Keep watching for new files. Otherwise process what has arrived and end.
         every: When following, the least time from the start of one batch to that of the next.
-        files_per_batch: Work off a backlog in batches of this many files per input, oldest first, so that
-            state is freed on the way. By default a batch takes every new file.
+        files_per_batch: Work off a backlog in batches of this many files per input, oldest first. By default
+            a batch takes every new file. Jobs that drop late rows refuse this, because the rows of a later file
+            would count as late although they had arrived in time.
         state_partitions: Number of state partitions, fixed at the first start. Defaults to the session's
             shuffle partitions.
-        state_on_heap: Leave state in executor memory. By default it goes to RocksDB, which can outgrow memory.
         idle_batches: Run a batch without input when the watermark moves, to close windows at once.
         chained_state: The job feeds a stateful operator that delays rows into another one. Spark then has to
             drop late rows by the previous batch's watermark instead of the current one.
@@ -117,11 +120,17 @@ class StreamRun:
     every: timedelta = timedelta(0)
     files_per_batch: int | None = None
     state_partitions: int | None = None
-    state_on_heap: bool = False
     idle_batches: bool = True
     chained_state: bool = False
     settings: Mapping[str, str | int | bool] = field(default_factory=dict)
 
+    @property
+    def query_checkpoint(self) -> str:
+        return f"{self.checkpoint}/query"
+
+    def partitions(self, spark: SparkSession) -> int:
+        return self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def side_output(self, name: str) -> StreamRun:
         """The run for a further query of the same job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
@@ -130,6 +139,16 @@ class StreamRun:
         """A JSON value that `choose` picks at the first start and that every restart must share."""
         return storage.remembered(spark, f"{self.checkpoint}/{name}.json", choose)
 
+    def require_same(self, spark: SparkSession, **options: Any) -> None:
+        """Refuse a restart with other values for options that shape the state or the output."""
+        given = {name: str(value) for name, value in options.items()}
+        if (first := self.pinned(spark, "-".join(given), lambda: given)) != given:
+            raise ValueError(f"this checkpoint was started with {first}; use a new one for {given}")
+
+    def require_whole_backlog(self) -> None:
+        if self.files_per_batch:
+            raise ValueError("this job drops late rows, so files_per_batch would lose those of an unsorted backlog")
+
     def claim(self, spark: SparkSession, output: str) -> None:
         """Tie a table to this checkpoint.
 
@@ -143,6 +162,7 @@ class StreamRun:
 
     def append(self, rows: DataFrame, output: str, partition_by: Sequence[str] = ()) -> RunningJob:
         """Append each row exactly once to the Parquet table `output`, or print it if that is `console`."""
+        self._check_lateness(rows)
         if output == CONSOLE:
             return self._print(rows, "append")
         spark = rows.sparkSession
@@ -151,6 +171,26 @@ class StreamRun:
         query = self.start(spark, writer.outputMode("append"))
         return RunningJob([query], lambda: spark.read.schema(rows.schema).parquet(output).select(*rows.columns))
 
+    def append_batches(self, rows: DataFrame, output: str, derive: BatchTransform | None = None) -> RunningJob:
+        """Append each batch, or what `derive` makes of it and its number, exactly once to a `BatchLog`, or print it.
+
+        Unlike Spark's file sink, this computes a batch that is repeated after a crash, so the watermark moves too.
+        """
+        log = BatchLog(rows.sparkSession, output)
+
+        def write(batch: DataFrame, number: int) -> None:
+            derived = derive(batch, number) if derive else batch
+            if output == CONSOLE:
+                _show(derived)
+            else:
+                log.commit(derived, number)
+
+        self._check_lateness(rows)
+        if output != CONSOLE:
+            self.claim(rows.sparkSession, output)
+        query = self.each_batch(rows, write, rereads=derive is not None)
+        return RunningJob([query], None if output == CONSOLE else lambda: log.read().drop(BATCH_ID))
+
     def upsert(
         self,
         rows: DataFrame,
@@ -165,8 +205,11 @@ class StreamRun:
         `prepare` is applied to each batch first. With `combine`, the batch is merged with the stored rows of
         its keys instead of replacing them.
         """
+        self._check_lateness(rows)
         if output == CONSOLE and not (prepare or combine):
             return self._print(rows, mode)
+        if output == CONSOLE and not combine:
+            return RunningJob([self.each_batch(rows, lambda batch, _: _show(prepare(batch)), mode)])
         self.claim(rows.sparkSession, output)
         table = UpsertTable(rows.sparkSession, output, keys)
 
@@ -177,21 +220,36 @@ class StreamRun:
             else:
                 table.upsert(changes, batch_id)
 
-        query = self.start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write))
-        return RunningJob([query], table.read)
+        return RunningJob([self.each_batch(rows, write, mode, rereads=prepare is not None)], table.read)
+
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append", rereads: bool = True
+    ) -> StreamingQuery:
+        """Call `handle` with each batch and its number. If it `rereads` the batch, that is computed only once."""
+
+        def handle_cached(batch: DataFrame, number: int) -> None:
+            with storage.cached(batch):
+                handle(batch, number)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_cached if rereads else handle)
+        return self.start(rows.sparkSession, writer)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start any writer under this run. The query copies the settings, so the session keeps its own."""
         trigger = {"processingTime": duration_text(self.every)} if self.follow else {"availableNow": True}
-        with session_settings(spark, self._all_settings(spark)):
-            return writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/query").start()
+        with _starting, session_settings(spark, self._all_settings(spark)):
+            return writer.trigger(**trigger).option("checkpointLocation", self.query_checkpoint).start()
+
+    def _check_lateness(self, rows: DataFrame) -> None:
+        if self.files_per_batch and "EventTimeWatermark" in rows._jdf.queryExecution().analyzed().toString():
+            self.require_whole_backlog()
 
     def _print(self, rows: DataFrame, mode: str) -> RunningJob:
         writer = rows.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
         return RunningJob([self.start(rows.sparkSession, writer.outputMode(mode))])
 
     def _all_settings(self, spark: SparkSession) -> dict[str, str | int | bool]:
-        defaults = {} if self.state_on_heap else dict(_ON_DISK_STATE)
+        defaults = dict(_ON_DISK_STATE)
         if self.follow:
             defaults.update(_CHANGE_LOGS)
         if storage.is_mounted(spark, self.checkpoint):
@@ -209,6 +267,10 @@ class StreamRun:
         }
 
 
+def _show(rows: DataFrame) -> None:
+    rows.show(_ALL_ROWS, truncate=False)
+
+
 def _is_batch(progress: StreamingQueryProgress) -> bool:
     """An idle query reports progress too, under the number of the batch to come."""
     return "addBatch" in progress.durationMs
@@ -221,7 +283,9 @@ def _log_batches(query: StreamingQuery, last_logged: int) -> int:
             continue
         last_logged = progress.batchId
         late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        _log.info("batch %d: read %d rows, dropped %d late updates", last_logged, progress.numInputRows, late)
+        _log.info("batch %d: read %d rows", last_logged, progress.numInputRows)
+        if late:
+            _log.warning("batch %d: dropped %d late updates", last_logged, late)
         for problems in progress.observedMetrics.values():
             for problem, count in problems.asDict().items():
                 if count:

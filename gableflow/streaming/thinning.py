@@ -24,12 +24,17 @@ def drop_copies(rows: DataFrame, time: str, lateness: timedelta | None) -> DataF
 
     A row is remembered until the watermark passes it, or for good if `lateness` is None.
     """
+    return with_lateness(thin_copies(rows), time, lateness).dropDuplicates()
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Remove the copies that lie close together in one task's input."""
 
     def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             yield from _distinct(chunk).to_batches()
 
-    return with_lateness(rows.mapInArrow(thin, rows.schema), time, lateness).dropDuplicates()
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def period_extremes(rows: DataFrame, key: str, time: str, length: timedelta) -> DataFrame:

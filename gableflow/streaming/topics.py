@@ -1,16 +1,21 @@
-"""Publishing keyed text records to the topics that they name."""
+"""Publishing keyed text records to the topics that they name, and reading them back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gableflow.sources.feeds import Feed
 from gableflow.streaming.running import RunningJob, StreamRun
 
 KAFKA_SCHEME = "kafka://"
+_RECORDS = Feed("key string, value string, timestamp timestamp, topic string")
 
 
 def publish(records: DataFrame, destination: str, run: StreamRun) -> RunningJob:
-    """Write a stream of `topic`, `key` and `value` records.
+    """Write a stream of `topic`, `key`, `value` and `timestamp` records.
 
     A destination `kafka://host:port[,host:port]` needs Spark's Kafka connector and delivers at least once.
     Any other is a folder, where each record is written exactly once to its topic's subfolder.
@@ -20,3 +25,12 @@ def publish(records: DataFrame, destination: str, run: StreamRun) -> RunningJob:
     brokers = destination.removeprefix(KAFKA_SCHEME)
     writer = records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers)
     return RunningJob([run.start(records.sparkSession, writer)])
+
+
+def subscribe(spark: SparkSession, source: str, topics: Sequence[str], run: StreamRun) -> DataFrame:
+    """Stream, from the beginning, the records of `topics` that were published to `source`."""
+    if not source.startswith(KAFKA_SCHEME):
+        return _RECORDS.stream(spark, f"parquet::{source}", run.files_per_batch).where(F.col("topic").isin(*topics))
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", source.removeprefix(KAFKA_SCHEME))
+    records = reader.load(subscribe=",".join(topics), startingOffsets="earliest")
+    return records.select(F.col("key").cast("string"), F.col("value").cast("string"), "timestamp", "topic")

@@ -21,6 +21,7 @@ ALWAYS_FILLED = {
     "interactions": ["batch_no"],
     "video_posts": ["batch_no"],
     "user_profiles": [],
+    "user_profiles_later": [],
     "csv_lines": ["file_id", "feed", "line_no", "line"],
     "host_samples": ["client_id", "sample_time"],
     "usage_messages": ["message_id", "topic", "sent_time"],

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gableflow.plans.engagement import activity, first_hour, hourly, ingest, late_rows
 from gableflow.plans.engagement.feeds import INTERACTIONS, POSTS
@@ -165,6 +166,94 @@ def test_a_replay_remembers_each_sides_latest_time_through_one_sided_deliveries(
     assert sorted(tuples(pairs.select("user_id", "name"))) == [(7, "early"), (9, "early")]
 
 
+@pytest.mark.parametrize("crash", [False, True])
+def test_the_join_watermark_is_the_same_with_a_stop_after_every_delivery(spark, feeds, output, prompt_run, crash):
+    def catch_up():
+        job = first_hour.start_first_hour_pairs(spark, feeds.interactions, feeds.posts, output, prompt_run)
+        return sorted(user for (user,) in tuples(job.result().select("user_id")))
+
+    feeds.post((1, "10:00"), (2, "20:00"))
+    assert catch_up() == []
+    feeds.like("10:30", user=7)
+    assert catch_up() == [7]
+    if crash:
+        forget_last_commit(prompt_run)
+    feeds.react((8, 1, "Like", "10:25"), (9, 1, "Like", "10:26"), (10, 0, "Like", "20:00"))
+    assert catch_up() == [7, 9]
+
+
+def test_the_timeline_resumes_with_the_chosen_window_lateness_and_span(spark, feeds, output, prompt_run):
+    def catch_up(span=timedelta(hours=6)):
+        times = {"window": timedelta(minutes=15), "lateness": timedelta(hours=2), "span": span}
+        job = first_hour.start_reaction_timeline(spark, feeds.interactions, feeds.posts, output, prompt_run, **times)
+        return sorted(tuples(job.result().select("window_start", "window_end", "event_count")))
+
+    feeds.post((1, "10:00"), (1, "10:00"), (2, "23:00"))
+    feeds.like("10:14:59")
+    catch_up()
+    feeds.like("10:00", "16:00", "16:00:01")
+    catch_up()
+    feeds.like("14:00:01", "14:00:02")
+    assert catch_up() == [(at("10:00"), at("10:15"), 2), (at("14:00"), at("14:15"), 1), (at("16:00"), at("16:15"), 1)]
+    with pytest.raises(ValueError, match="was started with"):
+        catch_up(span=timedelta(hours=1))
+
+
+def test_a_video_that_goes_viral_after_the_start_is_spread_over_the_tasks(spark, feeds, output, prompt_run):
+    run = replace(prompt_run, state_partitions=8)
+    first_hour.start_first_hour_pairs(spark, feeds.interactions, feeds.posts, output, run).wait()
+    feeds.react(*[(user, user if user % 3 else 0, "Like", "10:00") for user in range(3000)])
+    first_hour.start_first_hour_pairs(spark, feeds.interactions, feeds.posts, output, run).wait()
+    held = spark.read.format("statestore").load(run.query_checkpoint, joinSide="right")
+    per_task = [count for _, count in held.where("value.video_id = 0").groupBy("partition_id").count().collect()]
+    assert sum(per_task) == 1000 and len(per_task) >= 4 and max(per_task) < 500
+
+
+@pytest.mark.parametrize("by_demographic", [False, True])
+def test_counts_take_another_window_and_lateness(spark, feeds, output, prompt_run, by_demographic):
+    def catch_up():
+        job = hourly.start_counts_by_demographic if by_demographic else hourly.start_counts_by_profile
+        times = {"window": timedelta(minutes=10), "lateness": timedelta(hours=2)}
+        counts = job(spark, feeds.interactions, feeds.profiles, output, prompt_run, **times).result()
+        return sorted(tuples(counts.select("window_start", "event_count")))
+
+    feeds.like("10:09", "10:10", "12:10")
+    catch_up()
+    forget_last_commit(prompt_run)
+    feeds.like("10:09:59", "10:19:59")
+    assert catch_up() == [(at("10:00"), 1), (at("10:10"), 2), (at("12:10"), 1)]
+
+
+def test_jobs_that_drop_late_rows_refuse_to_split_a_backlog(spark, feeds, output, run):
+    for job, *inputs in [
+        (hourly.start_hourly_updates, feeds.interactions),
+        (hourly.start_counts_by_demographic, feeds.interactions, feeds.profiles),
+        (first_hour.start_first_hour_pairs, feeds.interactions, feeds.posts),
+    ]:
+        with pytest.raises(ValueError, match="files_per_batch"):
+            job(spark, *inputs, output, replace(run, files_per_batch=1))
+
+
+def test_an_empty_watched_folder_must_name_its_format_and_gets_no_other(spark, tmp_path, output, run):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    with pytest.raises(ValueError, match="parquet::"):
+        activity.start_video_totals(spark, str(folder), output, run)
+    right, wrong = (
+        activity.start_video_totals(spark, f"{name}::{folder}", output + name, replace(run.side_output(name), follow=True))
+        for name in ("parquet", "csv")
+    )
+    try:
+        small_frame(spark, [(1, 5, "Like", at("10:00"))], INTERACTIONS.schema).write.parquet(str(tmp_path / "new"))
+        next((tmp_path / "new").glob("*.parquet")).rename(folder / "first.parquet")
+        right.wait_for_batches(1)
+        assert tuples(right.read()) == [(5, 1, 0, 0, 1, at("10:00"))]
+        with pytest.raises(StreamingQueryException, match="Parquet file among text files"):
+            wrong.wait_for_batches(1)
+    finally:
+        right.alongside(wrong).stop()
+
+
 def test_a_post_is_quiet_only_once_the_watermark_is_past_its_hour(spark, feeds, output, run):
     def catch_up(latest):
         feeds.like(latest, video=99)

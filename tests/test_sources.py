@@ -48,6 +48,22 @@ def test_an_unreadable_field_marks_its_line_and_spares_the_other_fields(spark, t
     assert_same_rows(tuples(parsed), [(*row, line) for line, row in lines.items()])
 
 
+def test_parquet_is_recognised_under_two_partition_columns(spark, output):
+    rows = [(1, 5, "Like", at("10:00")), (2, 6, "Comment", None)]
+    small_frame(spark, rows, INTERACTIONS.schema).write.partitionBy("event", "video_id").parquet(output)
+    assert_same_rows(tuples(INTERACTIONS.read(spark, output)), rows)
+    with pytest.raises(ValueError, match="not a csv file"):
+        INTERACTIONS.read(spark, f"csv::{output}")
+
+
+def test_inputs_that_would_be_misread_are_refused(spark, tmp_path):
+    spark.range(1).toDF("user_id").write.parquet(str(tmp_path / "narrow"))
+    land(tmp_path / "nested" / "short", "userId,videoId", "1,2")
+    for folder, problem in {"narrow": "lacks the columns", "nested/short": "lacks some", "nested": "subfolders"}.items():
+        with pytest.raises(ValueError, match=problem):
+            INTERACTIONS.read(spark, str(tmp_path / folder))
+
+
 def test_archived_lines_survive_the_trip_through_files(spark):
     lines = [' a,"b\\"c" ', "#no comment", '"unclosed', "\\", "é\t,", "h1,h2", "\x00,"]
     archive = small_frame(spark, enumerate(["h1,h2", *lines], start=1), "line_no int, line string")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gableflow.plans.telemetry import messages, samples
+from gableflow.plans.telemetry import messages, monitor, samples
 from tests.helpers import assert_same_rows, at, forget_last_commit, land, state_rows, tuples
 
 SAMPLE_HEADER = "client_id,sample_time,cpu_load,free_bytes,total_bytes"
@@ -29,7 +29,9 @@ def test_each_reading_is_published_once_and_failed_ones_are_reported(spark, log,
 
     forget_last_commit(run)
     land(log, SAMPLE_HEADER, "b,2024-04-15 09:00:00,NaN,1,0", "c,2024-04-15 09:00:00,-1,0,0")
-    assert sorted(tuples(samples.start_publishing(spark, str(log), output, run).result())) == [
+    published = tuples(samples.start_publishing(spark, str(log), output, run).result())
+    assert {record[3] for record in published} == {at("09:00")}
+    assert sorted(record[:3] for record in published) == [
         ("cpu-monitor", "a", "50.0"),
         ("cpu-monitor", "b", "NaN"),
         ("cpu-monitor", "c", "-100.0"),
@@ -76,18 +78,37 @@ def test_fleet_status_never_goes_back_in_time(spark, log, output, run):
     ]
 
 
-@pytest.mark.parametrize("state_on_heap", [False, True])
-def test_readings_pair_up_across_batches_and_are_then_freed(spark, log, output, run, state_on_heap):
+def test_readings_pair_up_once_however_late_they_come_and_none_is_held(spark, log, output, run):
     def catch_up():
-        job = messages.start_pairing(spark, str(log), output, replace(run, state_on_heap=state_on_heap))
-        return tuples(job.result().select("cpu_message_id", "mem_message_id")), state_rows(job)
+        job = messages.start_pairing(spark, str(log), output, replace(run, files_per_batch=1))
+        pairs = tuples(job.result().select("cpu_message_id", "mem_message_id"))
+        assert state_rows(job) == 0
+        return pairs
 
     send(log, (2, "mem", "a", "2", "09:00:01"), (3, "mem", "a", "3", "09:00:02"), (4, "mem", "b", "4", "09:00"))
-    assert catch_up()[0] == []
+    assert catch_up() == []
     send(log, (1, "cpu", "a", "1", "09:00"), (1, "cpu", "a", "1", "09:00"), (2, "mem", "a", "2", "09:00:01"))
-    pairs, held = catch_up()
-    assert pairs == [(1, 2)]
     send(log, (5, "cpu", "a", "1", "12:00"), (6, "mem", "a", "1", "12:00"))
-    pairs, still_held = catch_up()
-    assert_same_rows(pairs, [(1, 2), (5, 6)])
-    assert still_held < held
+    assert_same_rows(catch_up(), [(1, 2), (5, 6)])
+    forget_last_commit(run)
+    hours_late = [(7, "cpu", "c", "1", "10:00"), (8, "mem", "c", "1", "10:00"), (9, "cpu", "b", "1", "08:59:59")]
+    send(log, *hours_late, (1, "cpu", "a", "1", "09:00"))
+    assert_same_rows(catch_up(), [(1, 2), (5, 6), (7, 8), (9, 4)])
+
+
+def test_the_monitor_consumes_what_is_published_to_the_millisecond(spark, log, tmp_path, output, run):
+    topics = str(tmp_path / "topics")
+
+    def catch_up(*lines):
+        land(log, SAMPLE_HEADER, *lines)
+        samples.start_publishing(spark, str(log), topics, run.side_output("publisher")).wait()
+        return sorted(tuples(monitor.start_monitoring(spark, topics, output, run).result()))
+
+    catch_up("a,2024-04-15 09:00:02.125,0.25,1,0", "a,2024-04-15 09:00:04,-1,1,0")
+    forget_last_commit(run)
+    assert catch_up("a,2024-04-15 09:00:02.125,0.5,1,0", "a,2024-04-15 09:00:00,0.75,1,0") == [
+        ("cpu-monitor", "a", 4, 1, 50, 75, at("09:00:02.125"), 50),
+        ("mem-monitor", "a", 4, 4, None, None, None, None),
+    ]
+    with pytest.raises(ValueError, match="lacks the columns message_id, client_id, reading, sent_time"):
+        messages.start_fleet_status(spark, topics, f"{output}-2", run.side_output("other"))
