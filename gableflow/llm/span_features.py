@@ -52,8 +52,8 @@ class TokenizedLines:
         found = [_TOKEN.findall(line.rstrip()) for line in lines]
         self.offsets = offsets_of([len(tokens) for tokens in found])
         numbers: dict[str, int] = {}
-        described = [(len(gap), len(text), numbers.setdefault(text, len(numbers))) for row in found for gap, text in row]
-        gaps, sizes, number = np.array(described, np.int64).reshape(-1, 3).T
+        facts = [(len(gap), len(text), numbers.setdefault(text, len(numbers))) for row in found for gap, text in row]
+        gaps, sizes, number = np.array(facts, np.int64).reshape(-1, 3).T
         self._tokens = np.array([_traits(text) for text in numbers], _TRAITS)[number]
 
         line = np.repeat(np.arange(len(lines)), np.diff(self.offsets))
