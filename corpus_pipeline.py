@@ -43,9 +43,8 @@ def mask_personal_details(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids, their checksum, and its place in a training sequence."""
     packed = pack_documents(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_LENGTH, end_id=0)
-    return packed.select(
-        "doc_id", "piece", "start", "length", F.crc32(id_bytes("ids")).alias("ids_crc32"), "sequence_id", "offset", "ids"
-    )
+    checksum = F.crc32(id_bytes("ids")).alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
 STAGES = [
