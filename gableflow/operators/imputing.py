@@ -35,7 +35,8 @@ class Medians:
         ranges = (
             counts.groupBy("name", "range")
             .agg(F.sum("count").alias("size"))
-            .withColumns({"total": F.sum(size).over(column), "before": F.sum(size).over(column.orderBy("range")) - size})
+            .withColumn("total", F.sum(size).over(column))
+            .withColumn("before", F.sum(size).over(column.orderBy("range")) - size)
             .where(at_middle)
         )
         within = F.sum("count").over(Window.partitionBy("name", "range").orderBy("value")) - F.col("count")

@@ -156,7 +156,9 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gableflow-"))
+    files, own_folder = _locate(spark, tempfile.mkdtemp(prefix="gableflow-"))
+    files.deleteOnExit(own_folder)
+    context.setCheckpointDir(own_folder.toString())
     return context.getCheckpointDir()
 
 

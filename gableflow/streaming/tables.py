@@ -162,7 +162,8 @@ class UpsertTable:
         snapshot = max(filter(is_past, manifests), default=-1)
         listed = storage.read_json(self._spark, manifests[snapshot]) if snapshot >= 0 else {}
         recent = list(takewhile(lambda batch_id: is_past(batch_id) and self.changes.has(batch_id), count(snapshot + 1)))
-        return {int(number): folder for number, folder in listed.items()}, range(snapshot + 1, snapshot + 1 + len(recent))
+        folders = {int(number): folder for number, folder in listed.items()}
+        return folders, range(snapshot + 1, snapshot + 1 + len(recent))
 
     def _compact(self, batch_id: int) -> dict[int, str]:
         folders, recent = self._version(batch_id)

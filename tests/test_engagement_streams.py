@@ -239,8 +239,9 @@ def test_an_empty_watched_folder_must_name_its_format_and_gets_no_other(spark, t
     folder.mkdir()
     with pytest.raises(ValueError, match="parquet::"):
         activity.start_video_totals(spark, str(folder), output, run)
+    live = replace(run, follow=True)
     right, wrong = (
-        activity.start_video_totals(spark, f"{name}::{folder}", output + name, replace(run.side_output(name), follow=True))
+        activity.start_video_totals(spark, f"{name}::{folder}", output + name, live.side_output(name))
         for name in ("parquet", "csv")
     )
     try:

@@ -29,7 +29,8 @@ def test_an_empty_table_has_no_predictions(spark, empty_dir):
 def test_any_csv_table_can_bring_its_own_split(spark, tmp_path, output):
     lines = [f"{2 * km + 10 * (km % 2)},{km},{'ab'[km % 2]},train" for km in range(6)]
     land(tmp_path / "trips", "fare,km,zone,split", *lines, "23,10,a,test", "NA,1,a,test")
-    main(f"train-columns --table {tmp_path}/trips --label fare --numeric km --categorical zone --save-to {output}".split())
+    roles = "--label fare --numeric km --categorical zone"
+    main(f"train-columns --table {tmp_path}/trips {roles} --save-to {output}".split())
     assert tuples(spark.read.parquet(output)) == [pytest.approx((2, 6, 1, 0, 3), abs=1e-6)]
 
 

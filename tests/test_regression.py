@@ -131,7 +131,7 @@ def test_feature_sets_too_wide_to_summarise_get_the_same_fits(rows, space, summa
 
 
 def test_thousands_of_collinear_features_get_the_exact_fit_from_one_scan(spark, random):
-    street, agent, rooms = random.integers(1900, size=7000), random.integers(250, size=7000), random.integers(9, size=7000)
+    street, agent, rooms = (random.integers(count, size=7000) for count in (1900, 250, 9))
     levels = {"street": street, "district": street // 50, "agent": agent}
     numbers = {"lower": 90 * rooms, "upper": random.integers(900, size=7000)}
     numbers["both"] = numbers["lower"] + numbers["upper"]

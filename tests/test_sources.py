@@ -59,7 +59,8 @@ def test_parquet_is_recognised_under_two_partition_columns(spark, output):
 def test_inputs_that_would_be_misread_are_refused(spark, tmp_path):
     spark.range(1).toDF("user_id").write.parquet(str(tmp_path / "narrow"))
     land(tmp_path / "nested" / "short", "userId,videoId", "1,2")
-    for folder, problem in {"narrow": "lacks the columns", "nested/short": "lacks some", "nested": "subfolders"}.items():
+    problems = {"narrow": "lacks the columns", "nested/short": "lacks some", "nested": "subfolders"}
+    for folder, problem in problems.items():
         with pytest.raises(ValueError, match=problem):
             INTERACTIONS.read(spark, str(tmp_path / folder))
 

@@ -67,7 +67,8 @@ def test_snapshots_leave_closed_hours_alone_and_what_they_supersede_can_go(spark
     assert [len(list(folder.glob("*/segment=*"))) for folder in Path(output).glob("snapshots/*")] == [3, 3, 3]
 
     superseded = [Path(path.removeprefix("file:")) for path in table.superseded()]
-    assert sorted(path.relative_to(output).parts[0] for path in superseded) == ["changes"] * 3 + ["manifests", "snapshots"]
+    kinds = sorted(path.relative_to(output).parts[0] for path in superseded)
+    assert kinds == ["changes"] * 3 + ["manifests", "snapshots"]
     for path in superseded:
         (shutil.rmtree if path.is_dir() else Path.unlink)(path)
     assert_same_rows(tuples(table.read()), [(at(f"{10 + hour}:00"), min(hour, 6)) for hour in range(8)])

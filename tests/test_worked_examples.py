@@ -103,7 +103,7 @@ def test_levels_that_differ_in_case_or_are_missing_are_unseen(rows_of):
 
 
 def test_hours_exclude_their_end_but_the_first_hour_includes_it(rows_of):
-    hours = {time: rest for time, *rest in rows_of(engagement.tumbling_window, "event_time", "window_start", "window_end")}
+    hours = {time: [start, end] for *_, time, start, end in rows_of(engagement.tumbling_window)}
     assert (hours[at("10:59:59")], hours[at("11:00")]) == ([at("10:00"), at("11:00")], [at("11:00"), at("12:00")])
     flags = dict(rows_of(engagement.time_range_predicate, "event_time", "in_first_hour"))
     outside = dict.fromkeys([at("09:59:59"), at("11:10"), at("15:30"), None], False)
@@ -131,7 +131,8 @@ def test_the_audience_and_its_reactions(rows_of):
 
 def test_rows_that_are_10_and_70_minutes_overdue_are_lost_under_shorter_delays(rows_of):
     lost = {0: 2, 5: 2, 30: 1, 120: 0, 720: 0, 1440: 0}
-    assert_same_rows(rows_of(engagement.lateness_tradeoff), [(delay, late, 7, late / 7) for delay, late in lost.items()])
+    expected = [(delay, late, 7, late / 7) for delay, late in lost.items()]
+    assert_same_rows(rows_of(engagement.lateness_tradeoff), expected)
 
 
 def test_profile_changes(rows_of):
