@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,8 @@ from tokenizers import Tokenizer
 from gableflow.llm.batches import chunks, nest, offsets_of, slices, unnest, utf8_bytes
 
 _MEMO_BYTES = 48 * 2**20
-_BYTES_PER_CALL = 1024
+_BYTES_PER_CALL = 2048
+_PLAIN_WORD = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 
 
@@ -48,6 +50,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.ListArray:
         """The ids of each whole text, null as empty, followed by `end_id` if one is given."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
         ids, word_offsets = unnest(self._look_up(coded.dictionary).take(coded.indices))
@@ -66,18 +69,33 @@ class TextEncoder:
         hits = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
         places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = chunks(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(self._tokenize(new[part]) for part in parts)])
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new).cast(pa.large_string()), _PLAIN_WORD).to_numpy(False)
+        for members, tokenize in ((new[is_plain], self._tokenize_plain), (new[~is_plain], self._tokenize_any)):
+            places[members] = len(self._words) + np.arange(len(members))
+            added = words.take(members)
+            texts = added.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            parts = chunks(pc.binary_length(added).to_numpy(), _BYTES_PER_CALL)
+            self._ids = pa.concat_arrays([self._ids, tokenize(texts[part] for part in parts)])
+            self._words = pa.concat_arrays([self._words, added])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return nest(np.array(encoding.ids, np.int32), offsets_of(counts))
+    def _tokenize_plain(self, groups: Iterable[list[str]]) -> pa.ListArray:
+        """Words of letters can go in as one text with full stops between them, which saves a third of the time."""
+        ids = []
+        for words in groups:
+            ids += self.tokenizer.encode_batch_fast([".".join(words) + "."], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.int32)
+        stops = np.flatnonzero(ids == ids[-1:])
+        return nest(np.delete(ids, stops), np.append(0, stops - np.arange(len(stops))))
+
+    def _tokenize_any(self, groups: Iterable[list[str]]) -> pa.ListArray:
+        ids, counts = [], []
+        for words in groups:
+            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)).tolist()
+        return nest(np.array(ids, np.int32), offsets_of(counts))
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
