@@ -30,14 +30,14 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     al. (2014) then merge stars across tasks. Each pass is stored, which cuts its lineage.
     """
     ends = [F.greatest("node", "other").alias("node"), F.least("node", "other").alias("root")]
-    edges = materialize(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
-    while count := edges.count():
+    edges = stars = materialize(links.where(F.col("node") != F.col("other")).select(*ends))
+    while count := stars.count():  # The star steps keep the number of edges.
         shares = edges.repartitionByRange(math.ceil(count / links_per_task), "root", "node")
         stars = materialize(map_batches(shares, _contract, "node long, root long"))
         if _is_settled(stars):
             return stars
-        edges = materialize(_small_star(materialize(_large_star(stars))))
-    return edges
+        edges = _small_star(materialize(_large_star(stars)))
+    return stars
 
 
 def _contract(batches: Batches) -> Batches:
@@ -70,4 +70,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     handed = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     joined = edges.join(_smallest_roots(edges), "node")
-    return joined.select(handed.alias("node"), F.col("smallest").alias("root")).distinct()
+    return joined.select(handed.alias("node"), F.col("smallest").alias("root"))
