@@ -174,7 +174,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return that table. Fails if `path` exists."""
     rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 def materialize(rows: DataFrame) -> DataFrame:
