@@ -21,6 +21,8 @@ def initial_weights(inputs: int, hidden: int, random: np.random.Generator) -> We
         "output": random.normal(0, 0.1, 2 * hidden),
         "output_bias": np.zeros(1),
     }
+    # Units start with memories from one step to dozens, so that some can add up signs that lie far apart.
+    weights["gate_bias"][:, :hidden, 0] = np.linspace(1, -4, hidden)
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 

@@ -16,16 +16,18 @@ import pyarrow as pa
 
 from gableflow.llm.batches import expand, offsets_of
 from gableflow.llm.recurrent import Adam, ForwardPass, Weights, initial_weights, sigmoid
-from gableflow.llm.word_inputs import WordInputs
+from gableflow.llm.word_inputs import FEATURE_BITS, WordInputs
 
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE = 512
+_EVIDENCE_WORDS = 200
+_MOST_EVIDENCE_PER_TEXT = 2
 _CHANNELS = {"word": WordInputs.word_features, "character": WordInputs.character_features}
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    window: int = 40
-    stride: int = 32
+    window: int = 96
+    stride: int = 72
     embedding_size: int = 4
     hidden_size: int = 8
     vocabulary_size: int = 1024  # embeddings for words, and as many for character n-grams
@@ -147,18 +149,23 @@ class ToxicityModel:
 def _telling_features(
     inputs: WordInputs, word: np.ndarray, feature: np.ndarray, classes: list[np.ndarray], limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features whose presence in a text depends most on its class, and a first embedding value for each.
+    """The features whose frequency in a text depends most on its class, and a first embedding value for each.
 
     That value grows with the log ratio of the feature's rates in toxic and clean texts, less two standard errors.
     It lets the worst window of a toxic text be the right one from the first step on.
     """
-    features, feature = np.unique(feature[np.argsort(word, kind="stable")], return_inverse=True)
+    feature = feature[np.argsort(word, kind="stable")]
     firsts = offsets_of(np.bincount(word, minlength=len(inputs.spellings)))
-    counts = np.full((2, len(features)), 0.5)
+    counts = np.zeros((2, 2**FEATURE_BITS), np.float32)
     for label, members in enumerate(classes):
         for text in members:
             words = inputs.words[inputs.offsets[text] : inputs.offsets[text + 1]]
-            counts[label, feature[expand(firsts[words], firsts[words + 1])[1]]] += 1  # Repeats count once.
+            found, times = np.unique(feature[expand(firsts[words], firsts[words + 1])[1]], return_counts=True)
+            # A long toxic text holds many innocent words, so it counts by density. Any clean use counts in full.
+            density = times * min(1, _EVIDENCE_WORDS / len(words))
+            counts[label, found] += np.clip(density, 1 - label, _MOST_EVIDENCE_PER_TEXT)
+    features = np.flatnonzero(counts.sum(axis=0) > 1)
+    counts = counts[:, features] + 0.5
     sizes = np.array([[len(members) + 1] for members in classes])
     expected = counts.sum(axis=0) * sizes / sizes.sum()
     chosen = np.sort(np.argsort(-(counts * np.log(counts / expected)).sum(axis=0), kind="stable")[:limit])

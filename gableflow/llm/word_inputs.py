@@ -54,7 +54,7 @@ class WordInputs:
         words, features = [], []
         for size in GRAM_SIZES:
             word, at = expand(offsets[:-1], offsets[1:] - size + 1)
-            words.append(word)
+            words.append(word.astype(np.int32))
             features.append(_feature(eight_bytes[at] & (1 << 8 * size) - 1))
         return np.concatenate(words), np.concatenate(features)
 
