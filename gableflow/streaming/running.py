@@ -17,7 +17,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from gableflow import storage
 from gableflow.functions.times import duration_text
-from gableflow.session import session_settings
+from gableflow.session import session_settings, small_frame
 from gableflow.streaming.tables import BATCH_ID, BatchLog, UpsertTable
 
 CONSOLE = "console"
@@ -220,7 +220,15 @@ class StreamRun:
             else:
                 table.upsert(changes, batch_id)
 
-        return RunningJob([self.each_batch(rows, write, mode, rereads=prepare is not None)], table.read)
+        def read() -> DataFrame:
+            if table.changes.batch_ids():
+                return table.read()
+            nothing = small_frame(rows.sparkSession, [], rows.schema.toDDL())
+            for step in filter(None, (prepare, combine)):
+                nothing = step(nothing)
+            return nothing
+
+        return RunningJob([self.each_batch(rows, write, mode, rereads=prepare is not None)], read)
 
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append", rereads: bool = True
