@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 import re
-import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import BinaryIO
@@ -23,13 +21,14 @@ HTTP_RESPONSE = "application/http; msgtype=response"
 
 @contextmanager
 def open_archive(address: str) -> Iterator[BinaryIO]:
-    """Stream a plain or gzip-compressed file. Any damage is reported with the file's name."""
+    """Stream a file, decompressing it if its name ends in `.gz`. Any damage is reported with the file's name."""
     with files.open_file(address) as file:
-        stream = io.BufferedReader(file, 2**18)
+        stream = pa.CompressedInputStream(file, "gzip") if address.endswith(".gz") else file
         try:
-            yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-            raise ValueError(f"{address}: {error}") from error
+            yield io.BufferedReader(stream, 2**18)
+        except (ValueError, OSError) as error:
+            error.add_note(f"while reading {address}")
+            raise
 
 
 def digest(data: bytes) -> str:
