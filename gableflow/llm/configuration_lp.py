@@ -10,7 +10,7 @@ from __future__ import annotations
 import bisect
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,7 +112,8 @@ def round_solution(amounts: dict[Configuration, float], counts: np.ndarray) -> C
     """Whole numbers of sequences that hold exactly the given pieces.
 
     Amounts are rounded down, and then up wherever the pieces are still to be had, long pieces first. What is
-    left goes in by best fit.
+    left goes in by best fit. The fractional solution is only nearly optimal, so the sequences of short pieces, and
+    then those with room to spare, are finally placed anew if that saves any.
     """
     left, sequences = counts.tolist(), Counter()
     ordered = sorted(amounts, reverse=True)
@@ -123,7 +124,20 @@ def round_solution(amounts: dict[Configuration, float], counts: np.ndarray) -> C
             sequences[configuration] += copies
             for length in configuration:
                 left[length] -= copies
-    return best_fit(+sequences, left)
+    sequences, capacity = best_fit(+sequences, left), len(counts) - 1
+    sequences = _repack(sequences, capacity, lambda lengths: 2 * lengths[0] <= capacity)
+    return _repack(sequences, capacity, lambda lengths: sum(lengths) < capacity)
+
+
+def _repack(
+    sequences: Counter[Configuration], capacity: int, reopen: Callable[[Configuration], bool]
+) -> Counter[Configuration]:
+    reopened = Counter({lengths: copies for lengths, copies in sequences.items() if reopen(lengths)})
+    counts = [0] * (capacity + 1)
+    for lengths, copies in reopened.items():
+        for length in lengths:
+            counts[length] += copies
+    return min(sequences, best_fit(sequences - reopened, counts), key=Counter.total)
 
 
 def best_fit(sequences: Counter[Configuration], counts: list[int]) -> Counter[Configuration]:
