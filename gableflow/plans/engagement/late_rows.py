@@ -1,7 +1,7 @@
 """The rows that arrive after their hour has closed: how many there are, and repairing the counts with them.
 
 A stream drops late rows without a trace, so they are found again in the delivery history by the stream's own
-rule: a row is late if its hour ended at least 30 minutes before the latest time in any earlier delivery.
+rule: a row is late if its hour ended at least the lateness before the latest time in any earlier delivery.
 """
 
 from __future__ import annotations
@@ -38,7 +38,9 @@ def lateness_losses(history: DataFrame, minutes: Sequence[int] = CANDIDATE_LATEN
     return report.withColumn("late_share", F.try_divide("late_rows", "total_rows"))
 
 
-def separate_late_rows(history: DataFrame, output: str, streamed: str | None = None) -> DataFrame:
+def separate_late_rows(
+    history: DataFrame, output: str, streamed: str | None = None, lateness: timedelta = COUNT_LATENESS
+) -> DataFrame:
     """Write the on-time hourly counts to `output/hourly` and the late rows to `output/late`; return the latter.
 
     If a stream has already counted this history into the table `streamed`, its counts are taken over. They are
@@ -48,10 +50,10 @@ def separate_late_rows(history: DataFrame, output: str, streamed: str | None = N
     if streamed:
         on_time = UpsertTable.open(spark, streamed).read()
     else:
-        on_time = hourly_counts(rows.where(~_is_late(COUNT_LATENESS))).drop("window_end")
+        on_time = hourly_counts(rows.where(~_is_late(lateness))).drop("window_end")
     table = UpsertTable(spark, f"{output}/hourly", HOURLY_KEYS)
     table.upsert(on_time.withColumn("late_rows", F.lit(0).cast("bigint")), batch_id=0)
-    return storage.write_table(rows.where(_is_late(COUNT_LATENESS)).drop("overdue"), f"{output}/late")
+    return storage.write_table(rows.where(_is_late(lateness)).drop("overdue"), f"{output}/late")
 
 
 def merge_late_rows(spark: SparkSession, output: str) -> DataFrame:
