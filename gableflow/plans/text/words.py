@@ -12,7 +12,7 @@ from gableflow.sources.feeds import Feed, FeedSource
 from gableflow.sources.partitioning import spread
 from gableflow.streaming.running import RunningJob, StreamRun
 
-DOCUMENTS = Feed("doc_id bigint, text string")
+DOCUMENTS = Feed("doc_id bigint, text string", optional=("doc_id",))
 TOP_WORDS = 10
 
 

@@ -29,12 +29,13 @@ FeedSource = str | OpenFeed
 class Feed:
     """A declared schema. CSV fields are matched to it by position, all other columns by name.
 
-    A source that lacks a declared column when it is opened is refused. Times in CSV are whole seconds unless the
-    feed has `fractional_times`.
+    A source that lacks a declared column when it is opened is refused, unless that column is `optional`. Times in
+    CSV are whole seconds unless the feed has `fractional_times`.
     """
 
     schema: str
     fractional_times: bool = False
+    optional: tuple[str, ...] = ()
 
     def stream(self, spark: SparkSession, source: FeedSource, files_per_batch: int | None = None) -> DataFrame:
         """Stream the source. A folder is watched, and each of its files is read once."""
@@ -58,21 +59,20 @@ class Feed:
     def _inspect(self, spark: SparkSession, source: str) -> Input:
         found, names = inspect_input(spark, source), StructType.fromDDL(self.schema).names
         if found.sample and found.is_parquet:
-            _require(names, spark.read.parquet(found.path), source)
+            self._require(spark.read.parquet(found.path), source)
         elif found.sample and len(read_csv(spark, found.sample).columns) < len(names):
             raise ValueError(f"{found.sample} lacks some of the columns {', '.join(names)}")
         return found
 
     def _declared(self, rows: DataFrame, source: str) -> DataFrame:
         schema = StructType.fromDDL(self.schema)
-        _require(schema.names, rows, source)
+        self._require(rows, source)
         return rows.to(schema)
 
     def _typed(self, lines: DataFrame) -> DataFrame:
         return parse_lines(lines, self.schema, self.fractional_times).drop("malformed", "line")
 
-
-def _require(names: list[str], rows: DataFrame, source: str) -> None:
-    present = {name.lower() for name in rows.columns}
-    if missing := [name for name in names if name not in present]:
-        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+    def _require(self, rows: DataFrame, source: str) -> None:
+        accounted_for = {name.lower() for name in (*rows.columns, *self.optional)}
+        if missing := [name for name in StructType.fromDDL(self.schema).names if name not in accounted_for]:
+            raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
