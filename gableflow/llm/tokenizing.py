@@ -78,6 +78,7 @@ class TextEncoder:
             parts = chunks(pc.binary_length(added).to_numpy(), _BYTES_PER_CALL)
             self._ids = pa.concat_arrays([self._ids, tokenize(texts[part] for part in parts)])
             self._words = pa.concat_arrays([self._words, added])
+        pa.default_memory_pool().release_unused()  # The pool would otherwise keep the memo's outgrown copies.
         return self._ids.take(places)
 
     def _tokenize_plain(self, groups: Iterable[list[str]]) -> pa.ListArray:
