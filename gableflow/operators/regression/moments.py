@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -22,6 +23,7 @@ from gableflow.session import parallelism
 _MAX_BUILT_IN_WIDTH = 5
 _MERGE_FAN_IN = 64
 _MAX_CELLS_COLLECTED_PER_PART = 100_000
+_SUMMARIES_HELD_PER_TASK = 4096
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -54,6 +56,10 @@ class Moments:
         mean = totals / count + np.pad(origin, (0, len(together)))
         return cls(count, mean, (count * products - np.outer(totals, totals)) / count)
 
+    @classmethod
+    def of_numbers(cls, numbers: np.ndarray) -> Moments:
+        return cls.of_rows(numbers, np.empty((len(numbers), 0), int), [])
+
     @classmethod
     def unpack(cls, row_count: int, mean: Sequence[float], scatter: Sequence[float]) -> Moments:
         """Rebuild a summary from its stored form, in which `scatter` is the upper triangle, row by row."""
@@ -105,20 +111,52 @@ def collect_moments(encoded: DataFrame, space: FeatureSpace, label: str, part: C
         rows = encoded.select(part.alias("part"), F.array(*dense.values()).alias("numbers"), "level_indices")
         slot_counts = space.vocabulary.slot_counts if space.vocabulary else []
         summaries = _summarise_in_tasks(rows, slot_counts, positions=[*dense, *space.slot_positions])
-    return _add_by_part(_unpack(summaries.toArrow().to_batches()))
+    return _add_by_part(unpack_summaries(summaries.toArrow().to_batches()))
+
+
+def moments_by_part(rows: DataFrame, columns: Sequence[str], part: Column) -> DataFrame:
+    """The stored moments of `columns` for each value of `part`, of which there may be any number.
+
+    Columns and part must not be null. A part's summaries are merged in two steps, so a large part is split too.
+    """
+    numbers = rows.select(part.alias("part"), F.array(*columns).cast("array<double>").alias("numbers"))
+    part_type = to_arrow_type(numbers.schema["part"].dataType)
+
+    def summarise(batches: Batches) -> Batches:
+        summaries = ((value, Moments.of_numbers(as_matrix(same["numbers"]))) for value, same in _split_by_part(batches))
+        while held := _add_by_part(islice(summaries, _SUMMARIES_HELD_PER_TASK)):
+            yield from pack_summaries(held, part_type)
+
+    in_tasks = numbers.mapInArrow(summarise, _stored_schema(numbers))
+    return merge_by_part(merge_by_part(in_tasks.withColumn("slice", F.spark_partition_id() % _MERGE_FAN_IN), "slice"))
+
+
+def merge_by_part(summaries: DataFrame, *spread_by: str) -> DataFrame:
+    """Add up the stored moments of each `part`, one at a time. With `spread_by`, several rows of a part may remain."""
+    part_type = to_arrow_type(summaries.schema["part"].dataType)
+
+    def merge(batches: Batches) -> Batches:
+        for _, same in groupby(unpack_summaries(batches), key=itemgetter(0)):
+            yield from pack_summaries(_add_by_part(same), part_type)
+
+    ordered = summaries.repartition("part", *spread_by).sortWithinPartitions("part")
+    return ordered.mapInArrow(merge, _stored_schema(summaries))
+
+
+def _stored_schema(rows: DataFrame) -> str:
+    return f"part {dict(rows.dtypes)['part']}, row_count bigint, mean array<double>, scatter array<double>"
 
 
 def _summarise_in_tasks(rows: DataFrame, slot_counts: Sequence[int], positions: Sequence[int]) -> DataFrame:
     """A few stored summaries per part. `positions` says where the numbers, and then the slots, belong."""
-    schema = f"part {dict(rows.dtypes)['part']}, row_count bigint, mean array<double>, scatter array<double>"
-    part_type = to_arrow_type(rows.schema["part"].dataType)
+    schema, part_type = _stored_schema(rows), to_arrow_type(rows.schema["part"].dataType)
 
     def summarise(batches: Batches) -> Batches:
-        totals = _add_by_part(_summarise_batches(batches, slot_counts))
-        return _pack({part: moments.reordered(np.argsort(positions)) for part, moments in totals.items()}, part_type)
+        totals, order = _add_by_part(_summarise_batches(batches, slot_counts)), np.argsort(positions)
+        return pack_summaries({part: moments.reordered(order) for part, moments in totals.items()}, part_type)
 
     def merge(batches: Batches) -> Batches:
-        return _pack(_add_by_part(_unpack(batches)), part_type)
+        return pack_summaries(_add_by_part(unpack_summaries(batches)), part_type)
 
     # Merges stream their input, so the tree needs only the scan's rough number of tasks.
     tasks = max(parallelism(rows.sparkSession), len(rows.inputFiles()))
@@ -131,11 +169,14 @@ def _summarise_in_tasks(rows: DataFrame, slot_counts: Sequence[int], positions:
 
 
 def _summarise_batches(batches: Batches, slot_counts: Sequence[int]) -> Iterator[tuple[Any, Moments]]:
+    for part, rows in _split_by_part(batches):
+        yield part, Moments.of_rows(as_matrix(rows["numbers"]), as_matrix(rows["level_indices"]), slot_counts)
+
+
+def _split_by_part(batches: Batches) -> Iterator[tuple[Any, pa.RecordBatch]]:
     for batch in batches:
         for part in pc.unique(batch["part"]):
-            rows = batch.filter(pc.equal(batch["part"], part))
-            numbers, level_indices = as_matrix(rows["numbers"]), as_matrix(rows["level_indices"])
-            yield part.as_py(), Moments.of_rows(numbers, level_indices, slot_counts)
+            yield part.as_py(), batch.filter(pc.equal(batch["part"], part))
 
 
 def as_matrix(equal_lists: pa.ListArray) -> np.ndarray:
@@ -176,14 +217,14 @@ def _add_by_part(summaries: Iterable[tuple[Any, Moments]]) -> dict[Any, Moments]
     return totals
 
 
-def _pack(totals: Mapping[Any, Moments], part_type: pa.DataType) -> Batches:
+def pack_summaries(totals: Mapping[Any, Moments], part_type: pa.DataType) -> Batches:
     for part, moments in totals.items():
         triangle = moments.scatter[np.triu_indices(len(moments.mean))]
         columns = [pa.array([part], part_type), [moments.count], [moments.mean], [triangle]]
         yield pa.record_batch(columns, names=["part", "row_count", "mean", "scatter"])
 
 
-def _unpack(batches: Batches) -> Iterator[tuple[Any, Moments]]:
+def unpack_summaries(batches: Batches) -> Iterator[tuple[Any, Moments]]:
     for batch in batches:
         for part, count, mean, scatter in zip(batch["part"], batch["row_count"], batch["mean"], batch["scatter"]):
             yield part.as_py(), Moments.unpack(count.as_py(), mean.values.to_numpy(), scatter.values.to_numpy())

@@ -83,10 +83,6 @@ class SummarisedRows(TrainingSet):
         self._by_part = collect_moments(encoded, space, label, part)
         self._nothing = Moments.empty(space.width + 1)
 
-    @property
-    def parts(self) -> list:
-        return sorted(self._by_part)
-
     def moments(self, parts: Collection) -> Moments:
         return sum((self._by_part[part] for part in parts if part in self._by_part), self._nothing)
 

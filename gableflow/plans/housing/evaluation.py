@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from gableflow.operators.encoding import level_of
 from gableflow.operators.features import FeatureSpace
+from gableflow.operators.regression.backtest import backtest
 from gableflow.operators.regression.grouped import fit_per_group
 from gableflow.operators.regression.model import LinearModel, error_aggregates
-from gableflow.operators.regression.moments import Moments
 from gableflow.operators.regression.solvers import least_squares
-from gableflow.operators.regression.training import Holdout, SummarisedRows
+from gableflow.operators.regression.training import SummarisedRows
 from gableflow.operators.splitting import TEST, TRAIN, keyed_split
 from gableflow.plans.housing.sales import AREAS, ID, NUMERIC, PRICE, usable
 from gableflow.session import small_frame
@@ -66,13 +66,4 @@ def fit_neighborhoods(sales: DataFrame, min_train_rows: int = MIN_TRAIN_ROWS_PER
 
 def backtest_by_year(sales: DataFrame) -> DataFrame:
     """For each year but the first, train on all earlier years and test on that year."""
-    space = FeatureSpace(NUMERIC)
-    data = SummarisedRows(space.encode(usable(sales, [*NUMERIC, YEAR])), space, PRICE, F.col(YEAR))
-    past, rows = Moments.empty(space.width + 1), []
-    for year in data.parts:
-        present = data.moments([year])
-        if weights := least_squares(past):
-            holdout = Holdout(past.count, present.count, weights.rmse(past), weights.rmse(present))
-            rows.append((year, *holdout, weights.mean_error(present)))
-        past += present
-    return small_frame(sales.sparkSession, rows, f"sale_year int, {Holdout.SCHEMA}, mean_error double")
+    return backtest(usable(sales, [*NUMERIC, YEAR]), YEAR, NUMERIC, PRICE).withColumnRenamed("period", "sale_year")

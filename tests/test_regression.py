@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from gableflow.operators.encoding import Vocabulary
 from gableflow.operators.features import FeatureSpace
 from gableflow.operators.regression import solvers
+from gableflow.operators.regression.backtest import backtest
 from gableflow.operators.regression.model import LinearModel, error_aggregates
 from gableflow.operators.regression.moments import Moments
 from gableflow.operators.regression.training import SparseRows, SummarisedRows, evaluate, training_set
 from gableflow.operators.scaling import Ranges
 from gableflow.operators.splitting import TEST, TRAIN, keyed_split
+from tests.helpers import assert_same_rows, tuples
 
 
 def moments_of(*columns) -> Moments:
-    numbers = np.column_stack(columns).astype(float)
-    return Moments.of_rows(numbers, np.empty((len(numbers), 0), dtype=int), [])
+    return Moments.of_numbers(np.column_stack(columns).astype(float))
 
 
 @pytest.fixture
@@ -178,3 +179,20 @@ def test_a_reloaded_model_scores_rows_with_the_error_that_the_moments_foretold(s
 def test_a_model_without_weights_predicts_null(spark, rows, output):
     LinearModel(FeatureSpace(["a"]), None).save(spark, output)
     assert LinearModel.load(spark, output).predict(rows).where(F.col("prediction").isNull()).count() == 2000
+
+
+def test_backtest_carries_totals_across_blocks_of_scattered_periods(spark, random):
+    scattered = [*random.integers(-(2**31) + 1, 2**31, 150), -1, 0, 2**16 - 1, 2**16, 2**31 - 1]
+    period = random.permutation([-(2**31)] * 20 + [2008] * 300 + scattered * 2)
+    design = np.column_stack([np.ones(len(period)), random.normal(size=(len(period), 2))])
+    label = design @ [3, 2, -1] + random.normal(size=len(period))
+    expected = []
+    for now in np.unique(period)[1:]:
+        train, test = period < now, period == now
+        errors = label - design @ np.linalg.lstsq(design[train], label[train])[0]
+        rmse = [float(np.sqrt(np.mean(errors[side] ** 2))) for side in (train, test)]
+        expected.append((int(now), int(train.sum()), int(test.sum()), *rmse, float(errors[test].mean())))
+
+    table = pd.DataFrame({"period": period, "a": design[:, 1], "b": design[:, 2], "label": label})
+    report = backtest(spark.createDataFrame(table).repartition(5), "period", ["a", "b"], "label")
+    assert_same_rows(tuples(report), expected)
