@@ -1,6 +1,6 @@
-"""Gaps and runs in each key's timeline, found without sorting all rows of a busy key in one task.
+"""Gaps, runs and running maxima of timelines, found without sorting all rows of a busy key in one task.
 
-Both are found within blocks of time first. Only what touches the edge of a block, at most two rows per block,
+All are found within blocks of time first. Only what touches the edge of a block, at most two rows per block,
 is then brought together per key.
 """
 
@@ -12,11 +12,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gableflow.functions.times import period_number
+from gableflow.storage import materialize
 
 # Block lengths, as multiples of the gap threshold.
 _GAP_BLOCK = 360
 _RUN_BLOCK = 12
 
+_STEP_BLOCK_BITS = 16
+
+
+def highest_before(rows: DataFrame, step: str, value: Column) -> DataFrame:
+    """Each distinct whole number in `step`, with the highest `value` of any earlier step as `highest_before`.
+
+    That is null as long as no earlier step has a value. Rows without a step are ignored.
+    """
+    steps = materialize(rows.dropna(subset=step).groupBy(step).agg(F.max(value).alias("highest")))
+    steps = steps.withColumn("block", F.shiftright(step, _STEP_BLOCK_BITS))
+    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_steps = Window.partitionBy("block").orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = steps.groupBy("block").agg(F.max("highest").alias("highest"))
+    carried = blocks.select("block", F.max("highest").over(earlier_blocks).alias("carried"))
+    highest = F.greatest("carried", F.max("highest").over(earlier_steps))
+    return materialize(steps.join(carried, "block").select(step, highest.alias("highest_before")))
+
 
 def gaps(rows: DataFrame, key: str, time: str, longer_than: timedelta) -> DataFrame:
     """Each gap between a key's neighbouring times: `key`, `gap_start`, `gap_end` and `is_open`.

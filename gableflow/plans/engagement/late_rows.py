@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 from gableflow import storage
 from gableflow.functions.times import microseconds, period_start
 from gableflow.operators.joins import lookup
+from gableflow.operators.timelines import highest_before
 from gableflow.plans.engagement.feeds import COUNT_LATENESS, DELIVERY, HOUR
 from gableflow.plans.engagement.hourly import HOURLY_KEYS, hourly_counts
-from gableflow.session import small_frame
 from gableflow.streaming.tables import UpsertTable
 
 CANDIDATE_LATENESS_MINUTES = (0, 5, 30, 120, 720, 1440)
@@ -78,11 +77,8 @@ def merge_late_rows(spark: SparkSession, output: str) -> DataFrame:
 def _with_overdue(history: DataFrame) -> DataFrame:
     """Add to each timed row by how many microseconds earlier deliveries had already passed the end of its hour."""
     timed = history.where(F.col("event_time").isNotNull())
-    # One number per delivery, however many rows it brought.
-    latest = sorted(timed.groupBy(DELIVERY).agg(F.max(F.unix_micros("event_time"))).collect())
-    latest_before = zip([number for number, _ in latest[1:]], accumulate((time for _, time in latest), max))
-    schema = f"delivery {dict(history.dtypes)[DELIVERY]}, latest_before bigint"
-    joined = lookup(timed, small_frame(history.sparkSession, latest_before, schema), {DELIVERY: "delivery"}, "left")
+    deliveries = highest_before(timed, DELIVERY, F.unix_micros("event_time")).toDF("delivery", "latest_before")
+    joined = lookup(timed, deliveries, {DELIVERY: "delivery"}, "left")
     hour_end = F.unix_micros(period_start(F.col("event_time"), HOUR) + F.lit(HOUR))
     return joined.select(*history.columns, (F.col("latest_before") - hour_end).alias("overdue"))
 

@@ -1,4 +1,4 @@
-"""Gaps and runs against a plain walk along each timeline."""
+"""Gaps, runs and running maxima against a plain walk along each timeline."""
 
 import random
 from datetime import timedelta
@@ -7,7 +7,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from gableflow.operators.timelines import gaps, runs
+from gableflow.operators.timelines import gaps, highest_before, runs
 from gableflow.session import small_frame
 from tests.helpers import assert_same_rows, at, tuples
 
@@ -53,3 +53,9 @@ def test_runs_are_stitched_across_blocks(samples, timelines):
 
     assert max(end - start for _, start, end, _, _ in expected) > timedelta(minutes=10)
     assert_same_rows(tuples(runs(samples, "host", "time", "high", F.col("high") == 1, LIMIT)), expected)
+
+
+def test_the_highest_earlier_value_is_carried_across_blocks_of_steps(spark):
+    rows = [(-5, None), (-1, 3), (0, 7), (0, 2), (1, 4), (2**16, 9), (2**16 + 1, None), (2**40, 1), (None, 99)]
+    found = highest_before(small_frame(spark, rows, "step long, value int"), "step", F.col("value"))
+    assert dict(found.collect()) == {-5: None, -1: None, 0: 3, 1: 7, 2**16: 7, 2**16 + 1: 9, 2**40: 9}
