@@ -26,7 +26,7 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier one, and the documents that consist of such lines."""
+    """Remove lines that equal an earlier one but for 5% or two edits, and the documents that consist of such lines."""
     return LineDedup().apply(docs)
 
 

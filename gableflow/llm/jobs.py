@@ -39,9 +39,9 @@ def drop_toxic(docs: DataFrame, model: str, threshold: float = toxicity.THRESHOL
     return toxicity.drop_toxic(docs, toxicity.load_model(docs.sparkSession, model), threshold)
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
-    """Remove the lines that repeat an earlier line exactly or, from `min_length` on, within `max_edits`."""
-    return LineDedup(max_edits, min_length).apply(docs)
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20, edit_percent: int = 5) -> DataFrame:
+    """Remove lines that repeat an earlier one or, from `min_length` on, are within `edit_percent` or `max_edits`."""
+    return LineDedup(max_edits, min_length, edit_percent=edit_percent).apply(docs)
 
 
 def group_embeddings(embeddings: DataFrame, min_cosine: float = 0.93) -> DataFrame:

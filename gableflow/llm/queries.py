@@ -29,7 +29,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that are within two edits of an earlier line, and what it lost."""
+    """Every document without the lines that equal an earlier one but for 5% or two edits, and what it lost."""
     return LineDedup().report(read_documents(spark, data_dir))
 
 

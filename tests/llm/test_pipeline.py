@@ -16,6 +16,7 @@ PLANTED = {
     22: f"Second article.\n{FOOTER.replace('every', 'evry')}",
     23: f"Reprinted with permission: {LONG_TEXT}",
     24: "Write to ann.lee@mail.example.org today.",
+    25: f"Reprinted with permission: {LONG_TEXT[:90_000]}" + LONG_TEXT[90_000:].replace(" ", "\n", 1),
 }
 
 
@@ -27,10 +28,10 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, data_dir):
         assert_columns_untouched(kept, docs)
         docs, texts[name] = kept, dict(kept.select("doc_id", "text").collect())
 
-    assert texts["toxicity"].keys() == {doc_id for doc_id, _ in ODD_ROWS} | {21, 22, 23, 24}
-    assert texts["toxicity"].keys() - texts["line_dedup"].keys() == {5}
+    assert texts["toxicity"].keys() == {doc_id for doc_id, _ in ODD_ROWS} | {21, 22, 23, 24, 25}
+    assert texts["toxicity"].keys() - texts["line_dedup"].keys() == {5, 23}
     assert (texts["line_dedup"][21], texts["line_dedup"][22]) == (PLANTED[21], "Second article.")
-    assert texts["line_dedup"].keys() - texts["simhash_dedup"].keys() == {3, 4, 23}
+    assert texts["line_dedup"].keys() - texts["simhash_dedup"].keys() == {3, 4, 25}
     assert texts["pii"] == texts["simhash_dedup"] | {1: texts["pii"][1], 24: "Write to [EMAIL] today."}
     assert pack(spark, docs, data_dir).where("piece = 0").count() == docs.count()
 
