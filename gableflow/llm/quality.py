@@ -17,15 +17,18 @@ from gableflow.llm.quantile_sketch import build_sketches, merge_sketches, sketch
 from gableflow.llm.text_counts import COUNTS, text_counts
 from gableflow.storage import materialize
 
+_SHARES = {"low": 0.25, "high": 0.75, "p5": 0.05, "p95": 0.95, "p1": 0.01, "p99": 0.99}
+_RANGES = (("low", "high"), ("p5", "p95"), ("p1", "p99"))
+
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts. `min_spread` keeps the fences apart where nearly all documents have the same value."""
+    """A ratio of two counts. `default_spread` stands in where a group's own quantiles give no usable spread."""
 
     name: str
     numerator: str
     denominator: str
-    min_spread: float
+    default_spread: float
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -33,11 +36,11 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", min_spread=0.4, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", min_spread=0.025),
-    Signal("capitals", "n_capitals", "word_chars", min_spread=0.04),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", min_spread=0.09),
-    Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.08),
+    Signal("word_length", "word_chars", "n_words", default_spread=0.4, two_sided=True),
+    Signal("symbols", "n_symbols", "n_words", default_spread=0.025),
+    Signal("capitals", "n_capitals", "word_chars", default_spread=0.04),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", default_spread=0.09),
+    Signal("repeated_words", "n_repeat_words", "n_words", default_spread=0.08),
 )
 
 
@@ -49,6 +52,10 @@ class QualityRules:
     document's language and source. A group with fewer than `min_group` values takes its language's merged sketch
     instead, and such a language that of the corpus.
 
+    Quartiles that coincide, or start at zero, understate the spread. It is then widened to the range of the middle 90%
+    of the values or, if that is zero, of the middle 98%. The signal's `default_spread` is taken if both are zero, or if
+    the range exceeds it: so far out, junk would otherwise set its own fence.
+
     A null `lang` or `source` is a value like any other. Null and blank texts fail the base rules and have no
     signals. Every row counts and is judged, also if it is repeated or has no id. A value on a fence passes.
     """
@@ -81,12 +88,12 @@ class QualityRules:
         sketches = materialize(sketches.withColumn("language", F.struct("group.lang")))
 
         def quartiles(name: str, keys: list[str], min_count: int) -> DataFrame:
-            found = sketch_quantiles(merge_sketches(sketches, keys), keys, {"low": 0.25, "high": 0.75})
-            return found.select(*keys, F.when(F.col("count") >= min_count, F.struct("low", "high")).alias(name))
+            found = sketch_quantiles(merge_sketches(sketches, keys), keys, _SHARES)
+            return found.select(*keys, F.when(F.col("count") >= min_count, F.struct(*_SHARES)).alias(name))
 
         chosen = F.coalesce("of_group", "of_language", "of_corpus")
-        min_spreads = F.create_map(*(F.lit(part) for each in self.signals for part in (each.name, each.min_spread)))
-        margin = self.fence * F.greatest(chosen["high"] - chosen["low"], min_spreads[F.col("signal")])
+        defaults = F.create_map(*(F.lit(part) for each in self.signals for part in (each.name, each.default_spread)))
+        margin = self.fence * _spread(chosen, defaults[F.col("signal")])
         two_sided = F.col("signal").isin([signal.name for signal in self.signals if signal.two_sided])
         lower, upper = F.when(two_sided, chosen["low"] - margin).otherwise(0.0), chosen["high"] + margin
         return (
@@ -110,3 +117,9 @@ class QualityRules:
             .withColumns({"base_failed": base_failed, "failed_signals": F.array_compact(F.array(*failures))})
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_signals") == 0))
         )
+
+
+def _spread(quantiles: Column, default: Column) -> Column:
+    inner, wider, widest = (quantiles[high] - quantiles[low] for low, high in _RANGES)
+    of_tails = F.least(F.when(wider > 0, wider).when(widest > 0, widest), default)
+    return F.when((inner > 0) & (quantiles["low"] > 0), inner).otherwise(F.greatest(inner, of_tails))

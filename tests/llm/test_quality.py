@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from gableflow.llm.quality import QualityRules
+from gableflow.llm.quality import SIGNALS, QualityRules
 from gableflow.llm.quantile_sketch import RELATIVE_ERROR, build_sketches, merge_sketches, sketch_quantiles
 from gableflow.session import small_frame
 from tests.llm.helpers import ODD_ROWS, assert_columns_untouched, bag, documents
@@ -68,6 +68,22 @@ def test_the_same_text_is_judged_by_its_own_language_and_source(spark):
     ]
 
 
+def test_margins_follow_the_spread_of_each_group(spark):
+    duplicates_and_fence = {
+        "narrow": ([10, 20] * 100, 0.02 + 4 * 0.01),
+        "some": ([0] * 180 + [50] * 20, 4 * 0.05),
+        "few": ([0] * 194 + [20] * 6, 4 * 0.02),
+        "none": ([0] * 200, 0.36),
+        "junk": ([0] * 180 + [900] * 20, 0.36),
+    }
+    rows = [(("en", source), count, 1000) for source, (counts, _) in duplicates_and_fence.items() for count in counts]
+    measured = small_frame(spark, rows, "group struct<lang string, source string>, n_dup_lines long, n_lines long")
+    rules = QualityRules(signals=tuple(signal for signal in SIGNALS if signal.name == "duplicate_lines"))
+    found = {row.group.source: row.upper for row in rules.thresholds(measured).collect()}
+    expected = {source: fence for source, (_, fence) in duplicates_and_fence.items()}
+    assert found == pytest.approx(expected, rel=2 * RELATIVE_ERROR)
+
+
 def test_filtering_keeps_whole_rows(odd_docs):
     kept = QualityRules().apply(odd_docs)
     assert_columns_untouched(kept, odd_docs)
