@@ -98,7 +98,8 @@ def format_spans(spans: Column) -> Column:
 
 
 def _findings(texts: pa.Array, tagger: SpanTagger) -> list[list[Finding]]:
-    findings, anchored = [[] for _ in range(len(texts))], list(_anchored_lines(texts))
+    findings = [[] for _ in range(len(texts))]
+    anchored = list(_anchored_lines(texts, ANCHOR if tagger.anchored_only else "."))
     for part in chunks([len(line) for _, _, line in anchored], _CHARACTERS_AT_ONCE):
         for (row, offset, line), tagged in zip(anchored[part], tagger.tag([line for _, _, line in anchored[part]])):
             ruled = bytearray(len(line))
@@ -111,12 +112,12 @@ def _findings(texts: pa.Array, tagger: SpanTagger) -> list[list[Finding]]:
     return [sorted(found, key=lambda span: (KINDS.index(span[0]), *span[1:])) for found in findings]
 
 
-def _anchored_lines(texts: pa.Array) -> Iterator[tuple[int, int, str]]:
+def _anchored_lines(texts: pa.Array, anchor: str) -> Iterator[tuple[int, int, str]]:
     """The (row, offset, line) of all lines that can hold a span."""
-    for row in pc.indices_nonzero(pc.match_substring_regex(texts, ANCHOR)).to_pylist():
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, anchor)).to_pylist():
         offset = 0
         for line in texts[row].as_py().split("\n"):
-            if re.search(ANCHOR, line):
+            if re.search(anchor, line):
                 yield row, offset, line
             offset += len(line) + 1
 

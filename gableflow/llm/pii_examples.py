@@ -12,9 +12,13 @@ import string
 Span = tuple[str, int, int]  # kind, start, exclusive end
 Example = tuple[str, list[Span]]
 
-# In these formats # is a digit, % a number up to 255, ~ a word, ^ a capital, & four hex digits and ` a domain ending.
+# In these formats # is a digit, % a number up to 255, ~ a word, ^ a capital, & four hex digits, ` a domain ending
+# and ? eight letters of either case.
 _FORMATS = {
-    "email": ["~@~.`", "~.~@~.`", "~##@~.~.`", "~.%@~#.~.`", "~_~@~-~.`", "~+~@~.`", "~ [at] ~ [dot] `", "~(at)~.`"],
+    "email": [
+        *["~@~.`", "~.~@~.`", "~##@~.~.`", "~.%@~#.~.`", "~_~@~-~.`", "~+~@~.`", "~ [at] ~ [dot] `", "~(at)~.`"],
+        *["~ at ~ dot `", "~ AT ~ DOT `", "~ dot ~ at ~ dot `", "~.~ at ~ dot `", "~.~ at ~.`"],
+    ],
     "ip": ["%.%.%.%", "%.%.%.%", "10.%.%.%", "2001:&:&:&:&:&:&:&", "fe80::&:&:&:&"],
     "phone": [
         *["+1 (###) ###-####", "+## ## #### ####", "+## ### #######", "+###########", "+1-###-###-####"],
@@ -23,13 +27,16 @@ _FORMATS = {
     "card": ["################", "################", "#### #### #### ####", "####-####-####-####", "3### ###### #####"],
     "ssn": ["###-##-####"],
     "iban": ["^^## #### #### #### #### ##", "^^## #### #### #### #### ####", "^^####################"],
-    "secret": ["&&&&#f", "#&&&&&&&&&abc", "~####", "^^^^#^^##^^^#^^^^##^", "sk_&^&^#&^&"],
+    "secret": ["&&&&#f", "#&&&&&&&&&abc", "~####", "^^^^#^^##^^^#^^^^##^", "sk_&^&^#&^&", "~~", "^~~", "???"],
 }
 _HARMLESS = [
     *["#", "%", "####", "#####", "#.#", "%.##", "#.#.%", "%,###", "%,###,###", "% ### ###", "$%.##", "%-%", "(####)"],
     *["####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "978-#-###-#####-#", "%.######"],
     *["#########", "#############", "#### #### ####", "% % % % %", "3##.%.9##.%", "%.%.%.%.%", "v#.#", "^^-####"],
     *["&&&&&&&&&&", "&&", "&&-&-&-&-&&&", "~#", "^#", "%th", "@~", "~ @ %", "~=%", "~=&&&", "version #.#", "key %"],
+    *["~ at ~", "~ at ~ ~", "~ dot ~", "~=~", "~: ~", "key ~", "key: ~", "pass ~", "secret ~", "token ~", "bearer ~"],
+    *["password ~", "password, ~", "password. ^~", "secret. ^~", "key. ^~", "~ at ~.`"],
+    *["~ at ~ ~ dot ~", "~ at ~ ~ ~ dot ~ ~", "~ at the dot ~", "~ ~ dot at ~ ~"],
 ]
 _LEAD_INS = {
     "email": ["", "", "", "mailto:", "<", "Email: "],
@@ -59,6 +66,8 @@ def _line(draw: random.Random) -> Example:
             kind = draw.choices(list(_FORMATS), [len(formats) for formats in _FORMATS.values()])[0]
             line += draw.choice(_LEAD_INS[kind])
             value = _card_like(draw, valid=True) if kind == "card" else _fill(draw.choice(_FORMATS[kind]), draw)
+            if line.endswith("Bearer ") and value.isalpha():  # A plain word after "bearer" is prose.
+                value = _fill("???", draw)
             spans.append((kind, len(line), len(line) + len(value)))
         elif role == "long number":
             value = _card_like(draw, valid=False)
@@ -80,6 +89,7 @@ def _fill(form: str, draw: random.Random) -> str:
         "%": lambda: str(draw.randrange(draw.choice([10, 256, 256]))),
         "~": lambda: "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))),
         "^": lambda: draw.choice(string.ascii_uppercase),
+        "?": lambda: "".join(draw.choices(string.ascii_letters, k=8)),
         "&": lambda: f"{draw.getrandbits(16):04x}",
         "`": lambda: draw.choice(["com", "org", "net", "de", "fr", "es", "co.uk"]),
     }

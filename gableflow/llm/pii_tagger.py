@@ -19,10 +19,11 @@ _LABELS = 1 + len(KINDS)
 class SpanTagger:
     weights: np.ndarray  # [hashed feature, kind]
     transitions: np.ndarray  # [label, next label]
+    anchored_only: bool = True  # whether spans and lines without an anchor are skipped
 
     def tag(self, lines: Sequence[str]) -> list[list[Span]]:
         """The entities of each line, from left to right."""
-        tokens, spans = TokenizedLines(lines), [[] for _ in lines]
+        tokens, spans = TokenizedLines(lines, self.anchored_only), [[] for _ in lines]
 
         def score(last_tokens: np.ndarray) -> np.ndarray:
             return self.segment_scores(len(last_tokens), *tokens.candidates(last_tokens))
@@ -41,10 +42,15 @@ class SpanTagger:
     def fit(cls, examples: Sequence[Example], epochs: int = 3, batch_size: int = 100, rate: float = 0.5) -> SpanTagger:
         """Maximise the conditional likelihood of annotated lines by AdaGrad.
 
-        Spans must not overlap. One that is no candidate, such as a span without an anchor, counts as outside.
+        If every span has an anchor, the tagger looks only at anchored spans. If any has none, such as a name, it looks
+        at all spans of all lines, which is much slower. Spans must not overlap. One counts as outside if it is wider
+        than `MAX_WIDTH` tokens, ends in a sign, or begins with a sign other than + or (.
         """
-        tagger = cls(np.zeros((2**FEATURE_BITS, len(KINDS)), np.float32), np.zeros((_LABELS, _LABELS)))
-        batches = [_TrainingBatch(examples[at : at + batch_size]) for at in range(0, len(examples), batch_size)]
+        groups = [examples[at : at + batch_size] for at in range(0, len(examples), batch_size)]
+        batches = [_TrainingBatch(group, anchored_only=True) for group in groups]
+        if not (anchored_only := all(batch.complete for batch in batches)):
+            batches = [_TrainingBatch(group, anchored_only=False) for group in groups]
+        tagger = cls(np.zeros((2**FEATURE_BITS, len(KINDS)), np.float32), np.zeros((_LABELS, _LABELS)), anchored_only)
         weight_squares, transition_squares = np.full_like(tagger.weights, 0.1), np.full_like(tagger.transitions, 0.1)
         # Nearly all candidates are no entities. Starting there keeps the first gradients from stalling AdaGrad.
         tagger.transitions[:, 1:] = -6
@@ -58,8 +64,8 @@ class SpanTagger:
 
 
 class _TrainingBatch:
-    def __init__(self, examples: Sequence[Example]):
-        tokens = TokenizedLines([line for line, _ in examples])
+    def __init__(self, examples: Sequence[Example], anchored_only: bool):
+        tokens = TokenizedLines([line for line, _ in examples], anchored_only)
         self._offsets = tokens.offsets
         self._candidates = last, extra, features = tokens.candidates(np.arange(tokens.offsets[-1]))
         self.used, self._feature_rows = np.unique(features.ravel(), return_inverse=True)
@@ -77,6 +83,7 @@ class _TrainingBatch:
                     covered = inside[-1] + 1
             labels += [0] * (stop - covered + 1)
             np.add.at(self._true_moves, (labels[:-1], labels[1:]), 1)
+        self.complete = self._true_spans.sum() == sum(len(spans) for _, spans in examples)
 
     def gradient(self, tagger: SpanTagger) -> tuple[np.ndarray, np.ndarray]:
         """Expected minus observed counts, of the features in `used` and of the transitions."""

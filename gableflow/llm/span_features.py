@@ -12,12 +12,14 @@ from gableflow.llm.batches import offsets_of
 
 MAX_WIDTH = 16
 FEATURE_BITS = 17
-# Every entity holds an anchor and lies within a line, so a line without an anchor has a single segmentation.
-ANCHOR = r"[0-9@]|[\[(]at[\])]"
+_MARK = r"[0-9@]|[\[(]at[\])]|\bdot\b|\bat +[^ \n.]+\.[a-z]"
+_CUE = r"pass(?:word|wd|phrase|code)?|pwd|secret|token|key|bearer"
+# A span is anchored if it holds a mark or follows a cue for a credential. Only lines that match this can have one.
+ANCHOR = rf"(?i){_MARK}|(?:{_CUE})\b"
 
 _TOKEN = re.compile(r"(\s*)(\w+|\S)")
 _SIGNS = ".-:+()@[/,"
-_CREDENTIAL_NAME = re.compile(r"pass(word|wd)?$|pwd$|secret$|token$|key$|bearer$", re.IGNORECASE)
+_CREDENTIAL_NAME = re.compile(f"(?:{_CUE})$", re.IGNORECASE)
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # 2**64 divided by the golden ratio
 _TRAITS = [
     *((name, np.uint64) for name in ("word", "kind", "shape", "sign")),
@@ -33,7 +35,8 @@ def _traits(token: str) -> tuple:
     elif is_number:
         kind, shape = "number", f"number {min(size, 20)}"
     elif token.isalpha():
-        kind = shape = "letters"
+        scrambled = size >= 12 and sum(map(str.isupper, token)) > size // 5 and not token.isupper()
+        kind, shape = "letters", token.lower() if token.lower() in ("at", "dot") else f"letters {scrambled}"
     elif re.fullmatch(r"[A-Z]{2}[0-9]{2}([0-9]{12,26})?", token):
         kind, shape = "mixed", f"account {size > 4}"
     else:
@@ -48,7 +51,7 @@ def _traits(token: str) -> tuple:
 class TokenizedLines:
     """Lines as runs of word characters and single signs. `starts` and `ends` count code points within the line."""
 
-    def __init__(self, lines: Sequence[str]):
+    def __init__(self, lines: Sequence[str], anchored_only: bool = True):
         found = [_TOKEN.findall(line.rstrip()) for line in lines]
         self.offsets = offsets_of([len(tokens) for tokens in found])
         numbers: dict[str, int] = {}
@@ -68,7 +71,10 @@ class TokenizedLines:
         places = np.append(offsets_of([len(each) + 1 for each in lines])[line] + self.starts, len(text))
         points = np.frombuffer(text.encode("utf-32-le"), "<u4")
         at_digit = np.flatnonzero((points >= ord("0")) & (points <= ord("9")))
-        self._anchors_before = np.searchsorted([match.start() for match in re.finditer(ANCHOR, text)], places)
+        marks = [match.start() for match in re.finditer(f"(?={_MARK})", text, re.IGNORECASE)]
+        self._marks_before = np.searchsorted(marks, places)
+        cue = np.append(-1, self._last_word)[:-1]
+        self._needs_mark = anchored_only & ~((cue >= self._line_start) & self._tokens["names_credential"][cue])
         self._digits_before = np.searchsorted(at_digit, places)
         digits, parity = points[at_digit] - ord("0"), np.arange(len(at_digit)) % 2
         doubled = 2 * digits % 10 + digits // 5
@@ -77,9 +83,10 @@ class TokenizedLines:
     def candidates(self, last_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The spans that may be entities: (place in `last_tokens`, width - 1, hashed features, one row per kind)."""
         members = np.maximum(last_tokens[:, None] - np.arange(MAX_WIDTH), -1)
+        marked = self._marks_before[last_tokens + 1, None] > self._marks_before[members]
         possible = (
             (members >= self._line_start[last_tokens, None])
-            & (self._anchors_before[last_tokens + 1, None] > self._anchors_before[members])
+            & (marked | ~self._needs_mark[members])
             & self._tokens["opens"][members]
             & self._tokens["is_word"][last_tokens, None]
         )
@@ -112,6 +119,7 @@ class TokenizedLines:
         free_left, free_right = self._spaced[first], beside(self._spaced, last + 1, 1)
         runs_in = ~free_left & ~beside(self._spaced, first - 1, True) & beside(tokens["is_word"], first - 2, False)
         runs_on = (1 - free_right) * (1 - beside(self._spaced, last + 2, 1)) * beside(tokens["is_word"], last + 2)
+        named, link = beside(tokens["names_credential"], cue), np.where(cue + 1 < first, beside(kind, cue + 1), 0)
         features = [
             (),
             (shapes, large),
@@ -126,7 +134,9 @@ class TokenizedLines:
             (kind[first], free_left, beside(kind, first - 1)),
             (kind[last], free_right, beside(kind, last + 1), runs_on),
             (beside(tokens["word"], cue),),
-            (beside(tokens["names_credential"], cue), shape[first], np.minimum(extra, 2)),
+            (named, shape[first], np.minimum(extra, 2)),
+            (named, link, kind[first], np.minimum(extra, 2)),
+            (beside(tokens["word"], cue), link, extra > 0),
             (tokens["word"][last], beside(kind, last - 1)),
         ]
         hashed = np.empty((len(features), len(row)), np.uint64)

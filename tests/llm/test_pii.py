@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from gableflow.llm.pii import default_tagger, find_personal_data, mask_personal_data, rule_spans
 from gableflow.llm.pii_examples import surrogate_examples
+from gableflow.llm.pii_tagger import SpanTagger
 from gableflow.llm.semi_crf import FORBIDDEN, best_segments, expectations
 from tests.llm.helpers import ODD_ROWS, assert_columns_untouched, bag, documents
 
@@ -95,6 +96,31 @@ def test_the_tagger_adds_what_the_rules_miss_and_leaves_harmless_numbers(spark):
     assert second.spans == [("email", 29, 54, False), ("phone", 10, 24, False)]
 
 
+def test_credentials_and_addresses_of_letters_only_are_masked(spark):
+    # Made up for the test.
+    cases = {
+        "password=correcthorse": "password=[SECRET]",
+        'Hello\nset API_KEY="batterystaple" and restart': 'Hello\nset API_KEY="[SECRET]" and restart',
+        "send Bearer qWzRtYpLkJhGfDsAxCvB with it": "send Bearer [SECRET] with it",
+        "jo at example dot com": "[EMAIL]",
+        "Write to ann dot lee at example dot org today": "Write to [EMAIL] today",
+    }
+    harmless = [
+        "The key point is that a secret garden needs no password at all.",
+        "We met at noon on the dot and the bearer of the token left.",
+        "Read more at example.com today",
+    ]
+    docs = documents(spark, enumerate([*cases, *harmless]))
+    assert [row.text for row in mask_personal_data(docs).collect()] == [*cases.values(), *harmless]
+
+
+def test_a_tagger_learns_and_finds_spans_without_an_anchor(spark):
+    names = ["Ann", "Bo", "Cleo", "Dov", "Eli"]  # Made up for the test.
+    tagger = SpanTagger.fit([(f"known as agent {name} here", [("secret", 15, 15 + len(name))]) for name in names * 100])
+    masked = mask_personal_data(documents(spark, [(1, "Hello\n \nknown as agent Fay here"), (2, None)]), tagger)
+    assert [row.text for row in masked.collect()] == ["Hello\n \nknown as agent [SECRET] here", None]
+
+
 def test_odd_documents_without_personal_data_are_unchanged(spark):
     rows = [*ODD_ROWS, (8, "7" * 200_000 + ".1.1.1"), (9, "a" * 200_000 + " @")]
     docs = documents(spark, rows)
