@@ -1,7 +1,8 @@
 """Moments of feature sets too wide for a full matrix.
 
 Most pairs of one-hot slots never occur together. One scan sums the cross products that are not zero, and any number
-of fits then multiply by them without reading a row again.
+of fits then multiply by them without reading a row again. The sums are kept in shared storage and multiplied on the
+executors, since there can be more of them than rows. Only a table no larger than a full summary is collected.
 """
 
 from __future__ import annotations
@@ -17,49 +18,105 @@ from pyspark.sql import functions as F
 
 from gableflow.operators.features import FeatureSpace
 from gableflow.operators.regression.moments import Batches, Moments, as_matrix
+from gableflow.storage import materialize
+
+# About the distinct cells of the widest full summary. So few are not worth a Spark job for every product.
+_MAX_CELLS_COLLECTED = 2**21
+
+
+class _CollectedProducts:
+    """A symmetric matrix in memory, from the `first`, `second` and `product` of its upper triangle. Repeats add up."""
+
+    def __init__(self, cells: pa.Table):
+        summed = cells.group_by(["first", "second"]).aggregate([("product", "sum")])
+        summed = summed.sort_by([("first", "ascending"), ("second", "ascending")])
+        self._first, self._second = summed["first"].to_numpy(), summed["second"].to_numpy()
+        self._products = summed["product_sum"].to_numpy()
+        self._mirrored = np.where(self._first == self._second, 0.0, self._products)
+
+    def diagonal(self, size: int) -> np.ndarray:
+        return np.bincount(self._first, self._products - self._mirrored, size)
+
+    def multiply(self, vector: np.ndarray) -> np.ndarray:
+        one_way = np.bincount(self._first, self._products * vector[self._second], len(vector))
+        return one_way + np.bincount(self._second, self._mirrored * vector[self._first], len(vector))
+
+    def among(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        inside = np.isin(self._first, positions) & np.isin(self._second, positions)
+        return self._first[inside], self._second[inside], self._products[inside]
+
+
+class _StoredProducts:
+    """The same matrix as a table. Only vectors, and the blocks that are asked for, leave the executors."""
+
+    def __init__(self, cells: DataFrame):
+        self._cells = cells
+
+    def diagonal(self, size: int) -> np.ndarray:
+        return _sum_by_first(self._cells.where(F.col("first") == F.col("second")), F.col("product"), size)
+
+    def multiply(self, vector: np.ndarray) -> np.ndarray:
+        swapped = F.struct(F.col("second").alias("first"), F.col("first").alias("second"))
+        sides = F.array(F.struct("first", "second"), F.when(F.col("first") != F.col("second"), swapped))
+        factors = self._broadcast(second=np.arange(len(vector)), factor=vector)
+        terms = self._cells.select(F.inline(sides), "product").join(factors, "second")
+        return _sum_by_first(terms, F.col("product") * F.col("factor"), len(vector))
+
+    def among(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        inside = self._cells.join(self._broadcast(first=positions), "first")
+        inside = inside.join(self._broadcast(second=positions), "second")
+        return tuple(column.to_numpy() for column in inside.groupBy("first", "second").sum("product").toArrow().columns)
+
+    def _broadcast(self, **columns: np.ndarray) -> DataFrame:
+        return F.broadcast(self._cells.sparkSession.createDataFrame(pa.table(columns)))
+
+
+def _sum_by_first(cells: DataFrame, value: Column, size: int) -> np.ndarray:
+    positions, sums = cells.groupBy("first").agg(F.sum(value)).toArrow().columns
+    return np.bincount(positions.to_numpy(), sums.to_numpy(), size)
 
 
 class SparseScatter:
-    """Centred cross products, used like a matrix but kept as sparse raw products and the columns' totals."""
+    """Centred cross products, used like a matrix but kept as the raw products of `size` columns and one of ones."""
 
-    def __init__(self, first: np.ndarray, second: np.ndarray, products: np.ndarray, totals: np.ndarray, count: int):
-        self._first, self._second, self._products, self._totals, self._count = first, second, products, totals, count
-        self._squares = np.bincount(first[first == second], products[first == second], len(totals))
+    def __init__(self, products: _CollectedProducts | _StoredProducts, size: int):
+        sums = products.multiply(np.append(np.zeros(size), 1.0))
+        self._products, self._squares = products, products.diagonal(size + 1)[:-1]
+        self.totals, self.count = sums[:-1], int(sums[-1])
+        self._divisor = max(self.count, 1)
 
     def diagonal(self) -> np.ndarray:
-        centred = self._squares - self._totals**2 / self._count
+        centred = self._squares - self.totals**2 / self._divisor
         return np.where(centred > 1e-13 * self._squares, centred, 0.0)
 
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        one_way = np.bincount(self._first, self._products * vector[self._second], len(vector))
-        other_way = np.bincount(self._second, self._products * vector[self._first], len(vector))
-        return one_way + other_way - self._squares * vector - self._totals * (self._totals @ vector / self._count)
+        raw = self._products.multiply(np.append(vector, 0.0))[:-1]
+        return raw - self.totals * (self.totals @ vector / self._divisor)
 
     def __getitem__(self, square: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """The full block that `numpy.ix_(positions, positions)` names."""
         positions = square[0].ravel()
-        place = np.full(len(self._totals), -1)
+        place = np.full(len(self.totals), -1)
         place[positions] = np.arange(len(positions))
-        first, second = place[self._first], place[self._second]
-        inside = (first >= 0) & (second >= 0)
+        first, second, products = self._products.among(positions)
         block = np.zeros((len(positions), len(positions)))
-        block[first[inside], second[inside]] = block[second[inside], first[inside]] = self._products[inside]
-        return (self._count * block - np.outer(self._totals[positions], self._totals[positions])) / self._count
+        block[place[first], place[second]] = block[place[second], place[first]] = products
+        return (self._divisor * block - np.outer(self.totals[positions], self.totals[positions])) / self._divisor
 
 
 @dataclass(frozen=True)
 class CrossProducts:
-    """For each `part`, the sum (`product`) of each unordered pair of columns, numbered as one `cell`.
+    """For each `part`, the sum (`product`) of each pair of columns, a `first` and a `second` not before it.
 
     The features are followed by the label and by a column of ones. Values are measured from `origin`, one of the
     rows, so that a large offset costs no precision.
     """
 
-    cells: pa.Table
+    cells: pa.Table | DataFrame
     origin: np.ndarray
 
     @classmethod
-    def collect(cls, encoded: DataFrame, space: FeatureSpace, label: str, part: Column) -> CrossProducts:
+    def of_rows(cls, encoded: DataFrame, space: FeatureSpace, label: str, part: Column) -> CrossProducts:
         dense = {**space.dense_values(), space.width: F.col(label).cast("double")}
         rows = encoded.select(part.alias("part"), F.array(*dense.values()).alias("numbers"), "level_indices")
         origin, columns = np.zeros(space.width + 1), np.array([*dense, space.width + 1])
@@ -79,18 +136,18 @@ class CrossProducts:
 
         partial = rows.mapInArrow(multiply, f"part {dict(rows.dtypes)['part']}, cell long, product double")
         sums = partial.where("product != 0").groupBy("part", "cell").agg(F.sum("product").alias("product"))
-        return cls(sums.toArrow(), origin)
+        first, second = F.expr(f"cell div {space.width + 2}"), F.col("cell") % (space.width + 2)
+        cells = materialize(sums.select("part", first.alias("first"), second.alias("second"), "product"))
+        return cls(cells.toArrow() if cells.count() <= _MAX_CELLS_COLLECTED else cells, origin)
 
     def moments(self, parts: Iterable) -> Moments:
-        chosen = self.cells.filter(pc.is_in(self.cells["part"], pa.array(parts, self.cells["part"].type)))
-        summed = chosen.group_by("cell").aggregate([("product", "sum")]).sort_by("cell")
-        ones = len(self.origin)
-        (first, second), products = np.divmod(summed["cell"].to_numpy(), ones + 1), summed["product_sum"].to_numpy()
-        inner = second < ones
-        totals = np.bincount(first[~inner], products[~inner], ones + 1)
-        count, totals = int(totals[-1]), totals[:-1]
-        scatter = SparseScatter(first[inner], second[inner], products[inner], totals, max(count, 1))
-        return Moments(count, self.origin + totals / max(count, 1), scatter)
+        if isinstance(self.cells, DataFrame):
+            products = _StoredProducts(self.cells.where(F.col("part").isin(list(parts))))
+        else:
+            chosen = pc.is_in(self.cells["part"], pa.array(parts, self.cells["part"].type))
+            products = _CollectedProducts(self.cells.filter(chosen))
+        scatter = SparseScatter(products, len(self.origin))
+        return Moments(scatter.count, self.origin + scatter.totals / max(scatter.count, 1), scatter)
 
 
 def _products(numbers: np.ndarray, columns: np.ndarray, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

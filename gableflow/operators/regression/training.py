@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -95,10 +96,10 @@ class SparseRows(TrainingSet):
     """A training set held as each part's non-zero cross products. It solves the same equations."""
 
     def __init__(self, encoded: DataFrame, space: FeatureSpace, label: str, part: Column):
-        self._products = CrossProducts.collect(encoded, space, label, part)
+        self._moments = lru_cache(maxsize=16)(CrossProducts.of_rows(encoded, space, label, part).moments)
 
     def moments(self, parts: Collection) -> Moments:
-        return self._products.moments(parts)
+        return self._moments(tuple(parts))
 
     def fit(self, parts: Collection, ridge: float = 0.0, positions: Sequence[int] | None = None) -> Weights | None:
         return solvers.solve_by_products(self.moments(parts), ridge, positions)

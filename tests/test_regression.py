@@ -158,6 +158,25 @@ def test_thousands_of_collinear_features_get_the_exact_fit_from_one_scan(spark,
         solvers.solve_by_products(data.moments([0, 1]), 0.3, max_iterations=2)
 
 
+def test_many_cross_products_stay_on_the_executors(rows, space, summarised, monkeypatch):
+    monkeypatch.setattr("gableflow.operators.regression.sparse._MAX_CELLS_COLLECTED", 10)
+    monkeypatch.setattr(solvers, "_SOLVED_EXACTLY", 3)
+    collected, to_arrow = [], type(rows).toArrow
+
+    def recording(frame):
+        collected.append(to_arrow(frame))
+        return collected[-1]
+
+    encoded = space.encode(rows)
+    monkeypatch.setattr(type(rows), "toArrow", recording)
+    stored = SparseRows(encoded, space, "label", keyed_split("id"))
+    weights, expected = stored.fit([TRAIN, TEST]), summarised.fit([TRAIN, TEST])
+    assert weights.coefficients == pytest.approx(expected.coefficients, abs=1e-5)
+    assert evaluate(stored, weights) == pytest.approx(evaluate(summarised, expected))
+    assert stored.fit(["no such part"]) is None
+    assert max(map(len, collected)) <= space.width + 2
+
+
 def test_a_deep_merge_tree_gives_the_same_moments(rows, space, summarised, monkeypatch):
     monkeypatch.setattr("gableflow.operators.regression.moments._MERGE_FAN_IN", 3)
     monkeypatch.setattr("gableflow.operators.regression.moments._MAX_CELLS_COLLECTED_PER_PART", 0)
