@@ -90,6 +90,6 @@ def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store and report each one's place, length and checksum as read back."""
     store = f"{work_folder(spark, 'tokens')}/store"
     write_token_store(read_table(spark, data_dir, "documents"), store, tokenizer_file(WORD_TOKENIZER), end_id=1)
-    return read_token_store(spark, store).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), F.crc32(id_bytes("ids")).alias("ids_crc32")
+    return read_token_store(spark, store, as_bytes=True).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

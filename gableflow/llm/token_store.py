@@ -25,7 +25,7 @@ from gableflow import storage
 from gableflow.llm import files
 from gableflow.llm.batches import BATCH_BYTES, Batches, chunks, map_batches, nest, offsets_of, share
 from gableflow.llm.elias_fano import EliasFano
-from gableflow.llm.tokenizing import TextEncoder
+from gableflow.llm.tokenizing import TextEncoder, serialize_ids
 
 _MAGIC = b"GFTOKEN1"
 _FOOTER = "<qIIB8s"  # first doc_id, bytes of boundaries, bytes of doc ids, bytes per id, magic
@@ -117,11 +117,12 @@ class Shard:
 
 
 def read_token_store(
-    spark: SparkSession, path: str, first_doc_id: int = -(2**63), last_doc_id: int = 2**63 - 1
+    spark: SparkSession, path: str, first_doc_id: int = -(2**63), last_doc_id: int = 2**63 - 1, as_bytes: bool = False
 ) -> DataFrame:
     """Each stored document's `doc_id`, its `start` in the whole array and its `ids`, the end id included.
 
-    With an inclusive range of document ids, only the shards and the bytes that hold them are read.
+    With an inclusive range of document ids, only the shards and the bytes that hold them are read. With
+    `as_bytes`, `ids` comes in the form of `id_bytes`, which spares Spark from converting them one by one.
     """
     folder = storage.qualified(spark, path)
     wanted = (F.col("last_doc_id") >= first_doc_id) & (F.col("first_doc_id") <= last_doc_id)
@@ -131,7 +132,9 @@ def read_token_store(
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with files.open_file(f"{folder}/{entry['shard']}") as file:
                 shard = Shard(file)
-                yield from shard.read(shard.find(first_doc_id, last_doc_id), entry["start"])
+                for docs in shard.read(shard.find(first_doc_id, last_doc_id), entry["start"]):
+                    yield docs.set_column(2, "ids", serialize_ids(docs["ids"])) if as_bytes else docs
 
     one_per_task = shards.repartition(max(1, shards.count()))
-    return map_batches(one_per_task, read_shards, "doc_id long, start long, ids array<int>")
+    id_type = "binary" if as_bytes else "array<int>"
+    return map_batches(one_per_task, read_shards, f"doc_id long, start long, ids {id_type}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -13,12 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from gableflow.llm.batches import chunks, nest, offsets_of, slices, unnest, utf8_bytes
 
 _MEMO_BYTES = 48 * 2**20
 _BYTES_PER_CALL = 2048
 _PLAIN_WORD = r"^[ \n]?[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, range(0x450)) if re.match(_PLAIN_WORD, letter))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 
 
@@ -32,14 +35,16 @@ class TextEncoder:
 
     This is exact for tokenizers that start a new token at spaces and punctuation, as byte-level and word-end BPE
     do; the constructor refuses one that fails a trial of this. Broadcast the encoder: every Python worker then
-    keeps the ids of recent words, up to `_MEMO_BYTES`, from one task to the next.
+    keeps the ids of recent and recurring words, up to `_MEMO_BYTES`, from one task to the next.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer = tokenizer
-        self._forget()
+        self._bare, self._spelling = _bare_model(tokenizer)
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.float32)
         trial = "It's a  trial,\n of the 2 spaces \n\nin café é text. "
         if self.encode(pa.array([trial]))[0].as_py() != tokenizer.encode(trial, add_special_tokens=False).ids:
             raise ValueError("this tokenizer does not encode words independently of their neighbours")
@@ -59,12 +64,16 @@ class TextEncoder:
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         return nest(ids, offsets)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+    def _forget_rare_words(self) -> None:
+        """Keep the most used words that fill half the memo. Earlier uses count half as much from now on."""
+        most_used = np.argsort(-self._uses, kind="stable")
+        sizes = pc.binary_length(self._words).to_numpy() + 4 * self._ids.value_lengths().to_numpy() + 12
+        kept = np.sort(most_used[np.cumsum(sizes[most_used]) <= _MEMO_BYTES // 2])
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] / 2
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._forget()
+            self._forget_rare_words()
         # Hashing the batch's words and scanning the memo is cheaper than hashing the larger memo.
         hits = pc.index_in(self._words, value_set=words)
         places = np.full(len(words), -1)
@@ -78,6 +87,8 @@ class TextEncoder:
             parts = chunks(pc.binary_length(added).to_numpy(), _BYTES_PER_CALL)
             self._ids = pa.concat_arrays([self._ids, tokenize(texts[part] for part in parts)])
             self._words = pa.concat_arrays([self._words, added])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += 1
         pa.default_memory_pool().release_unused()  # The pool would otherwise keep the memo's outgrown copies.
         return self._ids.take(places)
 
@@ -85,7 +96,8 @@ class TextEncoder:
         """Words of letters can go in as one text with full stops between them, which saves a third of the time."""
         ids = []
         for words in groups:
-            ids += self.tokenizer.encode_batch_fast([".".join(words) + "."], add_special_tokens=False)[0].ids
+            text = (".".join(words) + ".").translate(self._spelling)
+            ids += self._bare.encode_batch_fast([text], add_special_tokens=False)[0].ids
         ids = np.array(ids, np.int32)
         stops = np.flatnonzero(ids == ids[-1:])
         return nest(np.delete(ids, stops), np.append(0, stops - np.arange(len(stops))))
@@ -99,6 +111,31 @@ class TextEncoder:
         return nest(np.array(ids, np.int32), offsets_of(counts))
 
 
+def _bare_model(tokenizer: Tokenizer) -> tuple[Tokenizer, dict[int, str]]:
+    """The tokenizer's model alone, and a table that spells plain words as its normalizer and pre-tokenizer would.
+
+    Those two steps take longer than the model. If a trial shows that they do not work letter by letter, or an
+    added token could occur among plain words, this is the whole tokenizer and an empty table.
+    """
+
+    def pieces(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "\0".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.pre_tokenizer is None or any(not content.strip(f"{_PLAIN_LETTERS}. \n") for content in added):
+        return tokenizer, {}
+    spelling = {ord(letter): pieces(letter) for letter in _PLAIN_LETTERS}
+    spelling |= {ord(blank): pieces(f"{blank}a").removesuffix(pieces("a")) for blank in " \n"}
+    spelling[ord(".")] = f"\0{pieces('.')}\0"
+    trial = "".join(f"{blank}{letter}a{letter * 3}." for letter in _PLAIN_LETTERS for blank in ("", " ", "\n"))
+    if "\0".join(filter(None, trial.translate(spelling).split("\0"))) != pieces(trial):
+        return tokenizer, {}
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = CharDelimiterSplit("\0")
+    return bare, spelling
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts at places that ASCII bytes alone show to lie between tokens.
 
@@ -115,11 +152,11 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return slices(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def id_bytes(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form in which they are checksummed."""
+def serialize_ids(lists: pa.Array) -> pa.Array:
+    values, offsets = unnest(lists)
+    return slices(values.to_numpy().astype("<u4").view(np.uint8), 4 * offsets).cast(pa.binary())
 
-    def serialize(lists: pa.Array) -> pa.Array:
-        values, offsets = unnest(lists)
-        return slices(values.to_numpy().astype("<u4").view(np.uint8), 4 * offsets).cast(pa.binary())
 
-    return F.arrow_udf(serialize, BinaryType())(ids)
+def id_bytes(ids: Column | str) -> Column:
+    """An array of ids as little-endian unsigned 32-bit integers, the form in which they are checksummed."""
+    return F.arrow_udf(serialize_ids, BinaryType())(ids)

@@ -140,3 +140,14 @@ def test_empty_tables(spark, codec, no_docs, output):
     assert codec.encode(no_docs).collect() == []
     write_token_store(no_docs, output, tokenizer_file(WORD_TOKENIZER), end_id=1)
     assert read_token_store(spark, output).collect() == []
+
+
+def test_a_full_memo_keeps_the_words_that_recur(monkeypatch):
+    monkeypatch.setattr("gableflow.llm.tokenizing._MEMO_BYTES", 3000)
+    encoder, tokenized = TextEncoder.from_file(tokenizer_file(WORD_TOKENIZER)), []
+    tokenize = encoder._tokenize_plain
+    encoder._tokenize_plain = lambda groups: tokenize(tokenized.extend(words) or words for words in groups)
+    for first in "abcdefghijklmnopqrst":
+        text = " Often" + "".join(f" {first}{second}rare" for second in "abcdefghijklmnoÉßЖяZ")
+        assert encoder.encode(pa.array([text]))[0].as_py() == encoder.tokenizer.encode(text).ids
+    assert tokenized.count(" Often") == 1 and len(encoder._words) < 200
