@@ -29,9 +29,12 @@ class Slicing:
     hot: Sequence[Sequence[int]] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], base: int = 1) -> Slicing:
-        """Cut every large key into slices of a quarter of a task's fair share; that bounds the length of `hot`."""
-        budget = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+    def measure(cls, rows: DataFrame, keys: Sequence[str], base: int = 1, tasks: int = 1) -> Slicing:
+        """Cut every large key into slices of a quarter of a task's fair share; that bounds the length of `hot`.
+
+        The join is taken to have as many tasks as any wide stage, or `tasks` if that is more.
+        """
+        budget = _SLICES_PER_TASK * max(tasks, parallelism(rows.sparkSession))
         heavy = heavy_keys(rows, F.xxhash64(*keys).alias("key_hash"), base / budget).collect()
         wanted = {
             key: min(math.ceil(budget * count / total), count // _MIN_ROWS_PER_SLICE) for key, count, total in heavy

@@ -51,11 +51,16 @@ class _JoinInput:
         return Side(rows, self.video, self.time)
 
     def sliced_side(self, spark: SparkSession, source: FeedSource, run: StreamRun, slices: int | None) -> Side:
-        """The stream with every video cut into `slices`, and those hot in the first start's backlog into more."""
+        """The stream with every video cut into `slices`, and those hot in the first start's backlog into more.
+
+        Each slice takes a copy of the video's posts, so if the input is known only hot videos are cut by default.
+        """
 
         def measure() -> dict:
             backlog = self.feed.read(spark, source).na.drop(subset=[self.video])
-            return asdict(Slicing.measure(backlog, [self.video], slices or slices_per_video(run.partitions(spark))))
+            tasks = run.partitions(spark)
+            base = slices or (1 if run.known_input else slices_per_video(tasks))
+            return asdict(Slicing.measure(backlog, [self.video], base, tasks))
 
         slicing = Slicing(**run.pinned(spark, f"{self.video}_slicing", measure))
         return self.side(spark, source, run)._replace(slicing=slicing)

@@ -67,7 +67,10 @@ def replay(
 
     storage.make_folder(spark, f"{folder}/arrived")
     arrivals = spark.readStream.schema(together.drop(delivery).schema).parquet(f"{folder}/arrived/*")
-    feeds = {name: OpenFeed(arrivals.where(F.col(name).isNotNull()).select(f"{name}.*")) for name in tables}
+    feeds = {
+        name: OpenFeed(arrivals.where(F.col(name).isNotNull()).select(f"{name}.*"), history=table)
+        for name, table in tables.items()
+    }
     run = replace(_sized_run(spark, folder, inputs.values()), follow=True, idle_batches=False)
     running = job(spark, **feeds, output=f"{folder}/output", run=run, **options)
     try:
@@ -88,6 +91,7 @@ def _sized_run(spark: SparkSession, folder: str, paths: Collection[str]) -> Stre
     return StreamRun(
         f"{folder}/checkpoint",
         state_partitions=cores * max(waves, 1),
+        known_input=True,
         # Counting state rows costs a lookup per write, and nobody monitors a one-off run.
         settings={"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False},
     )

@@ -112,6 +112,7 @@ class StreamRun:
         idle_batches: Run a batch without input when the watermark moves, to close windows at once.
         chained_state: The job feeds a stateful operator that delays rows into another one. Spark then has to
             drop late rows by the previous batch's watermark instead of the current one.
+        known_input: The job gets no rows but those that it can measure at its start, so no key turns hot later.
         settings: Further Spark SQL settings for this job alone.
     """
 
@@ -123,6 +124,7 @@ class StreamRun:
     idle_batches: bool = True
     chained_state: bool = False
     settings: Mapping[str, str | int | bool] = field(default_factory=dict)
+    known_input: bool = False
 
     @property
     def query_checkpoint(self) -> str:
