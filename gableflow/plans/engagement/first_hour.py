@@ -84,6 +84,7 @@ def start_first_hour_pairs(
 
     Every video's interactions are spread over `slices` tasks, by default as many as suit the state partitions.
     """
+    run = _fitted_run(spark, run, interactions, posts)
     reactions = _INTERACTION_INPUT.sliced_side(spark, interactions, run, slices)
     postings = _POST_INPUT.sliced_side(spark, posts, run, slices=1)
     return run.append_batches(_join(reactions, postings, run, span, lateness).pairs(), output)
@@ -125,6 +126,7 @@ def start_first_hour_totals(
     A join of two streams can only append, so each batch of pairs is summed and merged into the stored totals.
     They are thus current while the span is still running. A redelivered post counts once.
     """
+    run = _fitted_run(spark, run, interactions, posts)
     reactions = _INTERACTION_INPUT.sliced_side(spark, interactions, run, slices)
     pairs = _pairs_with_distinct_posts(reactions, _POST_INPUT.side(spark, posts, run), run, span, lateness)
     return run.upsert(pairs, output, ["post_time", "id"], prepare=_total_pairs, combine=_add_totals, mode="append")
@@ -155,11 +157,19 @@ def start_reaction_timeline(
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*keys).agg(F.sum("event_count").alias("event_count"))
 
+    run = _fitted_run(spark, run, interactions, posts)
     reactions = _INTERACTION_INPUT.sliced_side(spark, interactions, run, slices=None)
     pairs = _pairs_with_distinct_posts(reactions, _POST_INPUT.side(spark, posts, run), run, span, lateness)
     return run.upsert(pairs, output, keys, prepare=count_pairs, combine=add_up, mode="append")
 
 
+def _fitted_run(spark: SparkSession, run: StreamRun, interactions: FeedSource, posts: FeedSource) -> StreamRun:
+    """The join files every row in its state, and a post under two periods, which is far cheaper in memory."""
+    if not run.known_input:
+        return run
+    return run.holding(spark, INTERACTIONS.read(spark, interactions).count() + 2 * POSTS.read(spark, posts).count())
+
+
 def _join(
     reactions: Side, postings: Side, run: StreamRun, span: timedelta, lateness: timedelta, **thinning: Transform
 ) -> IntervalJoin:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -28,6 +29,13 @@ _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
 }
+# Each task lets go of its partition when it ends, so an executor holds only one partition per core.
+_STATE_PER_TASK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.HDFSBackedStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": True,
+    "spark.sql.streaming.stateStore.minDeltasForSnapshot": 1,
+}
+_HELD_ROWS_PER_TASK = 2**19
 # Change logs make commits cheap but are compacted in the background, which only a long-lived query gets to.
 _CHANGE_LOGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True}
 # On a mounted file system a plain rename is atomic, and the default manager starts a process for each one.
@@ -113,6 +121,7 @@ class StreamRun:
         chained_state: The job feeds a stateful operator that delays rows into another one. Spark then has to
             drop late rows by the previous batch's watermark instead of the current one.
         known_input: The job gets no rows but those that it can measure at its start, so no key turns hot later.
+        small_partitions: Every state partition fits in memory, where its task keeps it in place of RocksDB.
         settings: Further Spark SQL settings for this job alone.
     """
 
@@ -125,6 +134,7 @@ class StreamRun:
     chained_state: bool = False
     settings: Mapping[str, str | int | bool] = field(default_factory=dict)
     known_input: bool = False
+    small_partitions: bool = False
 
     @property
     def query_checkpoint(self) -> str:
@@ -133,6 +143,11 @@ class StreamRun:
     def partitions(self, spark: SparkSession) -> int:
         return self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    def holding(self, spark: SparkSession, rows: int) -> StreamRun:
+        """The run for a job that spreads at most `rows` evenly over its state, in partitions that fit in memory."""
+        partitions = max(self.partitions(spark), math.ceil(rows / _HELD_ROWS_PER_TASK))
+        return replace(self, state_partitions=partitions, small_partitions=True)
+
     def side_output(self, name: str) -> StreamRun:
         """The run for a further query of the same job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
@@ -259,7 +274,7 @@ class StreamRun:
         return RunningJob([self.start(rows.sparkSession, writer.outputMode(mode))])
 
     def _all_settings(self, spark: SparkSession) -> dict[str, str | int | bool]:
-        defaults = dict(_ON_DISK_STATE)
+        defaults = dict(_STATE_PER_TASK if self.small_partitions else _ON_DISK_STATE)
         if self.follow:
             defaults.update(_CHANGE_LOGS)
         if storage.is_mounted(spark, self.checkpoint):

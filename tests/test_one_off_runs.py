@@ -45,3 +45,11 @@ def test_a_replayed_timeline_holds_an_ordinary_post_once_per_period(spark, input
     assert replay(spark, job, inputs, "batch_no").result.groupBy().sum("event_count").first()[0] == 6000
     held = {state.operatorName: state.numRowsTotal for state in job.running.queries[0].lastProgress.stateOperators}
     assert held == {"dedupe": 200, "symmetricHashJoin": 6000 + 2 * (199 + 3)}
+
+
+def test_a_replayed_join_keeps_small_partitions_in_memory(spark, inputs, monkeypatch):
+    monkeypatch.setattr("gableflow.streaming.running._HELD_ROWS_PER_TASK", 400)
+    job = Observed(first_hour.start_first_hour_pairs)
+    assert replay(spark, job, inputs, "batch_no").result.count() == 6000
+    (join,) = job.running.queries[0].lastProgress.stateOperators
+    assert join.numShufflePartitions >= 16 and not any("rocksdb" in name for name in join.customMetrics)
