@@ -53,3 +53,10 @@ def test_a_replayed_join_keeps_small_partitions_in_memory(spark, inputs, monkeyp
     assert replay(spark, job, inputs, "batch_no").result.count() == 6000
     (join,) = job.running.queries[0].lastProgress.stateOperators
     assert join.numShufflePartitions >= 16 and not any("rocksdb" in name for name in join.customMetrics)
+
+
+def test_a_backfilled_join_gets_more_partitions_as_its_rows_grow(spark, inputs, monkeypatch):
+    monkeypatch.setattr("gableflow.streaming.running._HELD_ROWS_PER_TASK", 500)
+    job = Observed(first_hour.start_first_hour_pairs)
+    assert backfill(spark, job, inputs).count() == 6000
+    assert job.running.queries[0].lastProgress.stateOperators[0].numShufflePartitions >= 13
