@@ -220,7 +220,7 @@ class StreamRun:
         """Write the rows that each batch changes to the `UpsertTable` at `output`, or print them.
 
         `prepare` is applied to each batch first. With `combine`, the batch is merged with the stored rows of
-        its keys instead of replacing them.
+        its keys instead of replacing them, and `prepare` should read it only once, as it is not cached.
         """
         self._check_lateness(rows)
         if output == CONSOLE and not (prepare or combine):
@@ -245,7 +245,7 @@ class StreamRun:
                 nothing = step(nothing)
             return nothing
 
-        return RunningJob([self.each_batch(rows, write, mode, rereads=prepare is not None)], read)
+        return RunningJob([self.each_batch(rows, write, mode, rereads=bool(prepare and not combine))], read)
 
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append", rereads: bool = True

@@ -60,3 +60,10 @@ def test_a_backfilled_join_gets_more_partitions_as_its_rows_grow(spark, inputs,
     job = Observed(first_hour.start_first_hour_pairs)
     assert backfill(spark, job, inputs).count() == 6000
     assert job.running.queries[0].lastProgress.stateOperators[0].numShufflePartitions >= 13
+
+
+def test_pairs_are_summed_without_being_cached_first(spark, inputs, monkeypatch):
+    cached, total = [], first_hour._total_pairs
+    monkeypatch.setattr(first_hour, "_total_pairs", lambda pairs: cached.append(pairs.is_cached) or total(pairs))
+    totals = backfill(spark, first_hour.start_first_hour_totals, inputs)
+    assert totals.groupBy().sum("total").first()[0] == 6000 and cached == [False]
