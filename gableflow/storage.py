@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gableflow.session import session_settings
 
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 4}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -172,8 +174,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write `rows` as a new Parquet table and return that table. Fails if `path` exists."""
-    rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
+    """Write `rows` as a new Parquet table and return that table. Fails if `path` exists.
+
+    A task writes a few partitions side by side, and sorts its rows by partition only if it meets more.
+    """
+    with session_settings(rows.sparkSession, _OPEN_FILES if partition_by else {}):
+        rows.write.partitionBy(*partition_by).parquet(path, mode="errorifexists")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
