@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
@@ -16,6 +17,7 @@ from gableflow.operators.salting import Slicing, salted_join
 from gableflow.session import parse_size
 
 _FIELD_BYTES = 8
+_ROWS_PER_TASK = 2**21
 _FILTER_BITS_PER_ROW = 32
 _MAX_FILTER_WORDS = 2**18
 
@@ -34,7 +36,8 @@ class LookupTable:
     """A fixed table, measured once, to which any number of tables or micro-batches can be joined on its `keys`.
 
     It is broadcast only if it measures at most `broadcast_bytes`, by default the session's threshold. Otherwise
-    both sides are shuffled, with their hot keys salted. The two sides must not share column names.
+    both sides are shuffled, with their hot keys salted, into enough tasks that none sorts more than a few million
+    rows. The two sides must not share column names.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None):
@@ -76,11 +79,13 @@ class LookupTable:
         if self._is_small:
             return rows.join(F.broadcast(table), [F.col(key) == F.col(table_key) for key, table_key in pairs], how)
 
-        row_slicing = Slicing() if history is None else Slicing.measure(history, keys)
+        needed = 0 if history is None else math.ceil(history.count() / _ROWS_PER_TASK)
+        tasks = needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+        row_slicing = Slicing() if history is None else Slicing.measure(history, keys, tasks=needed)
         # Slicing the table copies the rows, and a left join would keep the copies that find no match.
         table_slicing = self._slicing if how == "inner" else Slicing()
-        joined = salted_join(row_slicing.cut(rows, keys), table_slicing.cut(table, self._keys), how, hint="merge")
-        return joined.select(*rows.columns, *table.columns)
+        sides = row_slicing.cut(rows, keys), table_slicing.cut(table, self._keys)
+        return salted_join(*sides, how, hint="merge", tasks=tasks).select(*rows.columns, *table.columns)
 
     @cached_property
     def _slicing(self) -> Slicing:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -55,14 +56,14 @@ class Slicing:
         alike, and identical rows from different files still part.
         """
         choice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), self.slices(keys)).cast("int")
-        return Sliced(rows.withColumn("_slice", choice if self._cuts_any_key else F.lit(0)), keys, self)
+        return Sliced(rows.withColumn("_slice", choice if self.cuts_any_key else F.lit(0)), keys, self)
 
     def each_slice(self, keys: Sequence[str]) -> Column:
         """Generator: one row for every slice of a row's key."""
-        return F.explode(F.sequence(F.lit(0), self.slices(keys) - 1)) if self._cuts_any_key else F.lit(0)
+        return F.explode(F.sequence(F.lit(0), self.slices(keys) - 1)) if self.cuts_any_key else F.lit(0)
 
     @property
-    def _cuts_any_key(self) -> bool:
+    def cuts_any_key(self) -> bool:
         return self.base > 1 or bool(self.hot)
 
 
@@ -74,17 +75,24 @@ class Sliced(NamedTuple):
     slicing: Slicing
 
 
-def salted_join(left: Sliced, right: Sliced, how: str, *conditions: Column, hint: str | None = None) -> DataFrame:
+def salted_join(
+    left: Sliced, right: Sliced, how: str, *conditions: Column, hint: str | None = None, tasks: int | None = None
+) -> DataFrame:
     """Join on equal keys and any further `conditions`, giving each pair of a left and a right slice its own salt.
 
     A row is copied for every slice of the other side, so each two rows meet exactly once. An outer join
     returns every copy that finds no match. The result also has the columns `_left_slice` and `_right_slice`,
-    the pair that the left row's copy went to.
+    the pair that the left row's copy went to. Without a number of `tasks`, the session decides on it.
     """
     left_rows = left.rows.withColumnRenamed("_slice", "_left_slice")
     left_rows = left_rows.withColumn("_right_slice", right.slicing.each_slice(left.keys))
     right_rows = right.rows.withColumn("_other_slice", left.slicing.each_slice(right.keys))
-    pairs = zip([*left.keys, "_left_slice", "_right_slice"], [*right.keys, "_other_slice", "_slice"])
-    equal = [F.col(first) == F.col(second) for first, second in pairs]
+    left_keys, right_keys = [*left.keys, "_left_slice", "_right_slice"], [*right.keys, "_other_slice", "_slice"]
+    if tasks:
+        # Spark drops a constant salt from the join's keys, and would shuffle again if the rows were dealt by it.
+        varies = [*(True for _ in left.keys), left.slicing.cuts_any_key, right.slicing.cuts_any_key]
+        left_rows = left_rows.repartition(tasks, *compress(left_keys, varies))
+        right_rows = right_rows.repartition(tasks, *compress(right_keys, varies))
+    equal = [F.col(first) == F.col(second) for first, second in zip(left_keys, right_keys)]
     joined = left_rows.join(right_rows.hint(hint) if hint else right_rows, [*equal, *conditions], how)
     return joined.drop("_slice", "_other_slice")

@@ -73,16 +73,16 @@ def join_losses(interactions: DataFrame, posts: DataFrame, profiles: DataFrame)
         .when(time < F.col("posted"), "before_post")
         .otherwise("after_first_hour")
     )
-    by_user = spanned.groupBy("user_id", utc_date(time).alias("event_day"), post_status.alias("post_status")).count()
+    judged = spanned.select("user_id", time, post_status.alias("post_status"))
 
     known_users = typed_profiles(profiles).select("id").distinct()
     profile_status = (
         F.when(F.col("user_id").isNull(), "no_user").when(F.col("id").isNull(), "no_profile").otherwise("matched")
     )
     return (
-        by_user.join(known_users, F.col("user_id") == F.col("id"), "left")
-        .groupBy("event_day", profile_status.alias("profile_status"), "post_status")
-        .agg(F.sum("count").alias("row_count"))
+        lookup(judged, known_users, {"user_id": "id"}, "left", history=facts)
+        .groupBy(utc_date(time).alias("event_day"), profile_status.alias("profile_status"), "post_status")
+        .agg(F.count("*").alias("row_count"))
     )
 
 

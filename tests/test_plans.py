@@ -9,7 +9,7 @@ from gableflow.plans.housing import queries as housing
 from gableflow.plans.telemetry import queries as telemetry
 from gableflow.plans.text import queries as text
 from gableflow.session import session_settings
-from tests.helpers import NO_BROADCAST, plan_of
+from tests.helpers import NO_BROADCAST, bag, plan_of
 
 COLUMNS_READ = {
     housing.train_test_split: {"id"},
@@ -56,3 +56,12 @@ def test_row_work_stays_in_the_jvm_without_needless_shuffles(spark, odd_dir, que
 
 def test_filters_reach_the_scan(spark, odd_dir):
     assert "GreaterThanOrEqual(cpu_load,0.0)" in plan_of(telemetry.cpu_overload_spells(spark, odd_dir))
+
+
+def test_the_loss_report_sorts_a_bounded_number_of_rows_per_task(spark, odd_dir, monkeypatch):
+    expected = bag(engagement.join_loss_report(spark, odd_dir))
+    monkeypatch.setattr("gableflow.operators.joins._ROWS_PER_TASK", sum(row[-1] for row in expected) // 11 + 1)
+    with session_settings(spark, NO_BROADCAST):
+        report = engagement.join_loss_report(spark, odd_dir)
+        assert re.findall(r"hashpartitioning\((?:video|user)_id.*?(\d+)\)", plan_of(report)) == ["11"] * 3
+        assert bag(report) == expected
