@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gableflow import storage
+from gableflow.session import parse_size, session_settings
 from gableflow.sources.feeds import OpenFeed
 from gableflow.sources.parquet import read_parquet
 from gableflow.streaming.running import RunningJob, StreamRun
 
 _INPUT_BYTES_PER_PARTITION = 32 * 2**20
+# Parquet rows can take forty times their stored size when the task that reads them sorts or aggregates them.
+_INPUT_BYTES_PER_TASK = 16 * 2**20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 StreamingJob = Callable[..., RunningJob]
 
@@ -30,7 +34,8 @@ def backfill(
     """
     folder = storage.work_folder(spark, "backfill")
     run = replace(_sized_run(spark, folder, inputs.values()), idle_batches=flush)
-    return job(spark, **inputs, output=f"{folder}/output", run=run, **options).result()
+    with session_settings(spark, _small_splits(spark)):
+        return job(spark, **inputs, output=f"{folder}/output", run=run, **options).result()
 
 
 @dataclass(frozen=True)
@@ -72,17 +77,23 @@ def replay(
         for name, table in tables.items()
     }
     run = replace(_sized_run(spark, folder, inputs.values()), follow=True, idle_batches=False)
-    running = job(spark, **feeds, output=f"{folder}/output", run=run, **options)
-    try:
-        for batches, part in enumerate(queue, start=1):
-            storage.move(spark, part, f"{folder}/arrived/{batches}")
-            if running.wait_for_batches(batches) != batches:
-                raise OSError(f"{part} arrived in pieces; a replay needs atomic renames in {folder}")
-    finally:
-        running.stop()
+    with session_settings(spark, _small_splits(spark)):
+        running = job(spark, **feeds, output=f"{folder}/output", run=run, **options)
+        try:
+            for batches, part in enumerate(queue, start=1):
+                storage.move(spark, part, f"{folder}/arrived/{batches}")
+                if running.wait_for_batches(batches) != batches:
+                    raise OSError(f"{part} arrived in pieces; a replay needs atomic renames in {folder}")
+        finally:
+            running.stop()
     return Replay(running.read(), f"{folder}/output", deliveries)
 
 
+def _small_splits(spark: SparkSession) -> dict[str, int]:
+    """A file stream cuts each batch into tasks by the session that opened it, not by its query's own settings."""
+    return {_SPLIT_SETTING: min(_INPUT_BYTES_PER_TASK, parse_size(spark.conf.get(_SPLIT_SETTING)))}
+
+
 def _sized_run(spark: SparkSession, folder: str, paths: Collection[str]) -> StreamRun:
     """The whole input is known, so the number of state partitions can follow its size."""
     size = sum(storage.size_in_bytes(spark, path) for path in paths)

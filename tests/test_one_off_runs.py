@@ -2,7 +2,8 @@
 
 import pytest
 
-from gableflow.plans.engagement import first_hour
+from gableflow.plans.engagement import activity, first_hour
+from gableflow.storage import size_in_bytes
 from gableflow.streaming.backfill import backfill, replay
 
 
@@ -67,3 +68,13 @@ def test_pairs_are_summed_without_being_cached_first(spark, inputs, monkeypatch)
     monkeypatch.setattr(first_hour, "_total_pairs", lambda pairs: cached.append(pairs.is_cached) or total(pairs))
     totals = backfill(spark, first_hour.start_first_hour_totals, inputs)
     assert totals.groupBy().sum("total").first()[0] == 6000 and cached == [False]
+
+
+def test_a_backfill_reads_and_merges_sessions_in_tasks_of_bounded_size(spark, inputs, monkeypatch):
+    monkeypatch.setattr("gableflow.streaming.backfill._INPUT_BYTES_PER_TASK", 1000)
+    job = Observed(activity.start_sessions)
+    assert backfill(spark, job, {"interactions": inputs["interactions"]}).isEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(job.running.queries[0].runId)))
+    tasks = [tracker.getStageInfo(stage).numTasks for each in jobs for stage in each.stageIds]
+    assert max(tasks) >= size_in_bytes(spark, inputs["interactions"]) / 1000
