@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from gableflow.functions.times import period_number
 from gableflow.streaming.windows import with_lateness
 
-_CHUNK_BYTES = 32 * 2**20
+# Grouping a chunk takes many times its size, in each of an executor's Python workers.
+_CHUNK_BYTES = 4 * 2**20
 
 
 def drop_copies(rows: DataFrame, time: str, lateness: timedelta | None) -> DataFrame:
@@ -58,6 +59,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         if size >= _CHUNK_BYTES:
             yield pa.Table.from_batches(held)
             held, size = [], 0
+            pa.default_memory_pool().release_unused()
     if held:
         yield pa.Table.from_batches(held)
 

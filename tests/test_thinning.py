@@ -1,9 +1,10 @@
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gableflow.streaming.thinning import drop_copies, period_extremes
+from gableflow.streaming.thinning import _chunks, drop_copies, period_extremes
 from tests.helpers import bag
 
 
@@ -24,3 +25,9 @@ def test_thinned_rows_keep_each_keys_first_and_last_time_of_every_period(rows):
 
     thinned = period_extremes(rows, "key", "time", timedelta(hours=1))
     assert extremes(thinned) == extremes(rows) and thinned.count() < 200
+
+
+def test_a_task_holds_only_a_few_megabytes_of_its_rows_at_once():
+    batch = pa.record_batch({"key": pa.array(range(10_000))})
+    chunks = list(_chunks([batch] * 1000))
+    assert sum(map(len, chunks)) == 10**7 and max(chunk.nbytes for chunk in chunks) < 5 * 2**20
