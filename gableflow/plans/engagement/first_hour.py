@@ -48,7 +48,8 @@ class _JoinInput:
 
     def side(self, spark: SparkSession, source: FeedSource, run: StreamRun) -> Side:
         rows = self.feed.stream(spark, source, run.files_per_batch).na.drop(subset=[self.video])
-        return Side(rows, self.video, self.time)
+        is_known = run.known_input and (isinstance(source, str) or source.history is not None)
+        return Side(rows, self.video, self.time, known=self.feed.read(spark, source) if is_known else None)
 
     def sliced_side(self, spark: SparkSession, source: FeedSource, run: StreamRun, slices: int | None) -> Side:
         """The stream with every video cut into `slices`, and those hot in the first start's backlog into more.

@@ -76,7 +76,9 @@ def replay(
         name: OpenFeed(arrivals.where(F.col(name).isNotNull()).select(f"{name}.*"), history=table)
         for name, table in tables.items()
     }
-    run = replace(_sized_run(spark, folder, inputs.values()), follow=True, idle_batches=False)
+    sizes = [storage.size_in_bytes(spark, part) for part in queue]
+    share = max(sizes) / sum(sizes)
+    run = replace(_sized_run(spark, folder, inputs.values()), follow=True, idle_batches=False, batch_share=share)
     with session_settings(spark, _small_splits(spark)):
         running = job(spark, **feeds, output=f"{folder}/output", run=run, **options)
         try:

@@ -19,12 +19,14 @@ class Side(NamedTuple):
     """One input of the join. A stream needs a watermark on `time`, or its rows are held for good.
 
     Held rows are filed under their slice, so `slicing` must stay the same for as long as a checkpoint is used.
+    `known` is a table of all rows that the stream will ever bring, if there is one.
     """
 
     rows: DataFrame
     key: str
     time: str
     slicing: Slicing = Slicing()
+    known: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class IntervalJoin:
 
     The sides must not share column names. Besides the key, rows are matched on a period of time as long as
     the span, which limits how many held rows of a busy key each new row is compared with. A span touches two
-    such periods, so every anchor is copied to both.
+    such periods, so every anchor is copied to both. If the anchors are known, events that none of them will
+    reach still move the watermark but are not held.
     """
 
     events: Side
@@ -63,12 +66,32 @@ class IntervalJoin:
         events, anchors = (side.slicing.cut(side.rows, [side.key]) for side in (self.events, self.anchors))
         event_time, anchor_time = F.col(self.events.time), F.col(self.anchors.time)
         event_rows = events.rows.withColumn("_period", period_number(event_time, self.length))
-        anchor_rows = anchors.rows.withColumn("_periods_later", F.explode(F.lit(list(range(_PERIODS_PER_SPAN)))))
-        anchor_period = period_number(anchor_time, self.length) + F.col("_periods_later")
         return salted_join(
-            anchors._replace(rows=anchor_rows.withColumn("_anchor_period", anchor_period)),
-            events._replace(rows=event_rows),
+            anchors._replace(rows=self._in_each_period(anchors.rows)),
+            events._replace(rows=event_rows if self.anchors.known is None else self._in_reach(event_rows)),
             how,
             F.col("_anchor_period") == F.col("_period"),
             within(event_time, anchor_time, self.length),
         )
+
+    def _in_each_period(self, anchors: DataFrame) -> DataFrame:
+        copies = anchors.withColumn("_periods_later", F.explode(F.lit(list(range(_PERIODS_PER_SPAN)))))
+        period = period_number(F.col(self.anchors.time), self.length) + F.col("_periods_later")
+        return copies.withColumn("_anchor_period", period)
+
+    def _in_reach(self, events: DataFrame) -> DataFrame:
+        """The events from the first known anchor of their key and period until the span of the last one ends."""
+        key, time = self.anchors.key, self.anchors.time
+        reaches = (
+            self._in_each_period(self.anchors.known)
+            .groupBy(F.col(key).alias("_known_key"), F.col("_anchor_period").alias("_known_period"))
+            .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+            .withColumn("_known_slice", self.events.slicing.each_slice(["_known_key"]))
+        )
+        conditions = [
+            F.col(self.events.key) == F.col("_known_key"),
+            F.col("_slice") == F.col("_known_slice"),
+            F.col("_period") == F.col("_known_period"),
+            F.col(self.events.time).between(F.col("_first"), F.col("_last") + F.lit(self.length)),
+        ]
+        return events.join(reaches.hint("shuffle_hash"), conditions, "semi")

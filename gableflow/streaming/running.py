@@ -29,12 +29,14 @@ _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
 }
-# Each task lets go of its partition when it ends, so an executor holds only one partition per core.
+# A task lets go of its partition when it ends, unless it joins two streams.
 _STATE_PER_TASK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.HDFSBackedStateStoreProvider",
     "spark.sql.streaming.stateStore.unloadOnCommit": True,
     "spark.sql.streaming.stateStore.minDeltasForSnapshot": 1,
 }
+# How many versions of each partition of a join stay on its executor's heap after the task has ended.
+_CACHED_VERSIONS = "spark.sql.streaming.maxBatchesToRetainInMemory"
 _HELD_ROWS_PER_TASK = 2**19
 # Change logs make commits cheap but are compacted in the background, which only a long-lived query gets to.
 _CHANGE_LOGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True}
@@ -122,6 +124,7 @@ class StreamRun:
             drop late rows by the previous batch's watermark instead of the current one.
         known_input: The job gets no rows but those that it can measure at its start, so no key turns hot later.
         small_partitions: Every state partition fits in memory, where its task keeps it in place of RocksDB.
+        batch_share: The largest part of a known input that arrives in one batch.
         settings: Further Spark SQL settings for this job alone.
     """
 
@@ -135,6 +138,7 @@ class StreamRun:
     settings: Mapping[str, str | int | bool] = field(default_factory=dict)
     known_input: bool = False
     small_partitions: bool = False
+    batch_share: float = 1.0
 
     @property
     def query_checkpoint(self) -> str:
@@ -144,9 +148,15 @@ class StreamRun:
         return self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def holding(self, spark: SparkSession, rows: int) -> StreamRun:
-        """The run for a job that spreads at most `rows` evenly over its state, in partitions that fit in memory."""
+        """The run for a job that spreads at most `rows` evenly over its state, in partitions that fit in memory.
+
+        The state stays in memory between batches only if a batch fills no more than one partition per core.
+        Otherwise each task reads its partition from the checkpoint.
+        """
         partitions = max(self.partitions(spark), math.ceil(rows / _HELD_ROWS_PER_TASK))
-        return replace(self, state_partitions=partitions, small_partitions=True)
+        fits = rows * self.batch_share <= _HELD_ROWS_PER_TASK * spark.sparkContext.defaultParallelism
+        settings = {_CACHED_VERSIONS: int(fits), **self.settings}
+        return replace(self, state_partitions=partitions, small_partitions=True, settings=settings)
 
     def side_output(self, name: str) -> StreamRun:
         """The run for a further query of the same job."""

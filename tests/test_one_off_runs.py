@@ -63,6 +63,32 @@ def test_a_backfilled_join_gets_more_partitions_as_its_rows_grow(spark, inputs,
     assert job.running.queries[0].lastProgress.stateOperators[0].numShufflePartitions >= 13
 
 
+def test_a_join_too_large_for_its_cores_leaves_no_state_in_memory(spark, inputs, monkeypatch):
+    rows_per_core = 6000 // spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("gableflow.streaming.running._HELD_ROWS_PER_TASK", rows_per_core // 2)
+    job = Observed(first_hour.start_first_hour_pairs)
+    assert backfill(spark, job, inputs).count() == 6000
+    (join,) = job.running.queries[0].lastProgress.stateOperators
+    assert join.numRowsTotal > 6000 and join.memoryUsedBytes < 1000 * join.numShufflePartitions
+
+    # A post of the next delivery has to find the likes in the checkpoint.
+    repost = ["id", "'again' name", "timestamp_seconds(9030) post_time", "1 batch_no"]
+    spark.range(1).selectExpr(*repost).write.parquet(inputs["posts"], mode="append")
+    assert replay(spark, job, inputs, "batch_no").result.count() == 6000 + 3000
+    (join,) = job.running.queries[0].lastProgress.stateOperators
+    assert join.memoryUsedBytes < 1000 * join.numShufflePartitions
+
+
+def test_interactions_out_of_every_posts_reach_are_not_held(spark, inputs):
+    # Made up for the test: likes at both ends of the first hour, a second outside it, and for unposted videos.
+    times = "explode(transform(array(8999, 9000, 12600, 12601), at -> timestamp_seconds(at))) event_time"
+    likes = spark.range(100, 300).selectExpr("id user_id", "id video_id", "'Like' event", times, "0 batch_no")
+    likes.write.parquet(inputs["interactions"], mode="append")
+    job = Observed(first_hour.start_first_hour_pairs)
+    assert backfill(spark, job, inputs).count() == 6200
+    assert job.held(spark, "right").count() == 6200
+
+
 def test_pairs_are_summed_without_being_cached_first(spark, inputs, monkeypatch):
     cached, total = [], first_hour._total_pairs
     monkeypatch.setattr(first_hour, "_total_pairs", lambda pairs: cached.append(pairs.is_cached) or total(pairs))
