@@ -20,6 +20,7 @@ _NOISE = 1e-13
 _TIE = 1e-10
 _SOLVED_EXACTLY = 1024
 _RESIDUAL_TOLERANCE = 1e-10
+_CORRECTION_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,11 @@ class _Standardised:
         product = self._rows.scatter @ np.append(self.weights(vector).coefficients, 0.0)
         return product[self._positions] / self._rows.count / self._scale
 
+    def precise_residual(self, solution: np.ndarray) -> np.ndarray:
+        """`target - correlations @ solution`, in extended precision if the moments are in memory."""
+        product = self._rows.scatter @ np.append(-self.weights(solution).coefficients, 1.0).astype(np.longdouble)
+        return product[self._positions].astype(float) / self._rows.count / self._scale
+
     def most_varying(self, count: int) -> np.ndarray:
         """The numbers and the commonest levels, among which nearly all collinearity lies."""
         return np.argsort(-self._scale, kind="stable")[:count]
@@ -118,18 +124,25 @@ def solve_by_products(
     # Without a penalty, exactly collinear directions hold nothing but noise, which must not be magnified.
     variances = np.where(variances + shrinkage > _NOISE * variances.max(initial=0), variances + shrinkage, 1.0)
 
-    enough = (np.finfo(float).eps if penalty else _NOISE) * np.linalg.norm(problem.target)
-    solution, direction, residual, size = np.zeros(len(problem.target)), 0.0, problem.target, 1.0
-    for _ in range(max_iterations):
-        if np.linalg.norm(residual) <= enough:
-            break
-        guess = residual.copy()
-        guess[head] = directions @ (residual[head] @ directions / variances)
-        previous, size = size, residual @ guess
-        direction = guess + size / previous * direction
-        response = problem.multiply(direction) + shrinkage * direction
-        step = size / (direction @ response)
-        solution, residual = solution + step * direction, residual - step * response
+    def solve(residual: np.ndarray, tolerance: float) -> np.ndarray:
+        enough = tolerance * np.linalg.norm(residual)
+        solution, direction, size = np.zeros(len(residual)), 0.0, 1.0
+        for _ in range(max_iterations):
+            if np.linalg.norm(residual) <= enough:
+                break
+            guess = residual.copy()
+            guess[head] = directions @ (residual[head] @ directions / variances)
+            previous, size = size, residual @ guess
+            direction = guess + size / previous * direction
+            response = problem.multiply(direction) + shrinkage * direction
+            step = size / (direction @ response)
+            solution, residual = solution + step * direction, residual - step * response
+        return solution
+
+    solution = solve(problem.target, np.finfo(float).eps if penalty else _NOISE)
+    if penalty:
+        # Along collinear directions, rounding is magnified by the inverse of a small penalty.
+        solution += solve(problem.precise_residual(solution) - shrinkage * solution, _CORRECTION_TOLERANCE)
     # The running residual drifts from the true one by rounding, so the result is checked afresh.
     error = np.linalg.norm(problem.target - problem.multiply(solution) - shrinkage * solution)
     if not error <= _RESIDUAL_TOLERANCE * np.linalg.norm(problem.target):

@@ -38,8 +38,10 @@ class _CollectedProducts:
         return np.bincount(self._first, self._products - self._mirrored, size)
 
     def multiply(self, vector: np.ndarray) -> np.ndarray:
-        one_way = np.bincount(self._first, self._products * vector[self._second], len(vector))
-        return one_way + np.bincount(self._second, self._mirrored * vector[self._first], len(vector))
+        sums = np.zeros_like(vector)
+        np.add.at(sums, self._first, self._products * vector[self._second])
+        np.add.at(sums, self._second, self._mirrored * vector[self._first])
+        return sums
 
     def among(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inside = np.isin(self._first, positions) & np.isin(self._second, positions)
@@ -58,7 +60,7 @@ class _StoredProducts:
     def multiply(self, vector: np.ndarray) -> np.ndarray:
         swapped = F.struct(F.col("second").alias("first"), F.col("first").alias("second"))
         sides = F.array(F.struct("first", "second"), F.when(F.col("first") != F.col("second"), swapped))
-        factors = self._broadcast(second=np.arange(len(vector)), factor=vector)
+        factors = self._broadcast(second=np.arange(len(vector)), factor=vector.astype(float))
         terms = self._cells.select(F.inline(sides), "product").join(factors, "second")
         return _sum_by_first(terms, F.col("product") * F.col("factor"), len(vector))
 
