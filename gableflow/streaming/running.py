@@ -29,11 +29,10 @@ _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
 }
-# A task lets go of its partition when it ends, unless it joins two streams.
+# Not with `unloadOnCommit`: such stores do not register as active, so the background maintenance that any other
+# stream starts would close them in the middle of a task.
 _STATE_PER_TASK = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.HDFSBackedStateStoreProvider",
-    "spark.sql.streaming.stateStore.unloadOnCommit": True,
-    "spark.sql.streaming.stateStore.minDeltasForSnapshot": 1,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.HDFSBackedStateStoreProvider"
 }
 # How many versions of each partition of a join stay on its executor's heap after the task has ended.
 _CACHED_VERSIONS = "spark.sql.streaming.maxBatchesToRetainInMemory"
