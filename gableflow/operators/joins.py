join_loss_report: stop sorting every interaction in three joins

Symptom: Shuffle grew faster than the data, because each lookup that outgrew its broadcast shuffled and sorted all interactions once more.
Evidence: From 0.61 to 6.09 million interactions, shuffle written went from 20 to 296 MB (power 1.17; CPU seconds 0.99). Three full-size exchanges made 257 MB of it.
Fix: Keep the full rows out of the later joins. A video's first and last posting settle most of them, so the profile lookup gets narrow rows and the hourly lookup gets counts. Tables with one row per key are hashed, up to 16 MB a task, in place of sorting the interactions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 523 -> 404 s, shuffle 3.15 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.50 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 474 -> 42 MB; at 6 GB of input CPU 2262 -> 1265 s, shuffle 19.56 -> 9.64 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 8.99 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 503 -> 101 MB; with hot keys, at 1 GB of input CPU 576 -> 396 s, shuffle 3.12 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.43 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 474 -> 42 MB.

@@ -18,6 +18,8 @@ from gableflow.session import parse_size
 
 _FIELD_BYTES = 8
 _ROWS_PER_TASK = 2**21
+# Hashing this much of a table per joined row takes less memory than sorting the row, and comes to 16 MB a task.
+_HASHED_BYTES_PER_ROW = 8
 _FILTER_BITS_PER_ROW = 32
 _MAX_FILTER_WORDS = 2**18
 
@@ -38,14 +40,17 @@ class LookupTable:
     It is broadcast only if it measures at most `broadcast_bytes`, by default the session's threshold. Otherwise
     both sides are shuffled, with their hot keys salted, into enough tasks that none sorts more than a few million
     rows. The two sides must not share column names.
+
+    A `unique` table has one row per key, so it divides evenly among the tasks. If it is also much smaller than the
+    other side, each task hashes its part of it and sorts nothing.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None):
-        self._table, self._keys = table, list(keys)
+    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast_bytes: int | None = None, unique: bool = False):
+        self._table, self._keys, self._unique = table, list(keys), unique
         limit = broadcast_bytes
         if limit is None:
             limit = parse_size(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-        self._is_small = limit > 0 and measured_bytes(table) <= limit
+        self._is_small = limit > 0 and self._bytes <= limit
         if broadcast_bytes and not self._is_small:
             _log.warning("the table exceeds %d bytes, so it is shuffled instead of broadcast", limit)
 
@@ -79,13 +84,21 @@ class LookupTable:
         if self._is_small:
             return rows.join(F.broadcast(table), [F.col(key) == F.col(table_key) for key, table_key in pairs], how)
 
-        needed = 0 if history is None else math.ceil(history.count() / _ROWS_PER_TASK)
-        tasks = needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+        row_count = 0 if history is None else history.count()
+        needed = math.ceil(row_count / _ROWS_PER_TASK)
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Without a fixed number, Spark merges tasks by their compressed size, and with them their parts of the table.
+        tasks = max(needed, usual) if needed > usual or self._unique else None
+        hint = "shuffle_hash" if self._unique and self._bytes <= row_count * _HASHED_BYTES_PER_ROW else "merge"
         row_slicing = Slicing() if history is None else Slicing.measure(history, keys, tasks=needed)
         # Slicing the table copies the rows, and a left join would keep the copies that find no match.
         table_slicing = self._slicing if how == "inner" else Slicing()
         sides = row_slicing.cut(rows, keys), table_slicing.cut(table, self._keys)
-        return salted_join(*sides, how, hint="merge", tasks=tasks).select(*rows.columns, *table.columns)
+        return salted_join(*sides, how, hint=hint, tasks=tasks).select(*rows.columns, *table.columns)
+
+    @cached_property
+    def _bytes(self) -> int:
+        return measured_bytes(self._table)
 
     @cached_property
     def _slicing(self) -> Slicing:
@@ -115,6 +128,7 @@ def lookup(
     how: str = "inner",
     history: DataFrame | None = None,
     broadcast_bytes: int | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """A single `LookupTable.join`, in which `on` maps key columns of `rows` to those of `table`."""
-    return LookupTable(table, list(on.values()), broadcast_bytes).join(rows, list(on), how, history)
+    return LookupTable(table, list(on.values()), broadcast_bytes, unique).join(rows, list(on), how, history)

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gableflow import storage
-from gableflow.functions.times import period_number, seconds_between, utc_date, within
+from gableflow.functions.times import period_number, period_start, seconds_between, utc_date, within
 from gableflow.operators.chi_square import independence_tests
 from gableflow.operators.counting import count_by, heavy_keys, quantiles
 from gableflow.operators.features import FeatureSpace
@@ -29,6 +29,10 @@ DELAY_FRACTIONS = (0.5, 0.9, 0.99)
 DELAY_RANK_ERROR = 0.001
 REACH_HORIZON = timedelta(hours=24)
 
+# What the first-hour join makes of an interaction. Rows are shuffled with the number in place of the name.
+_POST_STATUSES = ["incomplete", "no_post", "before_post", "matched", "after_first_hour"]
+_INCOMPLETE, _NO_POST, _BEFORE_POST, _MATCHED, _AFTER_FIRST_HOUR = range(len(_POST_STATUSES))
+
 
 def find_heavy_videos(interactions: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The videos that take more than `share` of all interactions and would overload an unsalted join."""
@@ -61,29 +65,28 @@ def early_audience(interactions: DataFrame, posts: DataFrame, profiles: DataFram
 
 
 def join_losses(interactions: DataFrame, posts: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per day, how many interactions the profile join and the first-hour join keep or lose, and why."""
-    time = F.col("event_time")
-    facts = interactions.select("user_id", "video_id", time, period_number(time, HOUR).alias("hour"))
-    posted = lookup(facts, _first_postings(posts), {"video_id": "id"}, "left")
-    spanned = lookup(posted, _open_hours(posts), {"video_id": "open_video", "hour": "open_hour"}, "left", history=facts)
-    post_status = (
-        F.when(F.col("video_id").isNull() | time.isNull(), "incomplete")
-        .when(F.col("posted").isNull(), "no_post")
-        .when((time >= F.col("open_from")) | (time <= F.col("open_until")), "matched")
-        .when(time < F.col("posted"), "before_post")
-        .otherwise("after_first_hour")
-    )
-    judged = spanned.select("user_id", time, post_status.alias("post_status"))
+    """Per day, how many interactions the profile join and the first-hour join keep or lose, and why.
 
+    Only interactions that fall between two postings of their video depend on its posts hour by hour. That lookup
+    therefore comes last, when all the others have been reduced to a few counts per day.
+    """
+    time = F.col("event_time")
+    facts = interactions.select("user_id", "video_id", time)
     known_users = typed_profiles(profiles).select("id").distinct()
     profile_status = (
         F.when(F.col("user_id").isNull(), "no_user").when(F.col("id").isNull(), "no_profile").otherwise("matched")
     )
-    return (
-        lookup(judged, known_users, {"user_id": "id"}, "left", history=facts)
-        .groupBy(utc_date(time).alias("event_day"), profile_status.alias("profile_status"), "post_status")
-        .agg(F.count("*").alias("row_count"))
-    )
+    judged = _judge_by_first_and_last_posting(facts, posts)
+    profiled = lookup(judged, known_users, {"user_id": "id"}, "left", history=facts, unique=True)
+    counts = count_by(profiled, [profile_status.alias("profile_status"), "status", "video_id", time], "row_count")
+
+    hourly_counts, hourly_facts = (rows.withColumn("hour", period_number(time, HOUR)) for rows in (counts, facts))
+    same_hour = {"video_id": "open_video", "hour": "open_hour"}
+    spanned = lookup(hourly_counts, _open_hours(posts), same_hour, "left", history=hourly_facts, unique=True)
+    is_open = (time >= F.col("open_from")) | (time <= F.col("open_until"))
+    status = F.coalesce("status", F.when(is_open, _MATCHED).otherwise(_AFTER_FIRST_HOUR))
+    keys = [utc_date(time).alias("event_day"), "profile_status", F.lit(_POST_STATUSES)[status].alias("post_status")]
+    return spanned.groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
 
 
 def reaction_dependence(interactions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -128,9 +131,9 @@ def _reach_features(interactions: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def _first_postings(posts: DataFrame) -> DataFrame:
-    """When each video `id` was first `posted`."""
-    return posts.na.drop(subset=["id", "post_time"]).groupBy("id").agg(F.min("post_time").alias("posted"))
+def _first_postings(posts: DataFrame, *further: Column) -> DataFrame:
+    """When each video `id` was first `posted`, with any `further` aggregates of its posts."""
+    return posts.na.drop(subset=["id", "post_time"]).groupBy("id").agg(F.min("post_time").alias("posted"), *further)
 
 
 def _since_posting(interactions: DataFrame, posts: DataFrame) -> DataFrame:
@@ -139,6 +142,30 @@ def _since_posting(interactions: DataFrame, posts: DataFrame) -> DataFrame:
     return joined.where(F.col("event_time") >= F.col("posted")).drop("id")
 
 
+def _judge_by_first_and_last_posting(interactions: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each interaction's `user_id` and `status` in the first-hour join, which is null if another posting may decide.
+
+    Only those undecided rows keep their `video_id` and exact `event_time`; the others get the start of their day.
+    """
+    time, first, last = F.col("event_time"), F.col("posted"), F.col("last_posted")
+    postings = _first_postings(posts, F.max("post_time").alias("last_posted"))
+    status = (
+        F.when(F.col("video_id").isNull() | time.isNull(), _INCOMPLETE)
+        .when(first.isNull(), _NO_POST)
+        .when(time < first, _BEFORE_POST)
+        .when(within(time, first, HOUR) | within(time, last, HOUR), _MATCHED)
+        .when(time > last, _AFTER_FIRST_HOUR)
+    )
+    judged = lookup(interactions, postings, {"video_id": "id"}, "left", unique=True).withColumn("status", status)
+    undecided = F.col("status").isNull()
+    return judged.select(
+        "user_id",
+        "status",
+        F.when(undecided, F.col("video_id")).alias("video_id"),
+        F.when(undecided, time).otherwise(period_start(time, timedelta(days=1))).alias("event_time"),
+    )
+
+
 def _open_hours(posts: DataFrame) -> DataFrame:
     """Which part of each clock hour lies within the first hour of some post of a video.
 

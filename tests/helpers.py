@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import uuid
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gableflow.streaming.running import RunningJob, StreamRun
 
@@ -59,6 +62,26 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+class Stage(NamedTuple):
+    """The rows that a stage read from files or a cache, and those that it wrote to a shuffle."""
+
+    scanned: int
+    shuffled: int
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that holds, after the block, the stages that ran inside it."""
+    context = spark.sparkContext._jsc.sc()
+    first, stages = context.dagScheduler().nextStageId(), []
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            stages.append(Stage(stage.inputRecords(), stage.shuffleWriteRecords()))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):

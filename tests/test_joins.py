@@ -51,6 +51,17 @@ def test_a_batch_shuffles_only_its_own_part_of_a_table_that_is_measured_once(spa
     assert len({row.task for row in rows if row.user == 0}) >= 4
 
 
+@pytest.mark.parametrize(
+    "keys, unique, strategy",
+    [(400, True, "ShuffledHashJoin"), (20_000, True, "SortMergeJoin"), (400, False, "SortMergeJoin")],
+)
+def test_only_a_unique_table_much_smaller_than_the_rows_is_hashed(spark, skewed, keys, unique, strategy):
+    known = spark.range(keys).selectExpr("nullif(id, 7) known", "concat('row ', id) label")
+    joined = lookup(skewed, known, {"user": "known"}, "left", broadcast_bytes=0, unique=unique)
+    assert bag(joined) == bag(skewed.join(known, F.col("user") == F.col("known"), "left"))
+    assert strategy in plan_of(joined)
+
+
 def test_size_is_measured_on_decoded_text(spark, output):
     spark.range(1000).select(F.repeat(F.lit("é"), 5000).alias("name")).write.parquet(output)
     assert measured_bytes(spark.read.parquet(output)) > 10_000_000
