trending_videos: pick each batch's leaders before merging them

Symptom: The job shuffled twice as many bytes as it read, to keep ten videos per window.
Evidence: On 42 MB of input it shuffled 86 MB. Regrouping all 4,060,820 changed counts by window and video, ahead of the top-ten filter, made 39 MB of that.
Fix: Rank the batch first, so that each task passes on at most ten rows per window, and merge only those with the stored ranking. Counts only grow, so the result is the same. The stream's state and checkpoints are unchanged.
Effect: at 1 GB of input CPU 744 -> 761 s, shuffle 0.91 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 872 -> 839 MB; at 6 GB of input CPU 3895 -> 3666 s, shuffle 5.76 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 44 -> 46 s, peak JVM execution memory of a task 1409 -> 1376 MB; with hot keys, at 1 GB of input CPU 747 -> 676 s, shuffle 0.79 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 1510 -> 1476 MB.

@@ -43,21 +43,23 @@ def start_trending(
 ) -> RunningJob:
     """Keep a ranking of the most engaged videos for each one-hour window, with a new window every 15 minutes.
 
-    Counts only grow, so a window's new leaders are among its old leaders and the videos that the batch
-    changed. The other videos' counts stay in the stream's state and are never read for ranking.
+    Counts only grow, so a window's new leaders are among its old leaders and the best of the videos that the batch
+    changed. The other videos' counts stay in the stream's state and are never shuffled for ranking.
     """
 
-    def rerank(candidates: DataFrame) -> DataFrame:
-        current = candidates.groupBy("window_start", "video_id").agg(F.max("event_count").alias("event_count"))
+    def leaders(counts: DataFrame) -> DataFrame:
         order = [F.desc("event_count"), F.asc("video_id")]
-        ranked = top_k_per_group(current, "window_start", order, videos, "video_rank")
+        ranked = top_k_per_group(counts, "window_start", order, videos, "video_rank")
         return ranked.select("window_start", "video_rank", "video_id", "event_count")
 
+    def rerank(candidates: DataFrame) -> DataFrame:
+        return leaders(candidates.groupBy("window_start", "video_id").agg(F.max("event_count").alias("event_count")))
+
     stream = INTERACTIONS.stream(spark, interactions, run.files_per_batch).na.drop(subset=["video_id"])
     timed = with_lateness(stream, "event_time", COUNT_LATENESS)
     count = F.count("*").alias("event_count")
     counts = aggregate_windows(timed, "event_time", HOUR, ["video_id"], [count], slide=TRENDING_EVERY)
-    return run.upsert(counts.drop("window_end"), output, ["window_start"], combine=rerank)
+    return run.upsert(counts.drop("window_end"), output, ["window_start"], prepare=leaders, combine=rerank)
 
 
 def start_sessions(

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from gableflow.plans.engagement import queries, sql
+from gableflow.plans.engagement.activity import TRENDING_VIDEOS
 from gableflow.plans.engagement.feeds import HOUR, INTERACTIONS, POSTS
 from gableflow.session import session_settings, small_frame
 from tests.helpers import NO_BROADCAST, assert_matches_sql, at, plan_of, recorded_stages
@@ -61,3 +62,15 @@ def test_the_loss_report_shuffles_the_interactions_twice_and_never_sorts_them(sp
 def test_every_posting_of_a_video_opens_an_hour_in_the_loss_report(spark, reposted_dir, settings):
     with session_settings(spark, {**settings, "spark.sql.session.timeZone": "Asia/Kolkata"}):
         assert_matches_sql(queries.join_loss_report(spark, reposted_dir), sql.JOIN_LOSSES, reposted_dir)
+
+
+def test_trending_shuffles_all_counts_once_and_then_only_leaders(spark, busy_dir):
+    with recorded_stages(spark) as stages:
+        assert_matches_sql(queries.trending_videos(spark, busy_dir), sql.TRENDING_VIDEOS, busy_dir)
+    _, *for_ranking = (stage.shuffled for stage in stages if stage.shuffled)
+    windows, tasks = 11, spark.sparkContext.defaultParallelism
+    assert 0 < sum(for_ranking) <= windows * tasks * TRENDING_VIDEOS
+
+
+def test_trending_counts_repeats_skips_nulls_and_breaks_ties_by_video(spark, reposted_dir):
+    assert_matches_sql(queries.trending_videos(spark, reposted_dir), sql.TRENDING_VIDEOS, reposted_dir)

@@ -334,6 +334,18 @@ def test_a_video_outside_the_ranking_keeps_its_count_and_can_overtake(spark, fee
     assert leaders() == [(1, 3, 4), (2, 1, 3)]
 
 
+def test_a_leader_that_gains_less_than_others_leaves_no_stale_count(spark, feeds, output, prompt_run):
+    def leaders_after(likes):
+        feeds.react(*[(1, video, "Like", "10:10") for video, count in likes.items() for _ in range(count)])
+        ranking = activity.start_trending(spark, feeds.interactions, output, prompt_run, videos=2).result()
+        return sorted(row[1:] for row in tuples(ranking) if row[0] == at("10:00"))
+
+    assert leaders_after({7: 3, 8: 2, 2: 1, "": 9}) == [(1, 7, 3), (2, 8, 2)]
+    assert leaders_after({7: 1, 2: 3, 3: 4}) == [(1, 2, 4), (2, 3, 4)]
+    assert leaders_after({7: 1}) == [(1, 7, 5), (2, 2, 4)]
+    assert leaders_after({7: 1}) == [(1, 7, 6), (2, 2, 4)]
+
+
 def test_open_sessions_survive_a_restart_and_close_on_the_watermark(spark, feeds, output, run):
     def closed():
         return tuples(activity.start_sessions(spark, feeds.interactions, output, run).result())
