enrich_interactions: measure each batch's keys in one pass

Symptom: With profiles too large to broadcast, every batch was read five times before the join read it.
Evidence: The cached batch was counted twice, grouped for the Bloom filter and grouped twice more for hot keys. A run had 25 stages, 11 of them scans, and 16 exchanges.
Fix: One histogram of key hashes now gives the row count, the Bloom filter and the keys that may be hot. Only those keys are counted exactly, and nothing is read again if there are none. All shuffled lookups measure their keys this way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 677 s, shuffle 1.56 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 4.13 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 2952 -> 2788 s, shuffle 9.66 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 42.35 -> 24.82 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 304 -> 271 MB; with hot keys, at 1 GB of input CPU 785 -> 646 s, shuffle 1.58 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 3.93 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 472 -> 371 MB.

@@ -16,13 +16,14 @@ def count_by(rows: DataFrame, keys: Sequence[Column | str], name: str) -> DataFr
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def heavy_keys(rows: DataFrame, key: Column | str, share: float) -> DataFrame:
+def heavy_keys(rows: DataFrame, key: Column | str, share: float, total_rows: int | None = None) -> DataFrame:
     """The keys that hold more than `share` of the rows, with their exact `row_count` and `total_rows`.
 
-    There are fewer than 1 / `share` of them, however large the table is.
+    There are fewer than 1 / `share` of them, however large the table is. A caller who knows the table's `total_rows`
+    need only pass the `rows` of the keys that may be heavy.
     """
     counts = count_by(rows, [key], "row_count")
-    total = counts.agg(F.sum("row_count")).scalar()
+    total = counts.agg(F.sum("row_count")).scalar() if total_rows is None else F.lit(total_rows).cast("bigint")
     return counts.withColumn("total_rows", total).where(F.col("row_count") > share * F.col("total_rows"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from gableflow.functions.arrays import constant_array
-from gableflow.operators.salting import Slicing, salted_join
+from gableflow.operators.salting import KeyHistogram, Slicing, key_bucket, salted_join
 from gableflow.session import parse_size
 
 _FIELD_BYTES = 8
@@ -68,13 +68,22 @@ class LookupTable:
         """Inner join of a micro-batch, which is read several times and should be cached.
 
         A large table is cut down to about the batch's keys as it is scanned, so the shuffle follows the size of
-        the batch. Hot keys are those of this very batch.
+        the batch. Hot keys are those of this very batch. One pass over it gives its size, that filter and the keys
+        that may be hot.
         """
-        table = self._table if self._is_small else self._table.where(self._may_match(batch, keys))
-        return self._join(batch, keys, "inner", batch, table)
+        if self._is_small:
+            return self._join(batch, keys, "inner", batch, self._table)
+        histogram = KeyHistogram.measure(batch, keys, _MAX_FILTER_WORDS, [F.bit_or(_filter_bits(keys)).alias("bits")])
+        return self._join(batch, keys, "inner", batch, self._table.where(self._may_match(histogram)), histogram)
 
     def _join(
-        self, rows: DataFrame, keys: Sequence[str], how: str, history: DataFrame | None, table: DataFrame
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str,
+        history: DataFrame | None,
+        table: DataFrame,
+        histogram: KeyHistogram | None = None,
     ) -> DataFrame:
         pairs = list(zip(keys, self._keys, strict=True))
         if how not in ("inner", "left"):
@@ -84,13 +93,15 @@ class LookupTable:
         if self._is_small:
             return rows.join(F.broadcast(table), [F.col(key) == F.col(table_key) for key, table_key in pairs], how)
 
-        row_count = 0 if history is None else history.count()
+        if histogram is None and history is not None:
+            histogram = KeyHistogram.measure(history, keys)
+        row_count = histogram.total_rows if histogram else 0
         needed = math.ceil(row_count / _ROWS_PER_TASK)
         usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Without a fixed number, Spark merges tasks by their compressed size, and with them their parts of the table.
         tasks = max(needed, usual) if needed > usual or self._unique else None
         hint = "shuffle_hash" if self._unique and self._bytes <= row_count * _HASHED_BYTES_PER_ROW else "merge"
-        row_slicing = Slicing() if history is None else Slicing.measure(history, keys, tasks=needed)
+        row_slicing = Slicing.measure(history, keys, tasks=needed, histogram=histogram) if histogram else Slicing()
         # Slicing the table copies the rows, and a left join would keep the copies that find no match.
         table_slicing = self._slicing if how == "inner" else Slicing()
         sides = row_slicing.cut(rows, keys), table_slicing.cut(table, self._keys)
@@ -102,25 +113,28 @@ class LookupTable:
 
     @cached_property
     def _slicing(self) -> Slicing:
-        return Slicing.measure(self._table, self._keys)
+        """The table's own hot keys. Null is never one, since an inner join drops it before the shuffle."""
+        keyed = self._table.na.drop(subset=self._keys)
+        return Slicing.measure(keyed, self._keys, histogram=KeyHistogram.measure(keyed, self._keys))
 
-    def _may_match(self, batch: DataFrame, keys: Sequence[str]) -> Column:
+    def _may_match(self, batch: KeyHistogram) -> Column:
         """A Bloom filter of the batch's keys, of at most 2 MB. More keys only make it let more rows through."""
-        words = np.zeros(min(_MAX_FILTER_WORDS, 1 + batch.count() * _FILTER_BITS_PER_ROW // 64), np.int64)
-
-        def word_and_bits(names: Sequence[str]) -> tuple[Column, Column]:
-            hashed, one = F.xxhash64(*names), F.lit(1).cast("long")
-            places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (52, 58)]
-            first, second = (F.call_function("shiftleft", one, place) for place in places)
-            return F.pmod(hashed, F.lit(len(words))).cast("int"), first.bitwiseOR(second)
-
-        word, bits = word_and_bits(keys)
-        filled = batch.groupBy(word).agg(F.bit_or(bits)).toArrow()
-        words[filled[0].to_numpy()] = filled[1].to_numpy()
-        word, bits = word_and_bits(self._keys)
+        wanted = min(batch.total_rows * _FILTER_BITS_PER_ROW // 64, len(batch.filled))
+        # The numbers of words and buckets are powers of two, so all keys of a bucket belong to the same word.
+        words = np.zeros(min(batch.buckets, 2 ** wanted.bit_length()), np.int64)
+        np.bitwise_or.at(words, batch.filled["bucket"].to_numpy() % len(words), batch.filled["bits"].to_numpy())
+        word, bits = key_bucket(self._keys, len(words)), _filter_bits(self._keys)
         return F.get(constant_array(words.tolist(), "bigint"), word).bitwiseAND(bits) == bits
 
 
+def _filter_bits(keys: Sequence[str]) -> Column:
+    """The two bits that a key sets in its word of a Bloom filter."""
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (52, 58)]
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    return first.bitwiseOR(second)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

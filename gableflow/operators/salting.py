@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from itertools import compress
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,41 @@ from gableflow.session import parallelism
 
 _SLICES_PER_TASK = 4
 _MIN_ROWS_PER_SLICE = 1000
+_BUCKETS_PER_TASK = 256
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Which of so many `buckets` a row's key hashes to."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+@dataclass(frozen=True)
+class KeyHistogram:
+    """A table's rows counted by `key_bucket`: a summary that does not grow with the table.
+
+    `filled` lists each `bucket` that has rows, with its `row_count` and any further aggregates.
+    """
+
+    buckets: int
+    filled: pd.DataFrame
+
+    @classmethod
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], buckets: int | None = None, further: Sequence[Column] = ()
+    ) -> KeyHistogram:
+        """Count in one pass, by default in so many buckets that ordinary keys leave each far smaller than a slice."""
+        buckets = buckets or _BUCKETS_PER_TASK * parallelism(rows.sparkSession)
+        counts = rows.groupBy(key_bucket(keys, buckets).alias("bucket")).agg(F.count("*").alias("row_count"), *further)
+        return cls(buckets, counts.toArrow().to_pandas())
+
+    @property
+    def total_rows(self) -> int:
+        return int(self.filled["row_count"].sum())
+
+    def may_exceed(self, keys: Sequence[str], rows: float) -> Column:
+        """Whether a row's key can have more than so many `rows`. No key has more than its bucket."""
+        crowded = self.filled["bucket"][self.filled["row_count"] > rows]
+        return key_bucket(keys, self.buckets).isin(crowded.tolist())
 
 
 @dataclass(frozen=True)
@@ -30,13 +66,20 @@ class Slicing:
     hot: Sequence[Sequence[int]] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], base: int = 1, tasks: int = 1) -> Slicing:
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], base: int = 1, tasks: int = 1, histogram: KeyHistogram | None = None
+    ) -> Slicing:
         """Cut every large key into slices of a quarter of a task's fair share; that bounds the length of `hot`.
 
-        The join is taken to have as many tasks as any wide stage, or `tasks` if that is more.
+        The join is taken to have as many tasks as any wide stage, or `tasks` if that is more. With a `histogram` of
+        the rows, only the keys of its crowded buckets are counted; if there are none, the rows are not read at all.
         """
         budget = _SLICES_PER_TASK * max(tasks, parallelism(rows.sparkSession))
-        heavy = heavy_keys(rows, F.xxhash64(*keys).alias("key_hash"), base / budget).collect()
+        share, total_rows = base / budget, None
+        if histogram:
+            total_rows = histogram.total_rows
+            rows = rows.where(histogram.may_exceed(keys, max(share * total_rows, _MIN_ROWS_PER_SLICE)))
+        heavy = heavy_keys(rows, F.xxhash64(*keys).alias("key_hash"), share, total_rows).collect()
         wanted = {
             key: min(math.ceil(budget * count / total), count // _MIN_ROWS_PER_SLICE) for key, count, total in heavy
         }

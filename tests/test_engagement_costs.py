@@ -74,3 +74,18 @@ def test_trending_shuffles_all_counts_once_and_then_only_leaders(spark, busy_dir
 
 def test_trending_counts_repeats_skips_nulls_and_breaks_ties_by_video(spark, reposted_dir):
     assert_matches_sql(queries.trending_videos(spark, reposted_dir), sql.TRENDING_VIDEOS, reposted_dir)
+
+
+def test_enrichment_measures_a_batch_in_one_pass(spark, busy_dir):
+    with session_settings(spark, NO_BROADCAST), recorded_stages(spark) as stages:
+        enriched = queries.enrich_interactions(spark, busy_dir)
+    assert_matches_sql(enriched, sql.INTERACTIONS_WITH_PROFILES, busy_dir)
+    of_files, of_cached_batch, of_profiles = 1, 2, 2
+    assert sum(stage.scanned > 0 for stage in stages) <= of_files + of_cached_batch + of_profiles
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_enrichment_pairs_repeats_and_drops_only_null_and_unknown_users(spark, reposted_dir, settings):
+    with session_settings(spark, settings):
+        enriched = queries.enrich_interactions(spark, reposted_dir)
+    assert_matches_sql(enriched, sql.INTERACTIONS_WITH_PROFILES, reposted_dir)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gableflow.operators.joins import LookupTable, lookup, measured_bytes
-from gableflow.operators.salting import Slicing
+from gableflow.operators.salting import KeyHistogram, Slicing
 from gableflow.session import session_settings
 from gableflow.streaming.interval_join import IntervalJoin, Side
 from tests.helpers import bag, plan_of
@@ -62,6 +62,13 @@ def test_only_a_unique_table_much_smaller_than_the_rows_is_hashed(spark, skewed,
     assert strategy in plan_of(joined)
 
 
+@pytest.mark.parametrize("size", [0, 1, 5, 700])
+def test_a_batch_of_any_size_finds_all_its_matches_among_null_and_repeated_keys(spark, table, size):
+    batch = spark.range(size).selectExpr("nullif(id % 450, 3) user")
+    joined = LookupTable(table, ["known"], broadcast_bytes=0).join_batch(batch, ["user"])
+    assert bag(joined) == bag(batch.join(table, F.col("user") == F.col("known")))
+
+
 def test_size_is_measured_on_decoded_text(spark, output):
     spark.range(1000).select(F.repeat(F.lit("é"), 5000).alias("name")).write.parquet(output)
     assert measured_bytes(spark.read.parquet(output)) > 10_000_000
@@ -73,6 +80,13 @@ def test_slicing_evens_out_identical_hot_rows(skewed):
     assert len(slicing.hot) == 2 and largest < 30_000 / 8
 
 
+@pytest.mark.parametrize("buckets", [1, 50, None])
+def test_a_histogram_leads_to_the_same_hot_keys_however_coarse_it_is(skewed, buckets):
+    histogram = KeyHistogram.measure(skewed, ["user"], buckets)
+    assert histogram.total_rows == 30_000
+    assert Slicing.measure(skewed, ["user"], histogram=histogram) == Slicing.measure(skewed, ["user"])
+
+
 def test_a_retried_task_slices_alike_whatever_order_its_rows_come_in(skewed):
     def sliced(order):
         return bag(Slicing(5).cut(skewed.sortWithinPartitions(order), ["user"]).rows)
